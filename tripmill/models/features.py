@@ -1,0 +1,85 @@
+"""What is known about a trip when it starts, prepared for MLlib.
+
+Zones and hours are categories; distance enters as a curve on a log scale. Trips are first pooled
+into weighted cells of equal features. The number of cells has a fixed ceiling, so the passes of
+a solver cost the same however many trips there are.
+"""
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.functions.numbers import clamp
+from tripmill.operators.sizing import materialize
+
+# Zone ids are folded onto this many slots, which bounds the model. Null has one more to itself.
+ZONE_SLOTS = 307
+MILES_RANGE = (0.05, 500.0)
+BANDS_PER_LOG_MILE = 4
+
+CATEGORY_SIZES = {
+    "_pickup_slot": ZONE_SLOTS + 1,
+    "_dropoff_slot": ZONE_SLOTS + 1,
+    "_hour": 24,
+    "_weekend_hour": 25,
+}
+DISTANCE_TERMS = ["_log_miles", "_log_miles_squared"]
+
+
+def split_at(trips: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The trips picked up before a date, to learn from, and those from then on."""
+    time_type = trips.schema["pickup_datetime"].dataType
+    earlier = F.col("pickup_datetime") < F.lit(cutoff).cast(time_type)
+    return trips.filter(earlier), trips.filter(~earlier)
+
+
+def bounded_miles() -> Column:
+    """The distance, limited to the range in which a fitted curve can be believed."""
+    return clamp(F.col("trip_miles"), *MILES_RANGE)
+
+
+def with_features(trips: DataFrame) -> DataFrame:
+    """Add the columns of `CATEGORY_SIZES` and `DISTANCE_TERMS`."""
+
+    def slot(zone: str) -> Column:
+        return F.coalesce(F.pmod(zone, F.lit(ZONE_SLOTS)), F.lit(ZONE_SLOTS))
+
+    hour = F.hour("pickup_datetime")
+    weekend_hour = F.when(F.weekday("pickup_datetime") >= 5, hour).otherwise(24)
+    # Centred on about three miles, so that the two distance terms are nearly uncorrelated.
+    log_miles = F.log(bounded_miles()) - 1
+    values = [slot("PULocationID"), slot("DOLocationID"), hour, weekend_hour]
+    values += [log_miles, log_miles * log_miles]
+    return trips.withColumns(dict(zip([*CATEGORY_SIZES, *DISTANCE_TERMS], values)))
+
+
+def training_cells(trips: DataFrame, label: Column, *split_by: Column) -> DataFrame:
+    """Pool trips into stored cells with their mean `label` and their number as `weight`."""
+    band = F.floor(F.col("_log_miles") * BANDS_PER_LOG_MILE)
+    means = [F.avg(term).alias(term) for term in DISTANCE_TERMS]
+    cells = (
+        with_features(trips)
+        .groupBy(*CATEGORY_SIZES, band, *split_by)
+        .agg(*means, F.avg(label).alias("label"), F.count("*").alias("weight"))
+    )
+    # Declaring the number of categories spares the encoder a pass and admits unseen zones.
+    categories = [
+        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for name, size in CATEGORY_SIZES.items()
+    ]
+    return materialize(cells.select(*categories, *DISTANCE_TERMS, "label", "weight"))
+
+
+def size_and_mean(cells: DataFrame) -> tuple[int, float | None]:
+    """The number of trips in training cells, and their mean label."""
+    trips, total = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    return (trips, total / trips) if trips else (0, None)
+
+
+def fit(cells: DataFrame, estimator: Estimator) -> PipelineModel:
+    """Fit an estimator to training cells. The model applies to rows from `with_features`."""
+    encoded = [f"{name}_flags" for name in CATEGORY_SIZES]
+    encoder = OneHotEncoder(inputCols=list(CATEGORY_SIZES), outputCols=encoded, dropLast=False)
+    assembler = VectorAssembler(inputCols=[*encoded, *DISTANCE_TERMS], outputCol="features")
+    return Pipeline(stages=[encoder, assembler, estimator]).fit(cells)
