@@ -7,6 +7,10 @@ are avoided because they convert to the session's zone, which moves times around
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lengths in seconds.
+MINUTE = 60
+HOUR = 60 * MINUTE
+
 
 def month_start(time: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""

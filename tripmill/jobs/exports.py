@@ -100,7 +100,8 @@ def sink_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def sorted_trip_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trips dearest first, in one order that runs across all files."""
-    trips = load(spark, data_dir, "trips").select("trip_id", "pickup_datetime", "base_passenger_fare")
+    columns = ["trip_id", "pickup_datetime", "base_passenger_fare"]
+    trips = load(spark, data_dir, "trips").select(*columns)
     return export_dearest_first(trips, scratch_folder(spark, "sorted_trips"))
 
 

@@ -34,7 +34,7 @@ def load_csv_feed(
 def load_json_feed(
     spark: SparkSession, source: str, table: str, quarantine: str, schema: str = APP_JSON_SCHEMA
 ) -> DataFrame:
-    """Overwrite `table` with the nested rows of JSON files and `quarantine` with their bad lines."""
+    """Overwrite `table` with the typed rows of JSON files and `quarantine` with their bad lines."""
     parsed = parse_json(read_lines(spark, source), StructType.fromDDL(schema))
     return _store(parsed, table, quarantine)
 

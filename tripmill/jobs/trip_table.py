@@ -96,4 +96,5 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest record of each trip in the two overlapping deliveries."""
     latest = latest_trip_versions(*load_all(spark, data_dir, "trips", "later_trips"))
-    return store(latest, scratch_folder(spark, "unique_trips")).select("trip_id", *RECENCY, "copies")
+    stored = store(latest, scratch_folder(spark, "unique_trips"))
+    return stored.select("trip_id", *RECENCY, "copies")

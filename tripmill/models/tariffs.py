@@ -19,7 +19,8 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     With two predictors the fit follows from means and covariances, so all operators are fitted
     in one aggregation. The figures are null where no single tariff fits best.
     """
-    miles, minutes, fare = F.col("trip_miles"), F.col("trip_time") / 60, F.col("base_passenger_fare")
+    miles, minutes = F.col("trip_miles"), F.col("trip_time") / 60
+    fare = F.col("base_passenger_fare")
     moments = (
         with_plausible_speed(trips.filter((F.col("trip_time") > 0) & (fare > 0) & is_finite(fare)))
         .groupBy("license_num")

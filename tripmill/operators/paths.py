@@ -1,4 +1,4 @@
-"""PageRank and shortest paths over a table of directed edges: `source`, `target`, `weight`."""
+"""Shortest paths over a table of directed edges: `source`, `target`, `weight`."""
 
 from collections.abc import Iterator
 
@@ -11,79 +11,6 @@ from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import BROADCAST_BYTES, materialize
 
 EDGE_BYTES = 24
-SCORE_BYTES = 16
-STEPS_PER_CHECK = 8
-MAX_STEPS = 400
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The weighted PageRank (`node`, `score`) of a graph whose nodes aren't null.
-
-    A node without edges of its own passes its score evenly to all. Scores add up to 1, and their
-    summed error is about `tolerance` at most. They are stored every few steps, which keeps plans
-    short and limits what a lost executor costs.
-    """
-    edges = materialize(edges)
-    nodes = (
-        edges.select(F.stack(F.lit(2), "source", "weight", "target", F.lit(None)))
-        .groupBy(F.col("col0").alias("node"))
-        .agg(F.sum("col1").alias("outflow"))
-    )
-    size = nodes.count()
-    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
-    if not size:
-        return scores
-
-    broadcast_scores = size * SCORE_BYTES <= BROADCAST_BYTES.of(edges)
-    moves = materialize(_moves(edges, nodes, size, damping))
-
-    def step(current: DataFrame) -> DataFrame:
-        current = F.broadcast(current) if broadcast_scores else current
-        return (
-            moves.join(current, F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-        )
-
-    last_change = 2.0
-    for _ in range(0, MAX_STEPS, STEPS_PER_CHECK):
-        before = scores
-        for _ in range(STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores)
-        change, node_total = _progress(before, scores)
-        # Changes shrink geometrically, so the last two give the sum of all that are yet to come.
-        if change * change <= tolerance * abs(last_change - change):
-            return scores.dropna().withColumn("score", F.col("score") / node_total)
-        last_change = change
-    raise RuntimeError(f"PageRank did not settle in {MAX_STEPS} steps")
-
-
-def _moves(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
-    """The chance of each move in a random walk where jumps go through an extra, null node.
-
-    That makes a step one join and one sum, with no total to fetch in between. The walk rests at
-    the extra node now and then, so that it can't swing back and forth between it and the rest.
-    """
-    rest = 1 - damping
-    followed = lookup_join(edges, nodes, {"source": "node"}, "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    )
-    jump = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    leaving = nodes.select("node", F.lit(None), jump)
-    landing = nodes.select(F.lit(None), "node", F.lit((1 - rest) / size))
-    resting = edges.sparkSession.sql(f"SELECT NULL, NULL, {rest}D")
-    return followed.union(leaving).union(landing).union(resting)
-
-
-def _progress(before: DataFrame, after: DataFrame) -> tuple[float, float]:
-    """How far the scores moved in all, and how much of them is now at real nodes."""
-    both = after.select("node", F.col("score").alias("change"), "score").union(
-        before.select("node", -F.col("score"), F.lit(0.0))
-    )
-    per_node = both.groupBy("node").agg(F.sum("change").alias("change"), F.sum("score").alias("now"))
-    at_real_node = F.when(F.col("node").isNotNull(), F.col("now"))
-    return tuple(per_node.agg(F.sum(F.abs("change")), F.sum(at_real_node)).first())
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

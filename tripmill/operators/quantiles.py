@@ -3,6 +3,7 @@
 Spark's own `percentile` gathers all values of a group in one aggregation buffer.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import is_small, materialize
+from tripmill.operators.skew import hot_keys
 
-# Bands are even on a log scale: each spans 0.4 %, and all doubles fit in under 400,000.
-BANDS_PER_LOG_UNIT = 256
+# The first bands are even on a log scale: each spans 28 %, and all doubles fit in under 6,000.
+BANDS_PER_LOG_UNIT = 4
+# A band that still has too many values is cut into this many. Five cuts separate any two doubles.
+SUB_BANDS = 2048
+MAX_CUTS = 5
 
 
 def histogram_quantiles(
@@ -27,56 +32,61 @@ def histogram_quantiles(
     counted = histogram.withColumns(
         {"_through": F.sum("count").over(group.orderBy(value)), total: F.sum("count").over(group)}
     )
-    return _pick(counted, keys, value, percents, total)
+    quantiles = (
+        F.min(F.when(F.col("_through") * 100 >= F.col(total) * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return counted.groupBy(*keys).agg(F.max(total).alias(total), *quantiles)
 
 
-def exact_quantiles(
-    table: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], total: str
+def exact_quantile(
+    table: DataFrame, keys: Sequence[str], value: str, percent: int, name: str, total: str
 ) -> DataFrame:
-    """`histogram_quantiles` of the non-null `value` of rows, however many values a key has.
+    """One of `histogram_quantiles` for the non-null `value` of rows, however many a key has.
 
-    Counts per narrow band of values show which bands hold the quantiles. Only those are sorted.
+    On large input, counts per coarse band of values show which band holds each key's quantile,
+    and a second scan keeps only that band. A key that is still hot is narrowed down again.
     """
-    histogram = table.filter(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    if is_small(table):
-        return histogram_quantiles(histogram, keys, value, percents, total)
-
-    number = F.col(value).cast("double")
-    band = F.signum(number) * F.floor(F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
-    histogram = materialize(histogram).withColumn("_band", band)
-    group = Window.partitionBy(*keys)
-    holds_quantile = [
-        _reaches("_through", percent, total) & ~_reaches("_before", percent, total)
-        for percent in percents.values()
-    ]
-    bands = (
-        histogram.groupBy(*keys, "_band")
-        .agg(F.sum("count").alias("_rows"))
-        .withColumn("_through", F.sum("_rows").over(group.orderBy("_band")))
-        .withColumn("_before", F.col("_through") - F.col("_rows"))
-        .withColumn(total, F.sum("_rows").over(group))
-        .filter(F.array_contains(F.array(*holds_quantile), True))
-        .select(*keys, "_band", "_before", total)
-    )
-    in_band = F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    narrowed = lookup_join(histogram, bands, [*keys, "_band"], "inner", null_safe=True)
-    counted = narrowed.withColumn("_through", F.col("_before") + in_band)
-    return _pick(counted, keys, value, percents, total)
-
-
-def _reaches(rows: str, percent: int, total: str) -> Column:
     if not 0 < percent <= 100:
         raise ValueError(f"a percentage must be above 0 and at most 100, not {percent}")
-    return F.col(rows) * 100 >= F.col(total) * percent
-
-
-def _pick(
-    counted: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], total: str
-) -> DataFrame:
-    return counted.groupBy(*keys).agg(
-        F.max(total).alias(total),
-        *(
-            F.min(F.when(_reaches("_through", percent, total), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
-    )
+    rows = table.filter(F.col(value).isNotNull()).select(*keys, value)
+    if is_small(table):
+        histogram = rows.groupBy(*keys, value).count()
+        return histogram_quantiles(histogram, keys, value, {name: percent}, total)
+
+    def band_with_quantile(counts: DataFrame, band: Column) -> DataFrame:
+        """Each key's band: its `_low` and `_high` value, the rows `_below` it, and `total`."""
+        group = Window.partitionBy(*keys)
+        bands = counts.groupBy(*keys, band.alias("_band")).agg(
+            F.sum("count").alias("count"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
+            F.max("_below").alias("_below"),
+            F.max(total).alias(total),
+        )
+        through = F.col("_below") + F.sum("count").over(group.orderBy("_low"))
+        all_rows = F.coalesce(total, F.sum("count").over(group))
+        wanted, below = F.col(total) * percent, F.col("_below") * 100
+        return (
+            bands.withColumns({"_below": through - F.col("count"), total: all_rows})
+            .filter((below < wanted) & (wanted <= below + F.col("count") * 100))
+            .select(*keys, "_low", "_high", "_below", total)
+        )
+
+    def narrowed(counts: DataFrame, band: Column) -> DataFrame:
+        """Stored counts per value, for just the values in each key's band."""
+        bands = band_with_quantile(counts, band)
+        inside = F.col(value).between(F.col("_low"), F.col("_high"))
+        counts = counts.select(*keys, value, "count")
+        kept = lookup_join(counts, bands, keys, "inner", null_safe=True, condition=inside)
+        return materialize(kept.groupBy(*bands.columns, value).agg(F.sum("count").alias("count")))
+
+    number, low, high = (F.col(column).cast("double") for column in (value, "_low", "_high"))
+    signed_log = F.nanvl(F.signum(number) * F.log1p(F.abs(number)), F.lit(math.inf))
+    one_each = {"count": F.lit(1), "_below": F.lit(0), total: F.lit(None).cast("long")}
+    counts = narrowed(rows.withColumns(one_each), F.floor(signed_log * BANDS_PER_LOG_UNIT))
+    for _ in range(MAX_CUTS):
+        if not hot_keys(counts, keys):
+            break
+        counts = narrowed(counts, F.width_bucket(number, low, high, SUB_BANDS))
+    return band_with_quantile(counts, F.col(value)).select(*keys, total, F.col("_low").alias(name))

@@ -1,7 +1,7 @@
 """Overlap in time, counted with running totals instead of pairs of rows.
 
-A running total over a whole key would put that key in one task. Here time is cut into blocks
-that are totalled on their own; only one number per block is carried from block to block.
+A running total over a whole key would put that key in one task. On large input, time is cut into
+blocks that are totalled on their own; only one number per block is carried from block to block.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import period_number
-
-MINUTE = 60
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from tripmill.functions.times import MINUTE, period_number
+from tripmill.operators.joins import lookup_join
+from tripmill.operators.sizing import is_small
 
 
 def sum_nearby(
@@ -43,65 +41,77 @@ def sum_nearby(
         step(at, F.lit(0), payload),
         step(at + F.lit(radius + timedelta.resolution), -amount, F.lit(None)),
     )
-    steps = points.select(*keys, F.inline(three_steps)).withColumn(
-        "_block", period_number("_at", block_seconds)
-    )
-    through_block = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_block"))
-    carried_in = (
-        steps.groupBy(*keys, "_block")
-        .agg(F.sum("_change").alias("_net"))
-        .select(*keys, "_block", (through_block - F.col("_net")).alias("_change"))
-        .filter(F.col("_change") != 0)
-    )
-    # A carried row has no time, so it sorts first in its block.
-    running = F.sum("_change").over(Window.partitionBy(*keys, "_block").orderBy("_at"))
+    steps = points.select(*keys, F.inline(three_steps))
+    group = keys
+    if not is_small(points):
+        steps = steps.withColumn("_block", period_number("_at", block_seconds))
+        # The block leads because Spark sorts fastest when the first column has many values.
+        group = ["_block", *keys]
+        through_block = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_block"))
+        carried_in = (
+            steps.groupBy(*group)
+            .agg(F.sum("_change").alias("_net"))
+            .select(*group, (through_block - F.col("_net")).alias("_change"))
+            .filter(F.col("_change") != 0)
+        )
+        # A carried row has no time, so it sorts first in its block.
+        steps = steps.unionByName(carried_in, allowMissingColumns=True)
     return (
-        steps.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, running)
+        steps.withColumn(name, F.sum("_change").over(Window.partitionBy(*group).orderBy("_at")))
         .filter(F.col("_point").isNotNull())
         .select(*keys, "_point.*", name)
     )
 
 
-def daily_peak_overlap(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and day, the most spans open at the instant one starts (`peak`, first at `peak_at`).
+def daily_peak_overlap(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, block_seconds: int = MINUTE
+) -> DataFrame:
+    """Per key and `day`, the most spans open at an instant when one starts, and the first such.
 
-    A span is open from `start`, inclusive, to `end`, exclusive, over any number of days. Spans
-    that don't end after they start are ignored, as are days on which none starts.
+    The result's columns are `peak` and `peak_at`. A span is open from `start`, inclusive, to
+    `end`, exclusive, over any number of days; one that doesn't end after it starts is ignored.
+    On large input only the blocks that can hold a peak are sorted. Their length must divide a day.
     """
-    ends = F.array(
-        F.struct(F.col(start).alias("peak_at"), F.lit(1).alias("_net")),
-        F.struct(F.col(end).alias("peak_at"), F.lit(-1).alias("_net")),
-    )
-    instants = (
-        spans.filter(F.col(end) > F.col(start))
-        .select(*keys, F.inline(ends))
-        .groupBy(*keys, "peak_at")
-        .agg(F.sum("_net").alias("_net"), F.when(F.max("_net") > 0, F.sum("_net")).alias("peak"))
+    both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("peak_at", "_change")
+    changes = spans.filter(F.col(end) > F.col(start)).select(*keys, both_ends)
+    if is_small(spans):
+        group, open_before = keys, F.lit(0)
+    else:
+        changes = changes.withColumn("_block", period_number("peak_at", block_seconds))
+        contenders = _blocks_that_can_peak(changes, keys)
+        changes = lookup_join(changes, contenders, [*keys, "_block"], "inner", null_safe=True)
+        group, open_before = ["_block", "_open", *keys], F.col("_open")
+
+    level = open_before + F.sum("_net").over(Window.partitionBy(*group).orderBy("peak_at"))
+    highest_then_earliest = F.min(F.struct(-F.col("peak"), "peak_at"))["peak_at"]
+    return (
+        changes.groupBy(*group, "peak_at")
+        .agg(F.sum("_change").alias("_net"), (F.max("_change") > 0).alias("_has_start"))
+        .withColumn("peak", level)
+        .filter("_has_start")
+        .groupBy(*keys, F.to_date("peak_at").alias("day"))
+        .agg(F.max("peak").alias("peak"), highest_then_earliest.alias("peak_at"))
     )
-    minutes = _merge_periods(instants, keys, period_number("peak_at", MINUTE))
-    days = _merge_periods(minutes, keys, F.to_date("peak_at"))
-    peaks = _add_carried(days, keys).filter(F.col("peak").isNotNull())
-    return peaks.select(*keys, "peak", "peak_at")
 
 
-def _add_carried(periods: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Raise each period's own peak by what the earlier periods of its group left open."""
-    through = F.sum("_net").over(Window.partitionBy(*group).orderBy("peak_at"))
-    return periods.withColumn("peak", F.col("peak") + through - F.col("_net"))
+def _blocks_that_can_peak(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The blocks worth sorting, with the spans that are `_open` when each begins.
 
-
-def _merge_periods(periods: DataFrame, keys: Sequence[str], longer_period: Column) -> DataFrame:
-    """Reduce short periods to longer ones, each with its net change and its peak from zero."""
-    group = [*keys, "_period"]
-    highest_then_earliest = F.struct(F.col("peak").isNull(), -F.col("peak"), F.col("peak_at"))
+    A block with starts peaks at no less than what is open at its end, and at no more than what
+    was open at its beginning plus its starts. So counts alone rule out most blocks of a day.
+    """
+    open_after = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_block"))
+    day_reaches = F.max("_open_after").over(Window.partitionBy(*keys, F.to_date("_first")))
     return (
-        _add_carried(periods.withColumn("_period", longer_period), group)
-        .groupBy(*group)
+        changes.groupBy(*keys, "_block")
         .agg(
-            F.sum("_net").alias("_net"),
-            F.max("peak").alias("peak"),
-            F.min(highest_then_earliest)["peak_at"].alias("peak_at"),
+            F.sum("_change").alias("_net"),
+            F.count_if(F.col("_change") > 0).alias("_starts"),
+            F.min("peak_at").alias("_first"),
         )
-        .drop("_period")
+        .withColumn("_open_after", open_after)
+        .filter(F.col("_starts") > 0)
+        .withColumns({"_open": F.col("_open_after") - F.col("_net"), "_to_beat": day_reaches})
+        .filter(F.col("_open") + F.col("_starts") >= F.col("_to_beat"))
+        .select(*keys, "_block", "_open")
     )

@@ -1,6 +1,7 @@
 """Run one job: read its sources, apply its transform and write what that produces."""
 
 import logging
+import operator
 import posixpath
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
@@ -83,7 +84,7 @@ def run_job_file(
 
 
 def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions()) -> JobResult:
-    """Run a job. Dead letters are written first, then the KPI tables, then the sink.
+    """Run a job. The sink is written last, after any dead letters and KPI tables.
 
     The outputs don't change together, but a job that overwrites its sink can simply be run again
     after any failure.
@@ -101,9 +102,7 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
         output = TransformOutput(output)
     log.info("The result has schema %s", output.result.schema.simpleString())
 
-    if output.dead_letters is not None:
-        quarantine(output.dead_letters, spec.dead_letter_path, options.run_id)
-    kpi_tables = _write_kpi_tables(spark, output.kpi_tables, options)
+    kpi_tables = _write_side_outputs(spark, output, spec, options)
     already_written = any(
         output.kpi_tables[name] is output.result and _same_sink(spark, table.sink, spec.sink)
         for name, table in kpi_tables.items()
@@ -123,16 +122,22 @@ def _find_transform(spec: JobSpec, options: RunOptions) -> Transform:
     return known[spec.transform]
 
 
-def _write_kpi_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], options: RunOptions
+def _write_side_outputs(
+    spark: SparkSession, output: TransformOutput, spec: JobSpec, options: RunOptions
 ) -> dict[str, WrittenTable]:
-    base_path = options.kpi_base_path or spark.conf.get(KPI_BASE_PATH_SETTING, "")
-    if tables and not base_path:
-        log.warning("No KPI base path is set, so only the sink is written")
-        return {}
-    sinks = {name: Sink(posixpath.join(base_path, name), max_files=1) for name in tables}
-    run_together(spark, lambda name: sinks[name].write(tables[name]), tables)
-    return {name: WrittenTable(sinks[name], table.schema) for name, table in tables.items()}
+    """Write the dead letters and the KPI tables at the same time, and return the latter."""
+    writes, written = [], {}
+    if (rejected := output.dead_letters) is not None:
+        writes.append(partial(quarantine, rejected, spec.dead_letter_path, options.run_id))
+    if base_path := options.kpi_base_path or spark.conf.get(KPI_BASE_PATH_SETTING, ""):
+        for name, table in output.kpi_tables.items():
+            sink = Sink(posixpath.join(base_path, name), max_files=1)
+            writes.append(partial(sink.write, table))
+            written[name] = WrittenTable(sink, table.schema)
+    elif output.kpi_tables:
+        log.warning("No KPI base path is set, so the KPI tables aren't written")
+    run_together(spark, operator.call, writes)
+    return written
 
 
 def _same_sink(spark: SparkSession, first: Sink, second: Sink) -> bool:

@@ -108,7 +108,7 @@ def parse_spec(text: str) -> JobSpec:
     mode = str(job.get("transformMode", "sql")).lower()
     if mode not in TRANSFORM_KEYS:
         raise SpecError(f"transformMode must be 'sql' or 'custom', not {job['transformMode']!r}")
-    transform = str(job.get(TRANSFORM_KEYS[mode], ""))
+    transform = _text(job.get(TRANSFORM_KEYS[mode], ""))
     if not transform:
         raise SpecError(f"transformMode {mode!r} needs a non-empty {TRANSFORM_KEYS[mode]}")
     side_sources = _present(job.get("extraSources"))
@@ -123,6 +123,11 @@ def parse_spec(text: str) -> JobSpec:
     )
 
 
+def _text(value: Any) -> str:
+    """JSON strings can't span lines, so a long statement may be given as a list of lines."""
+    return "\n".join(map(str, value)) if isinstance(value, list) else str(value)
+
+
 def _present(section: Any) -> dict[str, Any]:
     entries = section.items() if isinstance(section, dict) else ()
     return {key: value for key, value in entries if value is not None}

@@ -19,17 +19,19 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     """
     fields = parse_tagged(F.col("line_text"), MapType(StringType(), StringType()))
     name, value = F.col("field.key"), F.col("field.value")
+    first_place = F.array_position("last_first.key", name) - 1
     return (
         lines.select("line_id", F.reverse(F.map_entries(fields)).alias("last_first"))
         .select("*", F.posexplode_outer("last_first").alias("place", "field"))
-        .filter(F.array_position("last_first.key", name) == F.col("place") + 1)
+        # An equality would imply a null check that Catalyst pushes down, parsing every line twice.
+        .filter(name.isNotNull() & first_place.eqNullSafe(F.col("place")))
         .groupBy(as_text(name).alias("field_name"), json_type(value).alias("json_type"))
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
 
 
 def total_fees(lines: DataFrame) -> DataFrame:
-    """Total the objects in each line's `fees` array by their kind, ignoring its case and padding."""
+    """Total the objects in each line's `fees` array by kind, whatever its case and padding."""
 
     def read_fee(text: Column) -> Column:
         return F.from_json(text, f"{TAG}kind string, {TAG}amount string")
@@ -37,8 +39,8 @@ def total_fees(lines: DataFrame) -> DataFrame:
     def kind_of(fee: Column) -> Column:
         return F.lower(F.trim(as_text(fee[f"{TAG}kind"])))
 
-    record_type = StructType().add(f"{TAG}fees", ArrayType(StringType()))
-    items = parse_tagged(F.col("line_text"), record_type)[f"{TAG}fees"]
+    record = parse_tagged(F.col("line_text"), StructType().add(f"{TAG}fees", StringType()))
+    items = F.from_json(record[f"{TAG}fees"], ArrayType(StringType()))
     fees = F.transform(F.filter(items, lambda item: json_type(item) == "object"), read_fee)
     kind, place = F.col("fee_kind"), F.col("place")
     # Counting a kind's first fee on each line spares a shuffle to count distinct lines.

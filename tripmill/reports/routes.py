@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripmill.catalog import query
 from tripmill.functions.numbers import is_finite
 from tripmill.functions.times import month_number
-from tripmill.operators.graphs import page_rank, shortest_paths
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.quantiles import exact_quantiles
+from tripmill.operators.pagerank import page_rank
+from tripmill.operators.paths import shortest_paths
+from tripmill.operators.quantiles import exact_quantile
 from tripmill.operators.ranking import top_ranked
 from tripmill.operators.sizing import materialize
 from tripmill.sources.tables import load, load_all
@@ -22,9 +23,10 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, places: int = 10) -> Data
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("trips"), F.sum("base_passenger_fare").alias("fares"))
     )
+    names = zones.select("LocationID", "Borough", "Zone")
     for end, key in zip(("pickup", "dropoff"), ROUTE):
-        names = zones.select("LocationID", "Borough", "Zone")
-        routes = lookup_join(routes, names.toDF(key, f"{end}_borough", f"{end}_zone"), [key], "inner")
+        end_names = names.toDF(key, f"{end}_borough", f"{end}_zone")
+        routes = lookup_join(routes, end_names, [key], "inner")
     named = routes.groupBy("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone").agg(
         F.sum("trips").alias("trip_count"), (F.sum("fares") / F.sum("trips")).alias("avg_fare")
     )
@@ -35,7 +37,7 @@ def overpriced_trips(trips: DataFrame, factor: float = 1.5, min_trips: int = 5)
     """Paid trips that cost over `factor` times the median of a route with `min_trips` or more."""
     fare = F.col("base_passenger_fare")
     paid = valid_trips(trips, *ROUTE).filter((fare > 0) & is_finite(fare))
-    norms = exact_quantiles(paid, ROUTE, "base_passenger_fare", {"median_fare": 50}, "route_trips")
+    norms = exact_quantile(paid, ROUTE, "base_passenger_fare", 50, "median_fare", "route_trips")
     return (
         lookup_join(paid, norms.filter(F.col("route_trips") >= min_trips), ROUTE, "inner")
         .filter(fare > factor * F.col("median_fare"))
@@ -76,7 +78,7 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
         (speed_mph() < MAX_SPEED_MPH) & (F.col("PULocationID") != F.col("DOLocationID"))
     )
     links = materialize(
-        exact_quantiles(between_zones, ROUTE, "trip_time", {"median": 50}, "trips")
+        exact_quantile(between_zones, ROUTE, "trip_time", 50, "median", "trips")
         .filter(F.col("trips") >= min_trips)
         .select(*ROUTE, "median")
         .toDF("source", "target", "weight")

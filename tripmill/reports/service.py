@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.catalog import query
+from tripmill.operators.joins import lookup_join
 from tripmill.operators.quantiles import histogram_quantiles
-from tripmill.operators.sweeps import HOUR, sum_nearby
+from tripmill.operators.sizing import reusable
+from tripmill.operators.sweeps import sum_nearby
 from tripmill.sources.tables import load, load_all
 from tripmill.trips import (
     asked_to_share,
@@ -69,17 +71,10 @@ def missed_matches(trips: DataFrame, radius: timedelta = timedelta(minutes=15))
     A request's partners are all requests near it less those of its own trip. Both numbers come
     from running totals, so a crowd of n requests costs n rows and not n * n pairs.
     """
-    zone, time = "PULocationID", "request_datetime"
     unmatched = F.col("unmatched")
-    per_trip = (
-        valid_trips(trips, zone, time)
-        .filter(asked_to_share())
-        .groupBy(zone, "trip_id", time)
-        .agg(F.count("*").alias("requests"), F.count_if(~was_matched()).alias("unmatched"))
-    )
     per_instant = (
-        sum_nearby(per_trip, [zone, "trip_id"], time, "requests", radius, "own", HOUR)
-        .groupBy(zone, time)
+        _requests_with_own_count(trips, radius)
+        .groupBy("PULocationID", "request_datetime")
         .agg(
             F.sum("requests").alias("requests"),
             F.sum(unmatched).alias("unmatched"),
@@ -89,8 +84,8 @@ def missed_matches(trips: DataFrame, radius: timedelta = timedelta(minutes=15))
         )
     )
     return (
-        sum_nearby(per_instant, [zone], time, "requests", radius, "near")
-        .groupBy(zone)
+        sum_nearby(per_instant, ["PULocationID"], "request_datetime", "requests", radius, "near")
+        .groupBy("PULocationID")
         .agg(
             F.sum(unmatched).alias("unmatched_requests"),
             F.sum(unmatched * (F.col("near") > F.col("own")).cast("int")).alias("with_partner"),
@@ -100,6 +95,23 @@ def missed_matches(trips: DataFrame, radius: timedelta = timedelta(minutes=15))
     )
 
 
+def _requests_with_own_count(trips: DataFrame, radius: timedelta) -> DataFrame:
+    """Requests per zone, trip and instant, with the trip's `own` requests within `radius`.
+
+    Nearly every trip has a single instant, and then its own requests are simply its copies.
+    """
+    trip, time = ["PULocationID", "trip_id"], "request_datetime"
+    requests = valid_trips(trips, "PULocationID", time).filter(asked_to_share())
+    counts = [F.count("*").alias("requests"), F.count_if(~was_matched()).alias("unmatched")]
+    one_instant = (F.min(time) == F.max(time)).alias("one_instant")
+    per_trip = reusable(requests.groupBy(*trip).agg(F.min(time).alias(time), *counts, one_instant))
+    simple = per_trip.filter("one_instant").drop("one_instant").withColumn("own", F.col("requests"))
+    spread_trips = per_trip.filter(~F.col("one_instant")).select(*trip)
+    spread = lookup_join(requests, spread_trips, trip, "left_semi")
+    instants = spread.groupBy(*trip, time).agg(*counts)
+    return simple.unionByName(sum_nearby(instants, trip, time, "requests", radius, "own"))
+
+
 @query
 def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile wait per borough, which the mean hides."""

@@ -32,7 +32,7 @@ class Source:
         self.check()
         reader = spark.read.format(self.format.lower()).options(**self.options)
         table = reader.load(self.path, schema=self.schema)
-        log.info("Source %s (%s) has schema %s", self.path, self.format, table.schema.simpleString())
+        log.info("Source %s has schema %s", self.path, table.schema.simpleString())
         return table
 
 

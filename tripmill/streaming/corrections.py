@@ -1,17 +1,21 @@
 """Streams of corrections: kept as a table of the latest, or matched with the trips they amend."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.corrections import AMEND, latest_corrections, usable_corrections
-from tripmill.operators.skew import salt
+from tripmill.functions.times import month_number
+from tripmill.operators.joins import lookup_join
+from tripmill.sinks.files import Sink
 from tripmill.sinks.partitions import PartitionedTable
+from tripmill.sinks.runs import RunTable
 from tripmill.sources.tables import CORRECTION_SCHEMA
-from tripmill.streaming.runtime import StreamRun, event_time
+from tripmill.streaming.runtime import StreamRun
 
 ID_RANGES = 1024
 ADJUSTABLE_FOR = timedelta(days=7)
@@ -38,7 +42,7 @@ def start_latest_corrections(
     table = latest_corrections_table(corrections.sparkSession, path)
     id_range = F.pmod(F.floor(F.col("trip_id") / ids_per_range), F.lit(ID_RANGES))
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
             return latest_corrections(stored.unionByName(batch)).hint("rebalance", "id_range")
 
@@ -49,43 +53,60 @@ def start_latest_corrections(
 
 
 def start_fare_adjustments(
-    trips: DataFrame,
-    corrections: DataFrame,
-    path: str,
-    run: StreamRun,
-    max_delay: timedelta | None = None,
-    slices: int = 8,
+    trips: DataFrame, corrections: DataFrame, folder: str, run: StreamRun
 ) -> list[StreamingQuery]:
     """Append each pair of a trip record and an amendment of its fare within a week of the pickup.
 
-    Either side may come first. By default it waits for ever in the state store, in just the
-    columns that a pair needs; `max_delay` bounds the state by giving up on later records. The
-    rows of one trip id are spread over `slices`, which must stay the same for a checkpoint.
+    Either side may come first, by any margin, so a stream-stream join would keep every trip in
+    the state store for ever. Instead, the few columns that a pair needs go to Parquet under
+    `<folder>/history`, and each batch reads back only the months that it can match.
     """
     fare = F.col("base_passenger_fare")
-    rides = trips.filter(F.col("pickup_datetime").isNotNull()).select(
-        "trip_id", "pickup_datetime", fare.alias("old_fare"), salt(slices).alias("slice")
+    rides = trips.select("trip_id", F.col("pickup_datetime").alias("at"), fare.alias("fare"))
+    amendments = corrections.filter((F.col("change_kind") == AMEND) & fare.isNotNull()).select(
+        "trip_id", F.col("issued_at").alias("at"), fare.alias("fare"), "correction_id"
     )
-    amendments = corrections.filter(
-        (F.col("change_kind") == AMEND) & fare.isNotNull() & F.col("issued_at").isNotNull()
-    ).select(
-        "trip_id",
-        "correction_id",
-        "issued_at",
-        fare.alias("new_fare"),
-        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+    events = (
+        rides.withColumn("side", F.lit("ride"))
+        .unionByName(amendments.withColumn("side", F.lit("amendment")), allowMissingColumns=True)
+        .filter(F.col("trip_id").isNotNull() & F.col("at").isNotNull())
+        .withColumn("month", month_number("at"))
     )
-    times = [("pickup_datetime", "issued_at")]
-    if max_delay is not None:
-        delay = f"{max_delay.total_seconds():.0f} seconds"
-        rides = rides.withColumn("ridden", event_time("pickup_datetime"))
-        amendments = amendments.withColumn("issued", event_time("issued_at"))
-        rides = rides.withWatermark("ridden", delay)
-        amendments = amendments.withWatermark("issued", delay)
-        times.append(("ridden", "issued"))
-
-    pairs = rides.join(amendments, ["trip_id", "slice"])
-    for start, issued in times:
-        pairs = pairs.filter(F.col(issued).between(F.col(start), F.col(start) + ADJUSTABLE_FOR))
-    columns = StructType.fromDDL(FARE_ADJUSTMENT_SCHEMA).names
-    return [run.append(pairs.select(*columns), "fare_adjustments", path)]
+    return [run.for_each_batch(events, "fare_adjustments", "append", partial(_match_batch, folder))]
+
+
+def read_fare_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that `start_fare_adjustments` has written."""
+    pairs = RunTable(spark, f"{folder}/pairs")
+    return pairs.read(StructType.fromDDL(FARE_ADJUSTMENT_SCHEMA)).drop("run_id")
+
+
+def _match_batch(folder: str, events: DataFrame, batch_id: int) -> None:
+    """Write the pairs whose later half is in this batch. A repeated batch replaces its files."""
+    spark = events.sparkSession
+    events = events.withColumn("batch", F.lit(batch_id).cast("long"))
+    sink = Sink(f"{folder}/history", partition_by=["side", "month", "batch"])
+    sink.write(events)
+    history = sink.read_back(spark, events.schema)
+    is_new, is_ride = F.col("batch") == batch_id, F.col("side") == "ride"
+    new_months = history.filter(is_new).select("side", "month").distinct().collect()
+
+    def near_new(side: str, direction: int) -> Column:
+        months = [row.month for row in new_months if row.side == side]
+        return F.col("month").isin(months + [month + direction for month in months])
+
+    new_rides, new_amendments = history.filter(is_new & is_ride), history.filter(is_new & ~is_ride)
+    all_amendments = history.filter(~is_ride & near_new("ride", +1))
+    earlier_rides = history.filter(~is_new & is_ride & near_new("amendment", -1))
+    pairs = _pairs(new_rides, all_amendments).union(_pairs(earlier_rides, new_amendments))
+    RunTable(spark, f"{folder}/pairs").replace(str(batch_id), pairs)
+
+
+def _pairs(rides: DataFrame, amendments: DataFrame) -> DataFrame:
+    rides = rides.select("trip_id", "at", F.col("fare").alias("old_fare"))
+    amendments = amendments.select(
+        "trip_id", "correction_id", F.col("at").alias("issued_at"), F.col("fare").alias("new_fare")
+    )
+    in_time = F.col("issued_at").between(F.col("at"), F.col("at") + ADJUSTABLE_FOR)
+    pairs = lookup_join(rides, amendments, ["trip_id"], "inner", condition=in_time)
+    return pairs.select("trip_id", "correction_id", "issued_at", "old_fare", "new_fare")

@@ -1,12 +1,11 @@
 """Streams that pass trip records on: split by verdict, or freed of copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tripmill.functions.times import month_start
-from tripmill.operators.joins import lookup_join
 from tripmill.sinks.partitions import PartitionedTable
 from tripmill.streaming.runtime import StreamRun
 from tripmill.trips import TRIP_RULES
@@ -26,9 +25,9 @@ def start_ingest(trips: DataFrame, folder: str, run: StreamRun) -> list[Streamin
 def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and fares per month in each of the two folders that `start_ingest` fills."""
 
-    def committed(destination: str) -> DataFrame:
+    def committed(name: str) -> DataFrame:
         reader = spark.read.schema("pickup_datetime timestamp_ntz, base_passenger_fare double")
-        return reader.parquet(f"{folder}/{destination}").withColumn("destination", F.lit(destination))
+        return reader.parquet(f"{folder}/{name}").withColumn("destination", F.lit(name))
 
     return (
         committed("clean")
@@ -39,7 +38,7 @@ def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_records(spark: SparkSession, path: str, trip_schema: StructType) -> PartitionedTable:
-    """The table that `start_deduplication` fills: trips by the month in which they were received."""
+    """The table that `start_deduplication` fills: trips by the month they were received in."""
     schema = StructType([*trip_schema, StructField("received_month", DateType())])
     return PartitionedTable(spark, path, schema, "received_month")
 
@@ -59,9 +58,12 @@ def append_new_records(table: PartitionedTable, trips: DataFrame) -> None:
         start, end = F.lit(min(days)), F.date_add(F.lit(max(days)), 1)
         in_span = (received >= start.cast(time_type)) & (received < end.cast(time_type))
         stored = stored.filter(in_span | received.isNull())
-    records = trips.dropDuplicates(RECORD_KEY)
-    new = lookup_join(records, stored.select(*RECORD_KEY), RECORD_KEY, "left_anti", null_safe=True)
-    table.append(new.hint("rebalance", "received_month"))
+    known = stored.select(*RECORD_KEY, F.lit(True).alias("known"))
+    # One shuffle drops both kinds of copy. Spark applies the limit of one row per key before the
+    # shuffle as well, so a record with very many copies reaches its task only once per partition.
+    place = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(F.desc("known")))
+    both = trips.unionByName(known, allowMissingColumns=True).withColumn("place", place)
+    table.append(both.filter((F.col("place") == 1) & F.col("known").isNull()))
 
 
 def start_deduplication(trips: DataFrame, path: str, run: StreamRun) -> list[StreamingQuery]:
@@ -72,7 +74,7 @@ def start_deduplication(trips: DataFrame, path: str, run: StreamRun) -> list[Str
     """
     table = unique_records(trips.sparkSession, path, trips.schema)
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         append_new_records(table, batch)
 
     return [run.for_each_batch(trips, "unique_records", "append", write)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmill.functions.times import month_start, period_number, wall_clock
+from tripmill.functions.times import HOUR, month_start, period_number, wall_clock
 from tripmill.operators.rules import error_rate_columns
 from tripmill.operators.versions import latest_per_key
 from tripmill.reports import kpis
@@ -17,7 +17,7 @@ from tripmill.streaming.runtime import StreamRun, event_time
 from tripmill.trips import TRIP_RULES, valid_trips, with_zones
 
 ON_TIME_WITHIN = timedelta(hours=24)
-ALERT_SLOT_SECONDS = 6 * 3600
+ALERT_SLOT_SECONDS = 6 * HOUR
 ALERT_SLOTS_PER_WINDOW = 4
 
 HOURLY_DEMAND_SCHEMA = """
@@ -34,7 +34,7 @@ def start_borough_kpis(
     The state is one tally per zone id, so it needs no watermark and no trip is too late.
     """
 
-    def write(tallies: DataFrame) -> None:
+    def write(tallies: DataFrame, batch_id: int) -> None:
         Sink(path).write(kpis.borough_overview(with_zones(tallies, zones)).coalesce(1))
 
     tallies = kpis.tally(valid_trips(trips), "PULocationID")
@@ -54,7 +54,7 @@ def start_error_rate_alerts(trips: DataFrame, path: str, run: StreamRun) -> list
         .agg(F.count("*").alias("rows"), F.count_if(~TRIP_RULES.verdict).alias("invalid"))
     )
 
-    def write(all_slots: DataFrame) -> None:
+    def write(all_slots: DataFrame, batch_id: int) -> None:
         first_slots = F.sequence(F.col("slot") - (ALERT_SLOTS_PER_WINDOW - 1), "slot")
         alerts = (
             all_slots.withColumn("first_slot", F.explode(first_slots))
@@ -91,16 +91,17 @@ def start_hourly_demand(
     valid = valid_trips(trips)
     hours = (
         valid.filter(on_time)
-        .select("PULocationID", "base_passenger_fare", event_time("pickup_datetime").alias("at"))
+        .withColumns({"at": event_time("pickup_datetime"), "hour": period_number(pickup, HOUR)})
+        .select("PULocationID", "base_passenger_fare", "at", "hour")
         .withWatermark("at", f"{(ON_TIME_WITHIN + disorder).total_seconds():.0f} seconds")
-        .groupBy("PULocationID", F.window("at", "1 hour"))
+        .groupBy("PULocationID", "hour", F.window("at", "1 hour"))
         .agg(F.count("*").alias("trip_count"), F.sum("base_passenger_fare").alias("total_fare"))
-        .withColumn("hour_start", wall_clock(F.unix_seconds("window.start")))
+        .withColumn("hour_start", wall_clock(F.col("hour") * HOUR))
         .withColumn("pickup_month", month_start("hour_start"))
-        .drop("window")
+        .drop("hour", "window")
     )
 
-    def write(changed: DataFrame) -> None:
+    def write(changed: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
             # Counts only grow, so the greater one is the newer.
             both = stored.unionByName(changed)

@@ -24,8 +24,11 @@ def read_arrivals(
 
 
 def event_time(time: str) -> Column:
-    """A zoneless timestamp as the instant that watermarks need, whatever the session's zone."""
-    return F.timestamp_seconds(epoch_seconds(time))
+    """A zoneless timestamp as the instant that watermarks need, whatever the session's zone.
+
+    A watermark starts out at 1970, so earlier times are moved up lest they count as late.
+    """
+    return F.timestamp_seconds(F.greatest(epoch_seconds(time), F.lit(1)))
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,10 @@ class StreamRun:
         return self._writer(rows, name).format("parquet").start(path)
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame], None]
+        self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Pass each batch to `write`, which must be idempotent: a failure repeats the batch."""
-        writer = self._writer(rows, name).outputMode(mode)
-        return writer.foreachBatch(lambda batch, batch_id: write(batch)).start()
+        """Pass each batch and its id to `write`, which a failure can make run twice for a batch."""
+        return self._writer(rows, name).outputMode(mode).foreachBatch(write).start()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
