@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from tests.hostile import INF, NAN
 from tests.support import assert_rows, rows_of, table
 from tripmill.jobs.feeds import load_csv_feed, load_json_feed
-from tripmill.reports.feeds import discover_fields, total_fees
+from tripmill.reports.feeds import audit_files, discover_fields, total_fees
 from tripmill.sources.lines import MALFORMED, parse_csv, parse_json
+from tripmill.sources.tables import FLEET_CSV_SCHEMA
 
 AWKWARD_TEXT = st.text(' \t,;"\'\\#{}[]:sé🚕\u2028', max_size=8)
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -82,6 +83,7 @@ def test_a_json_line_must_be_one_object_with_the_declared_types(spark):
         ' { "at" : "2021-03-14T02:30:00" , "\\u0069d":1 } ': (1, time, None),
         '{"ID": "x", "fees": [null, {"amount": 2}]}': (None, None, [None, fee]),
         '{"id": 1, "id": 2, "unreadable": 1, "more": {"a": 1, "a": 2}}': (2, None, None),
+        '{"at": null, "fees": [{"kind": null, "amount": 2}]}': (None, None, [fee]),
     }
     bad = [
         '{"id": 1} x',
@@ -89,6 +91,8 @@ def test_a_json_line_must_be_one_object_with_the_declared_types(spark):
         '{"id": 1}]',
         '{"id": 1}}',
         '{"id": 1}, "value": {}',
+        '{"id": 1}, "line": {}',
+        '{"id": 1}}, "entries": {"line": {}',
         '[{"id": 1}]',
         "{'id': 1}",
         "null",
@@ -100,6 +104,7 @@ def test_a_json_line_must_be_one_object_with_the_declared_types(spark):
         '{"fees": {}}',
         '{"fees": [[]]}',
         '{"fees": [{"kind": 5}]}',
+        '{"fees": [{"kind": {"a": 1, "a": 2}}]}',
         '{"fees": [{"amount": NaN}]}',
         '{"fees": [{"amount": "NaN"}]}',
     ]
@@ -129,3 +134,15 @@ def test_of_a_repeated_name_the_last_value_counts(spark):
 
     fees = '{"fees": 1, "fees": [{"kind": "a", "kind": "B", "amount": 1}, {"kind": "b "}]}'
     assert rows_of(total_fees(numbered(spark, fees))) == [("b", 2, 1, 1.0)]
+
+
+def test_the_audit_gives_every_record_one_outcome(spark):
+    header = ",".join(StructType.fromDDL(FLEET_CSV_SCHEMA).names)
+    valid, invalid, incomplete = (f"1,,,1,{miles},600,10,7,Y,N," for miles in ("NaN", "0", ""))
+    csv_lines = [("a", line) for line in (header, valid, valid, invalid, incomplete, "")]
+    csv_lines += [("b", header), ("b", f"{valid},extra"), ("only a header", header)]
+    record = '{"trip_miles": 2, "trip_time": 600, "base_passenger_fare": %s}'
+    json_lines = [("a", record % fare) for fare in ("0", "-1", "null", '"10"', "10} {")]
+    feeds = (table(spark, "file_name string, line_text string", f) for f in (csv_lines, json_lines))
+    expected = [("csv", "a", 4, 0, 2, 1, 1), ("csv", "b", 1, 1, 0, 0, 0)]
+    assert_rows(audit_files(*feeds), [*expected, ("json", "a", 5, 2, 1, 1, 1)])

@@ -134,6 +134,14 @@ def test_compaction_ignores_csv_options_and_can_be_repeated(spark, tmp_path):
     assert len(data_files(spec.sink.path)) <= 4
 
 
+@pytest.mark.parametrize("sink_path", ["in", "in/trips.parquet", "out/../in/zones.csv"])
+def test_a_job_never_overwrites_its_own_sources(spark, tmp_path, trip_job, sink_path):
+    sink = replace(trip_job.sink, path=f"file:{tmp_path}/{sink_path}")
+    with pytest.raises(ValueError, match="would delete"):
+        run_job(spark, replace(trip_job, sink=sink))
+    assert {file.name for file in (tmp_path / "in").iterdir()} == {"trips.parquet", "zones.csv"}
+
+
 def test_a_registered_transform_gets_side_tables_and_the_dead_letter_path(spark, trip_job):
     @register_transform("describe_context")
     def describe_context(source, context):

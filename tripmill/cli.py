@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 from tripmill.catalog import all_queries
 from tripmill.jobs import feeds, incremental, quarantine, trip_table
-from tripmill.plans.runner import RunOptions, run_job
-from tripmill.plans.spec import SpecError, load_spec
+from tripmill.plans.runner import RunOptions, run_job_file
+from tripmill.plans.spec import JobSpec, SpecError, load_spec
 from tripmill.session import build_session
 from tripmill.sinks.files import LOSSLESS_OPTIONS, SAVE_MODES, Sink
 from tripmill.sources.files import read_deliveries
@@ -74,11 +74,14 @@ def _app_name(args: Namespace) -> str:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the job that a JSON file specifies."""
-    spec = load_spec(args.job_file, spark)
+
+    def place(spec: JobSpec) -> JobSpec:
+        return spec.reading_under(args.input_root).writing_under(args.output_root)
+
     for module in args.modules:
         importlib.import_module(module)
     options = RunOptions(args.kpi_base_path, args.run_id, args.quarantine_unclassified)
-    run_job(spark, spec.reading_under(args.input_root).writing_under(args.output_root), options)
+    run_job_file(spark, args.job_file, options, place)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

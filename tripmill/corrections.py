@@ -9,6 +9,10 @@ from tripmill.operators.versions import latest_per_key
 AMEND = "amend"
 VOID = "void"
 AMENDABLE = ["trip_miles", "trip_time", "base_passenger_fare", "driver_pay"]
+CHANGE_COLUMNS = ["trip_id", "correction_id", "issued_at", "change_kind", *AMENDABLE]
+
+# The correction that was issued last is the latest; the greater id wins a tie.
+RECENCY = ["issued_at", "correction_id"]
 
 
 def usable_corrections(corrections: DataFrame) -> DataFrame:
@@ -17,15 +21,13 @@ def usable_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
-    """Each trip's last issued usable correction; the greater id wins a tie."""
-    recency = ["issued_at", "correction_id"]
-    return latest_per_key(usable_corrections(corrections), ["trip_id"], recency)
+    """Each trip's latest usable correction."""
+    return latest_per_key(usable_corrections(corrections), ["trip_id"], RECENCY)
 
 
 def latest_changes(corrections: DataFrame) -> DataFrame:
     """`latest_corrections` without the free text, which needn't go through the shuffle."""
-    needed = ["trip_id", "correction_id", "issued_at", "change_kind", *AMENDABLE]
-    return latest_corrections(corrections.select(*needed))
+    return latest_corrections(corrections.select(*CHANGE_COLUMNS))
 
 
 def with_corrections(trips: DataFrame, latest: DataFrame) -> DataFrame:

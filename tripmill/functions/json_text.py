@@ -1,37 +1,56 @@
 """Strict, type-aware reading of JSON lines with `from_json`.
 
 Left to itself, `from_json` ignores whatever follows the first value on a line, and reads both
-`12` and `"12"` into a string field as the same text. The variant type tells them apart but
-refuses objects that repeat a name. So every string literal, names included, is first given a
-one-letter tag. A value read as text then shows its JSON type in its first character.
+`12` and `"12"` into a string field as the same text.
+
+Reading a value as a variant tells the two apart, but fails on an object that repeats a name.
+Where objects of any content must be read, every string literal, names included, is therefore
+first given a one-letter tag. A value read as text then shows its type in its first character.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 TAG = "s"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_FIRST, _LAST = secrets.token_hex(8), secrets.token_hex(8)
+_CORRUPT = "unreadable"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
-def parse_tagged(line: Column, data_type: DataType) -> Column:
-    """The tagged value on a line, or null unless the line is exactly one value of `data_type`.
+def parse_exactly(line: Column, data_type: DataType) -> Column:
+    """The value on a line, or null unless the line is exactly one value of `data_type`.
 
-    The line is read once inside square brackets and once inside braces. Trailing text can close
-    one kind of bracket early, but not both.
+    The line is read as the first of two entries of an object. Their names are random, so no line
+    can imitate them, and trailing text either adds an entry or ends the object early.
     """
-    tagged = F.regexp_replace(line, _STRING_LITERAL, f'"{TAG}$1"')
-    envelope = StructType().add("value", data_type).add("unreadable", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"value":'), tagged, F.lit("}")), envelope, _STRICT)
-    readable = F.filter(F.array(parsed), lambda attempt: attempt["unreadable"].isNull())
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return F.when(alone, F.get(readable, 0)["value"])
+    wrapped = F.concat(F.lit(f'{{"entries":{{"{_FIRST}":'), line, F.lit(f',"{_LAST}":null}}}}'))
+    wrapper = StructType().add("entries", MapType(StringType(), data_type)).add(_CORRUPT, "string")
+
+    def unwrapped(parsed: Column) -> Column:
+        alone = F.map_keys(parsed["entries"]) == F.lit([_FIRST, _LAST])
+        return F.when(parsed[_CORRUPT].isNull() & alone, parsed["entries"][_FIRST])
+
+    # Passing the result through a lambda lets it be used three times but parsed once.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrapped)[0]
+
+
+def variant_text(value: Column) -> Column:
+    """The text of a variant that is a string; null for a variant of another type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def parse_tagged(line: Column, data_type: DataType) -> Column:
+    """`parse_exactly`, with `TAG` put at the start of every name and string."""
+    return parse_exactly(F.regexp_replace(line, _STRING_LITERAL, f'"{TAG}$1"'), data_type)
 
 
 def json_type(value: Column) -> Column:

@@ -22,13 +22,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """Seconds since 1970 of a timestamp whose fraction of a second is dropped."""
-    time = F.col(time) if isinstance(time, str) else time
-    seconds = F.unix_timestamp(time)
+def epoch_seconds(time: str) -> Column:
+    """Seconds since 1970 of a timestamp column, with its fraction of a second dropped."""
     # unix_timestamp rounds towards 1970, which is upwards for earlier times.
-    rounded_up = (F.year(time) < 1970) & (F.date_part(F.lit("SECOND"), time) % 1 > 0)
-    return seconds - ((seconds <= 0) & rounded_up).cast("int")
+    seconds = f"unix_timestamp(`{time}`)"
+    rounded_up = f"year(`{time}`) < 1970 AND extract(SECOND FROM `{time}`) % 1 > 0"
+    return F.expr(f"{seconds} - int({seconds} <= 0 AND {rounded_up})")
 
 
 def wall_clock(seconds: Column) -> Column:
@@ -36,16 +35,16 @@ def wall_clock(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
-def period_number(time: Column | str, period_seconds: int) -> Column:
+def period_number(time: str, period_seconds: int) -> Column:
     """Which period of the given length, counted from 1970, holds a timestamp."""
     return F.floor(epoch_seconds(time) / period_seconds)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Seconds from `start` to `end`, each first cut to whole seconds."""
     return epoch_seconds(end) - epoch_seconds(start)
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """`seconds_between` in minutes: 09:00:00.9 to 09:01:00.1 is exactly one."""
     return seconds_between(start, end) / 60.0

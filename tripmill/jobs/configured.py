@@ -59,6 +59,12 @@ def parquet_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_and_read(spark, "compact_trips", data_dir)
 
 
+@query
+def monthly_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the trips into evenly sized files per month, for tables too large for a file limit."""
+    return _run_and_read(spark, "compact_trips_by_month", data_dir)
+
+
 @query
 def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the year-over-year job: each product's revenue against twelve reports earlier."""

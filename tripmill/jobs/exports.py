@@ -34,7 +34,7 @@ def control_totals(trips: DataFrame) -> DataFrame:
     return trips.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trip_id").alias("distinct_trips"),
-        wall_clock(epoch_seconds(F.max("pickup_datetime"))).alias("last_pickup"),
+        wall_clock(F.max(epoch_seconds("pickup_datetime"))).alias("last_pickup"),
         F.sum("base_passenger_fare").alias("total_fare"),
         total_count(visible_chars).alias("note_chars"),
     )

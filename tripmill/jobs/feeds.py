@@ -8,19 +8,7 @@ from tripmill.operators.sizing import materialize
 from tripmill.session import run_together
 from tripmill.sinks.files import Sink
 from tripmill.sources.lines import MALFORMED, parse_csv, parse_json, read_lines
-
-FLEET_CSV_SCHEMA = """
-    trip_id bigint, request_datetime timestamp_ntz, pickup_datetime timestamp_ntz,
-    PULocationID bigint, trip_miles double, trip_time bigint, base_passenger_fare double,
-    driver_pay double, shared_request_flag string, shared_match_flag string, dispatch_note string
-"""
-
-APP_JSON_SCHEMA = """
-    trip_id bigint, pickup_datetime timestamp_ntz, PULocationID bigint, trip_miles double,
-    trip_time bigint, base_passenger_fare double, driver_pay double,
-    shared struct<request_flag: string, match_flag: string>,
-    fees array<struct<kind: string, amount: double>>
-"""
+from tripmill.sources.tables import APP_JSON_SCHEMA, FLEET_CSV_SCHEMA
 
 
 def load_csv_feed(

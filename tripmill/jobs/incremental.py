@@ -57,7 +57,8 @@ def _deliveries(spark: SparkSession, folder: str) -> RunTable:
 
 def update_wait_kpi(folder: str, delivery_id: str, trips: DataFrame, zones: DataFrame) -> bool:
     """Add a delivery to the stored mean wait per borough."""
-    summary = kpis.zone_tallies(trips, zones).select("Borough", "waits", "wait_seconds")
+    tallies = kpis.zone_tallies(trips, zones, sums=[kpis.wait_sums])
+    summary = tallies.select("Borough", "waits", "wait_seconds")
 
     def publish(summaries: DataFrame) -> None:
         Sink(f"{folder}/result", max_files=1).write(kpis.wait_kpi(summaries))
@@ -80,7 +81,7 @@ def update_daily_kpi(folder: str, delivery_id: str, trips: DataFrame, zones: Dat
     """Add a delivery to the daily table, rewriting only the months in which it has valid trips."""
     table = daily_kpi_table(trips.sparkSession, folder)
     month = F.trunc("trip_date", "month")
-    summary = kpis.daily_money(kpis.zone_tallies(trips, zones, trip_date()))
+    summary = kpis.daily_money(kpis.zone_tallies(trips, zones, trip_date(), sums=[kpis.money_sums]))
     sums = [F.sum(name).alias(name) for name in summary.columns if name != "trip_date"]
 
     def publish(summaries: DataFrame) -> None:

@@ -12,6 +12,7 @@ from tripmill.catalog import query
 from tripmill.functions.numbers import clamp, is_finite
 from tripmill.functions.times import minutes_between
 from tripmill.operators.joins import lookup_join
+from tripmill.operators.quantiles import histogram_quantiles
 from tripmill.sources.tables import load
 from tripmill.trips import speed_mph, valid_trips, wait_minutes
 
@@ -22,6 +23,8 @@ MAX_SCORE = 100.0
 DECILE_RANGE = 2.563
 # Keeps a signal on which nearly all peers agree from making a trifle look extreme.
 MIN_SPREAD = 0.25
+# Norms are learned to this precision, which is about one percent of a measure.
+STEP = 0.01
 
 
 def signals() -> dict[str, Column]:
@@ -43,15 +46,23 @@ def peer_group() -> Column:
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """Per peer group, the 10th, 50th and 90th percentile of each signal, as `<signal>_norm`."""
-    measured = trips.select(peer_group(), *(value.alias(n) for n, value in signals().items()))
-    norms = [
-        F.percentile_approx(F.when(is_finite(name), F.col(name)), [0.1, 0.5, 0.9], 200)
-        for name in signals()
-    ]
-    return measured.groupBy("peer_group").agg(
-        *(norm.alias(f"{name}_norm") for name, norm in zip(signals(), norms))
+    """One row per peer group, with a `<signal>_median` and `<signal>_spread` for each signal.
+
+    Values are counted to the nearest step. Since `asinh` bounds them, so are the counts.
+    """
+    measures = signals()
+    keys = ["peer_group", "signal"]
+    counts = (
+        trips.select(peer_group(), *(value.alias(name) for name, value in measures.items()))
+        .unpivot("peer_group", list(measures), "signal", "value")
+        .groupBy(*keys, (F.rint(F.col("value") / STEP) * STEP).alias("value"))
+        .count()
+        .filter(is_finite("value"))
     )
+    deciles = histogram_quantiles(counts, keys, "value", {"low": 10, "mid": 50, "high": 90}, "peers")
+    spread = F.greatest((F.col("high") - F.col("low")) / DECILE_RANGE, F.lit(MIN_SPREAD))
+    by_signal = deciles.groupBy("peer_group").pivot("signal", list(measures))
+    return by_signal.agg(F.first("mid").alias("median"), F.first(spread).alias("spread"))
 
 
 def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
@@ -61,13 +72,13 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """
 
     def deviation(name: str, value: Column) -> Column:
-        low, median, high = (F.col(f"{name}_norm")[place] for place in range(3))
-        spread = F.greatest((high - low) / DECILE_RANGE, F.lit(MIN_SPREAD))
-        return F.least(F.coalesce(F.abs(value - median) / spread, F.lit(0.0)), F.lit(MAX_SCORE))
+        spreads = F.abs(value - F.col(f"{name}_median")) / F.col(f"{name}_spread")
+        return F.least(F.coalesce(spreads, F.lit(0.0)), F.lit(MAX_SCORE))
 
-    deviations = {f"_{name}": deviation(name, value) for name, value in signals().items()}
+    measures = signals()
+    deviations = {f"_{name}": deviation(name, value) for name, value in measures.items()}
     score = F.greatest(*deviations)
-    main_signal = F.coalesce(*(F.when(F.col(f"_{name}") == score, name) for name in signals()))
+    main_signal = F.coalesce(*(F.when(F.col(f"_{name}") == score, name) for name in measures))
     return (
         lookup_join(trips.select("*", peer_group()), norms, ["peer_group"])
         .withColumns(deviations)

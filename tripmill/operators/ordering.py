@@ -66,7 +66,12 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> D
 
 
 def lag_rows(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, offset: int, name: str
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    offset: int,
+    name: str,
 ) -> DataFrame:
     """Add `name`: the `value` that lies `offset` rows earlier among the rows with the same keys.
 

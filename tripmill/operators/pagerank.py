@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import can_broadcast, materialize
+from tripmill.operators.sizing import can_broadcast, gather_if_small, materialize
 
 STEPS_PER_RUN = 10
 MAX_RUNS = 100
@@ -25,12 +25,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     A node without edges of its own passes its score evenly to all. Scores add up to 1, and their
     errors to less than `tolerance`. Each run is stored, so a lost executor costs one run at most.
     """
-    edges = materialize(edges)
-    nodes = (
-        edges.select(F.stack(F.lit(2), "source", "weight", "target", F.lit(None)))
-        .groupBy(F.col("col0").alias("node"))
-        .agg(F.sum("col1").alias("outflow"))
-    )
+    edges = gather_if_small(materialize(edges))
+    nodes = _nodes(edges)
     size = nodes.count()
     scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
     if not size:
@@ -40,10 +36,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     if can_broadcast(moves):
         moves = F.broadcast(moves)
     for _ in range(MAX_RUNS):
-        history = materialize(_run_steps(scores, moves))
+        history = gather_if_small(materialize(_run_steps(scores, moves)))
         weights, residual = _best_blend(history)
         blend = sum(F.col(name) * float(weight) for name, weight in zip(HISTORY[1:], weights))
         scores = history.select("node", blend.alias("score"))
+        # The left side bounds the sum of the errors, since each step shrinks it by `damping`.
         if residual * size**0.5 / (1 - damping) < tolerance:
             scores = scores.filter(F.col("node").isNotNull())
             (total,) = scores.agg(F.sum("score")).first()
@@ -51,6 +48,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     raise RuntimeError(f"PageRank did not settle in {MAX_RUNS * STEPS_PER_RUN} steps")
 
 
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with the total weight of its own edges as `outflow`, null if it has none."""
+    both_ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None))
+    ends = edges.select(both_ends.alias("node", "weight"))
+    return ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+
+
 def _moves(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
     """The `chance` of each move in a random walk where jumps go through an extra, null node.
 

@@ -40,7 +40,11 @@ def is_small(table: DataFrame) -> bool:
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for a table, which errs on the large side, allows it."""
+    """Whether the optimizer's size for a table allows it.
+
+    That size starts from the bytes of the files, takes no credit for filters or grouping, and
+    multiplies the sizes of joined tables.
+    """
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= BROADCAST_BYTES.of(table)
 
@@ -59,3 +63,8 @@ def materialize(table: DataFrame) -> DataFrame:
 def reusable(table: DataFrame) -> DataFrame:
     """Prepare a table for several readers: stored, unless computing it again is cheaper."""
     return table if is_small(table) else materialize(table)
+
+
+def gather_if_small(table: DataFrame) -> DataFrame:
+    """A small table as one partition, which is grouped and sorted without any shuffle."""
+    return table.coalesce(1) if is_small(table) else table

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.rules import count_verdicts, log_verdicts
-from tripmill.operators.sizing import materialize
+from tripmill.operators.sizing import gather_if_small, materialize
 from tripmill.plans.transforms import JobContext, Transform, TransformOutput
 from tripmill.reports import kpis
 from tripmill.reports.revenue import growth_over_twelve_reports
-from tripmill.trips import TRIP_RULES, trip_date, with_zones
+from tripmill.trips import TRIP_RULES, trip_date, with_typed_times, with_zones
 
 # The side source in which the trip job expects its zone lookup.
 ZONE_SOURCE = "dimension"
@@ -26,8 +26,9 @@ def trip_kpis(trips: DataFrame, context: JobContext) -> TransformOutput:
     if zones is None and not {"borough", "zone"} <= {name.lower() for name in trips.columns}:
         raise ValueError(f"trips without Borough and Zone need the side source {ZONE_SOURCE!r}")
 
-    verdict = TRIP_RULES.verdict.alias("verdict")
-    tallies = materialize(kpis.tally(TRIP_RULES.checked(trips), *place, trip_date(), verdict))
+    typed = with_typed_times(TRIP_RULES.checked(trips))
+    keys = [*place, trip_date(), TRIP_RULES.verdict.alias("verdict")]
+    tallies = gather_if_small(materialize(kpis.tally(typed, *keys)))
     counts = count_verdicts(tallies, F.col("verdict"), F.col("trips")).first()
     log_verdicts(counts.asDict())
 

@@ -90,11 +90,11 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
     after any failure.
     """
     spec.check()
+    _protect_sources(spark, spec)
     transform = _find_transform(spec, options)
     log.info("Starting job %s in %s mode", spec.name, spec.mode)
 
-    sources = [spec.source, *spec.side_sources.values()]
-    main, *others = run_together(spark, lambda source: source.read(spark), sources)
+    main, *others = run_together(spark, lambda source: source.read(spark), spec.sources)
     side_tables = dict(zip(spec.side_sources, others))
     context = JobContext(side_tables, spec.dead_letter_path, options.quarantine_unclassified)
     output = transform(main, context)
@@ -113,6 +113,14 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
     return JobResult(WrittenTable(spec.sink, output.result.schema), kpi_tables)
 
 
+def _protect_sources(spark: SparkSession, spec: JobSpec) -> None:
+    """Spark clears a folder before it computes what overwrites it, which would destroy a source."""
+    if spec.sink.mode.lower() == "overwrite" and not spec.sink.partition_by:
+        for source in spec.sources:
+            if storage.is_within(spark, source.path, spec.sink.path):
+                raise ValueError(f"overwriting {spec.sink.path} would delete {source.path}")
+
+
 def _find_transform(spec: JobSpec, options: RunOptions) -> Transform:
     if spec.mode == "sql":
         return partial(apply_sql, spec.transform)

@@ -55,9 +55,14 @@ class JobSpec:
     dead_letter_path: str | None = None
     name: str = "tripmill"
 
+    @property
+    def sources(self) -> list[Source]:
+        """The main source, then the side sources."""
+        return [self.source, *self.side_sources.values()]
+
     def check(self) -> None:
         """Raise if a source or the sink can't work as described, without touching any file."""
-        for source in (self.source, *self.side_sources.values()):
+        for source in self.sources:
             source.check()
         self.sink.check()
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.catalog import query
+from tripmill.functions.times import HOUR, MINUTE, period_number, wall_clock
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ordering import number_rows
 from tripmill.operators.sweeps import daily_peak_overlap
@@ -11,6 +12,7 @@ from tripmill.sources.tables import load, load_all
 from tripmill.trips import pickup_month, trip_date, valid_trips, with_zones
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+SURGE_SLOT_SECONDS = 10 * MINUTE
 
 
 def weekly_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -41,6 +43,38 @@ def daily_trend(trips: DataFrame) -> DataFrame:
     )
 
 
+def surges(trips: DataFrame, factor: float = 3.0, margin: int = 3) -> DataFrame:
+    """The stretches of time in which a zone had far more requests than usual.
+
+    Requests are counted per ten minutes. Usual is the zone's mean for that hour of the day, over
+    the days on which it had any. A count must exceed `factor` times that plus `margin`, which keeps
+    a few riders in a quiet zone from looking like a crowd. Consecutive slots form one surge.
+    """
+    slot, slots_per_hour = F.col("slot"), HOUR // SURGE_SLOT_SECONDS
+    hour = F.floor(slot / slots_per_hour)
+    zone = Window.partitionBy("PULocationID")
+    hour_total = F.sum("count").over(Window.partitionBy("PULocationID", F.pmod(hour, F.lit(24))))
+    return (
+        valid_trips(trips, "PULocationID", "request_datetime")
+        .withColumn("slot", period_number("request_datetime", SURGE_SLOT_SECONDS))
+        .groupBy("PULocationID", "slot")
+        .count()
+        .withColumn("day_number", F.dense_rank().over(zone.orderBy(F.floor(hour / 24))))
+        .withColumn("active_days", F.max("day_number").over(zone))
+        .withColumn("usual", hour_total / (slots_per_hour * F.col("active_days")))
+        .filter(F.col("count") > factor * F.col("usual") + margin)
+        .withColumn("surge", slot - F.row_number().over(zone.orderBy(slot)))
+        .groupBy("PULocationID", "surge")
+        .agg(
+            wall_clock(F.min(slot) * SURGE_SLOT_SECONDS).alias("surge_start"),
+            wall_clock((F.max(slot) + 1) * SURGE_SLOT_SECONDS).alias("surge_end"),
+            F.sum("count").alias("trip_count"),
+            F.sum("usual").alias("usual_trips"),
+        )
+        .drop("surge")
+    )
+
+
 def net_flow(trips: DataFrame) -> DataFrame:
     """Pickups and drop-offs per zone and day. Both ends of a trip come from one scan."""
 
@@ -119,6 +153,12 @@ def zone_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_trend(load(spark, data_dir, "trips"))
 
 
+@query
+def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where a crowd wanted rides at once, as after a concert."""
+    return surges(load(spark, data_dir, "trips"))
+
+
 @query
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles pile up or run short, day by day."""

@@ -1,4 +1,4 @@
-"""What raw feeds really contain: JSON fields, nested fees, and columns that were added later."""
+"""What raw feeds really contain: usable lines, JSON fields, nested fees and added columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,39 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from tripmill.catalog import query
 from tripmill.functions.json_text import TAG, as_number, as_text, json_type, parse_tagged
 from tripmill.sources.files import read_deliveries
-from tripmill.sources.tables import load, table_path
-from tripmill.trips import pickup_month
+from tripmill.sources.lines import MALFORMED, LineParser, parse_csv, parse_json
+from tripmill.sources.tables import APP_JSON_SCHEMA, FLEET_CSV_SCHEMA, load, load_all, table_path
+from tripmill.trips import TRIP_RULES, pickup_month
+
+
+def audit_files(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
+    """Per feed and `file_name`, the records that can't be read and the verdicts on the rest.
+
+    Blank lines and header lines aren't records.
+    """
+
+    def verdicts(feed: str, lines: DataFrame, parse: LineParser, schema: str) -> DataFrame:
+        named = lines.select("file_name", F.col("line_text").alias("line"))
+        verdict = TRIP_RULES.verdict
+        outcome = (
+            F.when(F.col(MALFORMED).isNotNull(), "malformed")
+            .when(verdict, "valid")
+            .when(~verdict, "invalid")
+            .otherwise("unclassified")
+        )
+        records = parse(named, StructType.fromDDL(schema))
+        return records.select(F.lit(feed).alias("feed"), "file_name", outcome.alias("outcome"))
+
+    counts = [
+        F.count_if(F.col("outcome") == name).alias(f"{name}_records")
+        for name in ("malformed", "valid", "invalid", "unclassified")
+    ]
+    return (
+        verdicts("csv", csv_lines, parse_csv, FLEET_CSV_SCHEMA)
+        .union(verdicts("json", json_lines, parse_json, APP_JSON_SCHEMA))
+        .groupBy("feed", "file_name")
+        .agg(F.count("*").alias("record_count"), *counts)
+    )
 
 
 def discover_fields(lines: DataFrame) -> DataFrame:
@@ -68,6 +99,12 @@ def airport_fees_by_vehicle(trips: DataFrame) -> DataFrame:
     )
 
 
+@query
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of the CSV and JSON feeds lose records on the way to the KPIs, and where."""
+    return audit_files(*load_all(spark, data_dir, "trip_csv_lines", "trip_json_lines"))
+
+
 @query
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the JSON feed, down to those that occur once."""

@@ -5,6 +5,8 @@ tallied by numeric zone id, and only the tallies are joined to zone names. The b
 incremental jobs and the stream all use these same definitions.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,34 +27,46 @@ from tripmill.trips import (
 )
 
 
-def tally(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    """Counts and sums behind all KPIs, per `keys`. Catalyst drops those a KPI doesn't use."""
-    # CSV and JSON sources may deliver times as text.
-    as_times = {
-        name: F.col(name).try_cast("timestamp_ntz")
-        for name, kind in trips.select("request_datetime", "pickup_datetime").dtypes
-        if kind == "string"
-    }
-    wait, speed = F.col("_wait"), F.col("_speed")
-    measured = trips.withColumns(as_times).withColumns(
-        {"_wait": wait_seconds(), "_speed": speed_mph()}
-    )
-    return measured.groupBy(*keys).agg(
-        F.count("*").alias("trips"),
-        F.count_if(is_plausible_wait(wait)).alias("waits"),
-        F.sum(F.when(is_plausible_wait(wait), wait)).alias("wait_seconds"),
-        F.count_if(is_plausible_speed(speed)).alias("speeds"),
-        F.sum(F.when(is_plausible_speed(speed), speed)).alias("speed_sum"),
-        F.sum("driver_pay").alias("pay"),
-        F.sum("base_passenger_fare").alias("fares"),
-        F.count_if(asked_to_share()).alias("requests"),
-        F.count_if(asked_to_share() & was_matched()).alias("matches"),
-    )
+def wait_sums() -> list[Column]:
+    """The number of plausible waits and their total."""
+    wait = wait_seconds()
+    plausible = F.when(is_plausible_wait(wait), wait)
+    return [F.count(plausible).alias("waits"), F.sum(plausible).alias("wait_seconds")]
+
+
+def speed_sums() -> list[Column]:
+    """The number of plausible speeds and their total."""
+    speed = speed_mph()
+    plausible = F.when(is_plausible_speed(speed), speed)
+    return [F.count(plausible).alias("speeds"), F.sum(plausible).alias("speed_sum")]
+
+
+def money_sums() -> list[Column]:
+    """Driver pay and fares."""
+    return [F.sum("driver_pay").alias("pay"), F.sum("base_passenger_fare").alias("fares")]
+
+
+def sharing_sums() -> list[Column]:
+    """The requests to share, and those of them that were matched."""
+    asked = asked_to_share()
+    return [F.count_if(asked).alias("requests"), F.count_if(asked & was_matched()).alias("matches")]
+
+
+Sums = Callable[[], list[Column]]
+ALL_SUMS = (wait_sums, speed_sums, money_sums, sharing_sums)
+
+
+def tally(trips: DataFrame, *keys: Column | str, sums: Sequence[Sums] = ALL_SUMS) -> DataFrame:
+    """The number of `trips` per `keys`, and the given sums."""
+    columns = [column for build in sums for column in build()]
+    return trips.groupBy(*keys).agg(F.count("*").alias("trips"), *columns)
 
 
-def zone_tallies(trips: DataFrame, zones: DataFrame, *keys: Column | str) -> DataFrame:
+def zone_tallies(
+    trips: DataFrame, zones: DataFrame, *keys: Column | str, sums: Sequence[Sums] = ALL_SUMS
+) -> DataFrame:
     """Tallies of the valid trips per pickup zone and further `keys`, with the zone's columns."""
-    return with_zones(tally(valid_trips(trips), "PULocationID", *keys), zones)
+    return with_zones(tally(valid_trips(trips), "PULocationID", *keys, sums=sums), zones)
 
 
 def demand_kpi(tallies: DataFrame) -> DataFrame:
@@ -128,7 +142,7 @@ def roll_up_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, money and bases per zone, borough and city; `rollup_level` tells them apart."""
     level = F.get(F.lit(["zone", "borough", "city"]), F.bit_count(F.grouping_id()))
     totals = (
-        zone_tallies(trips, zones, "dispatching_base_num")
+        zone_tallies(trips, zones, "dispatching_base_num", sums=[money_sums])
         .rollup("Borough", "Zone")
         .agg(
             F.sum("trips").alias("trip_count"),
@@ -144,31 +158,36 @@ def roll_up_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 @query
 def total_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where demand is: valid trips per pickup zone, busiest first."""
-    return demand_kpi(zone_tallies(*load_all(spark, data_dir, "trips", "zones")))
+    trips, zones = load_all(spark, data_dir, "trips", "zones")
+    return demand_kpi(zone_tallies(trips, zones, sums=[]))
 
 
 @query
 def avg_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service quality: mean minutes from request to pickup per borough."""
-    return wait_kpi(zone_tallies(*load_all(spark, data_dir, "trips", "zones")))
+    trips, zones = load_all(spark, data_dir, "trips", "zones")
+    return wait_kpi(zone_tallies(trips, zones, sums=[wait_sums]))
 
 
 @query
 def driver_pay_vs_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's fares went to drivers."""
-    return pay_kpi(zone_tallies(*load_all(spark, data_dir, "trips", "zones"), trip_date()))
+    trips, zones = load_all(spark, data_dir, "trips", "zones")
+    return pay_kpi(zone_tallies(trips, zones, trip_date(), sums=[money_sums]))
 
 
 @query
 def avg_trip_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion: mean speed of the trips that start in each borough."""
-    return speed_kpi(zone_tallies(*load_all(spark, data_dir, "trips", "zones")))
+    trips, zones = load_all(spark, data_dir, "trips", "zones")
+    return speed_kpi(zone_tallies(trips, zones, sums=[speed_sums]))
 
 
 @query
 def shared_ride_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a request to share found a match, per borough."""
-    return sharing_kpi(zone_tallies(*load_all(spark, data_dir, "trips", "zones")))
+    trips, zones = load_all(spark, data_dir, "trips", "zones")
+    return sharing_kpi(zone_tallies(trips, zones, sums=[sharing_sums]))
 
 
 @query

@@ -7,7 +7,6 @@ from tripmill.catalog import query
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.profiling import profile_columns
 from tripmill.operators.rules import count_verdicts, error_rate_columns, log_verdicts
-from tripmill.operators.versions import reconcile
 from tripmill.sources.tables import load, load_all
 from tripmill.trips import (
     MAX_WAIT_MINUTES,
@@ -20,9 +19,6 @@ from tripmill.trips import (
     with_zones,
 )
 
-# A trip that is sent again has changed if one of these differs.
-BILLED_COLUMNS = ["trip_miles", "trip_time", "base_passenger_fare", "tips", "driver_pay"]
-
 
 def check_error_rate(trips: DataFrame) -> DataFrame:
     """Count trips by verdict in one scan, log the figures and return them as a single row."""
@@ -139,10 +135,3 @@ def outlier_cut_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and text lengths of every trip column."""
     return profile_columns(load(spark, data_dir, "trips"))
-
-
-@query
-def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which trips the later delivery adds, omits, repeats or changes."""
-    first, later = load_all(spark, data_dir, "trips", "later_trips")
-    return reconcile(first, later, ["trip_id"], BILLED_COLUMNS)

@@ -4,12 +4,12 @@ The files are read as text and parsed with `from_csv` and `from_json`. Unlike th
 this keeps each bad line exactly as it came, and lets values such as `1.5d`, or a number where
 text is declared, be refused rather than guessed at.
 
-Both parsers return the declared columns plus `MALFORMED`, which holds the line if it can't be
-read and is null otherwise. Blank lines are skipped.
+Both parsers replace the column `line` with the declared columns and `MALFORMED`, which holds the
+line if it can't be read and is null otherwise. Blank lines are skipped.
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +25,12 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
     TimestampType,
+    VariantType,
 )
 
-from tripmill.functions.json_text import TAG, as_text, parse_tagged
+from tripmill.functions.json_text import parse_exactly, variant_text
+
+LineParser = Callable[[DataFrame, StructType], DataFrame]
 
 MALFORMED = "malformed_line"
 
@@ -65,7 +68,8 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     all_cast = _all(
         text.isNull() | F.col("_record")[name].isNotNull() for name, text in texts.items()
     )
-    return typed.select("_record.*", F.when(~(has_shape & all_cast), line).alias(MALFORMED))
+    malformed = F.when(~(has_shape & all_cast), line).alias(MALFORMED)
+    return typed.select(*lines.drop("line").columns, "_record.*", malformed)
 
 
 def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -77,11 +81,12 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     line, raw, record = F.col("line"), F.col("_raw"), F.col("_record")
     typed = (
         _not_blank(lines)
-        .withColumn("_raw", parse_tagged(line, _tagged_type(schema)))
-        .withColumn("_record", _untagged(raw, schema))
+        .withColumn("_raw", parse_exactly(line, _raw_type(schema)))
+        .withColumn("_record", _typed(raw, schema))
     )
     readable = raw.isNotNull() & _nothing_lost(raw, record, schema)
-    return typed.select("_record.*", F.when(~readable, line).alias(MALFORMED))
+    malformed = F.when(~readable, line).alias(MALFORMED)
+    return typed.select(*lines.drop("line").columns, "_record.*", malformed)
 
 
 def _not_blank(lines: DataFrame) -> DataFrame:
@@ -110,38 +115,38 @@ def _cast(text: Column, data_type: DataType, time_pattern: str) -> Column:
     return text.try_cast(data_type)
 
 
-def _tagged_type(data_type: DataType) -> DataType:
-    """The type to read tagged JSON with. `from_json` is already strict about all but strings."""
+def _raw_type(data_type: DataType) -> DataType:
+    """The type to read JSON with. `from_json` is already strict about all but strings."""
     if isinstance(data_type, StructType):
-        return StructType([StructField(TAG + f.name, _tagged_type(f.dataType)) for f in data_type])
+        return StructType([StructField(f.name, _raw_type(f.dataType)) for f in data_type])
     if isinstance(data_type, ArrayType):
-        return ArrayType(_tagged_type(data_type.elementType))
+        return ArrayType(_raw_type(data_type.elementType))
     if isinstance(data_type, _JSON_STRING_TYPES):
-        return StringType()
+        return VariantType()
     if data_type.typeName() in ("long", "integer", "short", "byte", "double", "float", "boolean"):
         return data_type
     raise TypeError(f"a JSON feed can't declare the type {data_type.simpleString()}")
 
 
-def _untagged(raw: Column, data_type: DataType) -> Column:
-    """A tagged value as `data_type`, with null for each string that doesn't fit."""
+def _typed(raw: Column, data_type: DataType) -> Column:
+    """A raw value as `data_type`, with null for each variant that doesn't fit."""
     if isinstance(data_type, StructType):
-        fields = [_untagged(raw[TAG + f.name], f.dataType).alias(f.name) for f in data_type]
+        fields = [_typed(raw[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(raw.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        return F.transform(raw, lambda item: _untagged(item, data_type.elementType))
+        return F.transform(raw, lambda item: _typed(item, data_type.elementType))
     if isinstance(data_type, _JSON_STRING_TYPES):
-        return _cast(as_text(raw), data_type, ISO_TIME)
+        return _cast(variant_text(raw), data_type, ISO_TIME)
     return raw
 
 
 def _nothing_lost(raw: Column, value: Column, data_type: DataType) -> Column:
-    """Whether `_untagged` kept every part of `raw` that isn't null."""
+    """Whether `_typed` kept every part of `raw` that isn't null."""
     if isinstance(data_type, StructType):
-        kept = _all(_nothing_lost(raw[TAG + f.name], value[f.name], f.dataType) for f in data_type)
-    elif isinstance(data_type, ArrayType):
+        return _all(_nothing_lost(raw[f.name], value[f.name], f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
         items = F.zip_with(raw, value, lambda r, v: _nothing_lost(r, v, data_type.elementType))
-        kept = ~F.array_contains(items, False)
-    else:
-        kept = value.isNotNull()
-    return raw.isNull() | kept
+        return raw.isNull() | ~F.array_contains(items, False)
+    if isinstance(data_type, _JSON_STRING_TYPES):
+        return value.isNotNull() | raw.isNull() | F.is_variant_null(raw)
+    return F.lit(True)

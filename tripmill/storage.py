@@ -26,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(qualified(spark, folder).rstrip("/") + "/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     files, location = locate(spark, path)

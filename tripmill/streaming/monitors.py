@@ -37,7 +37,8 @@ def start_borough_kpis(
     def write(tallies: DataFrame, batch_id: int) -> None:
         Sink(path).write(kpis.borough_overview(with_zones(tallies, zones)).coalesce(1))
 
-    tallies = kpis.tally(valid_trips(trips), "PULocationID")
+    sums = [kpis.wait_sums, kpis.speed_sums, kpis.sharing_sums]
+    tallies = kpis.tally(valid_trips(trips), "PULocationID", sums=sums)
     return [run.for_each_batch(tallies, "borough_kpis", "complete", write)]
 
 
@@ -91,7 +92,8 @@ def start_hourly_demand(
     valid = valid_trips(trips)
     hours = (
         valid.filter(on_time)
-        .withColumns({"at": event_time("pickup_datetime"), "hour": period_number(pickup, HOUR)})
+        .withColumn("at", event_time("pickup_datetime"))
+        .withColumn("hour", period_number("pickup_datetime", HOUR))
         .select("PULocationID", "base_passenger_fare", "at", "hour")
         .withWatermark("at", f"{(ON_TIME_WITHIN + disorder).total_seconds():.0f} seconds")
         .groupBy("PULocationID", "hour", F.window("at", "1 hour"))
@@ -103,10 +105,11 @@ def start_hourly_demand(
 
     def write(changed: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
+            # A month is at most 744 rows per zone, and becomes one file.
+            both = stored.unionByName(changed).repartition("pickup_month")
+            keys = ["hour_start", "PULocationID", "pickup_month"]
             # Counts only grow, so the greater one is the newer.
-            both = stored.unionByName(changed)
-            newest = latest_per_key(both, ["PULocationID", "hour_start"], ["trip_count"])
-            return newest.hint("rebalance", "pickup_month")
+            return latest_per_key(both, keys, ["trip_count"])
 
         changed.persist()
         try:

@@ -34,6 +34,13 @@ def valid_trips(trips: DataFrame, *required: str) -> DataFrame:
     return valid
 
 
+def with_typed_times(trips: DataFrame) -> DataFrame:
+    """Parse request and pickup times that a CSV or JSON source left as text; bad ones get null."""
+    times = trips.select("request_datetime", "pickup_datetime")
+    texts = [name for name, kind in times.dtypes if kind == "string"]
+    return trips.withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in texts})
+
+
 def with_zones(table: DataFrame, zones: DataFrame | None) -> DataFrame:
     """Add the pickup zone's columns to trips, or to totals per `PULocationID`.
 
