@@ -14,7 +14,7 @@ from tripmill import storage
 from tripmill.jobs.exports import try_load
 from tripmill.session import child_session, run_together
 from tripmill.sinks.dead_letters import quarantine
-from tripmill.sinks.files import LOSSLESS_OPTIONS, Sink
+from tripmill.sinks.files import LOSSLESS_OPTIONS, Sink, limit_partitions
 from tripmill.sinks.runs import RunTable
 from tripmill.sources.files import FORMATS, Source, read_deliveries
 
@@ -83,6 +83,12 @@ def test_large_input_is_computed_at_full_width_despite_a_file_limit(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/out").distinct().count() == 6
 
 
+def test_a_plain_copy_is_not_stored_on_its_way_to_a_few_files(spark, tmp_path, large):
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/in")
+    source = spark.read.parquet(f"{tmp_path}/in")
+    assert limit_partitions(source.select("*"), 2).inputFiles() == source.inputFiles()
+
+
 def _task_numbers():
     def number(batches):
         for _ in batches:
@@ -125,6 +131,22 @@ def test_scratch_data_goes_to_the_shared_folder_and_never_to_a_cluster_machines_
         storage.shared_folder(None, "yarn")
 
 
+def test_a_scope_removes_only_the_scratch_folders_taken_within_it(spark):
+    def take() -> str:
+        folder = storage.scratch_folder(spark, "test")
+        storage.write_text(spark, f"{folder}/note", "")
+        return folder
+
+    before = take()
+    with pytest.raises(ZeroDivisionError), storage.scratch_scope():
+        outer = take()
+        with storage.scratch_scope():
+            inner = take()
+        assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+        raise ZeroDivisionError
+    assert storage.exists(spark, before) and not storage.exists(spark, outer)
+
+
 def test_a_staging_folder_is_kept_only_after_a_failure(spark, tmp_path):
     with storage.staging_folder(spark, str(tmp_path)) as finished:
         storage.write_text(spark, f"{finished}/note", "é")

@@ -84,6 +84,12 @@ def test_a_small_lookup_from_large_input_is_measured_and_then_broadcast(spark, l
         assert "BroadcastHashJoin" in executed_plan(lookup_join(skewed_facts(spark), few, ["key"]))
 
 
+def test_a_stored_lookup_is_not_copied_to_learn_its_size(spark, tmp_path, large):
+    spark.range(100).write.parquet(f"{tmp_path}/lookup")
+    lookup = spark.read.parquet(f"{tmp_path}/lookup").toDF("key")
+    assert lookup_join(skewed_facts(spark), lookup, ["key"]).inputFiles() == lookup.inputFiles()
+
+
 def test_hot_keys_are_found_from_a_sample(spark, large):
     with settings(spark, {ROWS_PER_TASK.key: "1000"}):
         (slices,) = hot_keys(skewed_facts(spark), ["key"]).values()

@@ -9,6 +9,7 @@ from tripmill.session import run_together
 from tripmill.sinks.files import Sink
 from tripmill.sources.lines import MALFORMED, parse_csv, parse_json, read_lines
 from tripmill.sources.tables import APP_JSON_SCHEMA, FLEET_CSV_SCHEMA
+from tripmill.storage import scratch_scope
 
 
 def load_csv_feed(
@@ -53,6 +54,7 @@ def flatten_trip_extras(trips: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def _store(parsed: DataFrame, table: str, quarantine: str) -> DataFrame:
     spark = parsed.sparkSession
     # Parsing costs far more than copying columns, so it is done once for both outputs.

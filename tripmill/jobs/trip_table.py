@@ -12,7 +12,7 @@ from tripmill.operators.versions import latest_per_key
 from tripmill.sinks.files import store
 from tripmill.sinks.partitions import PartitionedTable
 from tripmill.sources.tables import TRIP_SCHEMA, load_all
-from tripmill.storage import scratch_folder
+from tripmill.storage import scratch_folder, scratch_scope
 from tripmill.trips import pickup_month
 
 # Of several records of a trip the last received counts; money breaks a tie.
@@ -32,6 +32,7 @@ def load_months(table: PartitionedTable, delivery: DataFrame) -> None:
     table.replace(delivery.select("*", uncorrected, pickup_month()))
 
 
+@scratch_scope()
 def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> None:
     """Apply each trip's latest correction: update it, delete it, or insert it if it is unknown.
 

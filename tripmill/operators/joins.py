@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.sizing import can_broadcast, is_small, materialize
+from tripmill.operators.sizing import can_broadcast, has_known_size, is_small, materialize
 from tripmill.operators.skew import hot_keys, salt, slice_count
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def lookup_join(
     if condition is not None:
         matches.append(condition)
 
-    if not can_broadcast(lookup) and not is_small(lookup):
+    if not (can_broadcast(lookup) or is_small(lookup) or has_known_size(lookup)):
         lookup = materialize(lookup)
     if can_broadcast(lookup):
         lookup = F.broadcast(lookup)

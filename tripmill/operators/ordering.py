@@ -16,12 +16,12 @@ from tripmill.storage import scratch_folder
 MAX_SORTED_FILES = 100_000
 
 
-def write_sorted(
-    table: DataFrame, order: Sequence[Column | str], path: str, files: int | None = None
-) -> None:
-    """Overwrite `path` with Parquet files that give `order` when read in order of their names.
+def sort_evenly(
+    table: DataFrame, order: Sequence[Column | str], files: int | None = None
+) -> DataFrame:
+    """Sort a table into consecutive partitions, each fit to become one file.
 
-    The source partition breaks ties, so even a huge run of equal rows is split between files.
+    The source partition breaks ties, so even a huge run of equal rows is split between them.
     Without `files`, Spark chooses their number from the size of the data.
     """
     reducers = files or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,7 +30,14 @@ def write_sorted(
         ranges = table.repartitionByRange(min(reducers, MAX_SORTED_FILES), *order, "_origin")
     else:
         ranges = table.repartitionByRange(*order, "_origin")
-    in_order = ranges.drop("_origin").sortWithinPartitions(*order)
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
+def write_sorted(
+    table: DataFrame, order: Sequence[Column | str], path: str, files: int | None = None
+) -> None:
+    """Overwrite `path` with Parquet files that give `order` when read in order of their names."""
+    in_order = sort_evenly(table, order, files)
     in_order.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 

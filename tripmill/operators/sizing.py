@@ -5,6 +5,7 @@ The choice never changes a result. The limits are ordinary Spark settings, read
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from tripmill.storage import scratch_folder
@@ -22,8 +23,8 @@ class Limit:
         return int(table.sparkSession.conf.get(self.key, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Limit("spark.tripmill.smallInputBytes", 32 << 20)
-BROADCAST_BYTES = Limit("spark.tripmill.broadcastBytes", 16 << 20)
+SMALL_INPUT_BYTES = Limit("spark.tripmill.smallInputBytes", 8 << 20)
+BROADCAST_BYTES = Limit("spark.tripmill.broadcastBytes", 10 << 20)
 WRITER_BYTES = Limit("spark.tripmill.writerBytes", 1 << 30)
 ROWS_PER_TASK = Limit("spark.tripmill.rowsPerTask", 500_000)
 
@@ -45,8 +46,20 @@ def can_broadcast(table: DataFrame) -> bool:
     That size starts from the bytes of the files, takes no credit for filters or grouping, and
     multiplies the sizes of joined tables.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= BROADCAST_BYTES.of(table)
+    return _optimized(table).stats().sizeInBytes() <= BROADCAST_BYTES.of(table)
+
+
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether a table is just its files, with nothing to compute."""
+    return _optimized(table).children().isEmpty()
+
+
+def has_known_size(table: DataFrame) -> bool:
+    """Whether a table has exactly the rows of its files, so storing it would reveal nothing."""
+    plan = _optimized(table)
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -68,3 +81,7 @@ def reusable(table: DataFrame) -> DataFrame:
 def gather_if_small(table: DataFrame) -> DataFrame:
     """A small table as one partition, which is grouped and sorted without any shuffle."""
     return table.coalesce(1) if is_small(table) else table
+
+
+def _optimized(table: DataFrame) -> JavaObject:
+    return table._jdf.queryExecution().optimizedPlan()

@@ -83,6 +83,7 @@ def run_job_file(
     return run_job(spark, place(load_spec(path, spark)), options)
 
 
+@storage.scratch_scope()
 def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions()) -> JobResult:
     """Run a job. The sink is written last, after any dead letters and KPI tables.
 

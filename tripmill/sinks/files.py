@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmill.operators.sizing import WRITER_BYTES, input_bytes
-from tripmill.storage import scratch_folder
+from tripmill.operators.sizing import WRITER_BYTES, input_bytes, is_plain_scan
+from tripmill.storage import scratch_root
 
 log = logging.getLogger(__name__)
 
@@ -89,10 +89,10 @@ def limit_partitions(table: DataFrame, limit: int) -> DataFrame:
     A plain `coalesce` would also squeeze the scan, filter or window before it into that few
     tasks. Large input is therefore computed at full width first; the few tasks only copy.
     """
-    if input_bytes(table) > limit * WRITER_BYTES.of(table):
+    if input_bytes(table) > limit * WRITER_BYTES.of(table) and not is_plain_scan(table):
         spark = table.sparkSession
         if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+            spark.sparkContext.setCheckpointDir(scratch_root(spark))
         table = table.checkpoint()
     return table.coalesce(limit)
 

@@ -6,12 +6,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_taken_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("taken_in_scope")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -57,13 +59,37 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
+def scratch_root(spark: SparkSession) -> str:
+    """The application's own folder in shared storage, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch_roots:
             _scratch_roots[application] = _make_scratch_root(spark)
-    return f"{_scratch_roots[application]}/{purpose}-{uuid.uuid4().hex}"
+        return _scratch_roots[application]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `scratch_root`."""
+    path = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (taken := _taken_in_scope.get(None)) is not None:
+        taken.append(locate(spark, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread takes in a block or function, when that ends.
+
+    Use it around work that writes its results, lest a long-lived application pile up scratch data.
+    """
+    taken = []
+    outer = _taken_in_scope.set(taken)
+    try:
+        yield
+    finally:
+        _taken_in_scope.reset(outer)
+        for files, location in taken:
+            files.delete(location, True)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.functions.times import epoch_seconds
+from tripmill.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,8 @@ class StreamRun:
         self, rows: DataFrame, name: str, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch and its id to `write`, which a failure can make run twice for a batch."""
-        return self._writer(rows, name).outputMode(mode).foreachBatch(write).start()
+        tidily = scratch_scope()(write)
+        return self._writer(rows, name).outputMode(mode).foreachBatch(tidily).start()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
