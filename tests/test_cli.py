@@ -49,6 +49,13 @@ def test_a_job_whose_source_is_missing_fails(spark, tmp_path, job_file):
     assert cli.main(["run", job_file.as_uri(), "--input-root", str(tmp_path)], spark) == cli.FAILED
 
 
+def test_a_dry_run_only_shows_the_schema(spark, tmp_path, hostile_dir, job_file, capsys):
+    roots = ["--input-root", hostile_dir, "--output-root", f"{tmp_path}/out"]
+    assert cli.main(["run", str(job_file), "--dry-run", *roots], spark) == cli.DONE
+    assert "total_fare: double" in capsys.readouterr().out
+    assert not (tmp_path / "out").exists()
+
+
 def test_queries_are_listed_shown_and_written(spark, tmp_path, hostile_dir, capsys):
     assert cli.main(["list"], spark) == cli.DONE
     assert "avg_wait_time: Service quality" in capsys.readouterr().out

@@ -112,9 +112,11 @@ def test_a_distance_of_nan_is_valid_and_only_left_out_of_the_speed(spark, zones)
     assert rows_of(kpis.speed_kpi(tallies)) == [("North", 12.0, 1)]
 
 
-def test_a_zone_listed_twice_doubles_its_trips_and_money(spark):
+def test_a_zone_listed_twice_doubles_its_trips_and_money_but_not_its_rows(spark, caplog):
     twice = table(spark, ZONE_SCHEMA, ZONES + ZONES[:1])
-    output = trip_kpis(trips_table(spark, trip()), JobContext({"dimension": twice}))
+    with caplog.at_level(logging.INFO, "tripmill"):
+        output = trip_kpis(trips_table(spark, trip()), JobContext({"dimension": twice}))
+    assert "0 of 1 rows are invalid" in caplog.text
     assert rows_of(output.result) == [("North", "Dock", 2)]
     assert rows_of(output.kpi_tables["driver_pay_vs_fare"]) == [(date(2021, 1, 1), 14, 20, 2, 70)]
 

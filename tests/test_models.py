@@ -77,6 +77,18 @@ def test_predictions_ignore_the_outcome_of_the_trip(spark, hostile_dir):
     assert first == second
 
 
+@pytest.mark.parametrize("training", [[], [trip(), trip(trip_time=900, PULocationID=2)]])
+def test_a_stored_model_predicts_as_before(spark, tmp_path, training):
+    model, folder = predictions.fit_durations(trips_table(spark, *training)), f"{tmp_path}/model"
+    model.save(spark, folder)
+    loaded = predictions.TripModel.load(spark, folder)
+    trips = trips_table(spark, trip(), trip(PULocationID=2), trip(PULocationID=None))
+    expected = rows_of(predictions.predict_durations(model, trips))
+    assert_rows(predictions.predict_durations(loaded, trips), expected)
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
+
+
 def test_tariffs_equal_a_direct_least_squares_fit(spark, any_data):
     usable = f"""
         SELECT license_num, list([1, trip_miles, trip_time / 60, base_passenger_fare]) FROM trips

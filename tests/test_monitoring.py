@@ -1,5 +1,6 @@
 """Drift, arrival lags, surges and restatements on trips whose results were worked out by hand."""
 
+import itertools
 import random
 from datetime import date, datetime, timedelta
 
@@ -43,9 +44,8 @@ def test_a_crowd_is_a_surge_but_a_daily_rush_is_not(spark):
         time = datetime(2021, 5, day, hour, minute)
         return [trip(PULocationID=zone, request_datetime=time)] * count
 
-    every_morning = [
-        row for day in range(1, 11) for slot in range(6) for row in requests(1, day, 8, slot * 10, 9)
-    ]
+    rush_slots = itertools.product(range(1, 11), range(0, 60, 10))
+    every_morning = [row for day, minute in rush_slots for row in requests(1, day, 8, minute, 9)]
     over_midnight = requests(1, 3, 23, 59, 6) + requests(1, 4, 0, 0, 12)
     after_a_lull, too_few = requests(1, 4, 0, 20, 6), requests(1, 5, 3, 0, 3)
     unplaced = requests(None, 3, 23, 59, 50) + [trip(request_datetime=None)] * 50

@@ -20,9 +20,11 @@ from tests.support import (
     trip,
     write_parquet,
 )
+from tripmill.catalog import all_queries
 from tripmill.jobs.configured import packaged_job
 from tripmill.plans.builtin import trip_kpis
-from tripmill.plans.runner import KPI_BASE_PATH_SETTING, RunOptions, run_job
+from tripmill.plans.reports import REPORTS
+from tripmill.plans.runner import KPI_BASE_PATH_SETTING, RunOptions, rehearse_job, run_job
 from tripmill.plans.spec import JobSpec
 from tripmill.plans.submissions import run_submissions
 from tripmill.plans.transforms import JobContext, apply_sql, register_transform
@@ -142,6 +144,32 @@ def test_a_job_never_overwrites_its_own_sources(spark, tmp_path, trip_job, sink_
     assert {file.name for file in (tmp_path / "in").iterdir()} == {"trips.parquet", "zones.csv"}
 
 
+def test_a_rehearsal_gives_the_schema_and_writes_nothing(spark, tmp_path, trip_job, options):
+    assert rehearse_job(spark, trip_job, options).names == ["Borough", "Zone", "total_trips"]
+
+    def rehearse(statement):
+        return rehearse_job(spark, replace(trip_job, mode="sql", transform=statement))
+
+    assert rehearse("WITH t AS (SELECT tips FROM raw_data) SELECT * FROM t;\n").names == ["tips"]
+    assert rehearse("SELECT Zone FROM dimension -- names only").names == ["Zone"]
+    for faulty in (
+        "SELECT fare FROM raw_data",
+        f"INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet SELECT * FROM raw_data",
+    ):
+        with pytest.raises(AnalysisException):
+            rehearse(faulty)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_job_file_can_select_a_report(spark, trip_job):
+    assert REPORTS.keys() <= all_queries().keys()
+    report = replace(trip_job, transform="wait_time_percentiles")
+    with pytest.raises(LookupError, match="side source called 'zones'"):
+        run_job(spark, report)
+    job = run_job(spark, replace(report, side_sources={"zones": report.side_sources["dimension"]}))
+    assert rows_of(job.result.read(spark)) == [("North", 3, 300, 300, 300)]
+
+
 def test_a_registered_transform_gets_side_tables_and_the_dead_letter_path(spark, trip_job):
     @register_transform("describe_context")
     def describe_context(source, context):
@@ -212,6 +240,7 @@ def test_submitted_jobs_are_kept_apart(spark, tmp_path, trip_job):
         job("SELECT 1", sink=f"{tmp_path}/in"),
         job(""),
         None,
+        job("", transformMode="custom", transformName="route_churn"),
     ]
     submissions = spark.read.parquet(
         write_parquet(tmp_path / "specs.parquet", SCHEMAS["job_specs"], enumerate(texts))
@@ -219,8 +248,8 @@ def test_submitted_jobs_are_kept_apart(spark, tmp_path, trip_job):
     report = run_submissions(
         submissions, f"{tmp_path}/work", lambda s: replace(s, path=f"{tmp_path}/in/{s.path}")
     )
-    outcomes = ["done", "failed", "done", "failed", "failed", "rejected", "rejected"]
-    rows = [2, None, len(TRIPS), None, None, None, None]
+    outcomes = ["done", "failed", "done", "failed", "failed", "rejected", "rejected", "failed"]
+    rows = [2, None, len(TRIPS), None, None, None, None, None]
     assert_rows(report.drop("message"), zip(range(len(texts)), outcomes, rows))
     assert all(bool(row.message) == (row.outcome != "done") for row in report.collect())
     assert {file.split("/")[0] for file in data_files(tmp_path / "work")} == {"0", "2"}

@@ -106,6 +106,16 @@ def test_hourly_demand_counts_up_to_the_deadline_and_frees_old_state(spark, job)
     assert hourly.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_hourly_demand_warns_of_files_that_come_far_out_of_order(job, caplog):
+    much_later = trip(pickup_datetime=datetime(2021, 6, 1), received_at=datetime(2021, 6, 1))
+    stream = job(monitors.start_hourly_demand, TRIP_SCHEMA)
+    stream.deliver([much_later])
+    stream.deliver([much_later])
+    assert "behind the watermark" not in caplog.text
+    stream.deliver([trip()])
+    assert caplog.text.count("1 rows or groups arrived behind the watermark") == 1
+
+
 def test_an_older_correction_never_replaces_a_newer_one(spark, job):
     stream = job(corrections.start_latest_corrections, CORRECTION_SCHEMA)
     stream.deliver([amendment(5, PICKUP), amendment(6, None, trip_id=10**12)], crash=True)

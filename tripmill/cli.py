@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tripmill.catalog import all_queries
 from tripmill.jobs import feeds, incremental, quarantine, trip_table
-from tripmill.plans.runner import RunOptions, run_job_file
+from tripmill.plans.runner import RunOptions, rehearse_job, run_job_file
 from tripmill.plans.spec import JobSpec, SpecError, load_spec
 from tripmill.session import build_session
 from tripmill.sinks.files import LOSSLESS_OPTIONS, SAVE_MODES, Sink
@@ -81,7 +81,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     for module in args.modules:
         importlib.import_module(module)
     options = RunOptions(args.kpi_base_path, args.run_id, args.quarantine_unclassified)
-    run_job_file(spark, args.job_file, options, place)
+    if args.dry_run:
+        print(rehearse_job(spark, place(load_spec(args.job_file, spark)), options).treeString())
+    else:
+        run_job_file(spark, args.job_file, options, place)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, "job_file")
+    run.add_argument("--dry-run", action="store_true", help="only show the result's schema")
     run.add_argument("--input-root", default="", help="folder that relative sources are in")
     run.add_argument("--output-root", default="", help="folder that relative outputs go to")
     run.add_argument("--kpi-base-path", help="folder that gets one subfolder per KPI")

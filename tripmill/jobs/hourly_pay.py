@@ -29,7 +29,7 @@ def hourly_driver_pay(trips: DataFrame, context: JobContext) -> TransformOutput:
     )
     rate = per_hour(F.sum("pay"), F.sum("seconds"))
     per_area = (
-        with_zones(per_zone, context.side_tables["zones"])
+        with_zones(per_zone, context.side_table("zones"))
         .groupBy("service_zone")
         .agg(F.sum("trips").alias("trip_count"), rate.alias("pay_per_hour"))
     )

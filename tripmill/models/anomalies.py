@@ -59,7 +59,8 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         .count()
         .filter(is_finite("value"))
     )
-    deciles = histogram_quantiles(counts, keys, "value", {"low": 10, "mid": 50, "high": 90}, "peers")
+    percents = {"low": 10, "mid": 50, "high": 90}
+    deciles = histogram_quantiles(counts, keys, "value", percents, "peers")
     spread = F.greatest((F.col("high") - F.col("low")) / DECILE_RANGE, F.lit(MIN_SPREAD))
     by_signal = deciles.groupBy("peer_group").pivot("signal", list(measures))
     return by_signal.agg(F.first("mid").alias("median"), F.first(spread).alias("spread"))

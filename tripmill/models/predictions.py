@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill import storage
 from tripmill.catalog import query
 from tripmill.functions.numbers import clamp, is_finite
 from tripmill.models import features
@@ -41,6 +42,20 @@ class TripModel:
         scored = self.pipeline.transform(features.with_features(trips))
         return scored.select(*trips.columns, output.alias(name))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to score later deliveries without learning again."""
+        if storage.exists(spark, folder):
+            raise FileExistsError(folder)
+        if self.pipeline is not None:
+            self.pipeline.save(f"{folder}/pipeline")
+        storage.write_text(spark, f"{folder}/constant", repr(self.constant))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TripModel":
+        """The model that `save` stored."""
+        constant, path = float(storage.read_text(spark, f"{folder}/constant")), f"{folder}/pipeline"
+        return cls(PipelineModel.load(path) if storage.exists(spark, path) else None, constant)
+
 
 def fit_durations(trips: DataFrame) -> TripModel:
     """Learn the logarithm of seconds per mile, so that zones and hours act as factors on it."""

@@ -1,4 +1,4 @@
-"""The transforms that every job file can select by name."""
+"""The two standard jobs' transforms: the trip KPIs and year-over-year revenue."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tripmill.trips import TRIP_RULES, trip_date, with_typed_times, with_zones
 
 # The side source in which the trip job expects its zone lookup.
 ZONE_SOURCE = "dimension"
+ZONE_NAMES = ["Borough", "Zone"]
 
 
 def trip_kpis(trips: DataFrame, context: JobContext) -> TransformOutput:
@@ -22,21 +23,26 @@ def trip_kpis(trips: DataFrame, context: JobContext) -> TransformOutput:
     trips must carry `Borough` and `Zone` themselves.
     """
     zones = context.side_tables.get(ZONE_SOURCE)
-    place = ["Borough", "Zone"] if zones is None else ["PULocationID"]
-    if zones is None and not {"borough", "zone"} <= {name.lower() for name in trips.columns}:
+    if zones is not None:
+        place, zones = ["PULocationID"], zones.select("LocationID", *ZONE_NAMES)
+    elif {name.lower() for name in ZONE_NAMES} <= {name.lower() for name in trips.columns}:
+        place = ZONE_NAMES
+    else:
         raise ValueError(f"trips without Borough and Zone need the side source {ZONE_SOURCE!r}")
 
     typed = with_typed_times(TRIP_RULES.checked(trips))
-    keys = [*place, trip_date(), TRIP_RULES.verdict.alias("verdict")]
-    tallies = gather_if_small(materialize(kpis.tally(typed, *keys)))
-    counts = count_verdicts(tallies, F.col("verdict"), F.col("trips")).first()
+    tallies = kpis.tally(typed, *place, trip_date(), TRIP_RULES.verdict.alias("verdict"))
+    tallies = gather_if_small(materialize(with_zones(tallies, zones)))
+    # A zone that is listed twice counts twice in the KPIs, but not in the error rate.
+    once_each = tallies.select(*place, "trip_date", "verdict", "trips").distinct()
+    counts = count_verdicts(once_each, F.col("verdict"), F.col("trips")).first()
     log_verdicts(counts.asDict())
 
     if context.quarantine_unclassified:
         rejected, expected = TRIP_RULES.not_valid(trips), counts.total_rows - counts.valid_rows
     else:
         rejected, expected = TRIP_RULES.invalid(trips), counts.invalid_rows
-    tables = kpis.kpi_tables(with_zones(tallies.filter("verdict"), zones))
+    tables = kpis.kpi_tables(tallies.filter("verdict"))
     return TransformOutput(
         result=tables["total_trips_by_zone"],
         kpi_tables=tables,

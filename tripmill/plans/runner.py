@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tripmill import storage
 from tripmill.plans.builtin import BUILT_IN
+from tripmill.plans.reports import REPORT_TRANSFORMS
 from tripmill.plans.spec import JobSpec, load_spec
 from tripmill.plans.transforms import (
     JobContext,
@@ -24,6 +25,7 @@ from tripmill.session import run_together
 from tripmill.sinks.dead_letters import quarantine
 from tripmill.sinks.files import Sink
 from tripmill.sinks.runs import check_run_id
+from tripmill.sources.files import Source
 
 log = logging.getLogger(__name__)
 
@@ -90,19 +92,8 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
     The outputs don't change together, but a job that overwrites its sink can simply be run again
     after any failure.
     """
-    spec.check()
-    _protect_sources(spark, spec)
-    transform = _find_transform(spec, options)
     log.info("Starting job %s in %s mode", spec.name, spec.mode)
-
-    main, *others = run_together(spark, lambda source: source.read(spark), spec.sources)
-    side_tables = dict(zip(spec.side_sources, others))
-    context = JobContext(side_tables, spec.dead_letter_path, options.quarantine_unclassified)
-    output = transform(main, context)
-    if isinstance(output, DataFrame):
-        output = TransformOutput(output)
-    log.info("The result has schema %s", output.result.schema.simpleString())
-
+    output = _read_and_transform(spark, spec, options, lambda source: source.read(spark))
     kpi_tables = _write_side_outputs(spark, output, spec, options)
     already_written = any(
         output.kpi_tables[name] is output.result and _same_sink(spark, table.sink, spec.sink)
@@ -114,6 +105,37 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
     return JobResult(WrittenTable(spec.sink, output.result.schema), kpi_tables)
 
 
+@storage.scratch_scope()
+def rehearse_job(
+    spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions()
+) -> StructType:
+    """Apply a job's transform to its sources without their rows, and give the result's schema.
+
+    This finds a wrong path, name, column or type early, and writes none of the job's outputs.
+    """
+    if spec.mode == "sql":
+        # Only a query may stand in brackets, so a command such as INSERT fails instead of running.
+        spec = replace(spec, transform=f"({spec.transform.rstrip().rstrip(';')}\n)")
+    output = _read_and_transform(spark, spec, options, lambda source: source.read(spark).limit(0))
+    return output.result.schema
+
+
+def _read_and_transform(
+    spark: SparkSession, spec: JobSpec, options: RunOptions, read: Callable[[Source], DataFrame]
+) -> TransformOutput:
+    spec.check()
+    _protect_sources(spark, spec)
+    transform = _find_transform(spec, options)
+    main, *others = run_together(spark, read, spec.sources)
+    side_tables = dict(zip(spec.side_sources, others))
+    context = JobContext(side_tables, spec.dead_letter_path, options.quarantine_unclassified)
+    output = transform(main, context)
+    if isinstance(output, DataFrame):
+        output = TransformOutput(output)
+    log.info("The result has schema %s", output.result.schema.simpleString())
+    return output
+
+
 def _protect_sources(spark: SparkSession, spec: JobSpec) -> None:
     """Spark clears a folder before it computes what overwrites it, which would destroy a source."""
     if spec.sink.mode.lower() == "overwrite" and not spec.sink.partition_by:
@@ -125,7 +147,7 @@ def _protect_sources(spark: SparkSession, spec: JobSpec) -> None:
 def _find_transform(spec: JobSpec, options: RunOptions) -> Transform:
     if spec.mode == "sql":
         return partial(apply_sql, spec.transform)
-    known = {**BUILT_IN, **registered_transforms(), **options.transforms}
+    known = {**BUILT_IN, **REPORT_TRANSFORMS, **registered_transforms(), **options.transforms}
     if spec.transform not in known:
         raise LookupError(f"no transform is called {spec.transform!r}; known are {sorted(known)}")
     return known[spec.transform]

@@ -1,13 +1,14 @@
 """Run a table of job specifications that users have submitted, and report on each."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from tripmill import storage
+from tripmill.plans.builtin import BUILT_IN
 from tripmill.plans.runner import RunOptions, run_job_file
 from tripmill.plans.spec import JobSpec, SpecError, is_relative
 from tripmill.session import JOB_SETTINGS, child_session, run_together
@@ -28,13 +29,17 @@ REPORT_SCHEMA = pa.schema(
 
 
 def run_submissions(
-    submissions: DataFrame, workspace: str, locate: Callable[[Source], Source]
+    submissions: DataFrame,
+    workspace: str,
+    locate: Callable[[Source], Source],
+    transform_names: Collection[str] = tuple(BUILT_IN),
 ) -> DataFrame:
     """Run each `spec` of a table and report its outcome by `spec_id`.
 
     The outcome is "rejected" or "failed" with a message, or "done" with the sink's rows. Each job
     has its own session and its own folder `<workspace>/<spec_id>`, which gets its job file and
-    outputs, so none can disturb another. `locate` says where the sources they name really are.
+    outputs, so none gets in another's way. `locate` says where the sources they name really are.
+    They may select one of `transform_names`, or bring a statement, which is trusted.
     """
     spark = submissions.sparkSession
 
@@ -45,6 +50,8 @@ def run_submissions(
 
         def place(spec: JobSpec) -> JobSpec:
             spec.check()
+            if spec.mode == "custom" and spec.transform not in transform_names:
+                raise LookupError(f"{spec.transform!r} is not one of {sorted(transform_names)}")
             return _confined(spec, folder).with_sources(locate)
 
         report = {"spec_id": submission.spec_id}

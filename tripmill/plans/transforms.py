@@ -1,6 +1,6 @@
 """The transform step of a job: a SQL statement, or a function registered under a name.
 
-A transform only describes tables. The runner writes them afterwards, so a missing column fails
+A transform returns its tables and the runner writes them afterwards, so a missing column fails
 the job before any output has changed.
 """
 
@@ -22,6 +22,12 @@ class JobContext:
     dead_letter_path: str | None = None
     quarantine_unclassified: bool = False
 
+    def side_table(self, name: str) -> DataFrame:
+        """A side source that the transform can't do without."""
+        if name not in self.side_tables:
+            raise LookupError(f"the transform needs a side source called {name!r}")
+        return self.side_tables[name]
+
 
 @dataclass(frozen=True)
 class TransformOutput:

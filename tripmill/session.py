@@ -33,7 +33,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Start a session with the library's defaults. Settings given to spark-submit win."""
+    """Start a session without a web page. SQL settings given to spark-submit beat the defaults."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in (JOB_SETTINGS | STREAM_SETTINGS).items():

@@ -14,6 +14,8 @@ from tripmill.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
+POLL_SECONDS = 10
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
@@ -62,14 +64,22 @@ class StreamRun:
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    checked_until = {query.id: -1 for query in queries}
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            for query in queries:
+                checked_until[query.id] = _warn_of_late_rows(query, checked_until[query.id])
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("%d rows or groups arrived behind the watermark and were lost", dropped)
+
+
+def _warn_of_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Log what the watermark has dropped since a batch, and return the id of the newest one."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
+    states = [state for batch in batches for state in batch.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows or groups arrived behind the watermark and were lost", dropped)
+    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)
