@@ -15,6 +15,7 @@ from tripmill.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 TEXTS = [None, "", " ", "a,b;c|d", 'say "hi"', '"', "back\\", "two\nlines", "cr\r\nlf", "#1", "é🚕"]
+TEXTS += ["\\N", "NULL"]
 FLAGS = ["Y", "Y", "Y", "N", "N", "y", "Y ", "", None]
 DAYS = [
     datetime(1969, 12, 31, 23),
@@ -25,6 +26,7 @@ DAYS = [
     datetime(2021, 12, 31, 23),
     *(datetime(2021, month, 9) for month in range(4, 11)),
     datetime(2022, 2, 1),
+    datetime(1, 1, 2),
 ]
 
 ZONES = [

@@ -14,20 +14,21 @@ from tripmill import storage
 from tripmill.jobs.exports import try_load
 from tripmill.session import child_session, run_together
 from tripmill.sinks.dead_letters import quarantine
-from tripmill.sinks.files import LOSSLESS_OPTIONS, Sink, limit_partitions
+from tripmill.sinks.files import LOSSLESS_WRITE, Sink, limit_partitions
 from tripmill.sinks.runs import RunTable
-from tripmill.sources.files import FORMATS, Source, read_deliveries
+from tripmill.sources.files import FORMATS, LOSSLESS_READ, Source, read_deliveries
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_keeps_every_value(spark, tmp_path, file_format):
     schema = "text string, at timestamp_ntz, amount double"
     rows = [(text, datetime(2021, 3, 14, 2, 30, 0, 123456), 1e-7) for text in TEXTS]
-    rows += [(None, None, None), (" padded ", None, NAN)]
-    path, options = f"{tmp_path}/copy", LOSSLESS_OPTIONS[file_format]
+    rows += [(None, None, None), (" padded ", datetime.min, NAN), ("null", datetime.max, 0.0)]
+    sink = Sink(f"{tmp_path}/copy", file_format, options=LOSSLESS_WRITE[file_format])
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        Sink(path, file_format, options=options).write(table(spark, schema, rows))
-    assert_rows(Source(path, file_format.upper(), options, schema).read(spark), rows)
+        sink.write(table(spark, schema, rows))
+    source = Source(sink.path, file_format.upper(), LOSSLESS_READ[file_format], schema)
+    assert_rows(source.read(spark), rows)
 
 
 def test_reader_options_decide_names_and_types(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.hostile import NAN
 from tests.support import assert_rows, data_folder, rows_of, run_sql, table, trip, trips_table
 from tripmill.models import anomalies, clusters, forecasts, predictions, tariffs
+from tripmill.models.linear import TripModel
 from tripmill.sources.tables import SCHEMAS, load
 from tripmill.trips import valid_trips
 
@@ -78,15 +79,12 @@ def test_predictions_ignore_the_outcome_of_the_trip(spark, hostile_dir):
 
 
 @pytest.mark.parametrize("training", [[], [trip(), trip(trip_time=900, PULocationID=2)]])
-def test_a_stored_model_predicts_as_before(spark, tmp_path, training):
-    model, folder = predictions.fit_durations(trips_table(spark, *training)), f"{tmp_path}/model"
-    model.save(spark, folder)
-    loaded = predictions.TripModel.load(spark, folder)
+def test_a_stored_model_predicts_as_before(spark, training):
+    model = predictions.fit_durations(trips_table(spark, *training))
+    loaded = TripModel.from_json(model.to_json())
     trips = trips_table(spark, trip(), trip(PULocationID=2), trip(PULocationID=None))
     expected = rows_of(predictions.predict_durations(model, trips))
     assert_rows(predictions.predict_durations(loaded, trips), expected)
-    with pytest.raises(FileExistsError):
-        model.save(spark, folder)
 
 
 def test_tariffs_equal_a_direct_least_squares_fit(spark, any_data):

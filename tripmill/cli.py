@@ -15,8 +15,8 @@ from tripmill.jobs import feeds, incremental, quarantine, trip_table
 from tripmill.plans.runner import RunOptions, rehearse_job, run_job_file
 from tripmill.plans.spec import JobSpec, SpecError, load_spec
 from tripmill.session import build_session
-from tripmill.sinks.files import LOSSLESS_OPTIONS, SAVE_MODES, Sink
-from tripmill.sources.files import read_deliveries
+from tripmill.sinks.files import LOSSLESS_WRITE, SAVE_MODES, Sink
+from tripmill.sources.files import FORMATS, read_deliveries
 from tripmill.sources.tables import CORRECTION_SCHEMA, TRIP_SCHEMA
 from tripmill.streaming import corrections, ingest, monitors
 from tripmill.streaming.runtime import StreamRun, await_all, read_arrivals
@@ -91,7 +91,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder, and show or write its result."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
-        options = {"header": "true", **LOSSLESS_OPTIONS[args.format]}
+        options = {"header": "true", **LOSSLESS_WRITE[args.format]}
         Sink(args.output, args.format, args.mode, options=options).write(result)
     else:
         result.show(truncate=40)
@@ -179,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="folder to write the result to")
-    query.add_argument("--format", choices=LOSSLESS_OPTIONS, default="parquet")
+    query.add_argument("--format", choices=FORMATS, default="parquet")
     query.add_argument("--mode", choices=SAVE_MODES, default="errorifexists")
 
     feed = add("load-feed", _load_feed, "source", "table", "quarantine")

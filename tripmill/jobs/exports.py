@@ -11,7 +11,8 @@ from tripmill.functions.numbers import total_count
 from tripmill.functions.times import epoch_seconds, wall_clock
 from tripmill.operators.ordering import read_numbered, write_sorted
 from tripmill.session import run_together
-from tripmill.sinks.files import LOSSLESS_OPTIONS, SAVE_MODES, Sink
+from tripmill.sinks.files import LOSSLESS_WRITE, SAVE_MODES, Sink
+from tripmill.sources.files import FORMATS, LOSSLESS_READ, Source
 from tripmill.sources.tables import load, load_all
 from tripmill.storage import scratch_folder
 from tripmill.trips import trip_date, valid_trips
@@ -19,13 +20,14 @@ from tripmill.trips import trip_date, valid_trips
 
 def export_in_all_formats(table: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write a flat table to `<folder>/<format>` in each format, and read every copy back."""
+    spark = table.sparkSession
 
     def export(file_format: str) -> DataFrame:
-        sink = Sink(f"{folder}/{file_format}", file_format, options=LOSSLESS_OPTIONS[file_format])
-        sink.write(table)
-        return sink.read_back(table.sparkSession, table.schema)
+        path = f"{folder}/{file_format}"
+        Sink(path, file_format, options=LOSSLESS_WRITE[file_format]).write(table)
+        return Source(path, file_format, LOSSLESS_READ[file_format], table.schema).read(spark)
 
-    return dict(zip(LOSSLESS_OPTIONS, run_together(table.sparkSession, export, LOSSLESS_OPTIONS)))
+    return dict(zip(FORMATS, run_together(spark, export, FORMATS)))
 
 
 def control_totals(trips: DataFrame) -> DataFrame:

@@ -1,103 +1,83 @@
 """Predict a trip's duration, and its chance of being shared, from what is known at its start."""
 
 import math
-from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill import storage
 from tripmill.catalog import query
-from tripmill.functions.numbers import clamp, is_finite
-from tripmill.models import features
+from tripmill.functions.numbers import is_finite
+from tripmill.models.linear import TripModel, bounded_miles, fit, size_and_mean, training_cells
 from tripmill.sources.tables import load
+from tripmill.storage import scratch_scope
 from tripmill.trips import MAX_SPEED_MPH, asked_to_share, speed_mph, valid_trips, was_matched
 
 # The named queries learn from trips before this day and are judged on the rest.
 CUTOFF = "2022-01-01"
 
-# Assumed when there is nothing to learn from: 15 miles per hour, and even odds.
+# Assumed when there is nothing to learn from: 15 miles per hour.
 DEFAULT_SECONDS_PER_MILE = 240
-DEFAULT_MATCH_CHANCE = 0.5
 
 # Ridge penalty, in trips' worth of evidence. It keeps rarely seen zones close to the average.
 PRIOR_TRIPS = 2.0
 
+# Limits the logarithm of seconds per mile, so that wild training data still gives a finite time.
+MAX_LOG_PACE = 50
 
-@dataclass(frozen=True)
-class TripModel:
-    """A fitted pipeline, or just a constant if the training trips allowed no more."""
 
-    pipeline: PipelineModel | None
-    constant: float
-
-    def apply(self, trips: DataFrame, output: Column, name: str) -> DataFrame:
-        """Add the pipeline's `output` to trips as the column `name`."""
-        if self.pipeline is None:
-            return trips.withColumn(name, F.lit(self.constant))
-        scored = self.pipeline.transform(features.with_features(trips))
-        return scored.select(*trips.columns, output.alias(name))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a new folder, to score later deliveries without learning again."""
-        if storage.exists(spark, folder):
-            raise FileExistsError(folder)
-        if self.pipeline is not None:
-            self.pipeline.save(f"{folder}/pipeline")
-        storage.write_text(spark, f"{folder}/constant", repr(self.constant))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TripModel":
-        """The model that `save` stored."""
-        constant, path = float(storage.read_text(spark, f"{folder}/constant")), f"{folder}/pipeline"
-        return cls(PipelineModel.load(path) if storage.exists(spark, path) else None, constant)
+def split_at(trips: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The trips picked up before a date, to learn from, and those from then on."""
+    time_type = trips.schema["pickup_datetime"].dataType
+    earlier = F.col("pickup_datetime") < F.lit(cutoff).cast(time_type)
+    return trips.filter(earlier), trips.filter(~earlier)
 
 
+@scratch_scope()
 def fit_durations(trips: DataFrame) -> TripModel:
     """Learn the logarithm of seconds per mile, so that zones and hours act as factors on it."""
-    cells = features.training_cells(trips, F.log(F.col("trip_time") / features.bounded_miles()))
-    size, mean = features.size_and_mean(cells)
+    cells = training_cells(trips, F.log(F.col("trip_time") / bounded_miles()))
+    size, _ = size_and_mean(cells)
     if not size:
-        return TripModel(None, math.log(DEFAULT_SECONDS_PER_MILE))
+        return TripModel(math.log(DEFAULT_SECONDS_PER_MILE))
     ridge = LinearRegression(
         weightCol="weight", solver="normal", regParam=PRIOR_TRIPS / size, standardization=False
     )
-    return TripModel(features.fit(cells, ridge), mean)
+    return fit(cells, ridge)
 
 
 def predict_durations(model: TripModel, trips: DataFrame) -> DataFrame:
     """Add `predicted_seconds`, which is always positive and finite."""
-    paced = model.apply(trips, clamp(F.col("prediction"), 0, 50), "_log_pace")
-    seconds = F.exp("_log_pace") * features.bounded_miles()
-    return paced.withColumn("predicted_seconds", seconds).drop("_log_pace")
+    log_pace = F.least(F.greatest(model.score(), F.lit(0)), F.lit(MAX_LOG_PACE))
+    return trips.withColumn("predicted_seconds", F.exp(log_pace) * bounded_miles())
 
 
+@scratch_scope()
 def fit_match_chance(requests: DataFrame) -> TripModel:
-    """Learn the odds that a request to share is matched."""
-    cells = features.training_cells(requests, was_matched().cast("int"), was_matched())
-    size, rate = features.size_and_mean(cells)
+    """Learn the logarithm of the odds that a request to share is matched."""
+    cells = training_cells(requests, was_matched().cast("int"), was_matched())
+    size, rate = size_and_mean(cells)
     if not size or rate in (0, 1):
-        return TripModel(None, rate if size else DEFAULT_MATCH_CHANCE)
+        # With only one outcome seen, one more request of each kind keeps the odds finite.
+        matches = size if rate else 0
+        return TripModel(math.log((matches + 1) / (size - matches + 1)))
     logistic = LogisticRegression(
         weightCol="weight", regParam=PRIOR_TRIPS / size, standardization=False, tol=1e-4
     )
-    return TripModel(features.fit(cells, logistic), rate)
+    return fit(cells, logistic)
 
 
 def predict_match_chance(model: TripModel, requests: DataFrame) -> DataFrame:
     """Add `match_probability`."""
-    return model.apply(requests, vector_to_array(F.col("probability"))[1], "match_probability")
+    return requests.withColumn("match_probability", 1 / (1 + F.exp(-model.score())))
 
 
 @query
 def trip_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside actual durations, for trips that the model hasn't seen."""
     trips = valid_trips(load(spark, data_dir, "trips")).filter(speed_mph() < MAX_SPEED_MPH)
-    earlier, later = features.split_at(trips, CUTOFF)
+    earlier, later = split_at(trips, CUTOFF)
     predicted = predict_durations(fit_durations(earlier), later)
     return predicted.select("trip_id", "trip_miles", "trip_time", "predicted_seconds")
 
@@ -107,6 +87,6 @@ def shared_match_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a match beside the outcome, for requests the model hasn't seen."""
     trips = valid_trips(load(spark, data_dir, "trips"))
     requests = trips.filter(asked_to_share() & is_finite("trip_miles"))
-    earlier, later = features.split_at(requests, CUTOFF)
+    earlier, later = split_at(requests, CUTOFF)
     scored = predict_match_chance(fit_match_chance(earlier), later)
     return scored.select("trip_id", was_matched().alias("was_matched"), "match_probability")

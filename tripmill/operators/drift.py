@@ -62,5 +62,5 @@ def _count_bands(
 
 
 def _band(value: Column) -> Column:
-    number = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    number = F.signum(value) * F.ceil(F.log(1 + F.abs(value)) * BANDS_PER_LOG_UNIT)
     return F.when(is_finite(value), number).otherwise(value)

@@ -19,14 +19,11 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Options for both writer and reader with which text formats keep every value. By default Spark
-# trims CSV text, reads empty text as null, splits records at line breaks and drops microseconds.
-LOSSLESS_OPTIONS = {
+# Writer options with which each format keeps every value; `LOSSLESS_READ` has their counterparts.
+# By default Spark trims CSV text, leaves out null JSON fields and drops microseconds.
+LOSSLESS_WRITE = {
     "csv": {
         "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         **_MICROSECONDS,

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 # What Spark calls the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Partition values as their folders spell them, since not every date survives a trip to Python.
+Partitions = list[str | None]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -37,13 +40,14 @@ class PartitionedTable:
             return self.spark.range(0).select(*nulls)
         return self._sink(self.path).read_back(self.spark, self.schema)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the partition column that occur in `rows`."""
-        return [value for (value,) in rows.select(self.column).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that `rows` fall in."""
+        values = rows.select(self.column).distinct()
+        return [text for (text,) in values.select(F.col(self.column).cast("string")).collect()]
 
-    def within(self, partitions: list) -> Column:
-        """A filter that prunes a scan to the given partitions, of which one may be None."""
-        column = F.col(self.column)
+    def within(self, partitions: Partitions) -> Column:
+        """A filter that prunes a scan to the given partitions."""
+        column = F.col(self.column).cast("string")
         named = column.isin([value for value in partitions if value is not None])
         return named | column.isNull() if None in partitions else named
 
@@ -55,7 +59,7 @@ class PartitionedTable:
         """Replace, whole, each partition that `rows` has a row for. Other files aren't touched."""
         self._sink(self.path).write(rows.select(*self.schema.names))
 
-    def rewrite(self, partitions: list, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with `change(those rows)`.
 
         Spark swaps partitions one by one, and a crash in between would lose rows that exist

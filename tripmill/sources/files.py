@@ -5,20 +5,36 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "json", "orc")
 
+# Reader options that give back every value of files written with `LOSSLESS_WRITE`.
+LOSSLESS_READ = {
+    "csv": {
+        "escape": '"',
+        "multiLine": "true",
+        "lineSep": "\n",
+        # An empty field is null in any case. With a null marker that no text holds, here two
+        # Unicode noncharacters, an empty field in quotes stays empty text.
+        "nullValue": "\ufdd0\uffff",
+    },
+    "json": {},
+    "orc": {},
+    "parquet": {},
+}
+
 
 @dataclass(frozen=True)
 class Source:
-    """Files to read. `schema` is optional DDL, which saves CSV and JSON a pass to infer one."""
+    """Files to read. A `schema`, which may be DDL, saves CSV and JSON a pass to infer one."""
 
     path: str
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
-    schema: str | None = None
+    schema: StructType | str | None = None
 
     def check(self) -> None:
         """Raise if the description can't work, without touching any file."""

@@ -46,18 +46,10 @@ def unique_records(spark: SparkSession, path: str, trip_schema: StructType) -> P
 def append_new_records(table: PartitionedTable, trips: DataFrame) -> None:
     """Append one row of each record that the table doesn't hold yet.
 
-    Copies share their `received_at`, so only the stored keys from the days of these trips need
-    to be read. Running this again, even after a partial write, adds only what is still missing.
+    Running this again, even after a partial write, adds only what is still missing.
     """
-    received, day = F.col("received_at"), F.to_date("received_at")
-    trips = trips.withColumn("received_month", month_start(received))
-    spans = trips.groupBy("received_month").agg(F.min(day), F.max(day)).collect()
-    stored = table.read().filter(table.within([month for month, _, _ in spans]))
-    if days := [day for _, *span in spans for day in span if day is not None]:
-        time_type = trips.schema["received_at"].dataType
-        start, end = F.lit(min(days)), F.date_add(F.lit(max(days)), 1)
-        in_span = (received >= start.cast(time_type)) & (received < end.cast(time_type))
-        stored = stored.filter(in_span | received.isNull())
+    trips = trips.withColumn("received_month", month_start("received_at"))
+    stored = _possible_copies(table, trips)
     known = stored.select(*RECORD_KEY, F.lit(True).alias("known"))
     # One shuffle drops both kinds of copy. Spark applies the limit of one row per key before the
     # shuffle as well, so a record with very many copies reaches its task only once per partition.
@@ -66,6 +58,22 @@ def append_new_records(table: PartitionedTable, trips: DataFrame) -> None:
     table.append(both.filter((F.col("place") == 1) & F.col("known").isNull()))
 
 
+def _possible_copies(table: PartitionedTable, trips: DataFrame) -> DataFrame:
+    """The stored rows from the months and the span of days of `trips`. Copies share their time."""
+    received, day = F.col("received_at"), F.unix_date(F.to_date("received_at"))
+    per_month = trips.groupBy("received_month").agg(F.min(day), F.max(day))
+    spans = per_month.withColumn("received_month", F.col("received_month").cast("string")).collect()
+    stored = table.read().filter(table.within([month for month, _, _ in spans]))
+    days = [day for _, *span in spans for day in span if day is not None]
+    if not days:
+        return stored
+    start, end = (
+        F.date_from_unix_date(F.lit(number)).cast(trips.schema["received_at"].dataType)
+        for number in (min(days), max(days) + 1)
+    )
+    return stored.filter(((received >= start) & (received < end)) | received.isNull())
+
+
 def start_deduplication(trips: DataFrame, path: str, run: StreamRun) -> list[StreamingQuery]:
     """Append each record once, however far apart its copies arrive.
 
