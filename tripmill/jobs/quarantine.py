@@ -7,9 +7,10 @@ from tripmill.catalog import query
 from tripmill.corrections import AMENDABLE, VOID, latest_changes, with_corrections
 from tripmill.operators.sizing import materialize
 from tripmill.session import run_together
-from tripmill.sinks.dead_letters import quarantine, read_dead_letters
+from tripmill.sinks.dead_letters import quarantine
 from tripmill.sinks.files import Sink
 from tripmill.sinks.runs import RunTable
+from tripmill.sources.files import read_or_empty
 from tripmill.sources.tables import load, load_all
 from tripmill.storage import scratch_folder
 from tripmill.trips import TRIP_RULES
@@ -18,7 +19,7 @@ from tripmill.trips import TRIP_RULES
 def quarantine_invalid(trips: DataFrame, path: str) -> DataFrame:
     """Append the invalid trips to a dead-letter folder, and return all that it then holds."""
     quarantine(TRIP_RULES.invalid(trips), path)
-    return read_dead_letters(trips.sparkSession, path, trips.schema)
+    return read_or_empty(trips.sparkSession, path, trips.schema)
 
 
 def replay_dead_letters(dead_letters: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:

@@ -55,9 +55,10 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     counts = (
         trips.select(peer_group(), *(value.alias(name) for name, value in measures.items()))
         .unpivot("peer_group", list(measures), "signal", "value")
-        .groupBy(*keys, (F.rint(F.col("value") / STEP) * STEP).alias("value"))
-        .count()
         .filter(is_finite("value"))
+        .groupBy(*keys, F.rint(F.col("value") / STEP).cast("int").alias("steps"))
+        .count()
+        .withColumn("value", F.col("steps") * STEP)
     )
     percents = {"low": 10, "mid": 50, "high": 90}
     deciles = histogram_quantiles(counts, keys, "value", percents, "peers")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import is_finite
-
 # Each band ends about 65 % above where it starts, so all doubles fit in under 3,000 bands.
 BANDS_PER_LOG_UNIT = 2
+# Above the logarithm of every finite double.
+LOG_LIMIT = 711.0
 # The customary limit for the population stability index.
 DRIFT_INDEX = 0.1
 
@@ -18,8 +18,8 @@ def compare_distributions(
 ) -> DataFrame:
     """Per key and `column_name`, the population stability index between two tables.
 
-    Values are counted in fixed bands on a log scale, so one scan of each table is enough. Null,
-    NaN and each infinity are bands of their own. `stability_index` is null unless both tables have
+    Values are counted in fixed bands on a log scale, so one scan of each table is enough. Null is
+    a band of its own, and NaN counts as infinity. `stability_index` is null unless both tables have
     rows. `has_drifted` allows for the index that chance alone gives small samples.
     """
     first_rows, later_rows = F.col("first_rows"), F.col("later_rows")
@@ -47,20 +47,23 @@ def compare_distributions(
 def _count_bands(
     first: DataFrame, later: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    numbers = [F.col(name).cast("double") for name in columns]
-    both = first.select(*keys, F.lit(True).alias("_first"), *numbers).union(
-        later.select(*keys, F.lit(False), *numbers)
-    )
+    # Columns are told apart by position until they are counted, as integers group faster.
+    cells = [cell for place, name in enumerate(columns) for cell in (F.lit(place), _band(name))]
+    stacked = F.stack(F.lit(len(columns)), *cells).alias("_place", "_band")
     return (
-        both.unpivot([*keys, "_first"], list(columns), "column_name", "value")
-        .groupBy(*keys, "column_name", _band(F.col("value")).alias("_band"))
+        first.select(*keys, F.lit(True).alias("_first"), *columns)
+        .union(later.select(*keys, F.lit(False), *columns))
+        .select(*keys, "_first", stacked)
+        .groupBy(*keys, "_place", "_band")
         .agg(
             F.count_if("_first").alias("first_rows"),
             F.count_if(~F.col("_first")).alias("later_rows"),
         )
+        .withColumn("column_name", F.get(F.lit(list(columns)), "_place"))
     )
 
 
-def _band(value: Column) -> Column:
-    number = F.signum(value) * F.ceil(F.log(1 + F.abs(value)) * BANDS_PER_LOG_UNIT)
-    return F.when(is_finite(value), number).otherwise(value)
+def _band(name: str) -> Column:
+    value = F.col(name).cast("double")
+    number = F.ceil(F.least(F.log(1 + F.abs(value)), F.lit(LOG_LIMIT)) * BANDS_PER_LOG_UNIT)
+    return F.when(value >= 0, number).when(value < 0, -number)

@@ -12,7 +12,7 @@ bands AS (
            count(*) FILTER (is_first) AS m, count(*) FILTER (NOT is_first) AS n
     FROM cells
     GROUP BY license_num, column_name,
-             CASE WHEN isfinite(x) THEN sign(x) * ceil(ln(1 + abs(x)) * 2) ELSE x END
+             CASE WHEN isnan(x) THEN 'infinity'::DOUBLE ELSE sign(x) * ceil(ln(1 + abs(x)) * 2) END
 ),
 shares AS (
     SELECT *, (m + 0.5) / sum(m + 0.5) OVER whole AS p, (n + 0.5) / sum(n + 0.5) OVER whole AS q

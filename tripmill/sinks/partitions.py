@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripmill import storage
 from tripmill.sinks.files import Sink
+from tripmill.sources.files import read_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +36,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written reads as empty."""
-        if not storage.exists(self.spark, self.path):
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls)
-        return self._sink(self.path).read_back(self.spark, self.schema)
+        return read_or_empty(self.spark, self.path, self.schema).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that `rows` fall in."""

@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill import storage
+
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "json", "orc")
@@ -55,3 +58,10 @@ class Source:
 def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
     """Read Parquet deliveries as one table, by column name. Columns a file lacks are null."""
     return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that reads as empty if it was never written."""
+    if not storage.exists(spark, path):
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    return spark.read.schema(schema).parquet(path)

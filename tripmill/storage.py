@@ -106,7 +106,7 @@ def shared_folder(configured: str | None, master: str) -> str:
     """The folder to keep scratch data in. Only a single-machine session may do without one."""
     if configured:
         return configured
-    if master == "local" or master.startswith("local["):
+    if master.partition("[")[0] in ("local", "local-cluster"):
         return f"file:{os.path.realpath(tempfile.gettempdir())}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

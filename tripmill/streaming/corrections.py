@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.corrections import AMEND, latest_corrections, usable_corrections
-from tripmill.functions.times import month_number
+from tripmill.functions.times import month_number, period_number
 from tripmill.operators.joins import lookup_join
 from tripmill.sinks.files import Sink
 from tripmill.sinks.partitions import PartitionedTable
@@ -103,10 +103,16 @@ def _match_batch(folder: str, events: DataFrame, batch_id: int) -> None:
 
 
 def _pairs(rides: DataFrame, amendments: DataFrame) -> DataFrame:
-    rides = rides.select("trip_id", "at", F.col("fare").alias("old_fare"))
+    """Match on the week as well as the id, so that a much-used id only meets its own time."""
+    week = period_number("at", int(ADJUSTABLE_FOR.total_seconds()))
+    rides = rides.select("trip_id", week.alias("week"), "at", F.col("fare").alias("old_fare"))
     amendments = amendments.select(
-        "trip_id", "correction_id", F.col("at").alias("issued_at"), F.col("fare").alias("new_fare")
+        "trip_id",
+        F.explode(F.array(week - 1, week)).alias("week"),
+        "correction_id",
+        F.col("at").alias("issued_at"),
+        F.col("fare").alias("new_fare"),
     )
     in_time = F.col("issued_at").between(F.col("at"), F.col("at") + ADJUSTABLE_FOR)
-    pairs = lookup_join(rides, amendments, ["trip_id"], "inner", condition=in_time)
+    pairs = lookup_join(rides, amendments, ["trip_id", "week"], "inner", condition=in_time)
     return pairs.select("trip_id", "correction_id", "issued_at", "old_fare", "new_fare")
