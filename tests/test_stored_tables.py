@@ -93,6 +93,12 @@ def test_a_merge_that_crashed_before_the_swap_has_changed_nothing(stored, correc
     assert_rows(content(stored), MERGED)
 
 
+def test_a_note_that_was_cut_off_by_a_crash_blocks_no_merge(tmp_path, stored, corrections):
+    (tmp_path / "_PENDING").write_text('{"staged": "')
+    merge_corrections(stored, corrections)
+    assert_rows(content(stored), MERGED)
+
+
 def test_a_replay_sorts_dead_letters_into_folders_and_can_be_repeated(spark, tmp_path, corrections):
     owing = [trip(trip_id=trip_id, base_passenger_fare=-1.0) for trip_id in (1, 2, 3)]
     dead_letters = trips_table(spark, *owing, trip(trip_id=9, trip_time=0))

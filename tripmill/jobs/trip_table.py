@@ -37,7 +37,8 @@ def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> None:
     """Apply each trip's latest correction: update it, delete it, or insert it if it is unknown.
 
     A narrow scan finds the months that will change, and only those are rewritten. A merge that
-    was stopped can be run again, and repeating a finished one touches no file.
+    was stopped can be run again, and repeating a finished one touches no file. The table doesn't
+    record when a correction was issued, so pass all corrections so far, or only newer ones.
     """
     table.recover()
     latest = reusable(latest_changes(corrections))

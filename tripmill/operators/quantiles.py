@@ -5,6 +5,7 @@ Spark's own `percentile` gathers all values of a group in one aggregation buffer
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,39 +55,66 @@ def exact_quantile(
         histogram = rows.groupBy(*keys, value).count()
         return histogram_quantiles(histogram, keys, value, {name: percent}, total)
 
-    def band_with_quantile(counts: DataFrame, band: Column) -> DataFrame:
-        """Each key's band: its `_low` and `_high` value, the rows `_below` it, and `total`."""
-        group = Window.partitionBy(*keys)
-        bands = counts.groupBy(*keys, band.alias("_band")).agg(
+    search = _BandSearch(keys, value, percent)
+    one_each = {"count": F.lit(1), "_below": F.lit(0), "_total": F.lit(None).cast("long")}
+    counts = search.narrow(rows.withColumns(one_each), search.coarse_band())
+    for _ in range(MAX_CUTS):
+        if not hot_keys(counts, keys):
+            break
+        counts = search.narrow(counts, search.sub_band())
+    found = search.band_with_quantile(counts, F.col(value))
+    return found.select(*keys, F.col("_total").alias(total), F.col("_low").alias(name))
+
+
+@dataclass(frozen=True)
+class _BandSearch:
+    """The steps of `exact_quantile` on large input.
+
+    They pass on a `count` per key and value, for the values that may still be the quantile. Each
+    row also has its key's rows in all (`_total`, null until counted) and those already ruled out
+    as too small (`_below`).
+    """
+
+    keys: Sequence[str]
+    value: str
+    percent: int
+
+    def coarse_band(self) -> Column:
+        """A value's band on the fixed log scale. NaN joins infinity at the top."""
+        number = F.col(self.value).cast("double")
+        signed_log = F.nanvl(F.signum(number) * F.log1p(F.abs(number)), F.lit(math.inf))
+        return F.floor(signed_log * BANDS_PER_LOG_UNIT)
+
+    def sub_band(self) -> Column:
+        """A value's part of the band that `narrow` kept."""
+        number, low, high = (F.col(name).cast("double") for name in (self.value, "_low", "_high"))
+        return F.width_bucket(number, low, high, SUB_BANDS)
+
+    def band_with_quantile(self, counts: DataFrame, band: Column) -> DataFrame:
+        """For each key, the band that holds its quantile, from its `_low` to its `_high` value."""
+        bands = counts.groupBy(*self.keys, band.alias("_band")).agg(
             F.sum("count").alias("count"),
-            F.min(value).alias("_low"),
-            F.max(value).alias("_high"),
+            F.min(self.value).alias("_low"),
+            F.max(self.value).alias("_high"),
             F.max("_below").alias("_below"),
-            F.max(total).alias(total),
+            F.max("_total").alias("_total"),
         )
-        through = F.col("_below") + F.sum("count").over(group.orderBy("_low"))
-        all_rows = F.coalesce(total, F.sum("count").over(group))
-        wanted, below = F.col(total) * percent, F.col("_below") * 100
-        return (
-            bands.withColumns({"_below": through - F.col("count"), total: all_rows})
-            .filter((below < wanted) & (wanted <= below + F.col("count") * 100))
-            .select(*keys, "_low", "_high", "_below", total)
+        size, below, group = F.col("count"), F.col("_below"), Window.partitionBy(*self.keys)
+        placed = bands.withColumns(
+            {
+                "_below": below + F.sum(size).over(group.orderBy("_low")) - size,
+                "_total": F.coalesce("_total", F.sum(size).over(group)),
+            }
         )
+        wanted = F.col("_total") * self.percent
+        holding = placed.filter((below * 100 < wanted) & (wanted <= (below + size) * 100))
+        return holding.select(*self.keys, "_low", "_high", "_below", "_total")
 
-    def narrowed(counts: DataFrame, band: Column) -> DataFrame:
-        """Stored counts per value, for just the values in each key's band."""
-        bands = band_with_quantile(counts, band)
-        inside = F.col(value).between(F.col("_low"), F.col("_high"))
-        counts = counts.select(*keys, value, "count")
-        kept = lookup_join(counts, bands, keys, "inner", null_safe=True, condition=inside)
-        return materialize(kept.groupBy(*bands.columns, value).agg(F.sum("count").alias("count")))
-
-    number, low, high = (F.col(column).cast("double") for column in (value, "_low", "_high"))
-    signed_log = F.nanvl(F.signum(number) * F.log1p(F.abs(number)), F.lit(math.inf))
-    one_each = {"count": F.lit(1), "_below": F.lit(0), total: F.lit(None).cast("long")}
-    counts = narrowed(rows.withColumns(one_each), F.floor(signed_log * BANDS_PER_LOG_UNIT))
-    for _ in range(MAX_CUTS):
-        if not hot_keys(counts, keys):
-            break
-        counts = narrowed(counts, F.width_bucket(number, low, high, SUB_BANDS))
-    return band_with_quantile(counts, F.col(value)).select(*keys, total, F.col("_low").alias(name))
+    def narrow(self, counts: DataFrame, band: Column) -> DataFrame:
+        """Store the counts of just the values in each key's `band_with_quantile`."""
+        bands = self.band_with_quantile(counts, band)
+        inside = F.col(self.value).between(F.col("_low"), F.col("_high"))
+        values = counts.select(*self.keys, self.value, "count")
+        kept = lookup_join(values, bands, self.keys, "inner", null_safe=True, condition=inside)
+        per_value = kept.groupBy(*bands.columns, self.value).agg(F.sum("count").alias("count"))
+        return materialize(per_value)

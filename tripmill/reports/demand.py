@@ -124,17 +124,18 @@ def coverage_gaps(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .select("license_num", pickup_month(), "PULocationID")
         .distinct()
     )
-    # An unlisted zone gets number 0: it serves nothing, but shows that the operator was active.
-    served = with_zones(visits, numbered).drop("LocationID").fillna(0, ["number"])
-    in_order = Window.partitionBy("license_num", "pickup_month").orderBy("number")
-    number = F.col("number")
-    gap_starts = F.when(F.row_number().over(in_order) == 1, 0).otherwise(number)
-    gap_ends = F.lead(number, default=listed.count() + 1).over(in_order)
+    # Every visit also adds a mark past the last zone. It closes the final gap, and is all that a
+    # visit to an unlisted zone leaves.
+    end = F.lit(listed.count() + 1)
+    mark, previous = F.col("mark"), F.col("previous")
+    in_order = Window.partitionBy("license_num", "pickup_month").orderBy(mark)
     missed = (
-        served.withColumns({"served": number, "after": gap_starts, "before": gap_ends})
-        .filter(F.col("before") - F.col("after") > 1)
-        .withColumn("number", F.explode(F.sequence(F.col("after") + 1, F.col("before") - 1)))
-        .filter(number != F.col("served"))
+        with_zones(visits, numbered)
+        .withColumn("mark", F.explode(F.array(F.coalesce("number", end), end)))
+        .select("license_num", "pickup_month", mark)
+        .withColumn("previous", F.lag(mark, default=0).over(in_order))
+        .filter(mark - previous > 1)
+        .withColumn("number", F.explode(F.sequence(previous + 1, mark - 1)))
     )
     return lookup_join(missed, numbered, ["number"], "inner").select(
         "license_num", "pickup_month", "LocationID"

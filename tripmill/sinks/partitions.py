@@ -76,10 +76,13 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it was swapping partitions, if there is one."""
-        if storage.exists(self.spark, self._pending_file):
-            if pending := storage.read_text(self.spark, self._pending_file):
-                log.warning("Finishing an interrupted rewrite of %s", self.path)
-                self._publish(**json.loads(pending))
+        if not storage.exists(self.spark, self._pending_file):
+            return
+        # The note is emptied after a swap. If it was cut off, its swap had not begun.
+        note = storage.read_text(self.spark, self._pending_file)
+        if note.endswith("}"):
+            log.warning("Finishing an interrupted rewrite of %s", self.path)
+            self._publish(**json.loads(note))
 
     def _publish(self, staged: str, folders: list[str]) -> None:
         rows = self._sink(staged).read_back(self.spark, self.schema)
