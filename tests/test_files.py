@@ -108,6 +108,12 @@ def test_a_partitioned_overwrite_leaves_other_partitions_alone(spark, tmp_path):
     assert data_files(tmp_path / "out/day=1") == untouched
 
 
+def test_dead_letters_from_many_tasks_share_a_file(spark, tmp_path, large):
+    quarantine(spark.range(40, numPartitions=40), str(tmp_path))
+    assert len(data_files(tmp_path)) == 1
+    assert_rows(spark.read.parquet(str(tmp_path)), zip(range(40)))
+
+
 def test_a_retried_run_replaces_only_its_own_dead_letters(spark, tmp_path):
     path, rows = str(tmp_path), spark.range(1)
     quarantine(rows, path, "007")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.operators.sizing import materialize
 from tripmill.session import run_together
-from tripmill.sinks.files import Sink
+from tripmill.sinks.files import Sink, without_tiny_files
 from tripmill.sources.lines import MALFORMED, parse_csv, parse_json, read_lines
 from tripmill.sources.tables import APP_JSON_SCHEMA, FLEET_CSV_SCHEMA
 from tripmill.storage import scratch_scope
@@ -61,6 +61,6 @@ def _store(parsed: DataFrame, table: str, quarantine: str) -> DataFrame:
     parsed = materialize(parsed)
     rows = parsed.filter(F.col(MALFORMED).isNull()).drop(MALFORMED)
     bad_lines = parsed.filter(F.col(MALFORMED).isNotNull()).select(MALFORMED)
-    writes = [(Sink(table), rows), (Sink(quarantine, "text"), bad_lines)]
+    writes = [(Sink(table), rows), (Sink(quarantine, "text"), without_tiny_files(bad_lines))]
     run_together(spark, lambda write: Sink.write(*write), writes)
     return Sink(table).read_back(spark, rows.schema)

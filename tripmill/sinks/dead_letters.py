@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tripmill.sinks.files import without_tiny_files
 from tripmill.sinks.runs import RunTable
 
 log = logging.getLogger(__name__)
@@ -18,8 +19,8 @@ def quarantine(rows: DataFrame, path: str | None, run_id: str | None = None) ->
     if not path:
         return
     if run_id is not None:
-        RunTable(rows.sparkSession, path).replace(run_id, rows)
+        RunTable(rows.sparkSession, path).replace(run_id, without_tiny_files(rows))
         log.info("Stored the dead letters of run %s in %s", run_id, path)
     elif not rows.isEmpty():
-        rows.write.mode("append").parquet(path)
+        without_tiny_files(rows).write.mode("append").parquet(path)
         log.info("Appended dead letters to %s", path)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmill.operators.sizing import WRITER_BYTES, input_bytes, is_plain_scan
+from tripmill.operators.sizing import WRITER_BYTES, input_bytes, is_plain_scan, is_small
 from tripmill.storage import scratch_root
 
 log = logging.getLogger(__name__)
@@ -94,6 +94,11 @@ def limit_partitions(table: DataFrame, limit: int) -> DataFrame:
     return table.coalesce(limit)
 
 
+def without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Prepare a few rows out of a large scan for writing, or each task would leave its own file."""
+    return rows if is_small(rows) else rows.hint("rebalance")
+
+
 def store(table: DataFrame, path: str) -> DataFrame:
     """Overwrite `path` with a Parquet table and return the stored copy."""
     sink = Sink(path)
