@@ -1,4 +1,4 @@
-"""Drift, arrival lags, surges and restatements on trips whose results were worked out by hand."""
+"""Reports on change and on faulty data, with rows whose results were worked out by hand."""
 
 import itertools
 import random
@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from tests.hostile import INF, NAN
 from tests.support import assert_rows, table, trip, trips_table
 from tripmill.operators.drift import compare_distributions
-from tripmill.reports import deliveries, demand, restatements
+from tripmill.reports import deliveries, demand, restatements, routes, zones
 from tripmill.sources.tables import CORRECTION_SCHEMA
 
 PICKUP = trip()["pickup_datetime"]
@@ -59,6 +59,28 @@ def test_a_crowd_is_a_surge_but_a_daily_rush_is_not(spark):
     )
 
 
+def test_the_price_index_follows_fares_but_not_the_mix_of_routes(spark):
+    def rides(month, destination, fare, count):
+        pickup = datetime(2021, month, 9)
+        ride = trip(pickup_datetime=pickup, DOLocationID=destination, base_passenger_fare=fare)
+        return [ride] * count
+
+    january = rides(1, 2, 10.0, 9) + rides(1, 3, 50.0, 1)
+    longer_trips = rides(2, 2, 10.0, 1) + rides(2, 3, 50.0, 9) + rides(2, 4, 99.0, 5)
+    dearer = rides(3, 2, 11.0, 2) + rides(3, 3, 55.0, 2) + rides(3, 3, 0.0, 1) + rides(3, 3, NAN, 1)
+    after_a_gap = rides(5, 2, 20.0, 1)
+    trips = trips_table(spark, *january, *longer_trips, *dearer, *after_a_gap)
+    expected = [("OP1", date(2021, 2, 1), 2, 10, 100.0), ("OP1", date(2021, 3, 1), 2, 4, 110.0)]
+    assert_rows(routes.price_index(trips), expected)
+
+
+def test_a_repaired_lookup_has_each_id_and_spelling_once(spark):
+    rows = [(1, "North"), (1, "North"), (2, " NORTH "), (3, "South"), (3, "north"), (3, None)]
+    rows += [(4, " "), (None, "South"), (5, "south")]
+    repaired = zones.repair_boroughs(table(spark, "LocationID long, Borough string", rows))
+    assert_rows(repaired, [(1, "North"), (2, "North"), (3, "North"), (5, "South")])
+
+
 def correction(number: int, trip_id: int | None, issued_at: datetime | None, **values) -> dict:
     stamp = {"correction_id": number, "trip_id": trip_id, "issued_at": issued_at}
     return stamp | {"change_kind": "amend"} | values

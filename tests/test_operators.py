@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.hostile import INF, NAN
 from tests.support import assert_rows, data_files, executed_plan, rows_of, settings, table
+from tripmill.operators.checksums import compare_checksums
 from tripmill.operators.joins import JOIN_TYPES, lookup_join
 from tripmill.operators.ordering import lag_rows, number_rows, write_sorted
 from tripmill.operators.quantiles import exact_quantile
@@ -179,3 +180,20 @@ def test_daily_peak_overlap(spark, rng, either_size):
     spans = table(spark, "key string, start timestamp_ntz, end timestamp_ntz", rows)
     peaks = daily_peak_overlap(spans, ["key"], "start", "end")
     assert_rows(peaks, [(*day, *peak) for day, peak in best.items()])
+
+
+def test_checksums_ignore_order_but_notice_every_kind_of_damage(spark):
+    rows = [(1.0, None), (2.0, NAN), (2.0, NAN), (None, None)]
+    copies = {
+        None: rows[::-1],
+        "a row lost": rows[1:],
+        "another row repeated": [rows[0], *rows[:2], rows[3]],
+        "a pair of copies changed": [rows[0], (3.0, NAN), (3.0, NAN), rows[3]],
+        "a value moved": [(None, 1.0), *rows[1:]],
+        "all lost": [],
+    }
+    schema = "key string, a double, b double"
+    source = table(spark, schema, [(key, *row) for key in copies for row in rows])
+    copy = table(spark, schema, [(key, *row) for key in copies for row in copies[key]])
+    expected = [(key, 4, len(copies[key]), key is None) for key in copies]
+    assert_rows(compare_checksums(source, copy, ["key"]), expected)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.catalog import query
 from tripmill.jobs.hourly_pay import hourly_driver_pay
+from tripmill.operators.checksums import compare_checksums
 from tripmill.plans.runner import run_job
 from tripmill.plans.spec import JobSpec, parse_spec
 from tripmill.plans.transforms import JobContext, apply_sql
 from tripmill.sources.files import Source
 from tripmill.sources.tables import load, load_all
 from tripmill.storage import scratch_folder
+from tripmill.trips import pickup_month
 
 DELIVERY_DELAYS = """
     SELECT license_num,
@@ -65,6 +67,13 @@ def monthly_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_and_read(spark, "compact_trips_by_month", data_dir)
 
 
+@query
+def compaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the trips by month, and show by checksums that each month has all its rows intact."""
+    source = load(spark, data_dir, "trips").select("*", pickup_month())
+    return compare_checksums(source, monthly_compaction_job(spark, data_dir), ["pickup_month"])
+
+
 @query
 def revenue_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the year-over-year job: each product's revenue against twelve reports earlier."""

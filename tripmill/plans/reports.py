@@ -21,6 +21,7 @@ from tripmill.reports import (
     revenue,
     routes,
     service,
+    zones,
 )
 
 Report = Callable[..., DataFrame]
@@ -41,13 +42,13 @@ REPORTS: dict[str, Report] = {
     "outlier_cut_report": quality.outlier_cuts,
     "quality_error_rate": quality.check_error_rate,
     "unclassified_trips": quality.missing_measures,
-    "zone_lookup_audit": quality.audit_zone_lookup,
     "correction_history": restatements.periods_in_force,
     "daily_kpi_restatement": restatements.restate_days,
     "revenue_series_gaps": revenue.series_gaps,
     "revenue_trailing_year": revenue.trailing_totals,
     "revenue_yoy_calendar": revenue.growth_over_calendar_year,
     "top_products_by_month": revenue.top_products,
+    "fare_price_index": routes.price_index,
     "fares_above_route_norm": routes.overpriced_trips,
     "route_churn": routes.monthly_churn,
     "top_routes_per_borough": routes.busiest_routes,
@@ -57,6 +58,7 @@ REPORTS: dict[str, Report] = {
     "missed_shared_matches": service.missed_matches,
     "sampled_wait_preview": service.preview_waits,
     "wait_time_percentiles": service.wait_percentiles,
+    "zone_lookup_audit": zones.audit_zone_lookup,
     "enriched_trips": trips.enrich,
 }
 

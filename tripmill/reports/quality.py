@@ -52,29 +52,6 @@ def error_rates_by_base(trips: DataFrame, bases: DataFrame) -> DataFrame:
     ).withColumns(error_rate_columns())
 
 
-def audit_zone_lookup(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """For every zone id, its trips, its rows in the lookup and the rows a join would add."""
-    used = trips.select(F.col("PULocationID").alias("location_id"), F.lit(True).alias("is_trip"))
-    listed = zones.select("LocationID", F.lit(False)).filter(F.col("LocationID").isNotNull())
-    trip_count, lookup_rows = F.col("trip_count"), F.col("lookup_rows")
-    status = (
-        F.when(lookup_rows == 0, "missing")
-        .when(lookup_rows > 1, "repeated")
-        .when(trip_count == 0, "unused")
-        .otherwise("ok")
-    )
-    return (
-        used.union(listed)
-        .groupBy("location_id")
-        .agg(
-            F.count_if("is_trip").alias("trip_count"),
-            F.count_if(~F.col("is_trip")).alias("lookup_rows"),
-        )
-        .withColumn("status", status)
-        .withColumn("extra_rows", trip_count * F.greatest(lookup_rows - 1, F.lit(0)))
-    )
-
-
 def outlier_cuts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per borough, the valid trips that the wait and speed KPIs leave out, by reason."""
     wait = F.col("wait_seconds")
@@ -119,12 +96,6 @@ def base_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_rates_by_base(*load_all(spark, data_dir, "trips", "dispatch_bases"))
 
 
-@query
-def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, repeated and unused ids in the zone lookup."""
-    return audit_zone_lookup(*load_all(spark, data_dir, "trips", "zones"))
-
-
 @query
 def outlier_cut_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the wait and speed KPIs count fewer trips than are valid."""

@@ -1,6 +1,6 @@
 """Routes from zone to zone, and the network that they form."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.catalog import query
@@ -33,10 +33,15 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, places: int = 10) -> Data
     return top_ranked(named, ["pickup_borough"], "trip_count", places, "route_rank")
 
 
+def paid_trips(trips: DataFrame) -> DataFrame:
+    """The valid trips that have a route and a finite fare above zero."""
+    fare = F.col("base_passenger_fare")
+    return valid_trips(trips, *ROUTE).filter((fare > 0) & is_finite(fare))
+
+
 def overpriced_trips(trips: DataFrame, factor: float = 1.5, min_trips: int = 5) -> DataFrame:
     """Paid trips that cost over `factor` times the median of a route with `min_trips` or more."""
-    fare = F.col("base_passenger_fare")
-    paid = valid_trips(trips, *ROUTE).filter((fare > 0) & is_finite(fare))
+    paid, fare = paid_trips(trips), F.col("base_passenger_fare")
     norms = exact_quantile(paid, ROUTE, "base_passenger_fare", 50, "median_fare", "route_trips")
     return (
         lookup_join(paid, norms.filter(F.col("route_trips") >= min_trips), ROUTE, "inner")
@@ -45,6 +50,37 @@ def overpriced_trips(trips: DataFrame, factor: float = 1.5, min_trips: int = 5)
     )
 
 
+def price_index(trips: DataFrame) -> DataFrame:
+    """Each operator's fares against the month before (100), on the routes it served in both.
+
+    The mean fare also moves when riders shift between long and short routes. This Fisher index
+    doesn't: it prices each month's trips at both months' mean fare per route.
+    """
+    route_months = Window.partitionBy("license_num", *ROUTE).orderBy(month_number("pickup_month"))
+    trips_and_fare = F.struct(
+        F.count("*").alias("trips"), F.avg("base_passenger_fare").alias("fare")
+    )
+
+    def price_ratio(weights: str) -> Column:
+        now, before = (F.sum(F.col(fare) * F.col(weights)) for fare in ("now.fare", "before.fare"))
+        return F.try_divide(now, before)
+
+    index = 100 * F.sqrt(price_ratio("before.trips") * price_ratio("now.trips"))
+    return (
+        paid_trips(trips.filter(F.col("pickup_datetime").isNotNull()))
+        .groupBy("license_num", *ROUTE, pickup_month())
+        .agg(trips_and_fare.alias("now"))
+        .withColumn("before", F.first("now").over(route_months.rangeBetween(-1, -1)))
+        .filter(F.col("before").isNotNull())
+        .groupBy("license_num", "pickup_month")
+        .agg(
+            F.count("*").alias("compared_routes"),
+            F.sum("now.trips").alias("compared_trips"),
+            index.alias("price_index"),
+        )
+    )
+
+
 def monthly_churn(trips: DataFrame) -> DataFrame:
     """The routes each operator kept, gained and lost against the calendar month before."""
     month = month_number("pickup_month")
@@ -99,6 +135,12 @@ def fares_above_route_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     return overpriced_trips(load(spark, data_dir, "trips"))
 
 
+@query
+def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each operator raised its prices from month to month, route for route."""
+    return price_index(load(spark, data_dir, "trips"))
+
+
 @query
 def route_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each operator's set of routes changes from month to month."""
