@@ -83,5 +83,13 @@ def gather_if_small(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if is_small(table) else table
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Before costly work per row, give every core a share of a table with too few file splits."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(table) <= cores * SMALL_INPUT_BYTES.of(table):
+        return table.repartition(cores)
+    return table
+
+
 def _optimized(table: DataFrame) -> JavaObject:
     return table._jdf.queryExecution().optimizedPlan()

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tripmill.catalog import query
 from tripmill.functions.json_text import TAG, as_number, as_text, json_type, parse_tagged
+from tripmill.operators.sizing import spread_if_small
 from tripmill.sources.files import read_deliveries
 from tripmill.sources.lines import MALFORMED, LineParser, parse_csv, parse_json
 from tripmill.sources.tables import APP_JSON_SCHEMA, FLEET_CSV_SCHEMA, load, load_all, table_path
@@ -19,7 +20,7 @@ def audit_files(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
     """
 
     def verdicts(feed: str, lines: DataFrame, parse: LineParser, schema: str) -> DataFrame:
-        named = lines.select("file_name", F.col("line_text").alias("line"))
+        named = spread_if_small(lines).select("file_name", F.col("line_text").alias("line"))
         verdict = TRIP_RULES.verdict
         outcome = (
             F.when(F.col(MALFORMED).isNotNull(), "malformed")
@@ -52,7 +53,8 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     name, value = F.col("field.key"), F.col("field.value")
     first_place = F.array_position("last_first.key", name) - 1
     return (
-        lines.select("line_id", F.reverse(F.map_entries(fields)).alias("last_first"))
+        spread_if_small(lines)
+        .select("line_id", F.reverse(F.map_entries(fields)).alias("last_first"))
         .select("*", F.posexplode_outer("last_first").alias("place", "field"))
         # An equality would imply a null check that Catalyst pushes down, parsing every line twice.
         .filter(name.isNotNull() & first_place.eqNullSafe(F.col("place")))
@@ -77,7 +79,8 @@ def total_fees(lines: DataFrame) -> DataFrame:
     # Counting a kind's first fee on each line spares a shuffle to count distinct lines.
     seen_before = F.exists(F.slice("kinds", 1, place), kind.eqNullSafe)
     return (
-        lines.select(fees.alias("fees"))
+        spread_if_small(lines)
+        .select(fees.alias("fees"))
         .withColumn("kinds", F.transform("fees", kind_of))
         .select("*", F.posexplode_outer("kinds").alias("place", "fee_kind"))
         .filter(place.isNotNull())
