@@ -24,6 +24,7 @@ def test_every_format_keeps_every_value(spark, tmp_path, file_format):
     schema = "text string, at timestamp_ntz, amount double"
     rows = [(text, datetime(2021, 3, 14, 2, 30, 0, 123456), 1e-7) for text in TEXTS]
     rows += [(None, None, None), (" padded ", datetime.min, NAN), ("null", datetime.max, 0.0)]
+    rows += [('"\0",', None, None)]
     sink = Sink(f"{tmp_path}/copy", file_format, options=LOSSLESS_WRITE[file_format])
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         sink.write(table(spark, schema, rows))

@@ -42,6 +42,7 @@ def test_csv_values_must_plainly_be_of_their_type(spark):
     good = {
         '+1,"2.5e1",2021-03-14 02:30:00,a"b': (1, 25.0, datetime(2021, 3, 14, 2, 30), 'a"b'),
         '-1,NaN,"", x ': (-1, NAN, None, " x "),
+        ',,,"\0,"': (None, None, None, "\0,"),
         ',-Infinity,,"' + 'a""' * 20_000 + '"': (None, -INF, None, 'a"' * 20_000),
     }
     bad = [

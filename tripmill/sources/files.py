@@ -14,10 +14,13 @@ log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "json", "orc")
 
+# Reader options for CSV with doubled inner quotes. The second stops NUL from acting as an escape.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Reader options that give back every value of files written with `LOSSLESS_WRITE`.
 LOSSLESS_READ = {
     "csv": {
-        "escape": '"',
+        **DOUBLED_QUOTES,
         "multiLine": "true",
         "lineSep": "\n",
         # An empty field is null in any case. With a null marker that no text holds, here two

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 )
 
 from tripmill.functions.json_text import parse_exactly, variant_text
+from tripmill.sources.files import DOUBLED_QUOTES
 
 LineParser = Callable[[DataFrame, StructType], DataFrame]
 
@@ -60,7 +61,7 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     line = F.col("line")
     as_strings = ", ".join(f"`{name}` string" for name in schema.names)
     records = _not_blank(lines).filter(line != ",".join(schema.names))
-    split = records.withColumn("_text", F.from_csv(line, as_strings, {"escape": '"'}))
+    split = records.withColumn("_text", F.from_csv(line, as_strings, DOUBLED_QUOTES))
     texts = {name: F.col("_text")[name] for name in schema.names}
     values = [_cast(texts[f.name], f.dataType, CSV_TIME).alias(f.name) for f in schema]
     typed = split.withColumn("_record", F.struct(*values))
