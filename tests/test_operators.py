@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -168,9 +168,22 @@ def test_sum_nearby(spark, rng, either_size, radius):
     assert_rows(sum_nearby(points, ["key"], "at", "weight", radius, "near"), expected)
 
 
+def test_a_crowd_within_one_minute_is_spread_over_tasks(spark, large):
+    times = [datetime(2021, 1, 1) + timedelta(milliseconds=25 * n) for n in range(2400)]
+    crowd = table(spark, "key int, at timestamp_ntz, weight long", [(1, at, 1) for at in times])
+    with settings(spark, FIXED_PARTITIONS):
+        counted = sum_nearby(crowd, ["key"], "at", "weight", timedelta(seconds=5), "near")
+        rows = rows_of(counted.select("at", "near", F.spark_partition_id()))
+    expected = [(at, min(n, 200) + 1 + min(2399 - n, 200)) for n, at in enumerate(times)]
+    assert_rows([row[:2] for row in rows], expected)
+    assert max(Counter(task for _, _, task in rows).values()) < len(times) / 3
+
+
 def test_daily_peak_overlap(spark, rng, either_size):
     rows = [(rng.choice(KEYS), grid_time(rng), grid_time(rng)) for _ in range(600)]
     rows += [("hot", None, rows[0][2]), ("hot", rows[0][1], None)]
+    one_minute = [datetime(2021, 1, 1) + timedelta(seconds=rng.random() * 60) for _ in range(300)]
+    rows += [("crowd", *rng.sample(one_minute, 2)) for _ in range(400)]
     best = {}
     for key, spans in by_key(row for row in rows if all(row[1:]) and row[1] < row[2]).items():
         for at, _ in sorted(spans):

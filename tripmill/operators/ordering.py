@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.operators.sizing import ROWS_PER_TASK, is_small
-from tripmill.operators.skew import hot_keys, slice_count
+from tripmill.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes, is_small
+from tripmill.operators.skew import hot_keys, is_hot
 from tripmill.storage import scratch_folder
 
 # Spark numbers its files with five digits; any more would no longer sort by name.
@@ -22,15 +22,17 @@ def sort_evenly(
     """Sort a table into consecutive partitions, each fit to become one file.
 
     The source partition breaks ties, so even a huge run of equal rows is split between them.
-    Without `files`, Spark chooses their number from the size of the data.
+    Without `files`, their number follows from the size of the input. Left to adaptive execution,
+    equal rows would be merged again because they compress so well.
     """
-    reducers = files or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = table.withColumn("_origin", F.spark_partition_id())
-    if files or reducers > MAX_SORTED_FILES:
-        ranges = table.repartitionByRange(min(reducers, MAX_SORTED_FILES), *order, "_origin")
-    else:
-        ranges = table.repartitionByRange(*order, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order)
+    reducers = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = files or min(input_bytes(table) // max(SMALL_INPUT_BYTES.of(table), 1) + 1, reducers)
+    return (
+        table.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(min(wanted, MAX_SORTED_FILES), *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
 
 
 def write_sorted(
@@ -91,15 +93,15 @@ def lag_rows(
     if not hot:
         return table.withColumn(name, earlier.over(whole_key))
 
-    is_hot = slice_count(hot, keys) > 1
+    has_hot_key = is_hot(hot, keys)
     slice_rows = max(ROWS_PER_TASK.of(table), offset)
     own_slice = F.floor(F.col("_place") / slice_rows)
     borrowing_slice = F.floor((F.col("_place") + offset) / slice_rows)
     sliced = (
-        number_rows(table.filter(is_hot), [*keys, *order], "_place")
+        number_rows(table.filter(has_hot_key), [*keys, *order], "_place")
         .withColumn("_slice", F.explode(F.sequence(own_slice, borrowing_slice)))
         .withColumn(name, earlier.over(Window.partitionBy(*keys, "_slice").orderBy("_place")))
         .filter(F.col("_slice") == own_slice)
         .drop("_place", "_slice")
     )
-    return table.filter(~is_hot).withColumn(name, earlier.over(whole_key)).unionByName(sliced)
+    return table.filter(~has_hot_key).withColumn(name, earlier.over(whole_key)).unionByName(sliced)

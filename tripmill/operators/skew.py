@@ -36,6 +36,11 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(tasks), 4 * reducers) for key, tasks in heaviest.collect()}
 
 
+def is_hot(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
+    """Whether `hot_keys` found a row's key."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def slice_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
     """How many slices a row's key is split into: one, unless `hot_keys` found it."""
     entries = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())

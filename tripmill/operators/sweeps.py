@@ -1,7 +1,8 @@
 """Overlap in time, counted with running totals instead of pairs of rows.
 
 A running total over a whole key would put that key in one task. On large input, time is cut into
-blocks that are totalled on their own; only one number per block is carried from block to block.
+slots that are totalled on their own; only one number per slot is carried from slot to slot. Where
+rows crowd together a slot is one second, which has no more than a million instants.
 """
 
 from collections.abc import Sequence
@@ -10,19 +11,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import MINUTE, period_number
+from tripmill.functions.times import MINUTE, epoch_seconds, period_number
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import is_small
+from tripmill.operators.sizing import is_small, reusable
+from tripmill.operators.skew import hot_keys, is_hot
 
 
 def sum_nearby(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    weight: str,
-    radius: timedelta,
-    name: str,
-    block_seconds: int = MINUTE,
+    points: DataFrame, keys: Sequence[str], time: str, weight: str, radius: timedelta, name: str
 ) -> DataFrame:
     """Add `name`: the `weight` of all points with the same keys at most `radius` away in time.
 
@@ -41,77 +37,92 @@ def sum_nearby(
         step(at, F.lit(0), payload),
         step(at + F.lit(radius + timedelta.resolution), -amount, F.lit(None)),
     )
-    steps = points.select(*keys, F.inline(three_steps))
-    group = keys
-    if not is_small(points):
-        steps = steps.withColumn("_block", period_number("_at", block_seconds))
-        # The block leads because Spark sorts fastest when the first column has many values.
-        group = ["_block", *keys]
-        through_block = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_block"))
-        carried_in = (
-            steps.groupBy(*group)
-            .agg(F.sum("_change").alias("_net"))
-            .select(*group, (through_block - F.col("_net")).alias("_change"))
-            .filter(F.col("_change") != 0)
-        )
-        # A carried row has no time, so it sorts first in its block.
-        steps = steps.unionByName(carried_in, allowMissingColumns=True)
-    return (
-        steps.withColumn(name, F.sum("_change").over(Window.partitionBy(*group).orderBy("_at")))
-        .filter(F.col("_point").isNotNull())
-        .select(*keys, "_point.*", name)
-    )
+    steps = reusable(points).select(*keys, F.inline(three_steps))
+    at_points = _with_running_total(steps, keys).filter(F.col("_point").isNotNull())
+    return at_points.select(*keys, "_point.*", F.col("_total").alias(name))
 
 
-def daily_peak_overlap(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, block_seconds: int = MINUTE
-) -> DataFrame:
+def daily_peak_overlap(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and `day`, the most spans open at an instant when one starts, and the first such.
 
     The result's columns are `peak` and `peak_at`. A span is open from `start`, inclusive, to
     `end`, exclusive, over any number of days; one that doesn't end after it starts is ignored.
-    On large input only the blocks that can hold a peak are sorted. Their length must divide a day.
+    On large input only the minutes that can hold a peak are sorted.
     """
-    both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("peak_at", "_change")
+    both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_at", "_change")
     changes = spans.filter(F.col(end) > F.col(start)).select(*keys, both_ends)
     if is_small(spans):
         group, open_before = keys, F.lit(0)
     else:
-        changes = changes.withColumn("_block", period_number("peak_at", block_seconds))
-        contenders = _blocks_that_can_peak(changes, keys)
-        changes = lookup_join(changes, contenders, [*keys, "_block"], "inner", null_safe=True)
-        group, open_before = ["_block", "_open", *keys], F.col("_open")
+        changes = changes.withColumn("_minute", period_number("_at", MINUTE))
+        contenders = _minutes_that_can_peak(changes, keys)
+        changes = lookup_join(changes, contenders, [*keys, "_minute"], "inner", null_safe=True)
+        group, open_before = ["_minute", "_open", *keys], F.col("_open")
 
-    level = open_before + F.sum("_net").over(Window.partitionBy(*group).orderBy("peak_at"))
-    highest_then_earliest = F.min(F.struct(-F.col("peak"), "peak_at"))["peak_at"]
+    instants = changes.groupBy(*group, "_at").agg(
+        F.sum("_change").alias("_change"), (F.max("_change") > 0).alias("_has_start")
+    )
+    highest_then_earliest = F.min(F.struct(-F.col("peak"), "_at"))["_at"]
     return (
-        changes.groupBy(*group, "peak_at")
-        .agg(F.sum("_change").alias("_net"), (F.max("_change") > 0).alias("_has_start"))
-        .withColumn("peak", level)
+        _with_running_total(reusable(instants), group)
         .filter("_has_start")
-        .groupBy(*keys, F.to_date("peak_at").alias("day"))
+        .withColumn("peak", open_before + F.col("_total"))
+        .groupBy(*keys, F.to_date("_at").alias("day"))
         .agg(F.max("peak").alias("peak"), highest_then_earliest.alias("peak_at"))
     )
 
 
-def _blocks_that_can_peak(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The blocks worth sorting, with the spans that are `_open` when each begins.
+def _with_running_total(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_total`: the sum of the key's `_change` up to and including the instant `_at`."""
+    if is_small(steps):
+        in_order = Window.partitionBy(*keys).orderBy("_at")
+        return steps.withColumn("_total", F.sum("_change").over(in_order))
+
+    steps = _with_slot(steps, keys)
+    # The slot leads because Spark sorts fastest when the first column has many values.
+    slot = ["_slot", *keys]
+    through_slot = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_slot"))
+    carried_in = (
+        steps.groupBy(*slot)
+        .agg(F.sum("_change").alias("_net"))
+        .select(*slot, (through_slot - F.col("_net")).alias("_change"))
+        .filter(F.col("_change") != 0)
+    )
+    # A carried row has no time, so it sorts first in its slot.
+    return (
+        steps.unionByName(carried_in, allowMissingColumns=True)
+        .withColumn("_total", F.sum("_change").over(Window.partitionBy(*slot).orderBy("_at")))
+        .filter(F.col("_at").isNotNull())
+        .drop("_slot")
+    )
+
+
+def _with_slot(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_slot`: the first second of a row's minute, or its own second if that minute is hot."""
+    steps = steps.withColumn("_slot", period_number("_at", MINUTE) * MINUTE)
+    minute = ["_slot", *keys]
+    own_second = F.when(is_hot(hot_keys(steps, minute), minute), epoch_seconds("_at"))
+    return steps.withColumn("_slot", F.coalesce(own_second, "_slot"))
+
+
+def _minutes_that_can_peak(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The minutes worth sorting, with the spans that are `_open` when each begins.
 
-    A block with starts peaks at no less than what is open at its end, and at no more than what
-    was open at its beginning plus its starts. So counts alone rule out most blocks of a day.
+    A minute with starts peaks at no less than what is open at its end, and at no more than what
+    was open at its beginning plus its starts. So counts alone rule out most minutes of a day.
     """
-    open_after = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_block"))
+    open_after = F.sum("_net").over(Window.partitionBy(*keys).orderBy("_minute"))
     day_reaches = F.max("_open_after").over(Window.partitionBy(*keys, F.to_date("_first")))
     return (
-        changes.groupBy(*keys, "_block")
+        changes.groupBy(*keys, "_minute")
         .agg(
             F.sum("_change").alias("_net"),
             F.count_if(F.col("_change") > 0).alias("_starts"),
-            F.min("peak_at").alias("_first"),
+            F.min("_at").alias("_first"),
         )
         .withColumn("_open_after", open_after)
         .filter(F.col("_starts") > 0)
         .withColumns({"_open": F.col("_open_after") - F.col("_net"), "_to_beat": day_reaches})
         .filter(F.col("_open") + F.col("_starts") >= F.col("_to_beat"))
-        .select(*keys, "_block", "_open")
+        .select(*keys, "_minute", "_open")
     )
