@@ -144,6 +144,13 @@ def test_a_job_never_overwrites_its_own_sources(spark, tmp_path, trip_job, sink_
     assert {file.name for file in (tmp_path / "in").iterdir()} == {"trips.parquet", "zones.csv"}
 
 
+def test_dead_letters_inside_the_sink_get_a_warning(spark, trip_job, caplog):
+    rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}_rejects"))
+    assert "lie in the sink's folder" not in caplog.text
+    rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}/rejects"))
+    assert "lie in the sink's folder" in caplog.text
+
+
 def test_a_rehearsal_gives_the_schema_and_writes_nothing(spark, tmp_path, trip_job, options):
     assert rehearse_job(spark, trip_job, options).names == ["Borough", "Zone", "total_trips"]
 

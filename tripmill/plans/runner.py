@@ -124,7 +124,7 @@ def _read_and_transform(
     spark: SparkSession, spec: JobSpec, options: RunOptions, read: Callable[[Source], DataFrame]
 ) -> TransformOutput:
     spec.check()
-    _protect_sources(spark, spec)
+    _check_overwrite(spark, spec)
     transform = _find_transform(spec, options)
     main, *others = run_together(spark, read, spec.sources)
     side_tables = dict(zip(spec.side_sources, others))
@@ -136,12 +136,15 @@ def _read_and_transform(
     return output
 
 
-def _protect_sources(spark: SparkSession, spec: JobSpec) -> None:
-    """Spark clears a folder before it computes what overwrites it, which would destroy a source."""
-    if spec.sink.mode.lower() == "overwrite" and not spec.sink.partition_by:
-        for source in spec.sources:
-            if storage.is_within(spark, source.path, spec.sink.path):
-                raise ValueError(f"overwriting {spec.sink.path} would delete {source.path}")
+def _check_overwrite(spark: SparkSession, spec: JobSpec) -> None:
+    """Spark clears a folder before it computes what overwrites it, along with all that is in it."""
+    if spec.sink.mode.lower() != "overwrite" or spec.sink.partition_by:
+        return
+    for source in spec.sources:
+        if storage.is_within(spark, source.path, spec.sink.path):
+            raise ValueError(f"overwriting {spec.sink.path} would delete {source.path}")
+    if spec.dead_letter_path and storage.is_within(spark, spec.dead_letter_path, spec.sink.path):
+        log.warning("The dead letters lie in the sink's folder, and are lost when it is written")
 
 
 def _find_transform(spec: JobSpec, options: RunOptions) -> Transform:
