@@ -19,9 +19,8 @@ from tripmill.sources.tables import SCHEMAS, TRIP_SCHEMA, table_path
 
 # With these limits every table counts as large and every frequent key as hot.
 LARGE_INPUT = {
-    sizing.SMALL_INPUT_BYTES.key: "-1",
+    sizing.BYTES_PER_CORE.key: "-1",
     sizing.BROADCAST_BYTES.key: "-1",
-    sizing.WRITER_BYTES.key: "-1",
     sizing.ROWS_PER_TASK.key: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -50,7 +49,9 @@ ORDINARY_TRIP = {
 
 def data_folder(scale: str) -> str:
     """One of the folders of standard tables under $TEST_DATA_DIR."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{root}/{scale}"
 
 
 def trip(**changes) -> dict:

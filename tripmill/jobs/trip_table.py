@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tripmill.catalog import query
 from tripmill.corrections import AMEND, AMENDABLE, VOID, latest_changes, with_corrections
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import materialize, reusable
+from tripmill.operators.sizing import materialize
 from tripmill.operators.versions import latest_per_key
 from tripmill.sinks.files import store
 from tripmill.sinks.partitions import PartitionedTable
@@ -41,7 +41,7 @@ def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> None:
     record when a correction was issued, so pass all corrections so far, or only newer ones.
     """
     table.recover()
-    latest = reusable(latest_changes(corrections))
+    latest = materialize(latest_changes(corrections))
     stored_ids = table.read().select("trip_id", "pickup_month", F.col("correction_id").alias("had"))
     found = materialize(
         lookup_join(stored_ids, latest.select("trip_id", "correction_id"), ["trip_id"], "inner")

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tripmill.operators.sizing import can_broadcast, has_known_size, is_small, materialize
-from tripmill.operators.skew import hot_keys, salt, slice_count
+from tripmill.operators.sizing import can_broadcast, has_known_size, materialize
+from tripmill.operators.skew import hot_keys, origin, with_slices
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,14 @@ def lookup_join(
     *,
     null_safe: bool = False,
     condition: Column | None = None,
+    try_broadcast: bool = True,
 ) -> DataFrame:
-    """Join every fact to each of its matches in `lookup`.
+    """Join every fact to each of its matches in `lookup`, with the result of a plain equality join.
 
     The lookup is broadcast if its size allows, so that the facts aren't shuffled at all. A lookup
     that is computed from large input is stored first to learn its true size. If it is still too
-    large, both sides are shuffled and the facts' hot keys are split over several tasks.
+    large, or `try_broadcast` is off because it is known to be, both sides are shuffled and the
+    facts' hot keys are split over several tasks.
 
     `on` lists key columns that both sides share, or maps the facts' keys to the lookup's. Shared
     keys appear once in the result. Null keys match each other only if `null_safe` is set.
@@ -36,31 +39,39 @@ def lookup_join(
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
-    fact_keys = list(pairs)
-    lookup_keys = [f"_lookup_{key}" for key in fact_keys]
-    key_types = [field.dataType for field in facts.select(*fact_keys).schema]
+    fields = zip(facts.select(*pairs).schema, lookup.select(*pairs.values()).schema)
+    types = [_compared_as(facts.sparkSession, one.dataType, other.dataType) for one, other in fields]
+    fact_keys = [F.col(key).cast(common) for key, common in zip(pairs, types)]
+    lookup_keys = [f"_lookup_{key}" for key in pairs]
     lookup = lookup.withColumns(
-        {
-            alias: F.col(key).try_cast(key_type)
-            for alias, key, key_type in zip(lookup_keys, pairs.values(), key_types)
-        }
-    ).drop(*(key for key in fact_keys if pairs[key] == key))
+        {name: F.col(key).cast(common) for name, key, common in zip(lookup_keys, pairs.values(), types)}
+    ).drop(*(key for key in pairs if pairs[key] == key))
 
     matches = [
-        F.col(left).eqNullSafe(F.col(right)) if null_safe else F.col(left) == F.col(right)
+        left.eqNullSafe(F.col(right)) if null_safe else left == F.col(right)
         for left, right in zip(fact_keys, lookup_keys)
     ]
     if condition is not None:
         matches.append(condition)
 
-    if not (can_broadcast(lookup) or is_small(lookup) or has_known_size(lookup)):
+    if try_broadcast and not (can_broadcast(lookup) or has_known_size(lookup)):
         lookup = materialize(lookup)
-    if can_broadcast(lookup):
+    if try_broadcast and can_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif hot := hot_keys(facts, fact_keys):
-        log.info("Splitting %d hot values of %s for a shuffled join", len(hot), fact_keys)
-        facts = facts.withColumn("_slice", salt(slice_count(hot, fact_keys)))
-        every_slice = F.sequence(F.lit(0), slice_count(hot, lookup_keys) - 1)
-        lookup = lookup.withColumn("_lookup_slice", F.explode(every_slice))
+    elif (hot := hot_keys(facts, fact_keys)) is not None:
+        log.info("Splitting the hot values of %s for a shuffled join", list(pairs))
+        facts = with_slices(facts.withColumn("_slice", origin()), hot, fact_keys)
+        facts = facts.withColumn("_slice", F.col("_slice") % F.col("_slices")).drop("_slices")
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        lookup = with_slices(lookup, hot, lookup_keys).withColumn("_lookup_slice", every_slice)
         matches.append(F.col("_slice") == F.col("_lookup_slice"))
-    return facts.join(lookup, matches, how).drop(*lookup_keys, "_slice", "_lookup_slice")
+    return facts.join(lookup, matches, how).drop(*lookup_keys, "_slice", "_slices", "_lookup_slice")
+
+
+def _compared_as(spark: SparkSession, one: DataType, other: DataType) -> DataType | str:
+    """The type to which the session casts two values in order to test them for equality."""
+    if one == other:
+        return one
+    equality = spark.range(0).select(F.lit(None).cast(one) == F.lit(None).cast(other))
+    resolved = equality._jdf.queryExecution().analyzed().projectList().head().child()
+    return resolved.left().dataType().sql()

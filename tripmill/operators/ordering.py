@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES, input_bytes, is_small
-from tripmill.operators.skew import hot_keys, is_hot
+from tripmill.operators.sizing import (
+    FILE_BYTES,
+    ROWS_PER_TASK,
+    has_known_size,
+    input_bytes,
+    materialize,
+)
+from tripmill.operators.skew import hot_keys, origin, with_slices
 from tripmill.storage import scratch_folder
 
+# However well its rows compress, a sorted file has no more than this many times `ROWS_PER_TASK`.
+TASKS_PER_SORTED_FILE = 4
 # Spark numbers its files with five digits; any more would no longer sort by name.
 MAX_SORTED_FILES = 100_000
 
@@ -22,14 +30,17 @@ def sort_evenly(
     """Sort a table into consecutive partitions, each fit to become one file.
 
     The source partition breaks ties, so even a huge run of equal rows is split between them.
-    Without `files`, their number follows from the size of the input. Left to adaptive execution,
-    equal rows would be merged again because they compress so well.
+    Without `files`, there is one for every `FILE_BYTES` of the table, which is stored first if its
+    size is unknown. Left to adaptive execution, equal rows would be merged again because they
+    compress so well.
     """
-    reducers = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = files or min(input_bytes(table) // max(SMALL_INPUT_BYTES.of(table), 1) + 1, reducers)
+    if files is None:
+        table = table if has_known_size(table) else materialize(table)
+        by_rows = table.count() // (TASKS_PER_SORTED_FILE * ROWS_PER_TASK.of(table))
+        files = max(input_bytes(table) // FILE_BYTES.of(table), by_rows) + 1
     return (
-        table.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(min(wanted, MAX_SORTED_FILES), *order, "_origin")
+        table.withColumn("_origin", origin())
+        .repartitionByRange(min(files, MAX_SORTED_FILES), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -66,9 +77,6 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType, name: str)
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Put a column `name` first that numbers all rows from 1 in `order`."""
-    if is_small(table):
-        in_order = table.coalesce(1).sortWithinPartitions(*order)
-        return in_order.select((F.monotonically_increasing_id() + 1).alias(name), "*")
     path = scratch_folder(table.sparkSession, "sorted")
     write_sorted(table, order, path)
     return read_numbered(table.sparkSession, path, table.schema, name)
@@ -90,18 +98,20 @@ def lag_rows(
     earlier = F.lag(value, offset)
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     hot = hot_keys(table, keys)
-    if not hot:
+    if hot is None:
         return table.withColumn(name, earlier.over(whole_key))
 
-    has_hot_key = is_hot(hot, keys)
+    marked = with_slices(table, hot, keys)
+    crowded = marked.filter(F.col("_slices") > 1).drop("_slices")
+    ordinary = marked.filter(F.col("_slices") == 1).drop("_slices")
     slice_rows = max(ROWS_PER_TASK.of(table), offset)
     own_slice = F.floor(F.col("_place") / slice_rows)
     borrowing_slice = F.floor((F.col("_place") + offset) / slice_rows)
     sliced = (
-        number_rows(table.filter(has_hot_key), [*keys, *order], "_place")
+        number_rows(crowded, [*keys, *order], "_place")
         .withColumn("_slice", F.explode(F.sequence(own_slice, borrowing_slice)))
         .withColumn(name, earlier.over(Window.partitionBy(*keys, "_slice").orderBy("_place")))
         .filter(F.col("_slice") == own_slice)
         .drop("_place", "_slice")
     )
-    return table.filter(~has_hot_key).withColumn(name, earlier.over(whole_key)).unionByName(sliced)
+    return ordinary.withColumn(name, earlier.over(whole_key)).unionByName(sliced)

@@ -3,6 +3,9 @@
 A step is one join and one sum. After each run of steps, reduced rank extrapolation (Sidi, 2008)
 blends that run's scores into a far better estimate, which saves about two steps in three. Scores
 stay distributed; only the few numbers that choose the blend are collected.
+
+What dead ends pass evenly to all nodes only scales every score by the same factor. The steps
+therefore let it leak, and one division by the total at the end restores it.
 """
 
 import numpy as np
@@ -10,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import can_broadcast, gather_if_small, materialize
+from tripmill.operators.sizing import can_broadcast, materialize
+from tripmill.operators.skew import hot_keys, with_slices
 
 STEPS_PER_RUN = 10
 MAX_RUNS = 100
@@ -25,25 +29,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     A node without edges of its own passes its score evenly to all. Scores add up to 1, and their
     errors to less than `tolerance`. Each run is stored, so a lost executor costs one run at most.
     """
-    edges = gather_if_small(materialize(edges))
+    edges = materialize(edges)
     nodes = _nodes(edges)
     size = nodes.count()
     scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
     if not size:
         return scores
 
-    moves = materialize(_moves(edges, nodes, size, damping))
-    if can_broadcast(moves):
-        moves = F.broadcast(moves)
+    moves = materialize(_moves(edges, nodes, damping))
+    hubs = hot_keys(moves, ["source"])
     for _ in range(MAX_RUNS):
-        history = gather_if_small(materialize(_run_steps(scores, moves)))
+        history = materialize(_run_steps(scores, moves, hubs, (1 - damping) / size))
         weights, residual = _best_blend(history)
         blend = sum(F.col(name) * float(weight) for name, weight in zip(HISTORY[1:], weights))
         scores = history.select("node", blend.alias("score"))
-        # The left side bounds the sum of the errors, since each step shrinks it by `damping`.
-        if residual * size**0.5 / (1 - damping) < tolerance:
-            scores = scores.filter(F.col("node").isNotNull())
-            (total,) = scores.agg(F.sum("score")).first()
+        # This bounds the sum of the errors, since each step shrinks it by `damping`.
+        error = residual * size**0.5 / (1 - damping)
+        if error < tolerance and 2 * error < tolerance * (total := _total(scores)):
             return scores.withColumn("score", F.col("score") / total)
     raise RuntimeError(f"PageRank did not settle in {MAX_RUNS * STEPS_PER_RUN} steps")
 
@@ -55,38 +57,48 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
-    """The `chance` of each move in a random walk where jumps go through an extra, null node.
+def _total(scores: DataFrame) -> float:
+    return scores.agg(F.sum("score")).first()[0]
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `chance` that the walk follows each edge.
 
-    That way a step needs no total from the step before. The walk rests at the extra node now and
-    then, so that it can't swing back and forth between it and the others. Each node also gets a
-    move to itself with a null chance, along which its history travels.
+    Each node also gets a move to itself with a null chance, along which its history travels.
     """
-    rest = 1 - damping
     followed = lookup_join(edges, nodes, {"source": "node"}, "inner").select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
     )
-    nothing = F.lit(None)
-    leave = ["node", nothing, F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)]
-    land = [nothing, "node", F.lit((1 - rest) / size)]
-    remember = ["node", "node", nothing]
-    extra_node = edges.sparkSession.sql(f"VALUES (NULL, NULL, {rest}D), (NULL, NULL, NULL)")
-    per_node = nodes.select(F.stack(F.lit(3), *leave, *land, *remember))
-    return followed.union(per_node).union(extra_node)
+    return followed.union(nodes.select("node", "node", F.lit(None)))
 
 
-def _run_steps(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each node's `HISTORY` over one run. Every step shifts the columns along by one."""
+def _run_steps(scores: DataFrame, moves: DataFrame, hubs: DataFrame | None, base: float) -> DataFrame:
+    """Each node's `HISTORY` over one run. Every step shifts the columns along by one.
+
+    The moves of a hub are sliced by target, and its score is sent to each slice.
+    """
     chance = F.col("chance")
     shifted = [
         F.max(F.when(chance.isNull(), F.col(newer))).alias(older)
         for older, newer in zip(HISTORY, HISTORY[1:])
     ]
-    received = F.sum(F.col(HISTORY[-1]) * chance).alias(HISTORY[-1])
-    leaves_node, arrival = F.col("source").eqNullSafe(F.col("node")), F.col("target").alias("node")
+    received = F.sum(F.coalesce(F.col(HISTORY[-1]) * chance, F.lit(base))).alias(HISTORY[-1])
+    own_slice = F.pmod(F.hash("target"), "_slices").alias("_slice")
+    sliced = with_slices(moves, hubs, ["source"]).select(
+        F.col("source").alias("node"), own_slice, "target", chance
+    )
+    if can_broadcast(moves):
+        sliced = F.broadcast(sliced)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     history = scores.select("node", *(F.col("score").alias(name) for name in HISTORY))
     for _ in range(STEPS_PER_RUN):
-        history = history.join(moves, leaves_node).groupBy(arrival).agg(*shifted, received)
+        history = (
+            with_slices(history, hubs, ["node"])
+            .withColumn("_slice", every_slice)
+            .join(sliced, ["node", "_slice"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(*shifted, received)
+        )
     return history
 
 

@@ -1,77 +1,39 @@
 """Shortest paths over a table of directed edges: `source`, `target`, `weight`."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import BROADCAST_BYTES, materialize
-
-EDGE_BYTES = 24
+from tripmill.operators.sizing import materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total weight (`distance`) from each `source` to every other `target` it reaches.
 
-    Nodes and weights are integers, weights positive. `edges` is read several times, so it should
-    be a stored table. A graph small enough to broadcast is searched from different sources in
-    parallel; a larger one is extended by one edge per pass with joins.
+    Nodes and weights are integers, weights positive. Each pass doubles the number of hops that is
+    covered: a longer path is one of exactly that many hops, followed by one that is already known.
+    Each pass is stored, so a lost executor costs one pass at most.
     """
-    edges = edges.select(*(F.col(name).cast("long") for name in ("source", "target", "weight")))
-    edge_count, total_weight = edges.agg(F.count("*"), F.try_sum("weight")).first()
-    if edge_count * EDGE_BYTES <= BROADCAST_BYTES.of(edges) and 0 < (total_weight or 0) < 2**62:
-        return _search_from_each_source(edges)
-    return _extend_until_settled(edges)
-
-
-def _search_from_each_source(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    links = edges.toArrow().sort_by("target")
-    graph = context.broadcast([column.to_numpy() for column in links.columns])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources, targets, weights = graph.value
-        nodes = np.union1d(sources, targets)
-        tails = np.searchsorted(nodes, sources)
-        heads, first_edges = np.unique(np.searchsorted(nodes, targets), return_index=True)
-        unreached = weights.sum() + 1
-        for batch in batches:
-            for origin in batch["source"].to_numpy():
-                distance = np.where(nodes == origin, 0, unreached)
-                while True:
-                    offers = np.minimum.reduceat(distance[tails] + weights, first_edges)
-                    shorter = offers < distance[heads]
-                    if not shorter.any():
-                        break
-                    distance[heads[shorter]] = offers[shorter]
-                found = (distance < unreached) & (nodes != origin)
-                columns = [np.full(found.sum(), origin), nodes[found], distance[found]]
-                yield pa.record_batch(columns, names=["source", "target", "distance"])
-
-    origins = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
-    return origins.mapInArrow(search, "source long, target long, distance long")
-
-
-def _extend_until_settled(edges: DataFrame) -> DataFrame:
-    onward = edges.toDF("via", "target", "weight")
-    known = edges.withColumnRenamed("weight", "distance").limit(0)
-    offers = edges.withColumnRenamed("weight", "offer")
-    while True:
-        best = (
-            offers.filter(F.col("source") != F.col("target"))
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(F.min("distance").alias("before"), F.min("offer").alias("offer"))
-        )
-        best = materialize(best.withColumn("distance", F.least("before", "offer")))
-        known = best.select("source", "target", "distance").dropna()
-        improved = best.filter(~F.col("distance").eqNullSafe(F.col("before")))
-        if improved.isEmpty():
-            return known
-        frontier = improved.select("source", F.col("target").alias("via"), "distance")
-        offers = lookup_join(frontier, onward, ["via"], "inner").select(
-            "source", "target", F.try_add("distance", "weight").alias("offer")
+    columns = (F.col(name).cast("long") for name in ("source", "target", "weight"))
+    known = _best(edges.select(*columns, F.lit(1)).toDF("source", "target", "distance", "hops"))
+    covered = 1
+    while not (longest := known.filter(F.col("hops") == covered)).isEmpty():
+        first_half = longest.drop("hops").toDF("start", "source", "so_far")
+        doubled = lookup_join(known, first_half, ["source"], "inner").select(
+            "start", "target", F.try_add("so_far", "distance"), F.col("hops") + covered
         )
+        known, covered = _best(known.union(doubled)), 2 * covered
+    return known.drop("hops")
+
+
+def _best(paths: DataFrame) -> DataFrame:
+    """Between any two different nodes, the shortest of the paths, in the fewest hops."""
+    # The first grouping needs no sort, and leaves the second only a few rows per pair.
+    return materialize(
+        paths.filter((F.col("source") != F.col("target")) & F.col("distance").isNotNull())
+        .groupBy("source", "target", "hops")
+        .agg(F.min("distance").alias("distance"))
+        .groupBy("source", "target")
+        .agg(F.min(F.struct("distance", "hops")).alias("best"))
+        .select("source", "target", "best.*")
+    )

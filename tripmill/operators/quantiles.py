@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import is_small, materialize
+from tripmill.operators.sizing import materialize
 from tripmill.operators.skew import hot_keys
 
 # The first bands are even on a log scale: each spans 28 %, and all doubles fit in under 6,000.
@@ -45,21 +45,17 @@ def exact_quantile(
 ) -> DataFrame:
     """One of `histogram_quantiles` for the non-null `value` of rows, however many a key has.
 
-    On large input, counts per coarse band of values show which band holds each key's quantile,
-    and a second scan keeps only that band. A key that is still hot is narrowed down again.
+    Counts per coarse band of values show which band holds each key's quantile, and a second scan
+    keeps only that band. A key that is still hot is narrowed down again.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"a percentage must be above 0 and at most 100, not {percent}")
     rows = table.filter(F.col(value).isNotNull()).select(*keys, value)
-    if is_small(table):
-        histogram = rows.groupBy(*keys, value).count()
-        return histogram_quantiles(histogram, keys, value, {name: percent}, total)
-
     search = _BandSearch(keys, value, percent)
     one_each = {"count": F.lit(1), "_below": F.lit(0), "_total": F.lit(None).cast("long")}
     counts = search.narrow(rows.withColumns(one_each), search.coarse_band())
     for _ in range(MAX_CUTS):
-        if not hot_keys(counts, keys):
+        if hot_keys(counts, keys) is None:
             break
         counts = search.narrow(counts, search.sub_band())
     found = search.band_with_quantile(counts, F.col(value))
@@ -68,7 +64,7 @@ def exact_quantile(
 
 @dataclass(frozen=True)
 class _BandSearch:
-    """The steps of `exact_quantile` on large input.
+    """The steps of `exact_quantile`.
 
     They pass on a `count` per key and value, for the values that may still be the quantile. Each
     row also has its key's rows in all (`_total`, null until counted) and those already ruled out

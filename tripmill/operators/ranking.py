@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import is_small, materialize
+from tripmill.operators.sizing import materialize
+from tripmill.operators.skew import origin
 
 
 def top_ranked(table: DataFrame, keys: Sequence[str], value: str, k: int, name: str) -> DataFrame:
     """The rows whose rank by descending `value` within their keys is at most `k`.
 
     The rank, added as `name`, is one more than the number of greater rows, so ties all stay.
-    In a large table each partition first names its own top `k`. Only the distinct values of
-    those candidates meet in one task, so neither a huge group nor a huge tie does.
+    Each partition first names its own top `k`. Only the distinct values of those candidates meet
+    in one task, so neither a huge group nor a huge tie does.
     """
-
-    def ranked_within(rows: DataFrame, *group: str) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
-        return rows.withColumn(name, rank).filter(F.col(name) <= k)
-
-    if is_small(table):
-        return ranked_within(table, *keys).withColumn(name, F.col(name).cast("long"))
-
-    by_origin = table.withColumn("_origin", F.spark_partition_id())
-    candidates = materialize(ranked_within(by_origin, *keys, "_origin").drop("_origin", name))
+    local_rank = F.rank().over(Window.partitionBy(*keys, "_origin").orderBy(F.desc(value)))
+    candidates = materialize(
+        table.withColumn("_origin", origin())
+        .withColumn(name, local_rank)
+        .filter(F.col(name) <= k)
+        .drop("_origin", name)
+    )
     at_least_as_great = F.sum("_ties").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
     ranks = (
         candidates.groupBy(*keys, value)

@@ -1,6 +1,6 @@
-"""Size checks that choose between a simple plan and one built for large or skewed input.
+"""Sizes of tables, which decide on broadcasts and on numbers of tasks but never change a result.
 
-The choice never changes a result. The limits are ordinary Spark settings, read from the session.
+The limits are ordinary Spark settings, read from the session.
 """
 
 from dataclasses import dataclass
@@ -23,9 +23,9 @@ class Limit:
         return int(table.sparkSession.conf.get(self.key, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Limit("spark.tripmill.smallInputBytes", 8 << 20)
+BYTES_PER_CORE = Limit("spark.tripmill.bytesPerCore", 8 << 20)
 BROADCAST_BYTES = Limit("spark.tripmill.broadcastBytes", 10 << 20)
-WRITER_BYTES = Limit("spark.tripmill.writerBytes", 1 << 30)
+FILE_BYTES = Limit("spark.tripmill.fileBytes", 64 << 20)
 ROWS_PER_TASK = Limit("spark.tripmill.rowsPerTask", 500_000)
 
 
@@ -35,11 +35,6 @@ def input_bytes(table: DataFrame) -> int:
     return sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether one task could take everything the table is computed from, so skew can't hurt."""
-    return input_bytes(table) <= SMALL_INPUT_BYTES.of(table)
-
-
 def can_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for a table allows it.
 
@@ -59,7 +54,7 @@ def has_known_size(table: DataFrame) -> bool:
     plan = _optimized(table)
     while plan.nodeName() == "Project":
         plan = plan.child()
-    return plan.children().isEmpty()
+    return plan.children().isEmpty() and plan.nodeName() != "LogicalRDD"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -73,20 +68,10 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def reusable(table: DataFrame) -> DataFrame:
-    """Prepare a table for several readers: stored, unless computing it again is cheaper."""
-    return table if is_small(table) else materialize(table)
-
-
-def gather_if_small(table: DataFrame) -> DataFrame:
-    """A small table as one partition, which is grouped and sorted without any shuffle."""
-    return table.coalesce(1) if is_small(table) else table
-
-
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Before costly work per row, give every core a share of a table with too few file splits."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(table) <= cores * SMALL_INPUT_BYTES.of(table):
+    if input_bytes(table) <= cores * BYTES_PER_CORE.of(table):
         return table.repartition(cores)
     return table
 

@@ -1,56 +1,55 @@
 """Find the keys that hold more rows than one task should take, and spread them out."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.sizing import ROWS_PER_TASK, is_small
+from tripmill.operators.sizing import ROWS_PER_TASK, can_broadcast, materialize
 
-# A key beyond the heaviest thousand holds under 0.1 % of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_TASK = 100
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the `xxhash64` of each hot key to the number of tasks its rows should be spread over.
+def hot_keys(table: DataFrame, keys: Sequence[Column | str]) -> DataFrame | None:
+    """A stored table of all hot keys, or None if there are none.
 
-    Sizes are estimated from a sample of the key columns. The estimate only decides where rows
-    are processed, so a miss or a hash collision costs time but changes no result.
+    It has each key's `_key_hash` and the `_slices` that its rows should be spread over, so at most
+    one row per `ROWS_PER_TASK` of the table. Sizes are estimated from a sample of the key columns.
+    They only decide where rows are processed, so a miss costs time but changes no result.
     """
-    if is_small(table):
-        return {}
     rows_per_task = ROWS_PER_TASK.of(table)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
-    heaviest = (
-        table.select(F.xxhash64(*keys).alias("key"))
+    hot = materialize(
+        table.select(F.xxhash64(*keys).alias("_key_hash"))
         .sample(fraction, seed=1)
-        .groupBy("key")
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-        .filter(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_slices"))
+        .filter(F.col("_slices") > 1)
     )
-    reducers = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key: min(math.ceil(tasks), 4 * reducers) for key, tasks in heaviest.collect()}
-
-
-def is_hot(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
-    """Whether `hot_keys` found a row's key."""
-    return F.xxhash64(*keys).isin(list(hot))
-
-
-def slice_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
-    """How many slices a row's key is split into: one, unless `hot_keys` found it."""
-    entries = ", ".join(f"{key}L, {slices}" for key, slices in hot.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
-
-
-def salt(slices: Column | int) -> Column:
-    """A slice number below `slices` that also separates rows that are exact copies.
-
-    It depends only on the partition a row is in. Unlike a random number or a row counter it is
-    the same when a lost task is run again, so a retry can neither lose nor repeat a row.
+    return None if hot.isEmpty() else hot
+
+
+def with_slices(table: DataFrame, hot: DataFrame | None, keys: Sequence[Column | str]) -> DataFrame:
+    """Add `_slices`: how many tasks share a row's key. That is one, unless `hot_keys` found it."""
+    if hot is None:
+        return table.withColumn("_slices", F.lit(1))
+    is_listed = F.xxhash64(*keys) == F.col("_key_hash")
+    if can_broadcast(hot):
+        joined = table.join(F.broadcast(hot), is_listed, "left")
+    else:
+        lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_every_lane = hot.withColumn("_hot_lane", F.explode(F.lit(list(range(lanes)))))
+        joined = table.withColumn("_lane", origin() % lanes).join(
+            in_every_lane, is_listed & (F.col("_lane") == F.col("_hot_lane")), "left"
+        )
+    slices = F.coalesce("_slices", F.lit(1))
+    return joined.withColumn("_slices", slices).drop("_key_hash", "_lane", "_hot_lane")
+
+
+def origin() -> Column:
+    """A number to salt with, which also separates rows that are exact copies: their partition.
+
+    Unlike a random number or a row counter it is the same when a lost task is run again, so a retry
+    can neither lose nor repeat a row.
     """
-    return F.spark_partition_id() % slices
+    return F.spark_partition_id()

@@ -1,8 +1,8 @@
 """Overlap in time, counted with running totals instead of pairs of rows.
 
-A running total over a whole key would put that key in one task. On large input, time is cut into
-slots that are totalled on their own; only one number per slot is carried from slot to slot. Where
-rows crowd together a slot is one second, which has no more than a million instants.
+A running total over a whole key would put that key in one task. So time is cut into slots that are
+totalled on their own; only one number per slot is carried from slot to slot. Where rows crowd
+together a slot is one second, which has no more than a million instants.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import MINUTE, epoch_seconds, period_number
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import is_small, reusable
-from tripmill.operators.skew import hot_keys, is_hot
+from tripmill.operators.sizing import materialize
+from tripmill.operators.skew import hot_keys, with_slices
 
 
 def sum_nearby(
@@ -37,7 +37,7 @@ def sum_nearby(
         step(at, F.lit(0), payload),
         step(at + F.lit(radius + timedelta.resolution), -amount, F.lit(None)),
     )
-    steps = reusable(points).select(*keys, F.inline(three_steps))
+    steps = materialize(points).select(*keys, F.inline(three_steps))
     at_points = _with_running_total(steps, keys).filter(F.col("_point").isNotNull())
     return at_points.select(*keys, "_point.*", F.col("_total").alias(name))
 
@@ -47,26 +47,22 @@ def daily_peak_overlap(spans: DataFrame, keys: Sequence[str], start: str, end: s
 
     The result's columns are `peak` and `peak_at`. A span is open from `start`, inclusive, to
     `end`, exclusive, over any number of days; one that doesn't end after it starts is ignored.
-    On large input only the minutes that can hold a peak are sorted.
+    Only the minutes that can hold a peak are sorted.
     """
     both_ends = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_at", "_change")
     changes = spans.filter(F.col(end) > F.col(start)).select(*keys, both_ends)
-    if is_small(spans):
-        group, open_before = keys, F.lit(0)
-    else:
-        changes = changes.withColumn("_minute", period_number("_at", MINUTE))
-        contenders = _minutes_that_can_peak(changes, keys)
-        changes = lookup_join(changes, contenders, [*keys, "_minute"], "inner", null_safe=True)
-        group, open_before = ["_minute", "_open", *keys], F.col("_open")
-
+    changes = changes.withColumn("_minute", period_number("_at", MINUTE))
+    contenders = _minutes_that_can_peak(changes, keys)
+    changes = lookup_join(changes, contenders, [*keys, "_minute"], "inner", null_safe=True)
+    group = ["_minute", "_open", *keys]
     instants = changes.groupBy(*group, "_at").agg(
         F.sum("_change").alias("_change"), (F.max("_change") > 0).alias("_has_start")
     )
     highest_then_earliest = F.min(F.struct(-F.col("peak"), "_at"))["_at"]
     return (
-        _with_running_total(reusable(instants), group)
+        _with_running_total(materialize(instants), group)
         .filter("_has_start")
-        .withColumn("peak", open_before + F.col("_total"))
+        .withColumn("peak", F.col("_open") + F.col("_total"))
         .groupBy(*keys, F.to_date("_at").alias("day"))
         .agg(F.max("peak").alias("peak"), highest_then_earliest.alias("peak_at"))
     )
@@ -74,10 +70,6 @@ def daily_peak_overlap(spans: DataFrame, keys: Sequence[str], start: str, end: s
 
 def _with_running_total(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_total`: the sum of the key's `_change` up to and including the instant `_at`."""
-    if is_small(steps):
-        in_order = Window.partitionBy(*keys).orderBy("_at")
-        return steps.withColumn("_total", F.sum("_change").over(in_order))
-
     steps = _with_slot(steps, keys)
     # The slot leads because Spark sorts fastest when the first column has many values.
     slot = ["_slot", *keys]
@@ -101,8 +93,9 @@ def _with_slot(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_slot`: the first second of a row's minute, or its own second if that minute is hot."""
     steps = steps.withColumn("_slot", period_number("_at", MINUTE) * MINUTE)
     minute = ["_slot", *keys]
-    own_second = F.when(is_hot(hot_keys(steps, minute), minute), epoch_seconds("_at"))
-    return steps.withColumn("_slot", F.coalesce(own_second, "_slot"))
+    own_second = F.when(F.col("_slices") > 1, epoch_seconds("_at"))
+    marked = with_slices(steps, hot_keys(steps, minute), minute)
+    return marked.withColumn("_slot", F.coalesce(own_second, "_slot")).drop("_slices")
 
 
 def _minutes_that_can_peak(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

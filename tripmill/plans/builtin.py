@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.rules import count_verdicts, log_verdicts
-from tripmill.operators.sizing import gather_if_small, materialize
+from tripmill.operators.sizing import materialize
 from tripmill.plans.transforms import JobContext, Transform, TransformOutput
 from tripmill.reports import kpis
 from tripmill.reports.revenue import growth_over_twelve_reports
@@ -32,7 +32,7 @@ def trip_kpis(trips: DataFrame, context: JobContext) -> TransformOutput:
 
     typed = with_typed_times(TRIP_RULES.checked(trips))
     tallies = kpis.tally(typed, *place, trip_date(), TRIP_RULES.verdict.alias("verdict"))
-    tallies = gather_if_small(materialize(with_zones(tallies, zones)))
+    tallies = materialize(with_zones(tallies, zones))
     # A zone that is listed twice counts twice in the KPIs, but not in the error rate.
     once_each = tallies.select(*place, "trip_date", "verdict", "trips").distinct()
     counts = count_verdicts(once_each, F.col("verdict"), F.col("trips")).first()

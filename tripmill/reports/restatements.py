@@ -14,7 +14,7 @@ from tripmill.corrections import (
     with_corrections,
 )
 from tripmill.operators.ordering import lag_rows
-from tripmill.operators.sizing import reusable
+from tripmill.operators.sizing import materialize
 from tripmill.sources.tables import load, load_all
 from tripmill.trips import TRIP_RULES, trip_date
 
@@ -45,7 +45,7 @@ def restate_days(trips: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def periods_in_force(corrections: DataFrame) -> DataFrame:
     """Each usable correction once, with the one that replaced it and when; null while it stands."""
-    issued = reusable(usable_corrections(corrections).select(*CHANGE_COLUMNS).distinct())
+    issued = materialize(usable_corrections(corrections).select(*CHANGE_COLUMNS).distinct())
     stamped = issued.withColumn("stamp", F.struct(*RECENCY))
     newest_first = [F.desc(name) for name in RECENCY]
     return lag_rows(stamped, ["trip_id"], newest_first, "stamp", 1, "successor").select(

@@ -13,7 +13,7 @@ from tripmill.functions.times import month_number, month_start
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.ordering import lag_rows
 from tripmill.operators.ranking import top_ranked
-from tripmill.operators.sizing import reusable
+from tripmill.operators.sizing import materialize
 from tripmill.sources.tables import load
 
 
@@ -96,7 +96,7 @@ def series_gaps(reports: DataFrame) -> DataFrame:
 
 def top_products(reports: DataFrame, places: int = 10) -> DataFrame:
     """Each month's best-earning products, ties included, with their share of the month."""
-    monthly = reusable(monthly_totals(reports).withColumn("revenue", F.round("revenue", 2)))
+    monthly = materialize(monthly_totals(reports).withColumn("revenue", F.round("revenue", 2)))
     # Rounding the total as well lets amounts that cancel out give exactly zero.
     totals = monthly.groupBy("report_month").agg(F.round(F.sum("revenue"), 2).alias("total"))
     leaders = top_ranked(monthly, ["report_month"], "revenue", places, "revenue_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.catalog import query
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.quantiles import histogram_quantiles
-from tripmill.operators.sizing import reusable
+from tripmill.operators.sizing import materialize
 from tripmill.operators.sweeps import sum_nearby
 from tripmill.sources.tables import load, load_all
 from tripmill.trips import (
@@ -104,7 +104,7 @@ def _requests_with_own_count(trips: DataFrame, radius: timedelta) -> DataFrame:
     requests = valid_trips(trips, "PULocationID", time).filter(asked_to_share())
     counts = [F.count("*").alias("requests"), F.count_if(~was_matched()).alias("unmatched")]
     one_instant = (F.min(time) == F.max(time)).alias("one_instant")
-    per_trip = reusable(requests.groupBy(*trip).agg(F.min(time).alias(time), *counts, one_instant))
+    per_trip = materialize(requests.groupBy(*trip).agg(F.min(time).alias(time), *counts, one_instant))
     simple = per_trip.filter("one_instant").drop("one_instant").withColumn("own", F.col("requests"))
     spread_trips = per_trip.filter(~F.col("one_instant")).select(*trip)
     spread = lookup_join(requests, spread_trips, trip, "left_semi")

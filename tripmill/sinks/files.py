@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.operators.sizing import WRITER_BYTES, input_bytes, is_plain_scan, is_small
-from tripmill.storage import scratch_root
+from tripmill.operators.sizing import is_plain_scan
+from tripmill.operators.skew import origin
 
 log = logging.getLogger(__name__)
 
@@ -84,19 +85,22 @@ def limit_partitions(table: DataFrame, limit: int) -> DataFrame:
     """Merge neighbouring partitions until at most `limit` are left.
 
     A plain `coalesce` would also squeeze the scan, filter or window before it into that few
-    tasks. Large input is therefore computed at full width first; the few tasks only copy.
+    tasks. Behind a shuffle these run at full width, and the few tasks only copy. The rows keep
+    their order.
     """
-    if input_bytes(table) > limit * WRITER_BYTES.of(table) and not is_plain_scan(table):
-        spark = table.sparkSession
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(scratch_root(spark))
-        table = table.checkpoint()
-    return table.coalesce(limit)
-
-
-def without_tiny_files(rows: DataFrame) -> DataFrame:
-    """Prepare a few rows out of a large scan for writing, or each task would leave its own file."""
-    return rows if is_small(rows) else rows.hint("rebalance")
+    if is_plain_scan(table):
+        return table.coalesce(limit)
+    return (
+        table.withColumns({"_origin": origin(), "_position": F.monotonically_increasing_id()})
+        .repartitionByRange(limit, "_origin")
+        .sortWithinPartitions("_position")
+        .drop("_origin", "_position")
+    )
+
+
+def without_tiny_files(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Prepare rows for writing, or each task would leave its own file in every partition."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def store(table: DataFrame, path: str) -> DataFrame:
