@@ -41,7 +41,8 @@ def test_no_report_multiplies_tables_or_calls_python_per_row(spark, sample, name
 def test_a_kpi_reads_only_its_columns_and_pushes_the_rules_into_the_scan(spark, sample):
     (scan,) = trip_scans(executed_plan(kpis.total_trips_by_zone(spark, sample)))
     assert columns_read(scan) == {"PULocationID", "trip_miles", "trip_time", "base_passenger_fare"}
-    assert "GreaterThan(trip_miles,0.0)" in scan and "GreaterThan(trip_time,0)" in scan
+    # Statistics can't rule out NaN, so only the integer rule may skip row groups.
+    assert "GreaterThan(trip_time,0)" in scan and "GreaterThan(trip_miles" not in scan
 
 
 def test_the_dead_letter_filter_reaches_the_scan(spark, sample):

@@ -12,6 +12,14 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def or_nan(comparison: Column, value: Column | str) -> Column:
+    """A comparison that NaN passes, in a form that is safe to filter Parquet with.
+
+    Statistics in Parquet may leave NaN out, so a plain comparison can skip a row group that has one.
+    """
+    return comparison | F.isnan(value)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`."""
     return F.try_divide(part, whole) * 100

@@ -6,7 +6,7 @@ Job files can select it once this module is imported, for instance with `run --i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import per_hour
+from tripmill.functions.numbers import or_nan, per_hour
 from tripmill.plans.transforms import JobContext, TransformOutput, register_transform
 from tripmill.trips import with_zones
 
@@ -19,7 +19,7 @@ def hourly_driver_pay(trips: DataFrame, context: JobContext) -> TransformOutput:
     """
     pay = F.col("driver_pay")
     per_zone = (
-        trips.filter((pay >= 0) & (F.col("trip_time") > 0))
+        trips.filter(or_nan(pay >= 0, pay) & (F.col("trip_time") > 0))
         .groupBy("PULocationID")
         .agg(
             F.count("*").alias("trips"),

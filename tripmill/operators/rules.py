@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from tripmill.functions.numbers import percent, total_count
+from tripmill.functions.numbers import or_nan, percent, total_count
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,17 @@ class Rule:
         """True, false, or null where the column is null."""
         return F.expr(f"`{self.column}` {self.requirement}")
 
+    def selects(self, table: DataFrame, outcome: bool) -> Column:
+        """A filter for the rows where `holds` is `outcome`, which loses no NaN at a Parquet scan."""
+        comparison = self.holds if outcome else ~self.holds
+        if not isinstance(table.select(self.column).schema[0].dataType, FloatType | DoubleType):
+            return comparison
+        nan_is_selected = F.expr(f"double('NaN') {self.requirement}") == outcome
+        return F.when(nan_is_selected, or_nan(comparison, self.column)).otherwise(comparison)
+
 
 class RuleSet:
-    """Rules that are judged together. They stay plain comparisons, so they reach the scan."""
+    """Rules that are judged together. Those that statistics can decide reach the scan."""
 
     def __init__(self, *rules: Rule) -> None:
         self.rules = rules
@@ -57,11 +65,13 @@ class RuleSet:
 
     def valid(self, table: DataFrame) -> DataFrame:
         """The rows that meet every rule."""
-        return self.checked(table).filter(self.verdict)
+        met = (rule.selects(table, True) for rule in self.rules)
+        return self.checked(table).filter(reduce(operator.and_, met))
 
     def invalid(self, table: DataFrame) -> DataFrame:
         """The rows that break a rule."""
-        return self.checked(table).filter(~self.verdict)
+        broken = (rule.selects(table, False) for rule in self.rules)
+        return self.checked(table).filter(reduce(operator.or_, broken))
 
     def unclassified(self, table: DataFrame) -> DataFrame:
         """The rows that break no rule but lack a value."""

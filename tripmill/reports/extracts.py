@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.catalog import query
-from tripmill.functions.numbers import per_hour, rounded_percent
+from tripmill.functions.numbers import or_nan, per_hour, rounded_percent
 from tripmill.functions.times import minutes_between
 from tripmill.sources.files import Source
 from tripmill.sources.tables import load, load_all, table_path
@@ -71,7 +71,8 @@ def charged_shared_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = F.col("shared_match_flag").isNotNull()
     return (
         load(spark, data_dir, "trips")
-        .filter(asked_to_share() & reported & (F.col("base_passenger_fare") != 0))
+        .filter(asked_to_share() & reported)
+        .filter(or_nan(F.col("base_passenger_fare") != 0, "base_passenger_fare"))
         .select("trip_id", "base_passenger_fare", was_matched().alias("was_matched"))
     )
 
