@@ -144,11 +144,25 @@ def test_a_job_never_overwrites_its_own_sources(spark, tmp_path, trip_job, sink_
     assert {file.name for file in (tmp_path / "in").iterdir()} == {"trips.parquet", "zones.csv"}
 
 
-def test_dead_letters_inside_the_sink_get_a_warning(spark, trip_job, caplog):
-    rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}_rejects"))
-    assert "lie in the sink's folder" not in caplog.text
-    rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}/rejects"))
-    assert "lie in the sink's folder" in caplog.text
+@pytest.mark.parametrize(
+    ("sink", "dead_letters"),
+    [
+        ("result", "result/rejects"),
+        ("kpi", "rejects"),
+        (".", None),
+        ("kpi/avg_wait_time", None),
+        ("result", "kpi/avg_wait_time/rejects"),
+    ],
+)
+def test_a_job_never_deletes_its_own_outputs(spark, tmp_path, trip_job, options, sink, dead_letters):
+    spec = replace(trip_job, sink=replace(trip_job.sink, path=sink), dead_letter_path=dead_letters)
+    with pytest.raises(ValueError, match="would delete"):
+        run_job(spark, spec.writing_under(f"{tmp_path}/out"), options)
+    assert not (tmp_path / "out").exists()
+
+
+def test_dead_letters_may_lie_beside_the_sink(spark, trip_job, options):
+    assert rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}_bad"), options)
 
 
 def test_a_rehearsal_gives_the_schema_and_writes_nothing(spark, tmp_path, trip_job, options):
@@ -248,6 +262,8 @@ def test_submitted_jobs_are_kept_apart(spark, tmp_path, trip_job):
         job(""),
         None,
         job("", transformMode="custom", transformName="route_churn"),
+        job(f"INSERT OVERWRITE DIRECTORY '{tmp_path}/escaped' USING parquet SELECT 1"),
+        job("SELECT trip_time FROM raw_data; -- one is null"),
     ]
     submissions = spark.read.parquet(
         write_parquet(tmp_path / "specs.parquet", SCHEMAS["job_specs"], enumerate(texts))
@@ -256,7 +272,9 @@ def test_submitted_jobs_are_kept_apart(spark, tmp_path, trip_job):
         submissions, f"{tmp_path}/work", lambda s: replace(s, path=f"{tmp_path}/in/{s.path}")
     )
     outcomes = ["done", "failed", "done", "failed", "failed", "rejected", "rejected", "failed"]
-    rows = [2, None, len(TRIPS), None, None, None, None, None]
+    outcomes += ["failed", "done"]
+    rows = [2, None, len(TRIPS), *[None] * 6, len(TRIPS)]
     assert_rows(report.drop("message"), zip(range(len(texts)), outcomes, rows))
     assert all(bool(row.message) == (row.outcome != "done") for row in report.collect())
-    assert {file.split("/")[0] for file in data_files(tmp_path / "work")} == {"0", "2"}
+    assert {file.split("/")[0] for file in data_files(tmp_path / "work")} == {"0", "2", "9"}
+    assert not (tmp_path / "escaped").exists()

@@ -47,6 +47,7 @@ def trip_kpis(trips: DataFrame, context: JobContext) -> TransformOutput:
         result=tables["total_trips_by_zone"],
         kpi_tables=tables,
         dead_letters=rejected if expected else rejected.limit(0),
+        dead_letter_count=expected,
     )
 
 

@@ -6,11 +6,14 @@ of its parameter, such as `zones`.
 
 import inspect
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill import trips
-from tripmill.plans.transforms import JobContext, Transform
+from tripmill.operators.profiling import profile_columns
+from tripmill.plans.transforms import SOURCE_VIEW, JobContext, Transform
 from tripmill.reports import (
     deliveries,
     demand,
@@ -74,4 +77,16 @@ def as_transform(report: Report) -> Transform:
     return transform
 
 
-REPORT_TRANSFORMS = {name: as_transform(report) for name, report in REPORTS.items()}
+def profile_sources(source: DataFrame, context: JobContext) -> DataFrame:
+    """The profile of every column of every source of a job, under that `source_name`."""
+    profiles = (
+        profile_columns(table).select(F.lit(name).alias("source_name"), "*")
+        for name, table in {SOURCE_VIEW: source, **context.side_tables}.items()
+    )
+    return reduce(DataFrame.union, profiles)
+
+
+REPORT_TRANSFORMS = {
+    **{name: as_transform(report) for name, report in REPORTS.items()},
+    "profile_sources": profile_sources,
+}

@@ -3,7 +3,7 @@
 import logging
 import operator
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -19,6 +19,7 @@ from tripmill.plans.transforms import (
     Transform,
     TransformOutput,
     apply_sql,
+    query_only,
     registered_transforms,
 )
 from tripmill.session import run_together
@@ -90,7 +91,7 @@ def run_job(spark: SparkSession, spec: JobSpec, options: RunOptions = RunOptions
     """Run a job. The sink is written last, after any dead letters and KPI tables.
 
     The outputs don't change together, but a job that overwrites its sink can simply be run again
-    after any failure.
+    after any failure. One whose writes would delete a source or another of its outputs fails first.
     """
     log.info("Starting job %s in %s mode", spec.name, spec.mode)
     output = _read_and_transform(spark, spec, options, lambda source: source.read(spark))
@@ -114,8 +115,7 @@ def rehearse_job(
     This finds a wrong path, name, column or type early, and writes none of the job's outputs.
     """
     if spec.mode == "sql":
-        # Only a query may stand in brackets, so a command such as INSERT fails instead of running.
-        spec = replace(spec, transform=f"({spec.transform.rstrip().rstrip(';')}\n)")
+        spec = replace(spec, transform=query_only(spec.transform))
     output = _read_and_transform(spark, spec, options, lambda source: source.read(spark).limit(0))
     return output.result.schema
 
@@ -124,7 +124,8 @@ def _read_and_transform(
     spark: SparkSession, spec: JobSpec, options: RunOptions, read: Callable[[Source], DataFrame]
 ) -> TransformOutput:
     spec.check()
-    _check_overwrite(spark, spec)
+    kept = [source.path for source in spec.sources] + [spec.dead_letter_path]
+    _check_overwrite(spark, spec.sink, kept)
     transform = _find_transform(spec, options)
     main, *others = run_together(spark, read, spec.sources)
     side_tables = dict(zip(spec.side_sources, others))
@@ -132,19 +133,29 @@ def _read_and_transform(
     output = transform(main, context)
     if isinstance(output, DataFrame):
         output = TransformOutput(output)
+    for name, sink in _kpi_sinks(spark, output, options).items():
+        _check_overwrite(spark, sink, kept)
+        if not (output.kpi_tables[name] is output.result and _same_path(spark, sink, spec.sink)):
+            _check_overwrite(spark, spec.sink, [sink.path])
+            _check_overwrite(spark, sink, [spec.sink.path])
     log.info("The result has schema %s", output.result.schema.simpleString())
     return output
 
 
-def _check_overwrite(spark: SparkSession, spec: JobSpec) -> None:
+def _check_overwrite(spark: SparkSession, sink: Sink, kept: Iterable[str | None]) -> None:
     """Spark clears a folder before it computes what overwrites it, along with all that is in it."""
-    if spec.sink.mode.lower() != "overwrite" or spec.sink.partition_by:
+    if sink.mode.lower() != "overwrite" or sink.partition_by:
         return
-    for source in spec.sources:
-        if storage.is_within(spark, source.path, spec.sink.path):
-            raise ValueError(f"overwriting {spec.sink.path} would delete {source.path}")
-    if spec.dead_letter_path and storage.is_within(spark, spec.dead_letter_path, spec.sink.path):
-        log.warning("The dead letters lie in the sink's folder, and are lost when it is written")
+    for path in filter(None, kept):
+        if storage.is_within(spark, path, sink.path):
+            raise ValueError(f"overwriting {sink.path} would delete {path}")
+
+
+def _kpi_sinks(spark: SparkSession, output: TransformOutput, options: RunOptions) -> dict[str, Sink]:
+    """Where each KPI table goes. Without a base path, none is written."""
+    base_path = options.kpi_base_path or spark.conf.get(KPI_BASE_PATH_SETTING, "")
+    names = output.kpi_tables if base_path else ()
+    return {name: Sink(posixpath.join(base_path, name), max_files=1) for name in names}
 
 
 def _find_transform(spec: JobSpec, options: RunOptions) -> Transform:
@@ -160,23 +171,23 @@ def _write_side_outputs(
     spark: SparkSession, output: TransformOutput, spec: JobSpec, options: RunOptions
 ) -> dict[str, WrittenTable]:
     """Write the dead letters and the KPI tables at the same time, and return the latter."""
-    writes, written = [], {}
-    if (rejected := output.dead_letters) is not None:
-        writes.append(partial(quarantine, rejected, spec.dead_letter_path, options.run_id))
-    if base_path := options.kpi_base_path or spark.conf.get(KPI_BASE_PATH_SETTING, ""):
-        for name, table in output.kpi_tables.items():
-            sink = Sink(posixpath.join(base_path, name), max_files=1)
-            writes.append(partial(sink.write, table))
-            written[name] = WrittenTable(sink, table.schema)
-    elif output.kpi_tables:
+    sinks, tables = _kpi_sinks(spark, output, options), output.kpi_tables
+    if tables and not sinks:
         log.warning("No KPI base path is set, so the KPI tables aren't written")
+    writes = [partial(sink.write, tables[name]) for name, sink in sinks.items()]
+    if (rejected := output.dead_letters) is not None:
+        count = output.dead_letter_count
+        writes.append(partial(quarantine, rejected, spec.dead_letter_path, options.run_id, count))
     run_together(spark, operator.call, writes)
-    return written
+    return {name: WrittenTable(sink, tables[name].schema) for name, sink in sinks.items()}
+
+
+def _same_path(spark: SparkSession, first: Sink, second: Sink) -> bool:
+    return storage.qualified(spark, first.path) == storage.qualified(spark, second.path)
 
 
 def _same_sink(spark: SparkSession, first: Sink, second: Sink) -> bool:
     def spelt_out(sink: Sink) -> Sink:
-        path = storage.qualified(spark, sink.path)
-        return replace(sink, path=path, format=sink.format.lower(), mode=sink.mode.lower())
+        return replace(sink, path="", format=sink.format.lower(), mode=sink.mode.lower())
 
-    return spelt_out(first) == spelt_out(second)
+    return _same_path(spark, first, second) and spelt_out(first) == spelt_out(second)

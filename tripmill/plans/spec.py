@@ -159,6 +159,7 @@ def _sink(section: Any) -> Sink:
     settings = _known(section, SINK_KEYS)
     limit = settings.get("coalesceNum", 1)
     is_whole = str(limit).removeprefix("-").removesuffix(".0").isdecimal()
+    partition_by = settings.get("partitionBy", ())
     try:
         return Sink(
             path=str(settings.get("path", "")),
@@ -166,7 +167,7 @@ def _sink(section: Any) -> Sink:
             mode=settings.get("mode"),
             max_files=int(float(limit)) if is_whole else limit,
             options=_present(settings.get("options")),
-            partition_by=settings.get("partitionBy", ()),
+            partition_by=[partition_by] if isinstance(partition_by, str) else partition_by,
         )
     except ValueError as error:
         raise SpecError(f"sink: {error}") from error

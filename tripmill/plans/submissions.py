@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from itertools import islice
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tripmill import storage
 from tripmill.plans.builtin import BUILT_IN
 from tripmill.plans.runner import RunOptions, run_job_file
 from tripmill.plans.spec import JobSpec, SpecError, is_relative
+from tripmill.plans.transforms import query_only
 from tripmill.session import JOB_SETTINGS, child_session, run_together
 from tripmill.sources.files import Source
 
@@ -39,7 +41,7 @@ def run_submissions(
     The outcome is "rejected" or "failed" with a message, or "done" with the sink's rows. Each job
     has its own session and its own folder `<workspace>/<spec_id>`, which gets its job file and
     outputs, so none gets in another's way. `locate` says where the sources they name really are.
-    They may select one of `transform_names`, or bring a statement, which is trusted.
+    They may select one of `transform_names`, or bring a query; any other statement fails.
     """
     spark = submissions.sparkSession
 
@@ -76,4 +78,6 @@ def _confined(spec: JobSpec, folder: str) -> JobSpec:
     for path in filter(None, (spec.sink.path, spec.dead_letter_path)):
         if not is_relative(path) or ".." in path.split("/"):
             raise ValueError(f"a submitted job may only write inside its own folder, not to {path}")
+    if spec.mode == "sql":
+        spec = replace(spec, transform=query_only(spec.transform))
     return spec.writing_under(folder)

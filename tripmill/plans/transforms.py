@@ -4,6 +4,7 @@ A transform returns its tables and the runner writes them afterwards, so a missi
 the job before any output has changed.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 # The name under which a statement sees the job's main source.
 SOURCE_VIEW = "raw_data"
 
+_FINAL_SEMICOLONS = re.compile(r""";(?:[;\s]|--[^\n'"]*+)*\Z""")
+
 
 @dataclass(frozen=True)
 class JobContext:
@@ -34,12 +37,13 @@ class TransformOutput:
     """What a transform produces.
 
     `result` goes to the sink, each of `kpi_tables` to one Parquet file under the KPI base path,
-    and `dead_letters` to the dead-letter folder.
+    and `dead_letters` to the dead-letter folder. Giving their count, if known, saves a scan.
     """
 
     result: DataFrame
     kpi_tables: Mapping[str, DataFrame] = field(default_factory=dict)
     dead_letters: DataFrame | None = None
+    dead_letter_count: int | None = None
 
 
 Transform = Callable[[DataFrame, JobContext], DataFrame | TransformOutput]
@@ -75,6 +79,11 @@ def apply_sql(statement: str, source: DataFrame, context: JobContext) -> DataFra
         return source.sparkSession.sql(statement)
 
 
+def query_only(statement: str) -> str:
+    """A statement in brackets, where a query means the same and a command such as INSERT fails."""
+    return f"({_FINAL_SEMICOLONS.sub('', statement)}\n)"
+
+
 @contextmanager
 def _visible_as(name: str, table: DataFrame) -> Iterator[None]:
     spark = table.sparkSession

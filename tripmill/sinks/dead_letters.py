@@ -10,17 +10,20 @@ from tripmill.sinks.runs import RunTable
 log = logging.getLogger(__name__)
 
 
-def quarantine(rows: DataFrame, path: str | None, run_id: str | None = None) -> None:
+def quarantine(
+    rows: DataFrame, path: str | None, run_id: str | None = None, count: int | None = None
+) -> None:
     """Add rejected rows to the dead-letter folder, if one is set.
 
     Without `run_id` the rows are appended, if there are any, so a retried job adds them again.
     With it they replace what that run wrote before. Use a folder in only one of the two ways.
+    A known `count` of the rows saves looking whether there are any.
     """
     if not path:
         return
     if run_id is not None:
         RunTable(rows.sparkSession, path).replace(run_id, without_tiny_files(rows))
         log.info("Stored the dead letters of run %s in %s", run_id, path)
-    elif not rows.isEmpty():
+    elif count or count is None and not rows.isEmpty():
         without_tiny_files(rows).write.mode("append").parquet(path)
         log.info("Appended dead letters to %s", path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.operators.sizing import is_plain_scan
 from tripmill.operators.skew import origin
+from tripmill.sources.files import LOSSLESS_READ
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,8 @@ class Sink:
             table = limit_partitions(table, self.max_files)
             options["maxRecordsPerFile"] = "0"
         writer = table.write.format(self.format).mode(self.mode.lower())
-        writer.options(**{**options, **self.options}).partitionBy(self.partition_by).save(self.path)
+        options |= self._options_for(table.columns, empty_field='""')
+        writer.options(**options).partitionBy(self.partition_by).save(self.path)
         log.info("Wrote %s as %s (%s)", self.path, self.format, self.mode)
 
     def read_back(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -77,9 +79,22 @@ class Sink:
         reader = spark.read.format(self.format).schema(schema)
         if self.format.lower() == "csv":
             reader = reader.option("multiLine", "true")
-        stored = reader.options(**self.options).load(self.path)
+        stored = reader.options(**self._options_for(schema.names, empty_field="")).load(self.path)
         return stored.select(*(f"`{name}`" for name in schema.names))
 
+    def _options_for(self, columns: Sequence[str], empty_field: str) -> Mapping[str, str]:
+        """The sink's options, with a spelling for null where it would be a whole line of CSV.
+
+        Readers skip a blank line. By default they take a pair of quotes for null, and with
+        `LOSSLESS_READ`, to which that means empty text, its own marker.
+        """
+        is_alone = self.format.lower() == "csv" and len(columns) - len(self.partition_by) == 1
+        if not is_alone or self.options.get("nullValue"):
+            return self.options
+        lossless = LOSSLESS_WRITE["csv"].items() <= self.options.items()
+        marker = LOSSLESS_READ["csv"]["nullValue"] if lossless else empty_field
+        return {**self.options, "nullValue": marker}
+
 
 def limit_partitions(table: DataFrame, limit: int) -> DataFrame:
     """Merge neighbouring partitions until at most `limit` are left.

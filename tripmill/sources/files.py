@@ -63,8 +63,13 @@ def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, whose size the optimizer knows."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table that reads as empty if it was never written."""
     if not storage.exists(spark, path):
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
