@@ -1,7 +1,6 @@
 """File sources and sinks, and the scratch space behind them."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +31,22 @@ def test_every_format_keeps_every_value(spark, tmp_path, file_format):
     assert_rows(source.read(spark), rows)
 
 
+@pytest.mark.parametrize(("kind", "value"), [("string", "a"), ("long", 1)])
+def test_a_csv_file_of_one_column_keeps_its_nulls(spark, tmp_path, kind, value):
+    rows = table(spark, f"x {kind}", [(value,), (None,), (None,)])
+    sink = Sink(f"{tmp_path}/out", "csv")
+    sink.write(rows)
+    assert_rows(sink.read_back(spark, rows.schema), rows_of(rows))
+    assert_rows(spark.read.csv(sink.path, rows.schema), rows_of(rows))
+
+
+def test_a_lossless_csv_file_of_one_column_tells_null_from_empty_text(spark, tmp_path):
+    rows = table(spark, "x string", [("",), (None,), ("a",)])
+    Sink(f"{tmp_path}/out", "csv", options=LOSSLESS_WRITE["csv"]).write(rows)
+    source = Source(f"{tmp_path}/out", "csv", LOSSLESS_READ["csv"], rows.schema)
+    assert_rows(source.read(spark), rows_of(rows))
+
+
 def test_reader_options_decide_names_and_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("product;month;revenue\na,b;2021-01-01;1.5\n")
     options = {"header": "true", "delimiter": ";"}
@@ -79,10 +94,13 @@ def test_a_file_limit_adds_no_files_and_changes_no_rows(spark, tmp_path, limit,
     assert sum(written, []) == list(zip(range(60)))
 
 
-def test_large_input_is_computed_at_full_width_despite_a_file_limit(spark, tmp_path, large):
+def test_a_file_limit_keeps_the_full_width_and_leaves_no_copy_behind(spark, tmp_path):
+    folders = {storage.scratch_root(spark), spark.sparkContext.getCheckpointDir()} - {None}
+    before = [storage.names_in(spark, folder) for folder in folders]
     tasks = spark.range(60, numPartitions=6).mapInArrow(_task_numbers(), "task long")
     Sink(f"{tmp_path}/out", max_files=1).write(tasks)
     assert spark.read.parquet(f"{tmp_path}/out").distinct().count() == 6
+    assert [storage.names_in(spark, folder) for folder in folders] == before
 
 
 def test_a_plain_copy_is_not_stored_on_its_way_to_a_few_files(spark, tmp_path, large):
@@ -155,16 +173,6 @@ def test_a_scope_removes_only_the_scratch_folders_taken_within_it(spark):
     assert storage.exists(spark, before) and not storage.exists(spark, outer)
 
 
-def test_a_staging_folder_is_kept_only_after_a_failure(spark, tmp_path):
-    with storage.staging_folder(spark, str(tmp_path)) as finished:
-        storage.write_text(spark, f"{finished}/note", "é")
-    with pytest.raises(ZeroDivisionError), storage.staging_folder(spark, str(tmp_path)) as failed:
-        storage.write_text(spark, f"{failed}/note", "é")
-        raise ZeroDivisionError
-    assert list(tmp_path.iterdir()) == [Path(failed)]
-    assert storage.read_text(spark, f"{failed}/note") == "é"
-
-
 def test_a_child_session_inherits_settings_without_changing_its_parent(spark):
     inherited = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.tripmill.rowsPerTask": "7"}
     with settings(spark, inherited):

@@ -1,6 +1,5 @@
 """Tables that are updated in place: which files change, and what a crash or a retry does."""
 
-import shutil
 from datetime import datetime
 
 import pytest
@@ -10,8 +9,9 @@ from tests.hostile import ZONES
 from tests.support import assert_rows, data_files, rows_of, table, trip, trips_table
 from tripmill.jobs import incremental
 from tripmill.jobs.quarantine import replay_dead_letters
-from tripmill.jobs.trip_table import load_months, merge_corrections, trip_table
-from tripmill.sinks.partitions import PartitionedTable
+from tripmill.jobs.trip_table import current_trips, load_months, merge_corrections, trip_table
+from tripmill.sinks.files import Sink
+from tripmill.sinks.partitions import VersionedTable
 from tripmill.sinks.runs import RunTable
 from tripmill.sources.tables import CORRECTION_SCHEMA, SCHEMAS
 
@@ -28,7 +28,7 @@ def crash(*arguments):
 
 
 @pytest.fixture
-def stored(spark, tmp_path) -> PartitionedTable:
+def stored(spark, tmp_path) -> VersionedTable:
     trips = trip_table(spark, str(tmp_path))
     load_months(trips, trips_table(spark, *map(trip_in, (1, 2, 2, 3))))
     return trips
@@ -51,9 +51,9 @@ def zones(spark):
     return table(spark, SCHEMAS["zones"], ZONES[:1])
 
 
-def content(trips: PartitionedTable):
+def content(trips: VersionedTable):
     columns = ["trip_id", "base_passenger_fare", "dispatching_base_num", "correction_id"]
-    return trips.read().select(*columns)
+    return current_trips(trips).select(*columns)
 
 
 def test_a_merge_rewrites_only_what_changes_and_only_once(tmp_path, stored, corrections):
@@ -61,28 +61,46 @@ def test_a_merge_rewrites_only_what_changes_and_only_once(tmp_path, stored, corr
     merge_corrections(stored, corrections)
     assert_rows(content(stored), MERGED)
     assert data_files(tmp_path / "pickup_month=2021-01-01") == january
-    assert not data_files(tmp_path / "_staging")
+    assert len(data_files(tmp_path / "pickup_month=2021-02-01/slot=1")) == 1
 
     all_files = data_files(tmp_path)
     merge_corrections(stored, corrections)
     assert data_files(tmp_path) == all_files
 
 
-def test_a_merge_that_crashed_while_swapping_a_month_loses_nothing(
-    tmp_path, stored, corrections, monkeypatch
-):
-    def half_swap(*arguments):
-        shutil.rmtree(tmp_path / "pickup_month=2021-02-01")
+def test_a_merge_that_crashed_while_writing_a_month_loses_nothing(stored, corrections, monkeypatch):
+    write, before = Sink.write, rows_of(content(stored))
+
+    def half_write(sink, rows):
+        write(sink, rows.filter("trip_id = 2").limit(1))
         crash()
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "replace", half_swap)
+        patch.setattr(Sink, "write", half_write)
         merge_corrections(stored, corrections)
-    assert stored.read().count() == 2
+    assert_rows(content(stored), before)
     merge_corrections(stored, corrections)
     assert_rows(content(stored), MERGED)
 
 
+@pytest.mark.parametrize("merges", ["12", "1 2", "2 1", "1 12"])
+def test_any_order_or_split_of_the_corrections_gives_the_same_table(spark, stored, merges):
+    fare, miles, void = {"base_passenger_fare": 99.0}, {"trip_miles": 5.0}, {"change_kind": "void"}
+    histories = {1: (fare, miles), 2: (void, miles), 3: (fare, void), 8: (fare, void), 9: (fare, miles)}
+    for days in merges.split():
+        rows = [
+            {"correction_id": 10 * trip_id + day, "trip_id": trip_id, "change_kind": "amend"}
+            | {"issued_at": datetime(2021, 4, day)}
+            | history[day - 1]
+            for trip_id, history in histories.items()
+            for day in map(int, days)
+        ]
+        merge_corrections(stored, table(spark, CORRECTION_SCHEMA, rows))
+    columns = ["trip_id", "trip_miles", "base_passenger_fare", "PULocationID", "correction_id"]
+    expected = [(1, 5.0, 10.0, 1, 12), *[(2, 5.0, 10.0, 1, 22)] * 2, (9, 5.0, None, None, 92)]
+    assert_rows(current_trips(stored).select(columns), expected)
+
+
 def test_a_merge_that_crashed_before_the_swap_has_changed_nothing(stored, corrections, monkeypatch):
     before = rows_of(content(stored))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -93,8 +111,8 @@ def test_a_merge_that_crashed_before_the_swap_has_changed_nothing(stored, correc
     assert_rows(content(stored), MERGED)
 
 
-def test_a_note_that_was_cut_off_by_a_crash_blocks_no_merge(tmp_path, stored, corrections):
-    (tmp_path / "_PENDING").write_text('{"staged": "')
+def test_a_manifest_that_was_cut_off_by_a_crash_blocks_no_merge(tmp_path, stored, corrections):
+    (tmp_path / "_manifest-0.json").write_text('{"value": {"2021-02-01": 1}')
     merge_corrections(stored, corrections)
     assert_rows(content(stored), MERGED)
 

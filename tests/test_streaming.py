@@ -91,29 +91,28 @@ def test_late_records_can_clear_an_alert(spark, job):
     assert rows_of(spark.read.parquet(stream.output)) == [(noon, 1, 1, 100.0)]
 
 
-def test_hourly_demand_counts_up_to_the_deadline_and_frees_old_state(spark, job):
-    deadline, much_later = PICKUP + timedelta(days=1), datetime(2021, 6, 1)
+def test_hourly_demand_counts_up_to_the_deadline(spark, job):
+    deadline = PICKUP + timedelta(days=1)
     stream = job(monitors.start_hourly_demand, TRIP_SCHEMA)
     stream.deliver([trip(), trip(trip_id=2, received_at=None)], crash=True)
     stream.deliver([trip(received_at=deadline), trip(trip_id=3, received_at=deadline + TICK)])
-    for _ in range(2):
-        hourly, _ = stream.deliver([trip(pickup_datetime=much_later, received_at=much_later)])
-    assert_rows(
-        monitors.hourly_demand_table(spark, stream.output).read().drop("pickup_month"),
-        [(1, datetime(2021, 1, 1, 8), 2, 20.0), (1, much_later, 2, 20.0)],
-    )
+    hours = monitors.hourly_demand_table(spark, stream.output).read()
+    assert_rows(hours, [(1, datetime(2021, 1, 1, 8), 2, 20.0)])
     assert_rows(spark.read.parquet(f"{stream.output}/set_aside").select("trip_id"), [(2,), (3,)])
-    assert hourly.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_hourly_demand_warns_of_files_that_come_far_out_of_order(job, caplog):
-    much_later = trip(pickup_datetime=datetime(2021, 6, 1), received_at=datetime(2021, 6, 1))
+def test_hourly_demand_loses_no_trip_after_a_record_from_the_far_future(spark, job):
+    future, past = datetime(2031, 1, 1), datetime(1960, 1, 1)
     stream = job(monitors.start_hourly_demand, TRIP_SCHEMA)
-    stream.deliver([much_later])
-    stream.deliver([much_later])
-    assert "behind the watermark" not in caplog.text
-    stream.deliver([trip()])
-    assert caplog.text.count("1 rows or groups arrived behind the watermark") == 1
+    for _ in range(2):
+        stream.deliver([trip(pickup_datetime=future, received_at=future)])
+    stream.deliver([trip(), trip(), trip(received_at=future)], crash=True)
+    stream.deliver([trip(), trip(pickup_datetime=past, received_at=past), trip(trip_time=0)])
+    assert_rows(
+        monitors.hourly_demand_table(spark, stream.output).read(),
+        [(1, future, 2, 20.0), (1, datetime(2021, 1, 1, 8), 3, 30.0), (1, past, 1, 10.0)],
+    )
+    assert spark.read.parquet(f"{stream.output}/set_aside").count() == 1
 
 
 def test_an_older_correction_never_replaces_a_newer_one(spark, job):
@@ -135,3 +134,13 @@ def test_fare_adjustments_pair_up_whichever_side_comes_first(spark, job):
     pairs = corrections.read_fare_adjustments(spark, stream.output)
     expected = [(number, fare) for number in (1, 2, 3) for fare in (10.0, None)]
     assert_rows(pairs.select("correction_id", "old_fare"), expected)
+
+
+def test_an_amendment_reads_only_the_weeks_that_it_can_match(spark, tmp_path, job):
+    stream = job(corrections.start_fare_adjustments, TRIP_SCHEMA, CORRECTION_SCHEMA)
+    stream.deliver([trip(pickup_datetime=PICKUP + timedelta(weeks=n)) for n in range(4)], [])
+    for week in sorted(tmp_path.glob("output/history/*/folder=*"))[:2]:
+        for file in week.glob("part-*"):
+            file.write_text("made unreadable for this test")
+    stream.deliver([], [amendment(1, PICKUP + timedelta(weeks=3, hours=1))])
+    assert corrections.read_fare_adjustments(spark, stream.output).count() == 1

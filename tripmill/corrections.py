@@ -36,13 +36,11 @@ def with_corrections(trips: DataFrame, latest: DataFrame) -> DataFrame:
     A null in an amendment leaves that value as it was. Voided trips are only marked.
     """
     changes = latest.select(
-        "trip_id", "change_kind", F.struct("correction_id", *AMENDABLE).alias("_new")
+        "trip_id", "change_kind", "correction_id", F.struct(*AMENDABLE).alias("_new")
     )
     amendment = F.when(F.col("change_kind") == AMEND, F.col("_new"))
-    applied_before = F.col("correction_id") if "correction_id" in trips.columns else F.lit(None)
     return (
         lookup_join(trips, changes, ["trip_id"])
         .withColumns({name: F.coalesce(amendment[name], name) for name in AMENDABLE})
-        .withColumn("correction_id", F.coalesce("_new.correction_id", applied_before))
         .drop("_new")
     )

@@ -1,16 +1,17 @@
 """The stored trip table: loaded by month, corrected in place, and freed of repeated records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.catalog import query
-from tripmill.corrections import AMEND, AMENDABLE, VOID, latest_changes, with_corrections
+from tripmill.corrections import AMEND, AMENDABLE, VOID, latest_changes
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize
 from tripmill.operators.versions import latest_per_key
 from tripmill.sinks.files import store
-from tripmill.sinks.partitions import PartitionedTable
+from tripmill.sinks.partitions import PartitionedTable, VersionedTable
+from tripmill.sources.files import empty_table
 from tripmill.sources.tables import TRIP_SCHEMA, load_all
 from tripmill.storage import scratch_folder, scratch_scope
 from tripmill.trips import pickup_month
@@ -19,45 +20,80 @@ from tripmill.trips import pickup_month
 RECENCY = ["received_at", "tips", "base_passenger_fare"]
 
 
-def trip_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Trips by pickup month, each with the id of the correction last applied to it."""
-    schema = StructType.fromDDL(f"{TRIP_SCHEMA}, correction_id bigint, pickup_month date")
-    return PartitionedTable(spark, path, schema, "pickup_month")
+def trip_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Trips by pickup month, with what it takes to apply their corrections in any order.
+
+    A corrected row names its correction (`correction_id`, `issued_at`, `change_kind`) and keeps the
+    values as `delivered`. Voided trips stay as marked rows, which `current_trips` leaves out.
+    """
+    trips = StructType.fromDDL(TRIP_SCHEMA)
+    delivered = StructType([trips[name] for name in AMENDABLE]).simpleString()
+    schema = f"""
+        {TRIP_SCHEMA}, correction_id bigint, issued_at timestamp_ntz, change_kind string,
+        delivered {delivered}, pickup_month date
+    """
+    return VersionedTable(spark, path, StructType.fromDDL(schema), "pickup_month")
+
+
+def current_trips(table: VersionedTable) -> DataFrame:
+    """The trips that aren't voided, each with the id of the correction applied to it."""
+    standing = table.read().filter(~F.col("change_kind").eqNullSafe(VOID))
+    return standing.drop("issued_at", "change_kind", "delivered")
 
 
 def load_months(table: PartitionedTable, delivery: DataFrame) -> None:
     """Replace every month that occurs in a delivery with the delivery's trips of that month."""
-    table.recover()
-    uncorrected = F.lit(None).cast("long").alias("correction_id")
-    table.replace(delivery.select("*", uncorrected, pickup_month()))
+    table.replace(_as_rows_of(table, delivery.select("*", pickup_month())))
 
 
 @scratch_scope()
-def merge_corrections(table: PartitionedTable, corrections: DataFrame) -> None:
+def merge_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     """Apply each trip's latest correction: update it, delete it, or insert it if it is unknown.
 
-    A narrow scan finds the months that will change, and only those are rewritten. A merge that
-    was stopped can be run again, and repeating a finished one touches no file. The table doesn't
-    record when a correction was issued, so pass all corrections so far, or only newer ones.
+    A correction applies to the values as delivered, and only if it is later than the one in force.
+    Any order or split of the corrections therefore gives the table that one merge of all does.
+    A narrow scan finds the months that change, and each is written once. A merge that was stopped
+    can be run again, and repeating a finished one touches no file.
     """
-    table.recover()
-    latest = materialize(latest_changes(corrections))
-    stored_ids = table.read().select("trip_id", "pickup_month", F.col("correction_id").alias("had"))
+    change = F.struct("issued_at", "correction_id", "change_kind", *AMENDABLE).alias("change")
+    latest = materialize(latest_changes(corrections).select("trip_id", change))
+    stored = table.read()
+    stored_ids = stored.select("trip_id", "pickup_month", "issued_at", "correction_id")
     found = materialize(
-        lookup_join(stored_ids, latest.select("trip_id", "correction_id"), ["trip_id"], "inner")
+        lookup_join(stored_ids, latest, ["trip_id"], "inner")
+        .select("trip_id", "pickup_month", _is_outdated().alias("is_outdated"))
         .distinct()
     )
-    amendments = latest.filter(F.col("change_kind") == AMEND)
-    inserts = lookup_join(amendments, found.select("trip_id"), ["trip_id"], "left_anti")
-    outdated = found.filter(~F.col("had").eqNullSafe(F.col("correction_id")))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = with_corrections(stored, latest).filter(~F.col("change_kind").eqNullSafe(VOID))
-        return kept.unionByName(inserts, allowMissingColumns=True)
-
-    # An inserted trip has no pickup time, so it goes to the null month.
-    changes = outdated.unionByName(inserts, allowMissingColumns=True)
-    table.rewrite(table.partitions_of(changes), merged)
+    # An unknown trip starts as a row of nulls in the null month, even for a void, lest an older
+    # amendment insert it later.
+    unknown = _as_rows_of(table, latest.select("trip_id").join(found, "trip_id", "left_anti"))
+    changed = found.filter("is_outdated").unionByName(unknown, allowMissingColumns=True)
+    months = table.partitions_of(changed)
+    rows = stored.filter(table.within(months)).unionByName(unknown)
+    table.replace(_corrected(lookup_join(rows, latest, ["trip_id"])), months)
+
+
+def _as_rows_of(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    filled = empty_table(table.spark, table.schema).unionByName(rows, allowMissingColumns=True)
+    return filled.select(*table.schema.names)
+
+
+def _is_outdated() -> Column:
+    in_force = F.struct("issued_at", "correction_id")
+    return F.struct("change.issued_at", "change.correction_id") > in_force
+
+
+def _corrected(rows: DataFrame) -> DataFrame:
+    delivered = F.coalesce("delivered", F.struct(*AMENDABLE))
+    amendment = F.when(F.col("change.change_kind") == AMEND, F.col("change"))
+    updates = {
+        "delivered": delivered,
+        **{name: F.coalesce(amendment[name], delivered[name]) for name in AMENDABLE},
+        **{name: F.col("change")[name] for name in ("correction_id", "issued_at", "change_kind")},
+    }
+    return rows.withColumns(
+        {name: F.when(_is_outdated(), new).otherwise(F.col(name)) for name, new in updates.items()}
+    )
 
 
 def latest_trip_versions(*deliveries: DataFrame) -> DataFrame:
@@ -72,7 +108,8 @@ def latest_trip_versions(*deliveries: DataFrame) -> DataFrame:
 def sink_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both deliveries in turn, and show which months the later one replaced."""
     first, later = load_all(spark, data_dir, "trips", "later_trips")
-    table = trip_table(spark, scratch_folder(spark, "trip_table"))
+    schema = first.select("*", pickup_month()).schema
+    table = PartitionedTable(spark, scratch_folder(spark, "monthly_trips"), schema, "pickup_month")
     load_months(table, first)
     load_months(table, later)
     replaced = table.within(table.partitions_of(later.select(pickup_month()))).eqNullSafe(True)
@@ -91,7 +128,7 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = trip_table(spark, scratch_folder(spark, "trip_table"))
     load_months(table, trips)
     merge_corrections(table, corrections)
-    return table.read().select("trip_id", *AMENDABLE, "correction_id")
+    return current_trips(table).select("trip_id", *AMENDABLE, "correction_id")
 
 
 @query

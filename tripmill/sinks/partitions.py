@@ -1,8 +1,5 @@
-"""A partitioned Parquet table that is updated by replacing whole partitions."""
+"""Partitioned Parquet tables that are updated by replacing whole partitions."""
 
-import json
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill import storage
-from tripmill.sinks.files import Sink
-from tripmill.sources.files import read_or_empty
-
-log = logging.getLogger(__name__)
+from tripmill.sinks.files import Sink, without_tiny_files
+from tripmill.sinks.manifests import Manifest
+from tripmill.sources.files import empty_table, read_or_empty
 
 # What Spark calls the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -51,54 +47,53 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping all that the table holds."""
-        self._sink(self.path, "append").write(rows.select(*self.schema.names))
+        sink = Sink(self.path, mode="append", partition_by=[self.column])
+        sink.write(rows.select(*self.schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace, whole, each partition that `rows` has a row for. Other files aren't touched."""
-        self._sink(self.path).write(rows.select(*self.schema.names))
+        gathered = without_tiny_files(rows.select(*self.schema.names), self.column)
+        Sink(self.path, partition_by=[self.column]).write(gathered)
+
+
+class VersionedTable(PartitionedTable):
+    """A partitioned table whose partitions change together or not at all.
+
+    Each partition has two folders, `slot=0` and `slot=1`, and a manifest names the one in force.
+    New rows are written once, to the other slot, and then a new manifest is published. A write can
+    therefore read the rows that it replaces, and a crash leaves the table as it was. Read it
+    through `read`: the files alone also hold each partition's version before the current one.
+    """
 
-    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions with `change(those rows)`.
+    def read(self) -> DataFrame:
+        """The rows in force."""
+        slots = Manifest(self.spark, self.path).read(default={})
+        if not slots:
+            return empty_table(self.spark, self.schema)
+        folders = [f"{self.path}/{self.column}={name}/slot={slot}" for name, slot in slots.items()]
+        root = storage.qualified(self.spark, self.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, by replacing the partitions that they fall in."""
+        partitions = self.partitions_of(rows)
+        stored = self.read().filter(self.within(partitions))
+        self.replace(stored.unionByName(rows.select(*self.schema.names)), partitions)
 
-        Spark swaps partitions one by one, and a crash in between would lose rows that exist
-        nowhere else. So the new rows are staged in full and noted as pending first, and `recover`
-        can always finish the swap. If `change` is idempotent, so is the whole rewrite.
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Replace, whole, each partition that `rows` has a row for.
+
+        A caller that knows exactly those `partitions` saves a pass over the rows.
         """
-        self.recover()
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         if not partitions:
             return
-        folders = [f"{self.column}={NULL_PARTITION if p is None else p}" for p in partitions]
-        rows = change(self.read().filter(self.within(partitions)))
-        with storage.staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            self._sink(staged, "append").write(rows.select(*self.schema.names))
-            self._note_pending(json.dumps({"staged": staged, "folders": folders}))
-            self._publish(staged, folders)
-
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped while it was swapping partitions, if there is one."""
-        if not storage.exists(self.spark, self._pending_file):
-            return
-        # The note is emptied after a swap. If it was cut off, its swap had not begun.
-        note = storage.read_text(self.spark, self._pending_file)
-        if note.endswith("}"):
-            log.warning("Finishing an interrupted rewrite of %s", self.path)
-            self._publish(**json.loads(note))
-
-    def _publish(self, staged: str, folders: list[str]) -> None:
-        rows = self._sink(staged).read_back(self.spark, self.schema)
-        self.replace(rows)
-        for folder in folders:
-            if not storage.exists(self.spark, f"{staged}/{folder}"):
-                # No row is left in this partition, so the overwrite passed it by.
-                Sink(f"{self.path}/{folder}").write(rows.drop(self.column).limit(0))
-        self._note_pending("")
-
-    def _note_pending(self, note: str) -> None:
-        storage.write_text(self.spark, self._pending_file, note)
-
-    @property
-    def _pending_file(self) -> str:
-        return f"{self.path}/_PENDING"
-
-    def _sink(self, path: str, mode: str = "overwrite") -> Sink:
-        return Sink(path, mode=mode, partition_by=[self.column])
+        manifest = Manifest(self.spark, self.path)
+        slots = manifest.read(default={})
+        spare = {value: 1 - slots.get(value or NULL_PARTITION, 1) for value in partitions}
+        in_second = self.within([value for value in partitions if spare[value]]).eqNullSafe(True)
+        gathered = without_tiny_files(rows.select(*self.schema.names), self.column)
+        sink = Sink(self.path, partition_by=[self.column, "slot"])
+        sink.write(gathered.withColumn("slot", in_second.cast("int")))
+        manifest.publish(slots | {value or NULL_PARTITION: slot for value, slot in spare.items()})

@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    files, location = locate(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = locate(spark, path)
@@ -92,16 +98,6 @@ def scratch_scope() -> Iterator[None]:
             files.delete(location, True)
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`, removed after success and kept for recovery after a failure."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    files, location = locate(spark, path)
-    files.mkdirs(location)
-    yield path
-    files.delete(location, True)
-
-
 def shared_folder(configured: str | None, master: str) -> str:
     """The folder to keep scratch data in. Only a single-machine session may do without one."""
     if configured:

@@ -9,46 +9,42 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmill.corrections import AMEND, latest_corrections, usable_corrections
-from tripmill.functions.times import month_number, period_number
+from tripmill.functions.times import period_number
 from tripmill.operators.joins import lookup_join
-from tripmill.sinks.files import Sink
-from tripmill.sinks.partitions import PartitionedTable
+from tripmill.operators.sizing import materialize
+from tripmill.sinks.batch_log import BatchLog
 from tripmill.sinks.runs import RunTable
 from tripmill.sources.tables import CORRECTION_SCHEMA
 from tripmill.streaming.runtime import StreamRun
 
-ID_RANGES = 1024
 ADJUSTABLE_FOR = timedelta(days=7)
 
 FARE_ADJUSTMENT_SCHEMA = """
     trip_id bigint, correction_id bigint, issued_at timestamp_ntz, old_fare double, new_fare double
 """
+FARE_EVENT_SCHEMA = """
+    trip_id bigint, at timestamp_ntz, fare double, correction_id bigint, is_ride boolean
+"""
 
 
-def latest_corrections_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that `start_latest_corrections` keeps, partitioned by ranges of trip ids."""
-    schema = StructType.fromDDL(f"{CORRECTION_SCHEMA}, id_range bigint")
-    return PartitionedTable(spark, path, schema, "id_range")
+def latest_corrections_table(spark: SparkSession, path: str) -> BatchLog:
+    """The table that `start_latest_corrections` keeps, with one row per trip."""
+    return BatchLog(spark, path, StructType.fromDDL(CORRECTION_SCHEMA), latest_corrections)
 
 
 def start_latest_corrections(
-    corrections: DataFrame, path: str, run: StreamRun, ids_per_range: int = 100_000_000
+    corrections: DataFrame, path: str, run: StreamRun
 ) -> list[StreamingQuery]:
     """Keep each trip's latest correction in a table, in whatever order corrections arrive.
 
-    The table is the only state. Corrections mostly concern recent trips, whose ids are close, so
-    a batch rewrites few partitions. `ids_per_range` must stay the same for the life of a table.
+    The table is the only state. A batch adds its own latest rows, and older versions fall away
+    when the table is read or compacted.
     """
-    table = latest_corrections_table(corrections.sparkSession, path)
-    id_range = F.pmod(F.floor(F.col("trip_id") / ids_per_range), F.lit(ID_RANGES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            return latest_corrections(stored.unionByName(batch)).hint("rebalance", "id_range")
-
-        table.rewrite(table.partitions_of(batch), merged)
+        latest_corrections_table(batch.sparkSession, path).add(batch_id, batch)
 
-    arriving = usable_corrections(corrections).withColumn("id_range", id_range)
+    arriving = usable_corrections(corrections)
     return [run.for_each_batch(arriving, "latest_corrections", "append", write)]
 
 
@@ -59,18 +55,15 @@ def start_fare_adjustments(
 
     Either side may come first, by any margin, so a stream-stream join would keep every trip in
     the state store for ever. Instead, the few columns that a pair needs go to Parquet under
-    `<folder>/history`, and each batch reads back only the months that it can match.
+    `<folder>/history`, and each batch reads back only the weeks and ids that it can match.
     """
     fare = F.col("base_passenger_fare")
-    rides = trips.select("trip_id", F.col("pickup_datetime").alias("at"), fare.alias("fare"))
-    amendments = corrections.filter((F.col("change_kind") == AMEND) & fare.isNotNull()).select(
-        "trip_id", F.col("issued_at").alias("at"), fare.alias("fare"), "correction_id"
-    )
+    rides = trips.select("trip_id", "pickup_datetime", fare, F.lit(None), F.lit(True))
+    amendments = corrections.filter((F.col("change_kind") == AMEND) & fare.isNotNull())
     events = (
-        rides.withColumn("side", F.lit("ride"))
-        .unionByName(amendments.withColumn("side", F.lit("amendment")), allowMissingColumns=True)
+        rides.union(amendments.select("trip_id", "issued_at", fare, "correction_id", F.lit(False)))
+        .toDF(*StructType.fromDDL(FARE_EVENT_SCHEMA).names)
         .filter(F.col("trip_id").isNotNull() & F.col("at").isNotNull())
-        .withColumn("month", month_number("at"))
     )
     return [run.for_each_batch(events, "fare_adjustments", "append", partial(_match_batch, folder))]
 
@@ -81,32 +74,48 @@ def read_fare_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.read(StructType.fromDDL(FARE_ADJUSTMENT_SCHEMA)).drop("run_id")
 
 
+def _week() -> Column:
+    return period_number("at", int(ADJUSTABLE_FOR.total_seconds()))
+
+
+def _folder(week: Column, is_ride: Column) -> Column:
+    """The history has a folder for each side of each week."""
+    return week * 2 + is_ride.cast("int")
+
+
 def _match_batch(folder: str, events: DataFrame, batch_id: int) -> None:
-    """Write the pairs whose later half is in this batch. A repeated batch replaces its files."""
-    spark = events.sparkSession
-    events = events.withColumn("batch", F.lit(batch_id).cast("long"))
-    sink = Sink(f"{folder}/history", partition_by=["side", "month", "batch"])
-    sink.write(events)
-    history = sink.read_back(spark, events.schema)
-    is_new, is_ride = F.col("batch") == batch_id, F.col("side") == "ride"
-    new_months = history.filter(is_new).select("side", "month").distinct().collect()
-
-    def near_new(side: str, direction: int) -> Column:
-        months = [row.month for row in new_months if row.side == side]
-        return F.col("month").isin(months + [month + direction for month in months])
-
-    new_rides, new_amendments = history.filter(is_new & is_ride), history.filter(is_new & ~is_ride)
-    all_amendments = history.filter(~is_ride & near_new("ride", +1))
-    earlier_rides = history.filter(~is_new & is_ride & near_new("amendment", -1))
-    pairs = _pairs(new_rides, all_amendments).union(_pairs(earlier_rides, new_amendments))
-    RunTable(spark, f"{folder}/pairs").replace(str(batch_id), pairs)
-
-
-def _pairs(rides: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Write the pairs whose later half is in this batch, and then add the batch to the history."""
+    spark, is_ride = events.sparkSession, F.col("is_ride")
+    schema = StructType.fromDDL(FARE_EVENT_SCHEMA)
+    history = BatchLog(spark, f"{folder}/history", schema, folder_by=_folder(_week(), is_ride))
+    if batch_id == history.batches():
+        events = materialize(events)
+        earlier = _possible_partners(history, events)
+        pairs = _pairs(events, events.union(earlier)).union(_pairs(earlier, events))
+        RunTable(spark, f"{folder}/pairs").replace(str(batch_id), pairs)
+    history.add(batch_id, events)
+
+
+def _possible_partners(history: BatchLog, events: DataFrame) -> DataFrame:
+    """The stored events of the other side that lie near enough to `events` in time and in id."""
+    week, is_ride = _week(), F.col("is_ride")
+    other_week = F.when(is_ride, week + 1).otherwise(week - 1)
+    folders = F.explode(F.array(_folder(week, ~is_ride), _folder(other_week, ~is_ride)))
+    wanted, lowest, highest = (
+        events.select("trip_id", folders.alias("folder"))
+        .agg(F.collect_set("folder"), F.min("trip_id"), F.max("trip_id"))
+        .first()
+    )
+    return history.read(wanted).filter(F.col("trip_id").between(lowest, highest))
+
+
+def _pairs(ride_events: DataFrame, amendment_events: DataFrame) -> DataFrame:
     """Match on the week as well as the id, so that a much-used id only meets its own time."""
-    week = period_number("at", int(ADJUSTABLE_FOR.total_seconds()))
-    rides = rides.select("trip_id", week.alias("week"), "at", F.col("fare").alias("old_fare"))
-    amendments = amendments.select(
+    week, is_ride = _week(), F.col("is_ride")
+    rides = ride_events.filter(is_ride).select(
+        "trip_id", week.alias("week"), "at", F.col("fare").alias("old_fare")
+    )
+    amendments = amendment_events.filter(~is_ride).select(
         "trip_id",
         F.explode(F.array(week - 1, week)).alias("week"),
         "correction_id",

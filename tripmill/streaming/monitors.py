@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripmill.functions.times import HOUR, month_start, period_number, wall_clock
+from tripmill.functions.times import HOUR, period_number, wall_clock
 from tripmill.operators.rules import error_rate_columns
-from tripmill.operators.versions import latest_per_key
 from tripmill.reports import kpis
+from tripmill.sinks.batch_log import BatchLog
 from tripmill.sinks.files import Sink
-from tripmill.sinks.partitions import PartitionedTable
-from tripmill.streaming.runtime import StreamRun, event_time
+from tripmill.streaming.runtime import StreamRun
 from tripmill.trips import TRIP_RULES, valid_trips, with_zones
 
 ON_TIME_WITHIN = timedelta(hours=24)
@@ -21,8 +20,7 @@ ALERT_SLOT_SECONDS = 6 * HOUR
 ALERT_SLOTS_PER_WINDOW = 4
 
 HOURLY_DEMAND_SCHEMA = """
-    PULocationID bigint, hour_start timestamp_ntz, trip_count bigint, total_fare double,
-    pickup_month date
+    PULocationID bigint, hour_start timestamp_ntz, trip_count bigint, total_fare double
 """
 
 
@@ -70,54 +68,37 @@ def start_error_rate_alerts(trips: DataFrame, path: str, run: StreamRun) -> list
     return [run.for_each_batch(slots, "error_rate_alerts", "complete", write)]
 
 
-def hourly_demand_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The table that `start_hourly_demand` keeps: trips and fares per zone and hour, by month."""
-    schema = StructType.fromDDL(HOURLY_DEMAND_SCHEMA)
-    return PartitionedTable(spark, f"{folder}/hourly", schema, "pickup_month")
+def hourly_demand_table(spark: SparkSession, folder: str) -> BatchLog:
+    """The table that `start_hourly_demand` keeps: trips and fares per zone and hour."""
 
+    def add_up(sums: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("trip_count", "total_fare"))
+        return sums.groupBy("PULocationID", "hour_start").agg(*totals)
 
-def start_hourly_demand(
-    trips: DataFrame, folder: str, run: StreamRun, disorder: timedelta = timedelta(days=7)
-) -> list[StreamingQuery]:
+    return BatchLog(spark, f"{folder}/hourly", StructType.fromDDL(HOURLY_DEMAND_SCHEMA), add_up)
+
+
+def start_hourly_demand(trips: DataFrame, folder: str, run: StreamRun) -> list[StreamingQuery]:
     """Count the valid trips that were reported within a day of their pickup, per zone and hour.
 
     The other valid trips are appended to `<folder>/set_aside`. A trip's own times decide which it
-    is, not the batch it comes in. Open hours are written too, and updated as they grow. The
-    watermark only frees state: it loses no trip unless the files depart from the order of
-    `received_at` by more than `disorder`.
+    is, not the batch it comes in. Each batch stores only its own sums, so there is neither state
+    nor a watermark, and no order of the files can lose a trip.
     """
-    table = hourly_demand_table(trips.sparkSession, folder)
     pickup = F.col("pickup_datetime")
     on_time = F.col("received_at").between(pickup, pickup + F.lit(ON_TIME_WITHIN)).eqNullSafe(True)
     valid = valid_trips(trips)
-    hours = (
-        valid.filter(on_time)
-        .withColumn("at", event_time("pickup_datetime"))
-        .withColumn("hour", period_number("pickup_datetime", HOUR))
-        .select("PULocationID", "base_passenger_fare", "at", "hour")
-        .withWatermark("at", f"{(ON_TIME_WITHIN + disorder).total_seconds():.0f} seconds")
-        .groupBy("PULocationID", "hour", F.window("at", "1 hour"))
-        .agg(F.count("*").alias("trip_count"), F.sum("base_passenger_fare").alias("total_fare"))
-        .withColumn("hour_start", wall_clock(F.col("hour") * HOUR))
-        .withColumn("pickup_month", month_start("hour_start"))
-        .drop("hour", "window")
+    counted = valid.filter(on_time).select(
+        "PULocationID",
+        wall_clock(period_number("pickup_datetime", HOUR) * HOUR).alias("hour_start"),
+        F.lit(1).cast("long").alias("trip_count"),
+        F.col("base_passenger_fare").alias("total_fare"),
     )
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            # A month is at most 744 rows per zone, and becomes one file.
-            both = stored.unionByName(changed).repartition("pickup_month")
-            keys = ["hour_start", "PULocationID", "pickup_month"]
-            # Counts only grow, so the greater one is the newer.
-            return latest_per_key(both, keys, ["trip_count"])
-
-        changed.persist()
-        try:
-            table.rewrite(table.partitions_of(changed), merged)
-        finally:
-            changed.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hourly_demand_table(batch.sparkSession, folder).add(batch_id, batch)
 
     return [
-        run.for_each_batch(hours, "hourly", "update", write),
+        run.for_each_batch(counted, "hourly", "append", write),
         run.append(valid.filter(~on_time), "set_aside", f"{folder}/set_aside"),
     ]
