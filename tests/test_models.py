@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.hostile import NAN
 from tests.support import assert_rows, data_folder, rows_of, run_sql, table, trip, trips_table
-from tripmill.models import anomalies, clusters, forecasts, predictions, tariffs
+from tripmill.models import anomalies, clusters, forecasts, hourly_demand, predictions, tariffs
 from tripmill.models.linear import TripModel
 from tripmill.sources.tables import SCHEMAS, load
 from tripmill.trips import valid_trips
@@ -198,7 +198,50 @@ def test_an_anomaly_names_the_signal_that_is_off(spark, sample):
     assert_rows(flagged.select("dispatch_note", "main_signal"), zip(changes, changes))
 
 
-def test_anomaly_scores_are_bounded_on_any_data(spark, any_data):
+def test_anomaly_scores_are_numbers_on_any_data(spark, any_data):
     scores = anomalies.trip_anomaly_scores(spark, any_data)
-    in_range = F.col("anomaly_score").between(0, anomalies.MAX_SCORE)
+    in_range = F.col("anomaly_score").between(0, math.inf)
     assert scores.filter(~in_range.eqNullSafe(True)).isEmpty()
+
+
+def test_a_wilder_value_always_scores_higher(spark):
+    trips = trips_table(spark, *(trip(driver_pay=pay) for pay in (1e20, 1e40, 1e300, NAN)))
+    scored = anomalies.score_trips(trips, anomalies.learn_norms(trips_table(spark, trip())))
+    scores = [row.anomaly_score for row in scored.orderBy("driver_pay").collect()]
+    assert 100 < scores[0] < scores[1] < scores[2] < scores[3]
+
+
+def test_every_zone_has_its_own_effect_and_time_grows_with_any_distance(spark):
+    slow = trip(PULocationID=999, trip_time=2400, shared_match_flag="Y")
+    earlier = trips_table(spark, *[trip(PULocationID=78), slow] * 50)
+    far = [trip(trip_id=n, PULocationID=78, trip_miles=500.0 * n) for n in (3, 6)]
+    later = trips_table(spark, trip(PULocationID=78), slow | {"trip_id": 2}, *far)
+    timed = predictions.predict_durations(predictions.fit_durations(earlier), later)
+    scored = predictions.predict_match_chance(predictions.fit_match_chance(earlier), timed)
+    quick, slow, long, longer = scored.orderBy("trip_id").collect()
+    assert slow.predicted_seconds > 3 * quick.predicted_seconds
+    assert quick.match_probability < 0.2 and slow.match_probability > 0.8
+    assert longer.predicted_seconds == pytest.approx(2 * long.predicted_seconds)
+
+
+def test_the_demand_forecast_beats_a_flat_one(spark, sample):
+    history = f"FROM trips WHERE {VALID} AND PULocationID NOTNULL AND pickup_datetime < '2022-02-15'"
+    days = scalar(sample, f"SELECT count(DISTINCT pickup_datetime::DATE) {history}")
+    result = hourly_demand.zone_demand_forecast(spark, sample).toPandas()
+    assert len(result) == 336 * scalar(sample, f"SELECT count(DISTINCT PULocationID) {history}")
+
+    def loss(forecast):
+        return (forecast - result.actual_trips * np.log(forecast)).sum() / result.actual_trips.sum()
+
+    assert loss(result.forecast_trips) < loss(result.history_trips / (24 * days)) - 0.2
+
+
+def test_the_demand_forecast_counts_the_future_but_never_learns_from_it(spark):
+    start, future = date(2021, 1, 5), trip(pickup_datetime=datetime(2021, 1, 6, 23, 59))
+    blind, informed, unfounded = (
+        sorted(hourly_demand.forecast_demand(trips_table(spark, *trips), start, days=2).collect())
+        for trips in ([trip()], [trip(), future, future, future | {"PULocationID": 2}], [future])
+    )
+    assert [row.forecast_trips for row in blind] == [row.forecast_trips for row in informed]
+    assert all(0 < row.forecast_trips < 1 and row.history_trips == 1 for row in informed)
+    assert [row.actual_trips for row in informed] == [0] * 47 + [2] and not unfounded

@@ -17,7 +17,6 @@ from tripmill.sources.tables import load
 from tripmill.trips import speed_mph, valid_trips, wait_minutes
 
 ANOMALY_SCORE = 5.0
-MAX_SCORE = 100.0
 
 # The 10th and 90th percentile of a normal distribution are this many standard deviations apart.
 DECILE_RANGE = 2.563
@@ -70,12 +69,12 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add `anomaly_score`, the signal behind it (`main_signal`) and `is_anomaly` to valid trips.
 
-    A missing signal scores nothing, and one that isn't a finite number scores the maximum.
+    A missing signal scores nothing, and one that isn't a finite number scores infinity.
     """
 
     def deviation(name: str, value: Column) -> Column:
         spreads = F.abs(value - F.col(f"{name}_median")) / F.col(f"{name}_spread")
-        return F.least(F.coalesce(spreads, F.lit(0.0)), F.lit(MAX_SCORE))
+        return F.nanvl(F.coalesce(spreads, F.lit(0.0)), F.lit(float("inf")))
 
     measures = signals()
     deviations = {f"_{name}": deviation(name, value) for name, value in measures.items()}

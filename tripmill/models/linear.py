@@ -1,9 +1,9 @@
 """Linear models of what is known about a trip when it starts.
 
 Zones and hours are categories; distance enters as a curve on a log scale. For MLlib, trips are
-first pooled into weighted cells of equal features. The number of cells has a fixed ceiling, so
-the passes of a solver cost the same however many trips there are. The fitted weights are then
-applied as one column expression, which is much faster than building a vector for every trip.
+first pooled into weighted cells of equal features. The zones limit the number of cells, so the
+passes of a solver cost the same however many trips there are. The fitted weights are then applied
+as one column expression, which is much faster than building a vector for every trip.
 """
 
 import json
@@ -11,46 +11,47 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import clamp
+from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize
 
-# Zone ids are folded onto this many slots, which bounds the model. Null has one more to itself.
-ZONE_SLOTS = 307
-MILES_RANGE = (0.05, 500.0)
+# The range in which a fitted curve can be believed. Beyond it the curve keeps its last value.
+CURVE_MILES = (0.05, 500.0)
 BANDS_PER_LOG_MILE = 4
 
-CATEGORY_SIZES = {
-    "pickup_slot": ZONE_SLOTS + 1,
-    "dropoff_slot": ZONE_SLOTS + 1,
-    "hour": 24,
-    "weekend_hour": 25,
-}
+ZONE_SLOTS = {"pickup_slot": "PULocationID", "dropoff_slot": "DOLocationID"}
+HOUR_CATEGORIES = {"hour": 24, "weekend_hour": 25}
 DISTANCE_TERMS = ["log_miles", "log_miles_squared"]
 
 
 @dataclass(frozen=True)
 class TripModel:
-    """An intercept, an effect for each value of each category, and a slope per distance term."""
+    """An intercept, an effect for each value of each category, and a slope per distance term.
+
+    The effects of zones are in the order of `zones`, and end with one for null and unseen ids.
+    """
 
     intercept: float
+    zones: Sequence[int] = field(default_factory=list)
     effects: Mapping[str, Sequence[float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self) -> Column:
-        """The model's value for a trip."""
-        values = features()
+    def with_score(self, trips: DataFrame, name: str) -> DataFrame:
+        """Add the model's value for each trip as `name`."""
+        values = {slot: F.col(slot) for slot in ZONE_SLOTS} | _time_and_distance()
         total = F.lit(self.intercept)
-        for name, effects in self.effects.items():
+        for category, effects in self.effects.items():
             literals = ", ".join(f"{effect}D" for effect in effects)
-            total += F.get(F.expr(f"array({literals})"), values[name].cast("int"))
-        for name, slope in self.slopes.items():
-            total += slope * values[name]
-        return total
+            total += F.get(F.expr(f"array({literals})"), values[category].cast("int"))
+        for term, slope in self.slopes.items():
+            total += slope * values[term]
+        return _with_slots(trips, self.zones).withColumn(name, total).drop(*ZONE_SLOTS)
 
     def to_json(self) -> str:
         """The model as text, to score later deliveries without learning again."""
@@ -62,44 +63,16 @@ class TripModel:
         return cls(**json.loads(text))
 
 
-def bounded_miles() -> Column:
-    """The distance, limited to the range in which a fitted curve can be believed."""
-    return clamp(F.col("trip_miles"), *MILES_RANGE)
-
-
-def features() -> dict[str, Column]:
-    """A trip's value for each of `CATEGORY_SIZES` and `DISTANCE_TERMS`."""
-
-    def slot(zone: str) -> Column:
-        return F.coalesce(F.pmod(zone, F.lit(ZONE_SLOTS)), F.lit(ZONE_SLOTS))
-
-    hour = F.hour("pickup_datetime")
-    # Centred on about three miles, so that the two distance terms are nearly uncorrelated.
-    log_miles = F.log(bounded_miles()) - 1
-    return {
-        "pickup_slot": slot("PULocationID"),
-        "dropoff_slot": slot("DOLocationID"),
-        "hour": hour,
-        "weekend_hour": F.when(F.weekday("pickup_datetime") >= 5, hour).otherwise(24),
-        "log_miles": log_miles,
-        "log_miles_squared": log_miles * log_miles,
-    }
-
-
 def training_cells(trips: DataFrame, label: Column, *split_by: Column) -> DataFrame:
     """Pool trips into stored cells with their mean `label` and their number as `weight`."""
+    categories = [*ZONE_SLOTS.values(), *HOUR_CATEGORIES]
     band = F.floor(F.col("log_miles") * BANDS_PER_LOG_MILE)
     means = [F.avg(term).alias(term) for term in DISTANCE_TERMS]
     cells = (
-        trips.withColumns(features())
-        .groupBy(*CATEGORY_SIZES, band, *split_by)
+        trips.withColumns(_time_and_distance())
+        .groupBy(*categories, band, *split_by)
         .agg(*means, F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
-    # Declaring the number of categories spares the encoder a pass and admits unseen zones.
-    categories = [
-        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in CATEGORY_SIZES.items()
-    ]
     return materialize(cells.select(*categories, *DISTANCE_TERMS, "label", "weight"))
 
 
@@ -110,11 +83,44 @@ def size_and_mean(cells: DataFrame) -> tuple[int, float | None]:
 
 
 def fit(cells: DataFrame, estimator: Estimator) -> TripModel:
-    """Fit one of MLlib's linear estimators to training cells."""
-    encoded = [f"{name}_flags" for name in CATEGORY_SIZES]
-    encoder = OneHotEncoder(inputCols=list(CATEGORY_SIZES), outputCols=encoded, dropLast=False)
+    """Fit one of MLlib's linear estimators to training cells, with an effect for every zone seen."""
+    seen = cells.select(F.explode(F.array(*ZONE_SLOTS.values()))).dropna().distinct()
+    zones = sorted(zone for (zone,) in seen.collect())
+    sizes = dict.fromkeys(ZONE_SLOTS, len(zones) + 1) | HOUR_CATEGORIES
+    # Declaring the number of categories spares the encoder a pass and admits unseen zones.
+    categories = [
+        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for name, size in sizes.items()
+    ]
+    indexed = _with_slots(cells, zones).select(*categories, *DISTANCE_TERMS, "label", "weight")
+    encoded = [f"{name}_flags" for name in sizes]
+    encoder = OneHotEncoder(inputCols=list(sizes), outputCols=encoded, dropLast=False)
     assembler = VectorAssembler(inputCols=[*encoded, *DISTANCE_TERMS], outputCol="features")
-    fitted = Pipeline(stages=[encoder, assembler, estimator]).fit(cells).stages[-1]
+    fitted = Pipeline(stages=[encoder, assembler, estimator]).fit(indexed).stages[-1]
     weights = iter(fitted.coefficients.toArray().tolist())
-    effects = {name: list(islice(weights, size)) for name, size in CATEGORY_SIZES.items()}
-    return TripModel(fitted.intercept, effects, dict(zip(DISTANCE_TERMS, weights)))
+    effects = {name: list(islice(weights, size)) for name, size in sizes.items()}
+    return TripModel(fitted.intercept, zones, effects, dict(zip(DISTANCE_TERMS, weights)))
+
+
+def _time_and_distance() -> dict[str, Column]:
+    """A trip's value for each of `HOUR_CATEGORIES` and `DISTANCE_TERMS`."""
+    hour = F.hour("pickup_datetime")
+    # Centred on about three miles, so that the two distance terms are nearly uncorrelated.
+    log_miles = F.log(clamp(F.col("trip_miles"), *CURVE_MILES)) - 1
+    return {
+        "hour": hour,
+        "weekend_hour": F.when(F.weekday("pickup_datetime") >= 5, hour).otherwise(24),
+        "log_miles": log_miles,
+        "log_miles_squared": log_miles * log_miles,
+    }
+
+
+def _with_slots(trips: DataFrame, zones: Sequence[int]) -> DataFrame:
+    """Add `ZONE_SLOTS`: each id's place in `zones`, or the place after the last."""
+    places = pa.table(
+        {"zone": pa.array(zones, pa.int64()), "slot": pa.array(range(len(zones)), pa.int32())}
+    )
+    index = trips.sparkSession.createDataFrame(places)
+    for slot, column in ZONE_SLOTS.items():
+        trips = lookup_join(trips, index.toDF(column, slot), [column]).fillna(len(zones), slot)
+    return trips

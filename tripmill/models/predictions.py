@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.catalog import query
-from tripmill.functions.numbers import is_finite
-from tripmill.models.linear import TripModel, bounded_miles, fit, size_and_mean, training_cells
+from tripmill.functions.numbers import clamp, is_finite
+from tripmill.models.linear import CURVE_MILES, TripModel, fit, size_and_mean, training_cells
 from tripmill.sources.tables import load
 from tripmill.storage import scratch_scope
 from tripmill.trips import MAX_SPEED_MPH, asked_to_share, speed_mph, valid_trips, was_matched
@@ -23,8 +23,8 @@ DEFAULT_SECONDS_PER_MILE = 240
 # Ridge penalty, in trips' worth of evidence. It keeps rarely seen zones close to the average.
 PRIOR_TRIPS = 2.0
 
-# Limits the logarithm of seconds per mile, so that wild training data still gives a finite time.
-MAX_LOG_PACE = 50
+# The logarithms of the times that a double can hold with room to spare.
+LOG_SECONDS_RANGE = (-700.0, 700.0)
 
 
 def split_at(trips: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +37,9 @@ def split_at(trips: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 @scratch_scope()
 def fit_durations(trips: DataFrame) -> TripModel:
     """Learn the logarithm of seconds per mile, so that zones and hours act as factors on it."""
-    cells = training_cells(trips, F.log(F.col("trip_time") / bounded_miles()))
+    # A trip of a few yards says little about pace, and its logarithm would outweigh all others.
+    log_pace = F.log("trip_time") - F.log(F.greatest("trip_miles", F.lit(CURVE_MILES[0])))
+    cells = training_cells(trips.filter(is_finite("trip_miles")), log_pace)
     size, _ = size_and_mean(cells)
     if not size:
         return TripModel(math.log(DEFAULT_SECONDS_PER_MILE))
@@ -48,9 +50,10 @@ def fit_durations(trips: DataFrame) -> TripModel:
 
 
 def predict_durations(model: TripModel, trips: DataFrame) -> DataFrame:
-    """Add `predicted_seconds`, which is always positive and finite."""
-    log_pace = F.least(F.greatest(model.score(), F.lit(0)), F.lit(MAX_LOG_PACE))
-    return trips.withColumn("predicted_seconds", F.exp(log_pace) * bounded_miles())
+    """Add `predicted_seconds`: the predicted pace times the miles, always positive and finite."""
+    log_seconds = clamp(F.col("_log_pace") + F.log("trip_miles"), *LOG_SECONDS_RANGE)
+    paced = model.with_score(trips, "_log_pace")
+    return paced.withColumn("predicted_seconds", F.exp(log_seconds)).drop("_log_pace")
 
 
 @scratch_scope()
@@ -70,7 +73,9 @@ def fit_match_chance(requests: DataFrame) -> TripModel:
 
 def predict_match_chance(model: TripModel, requests: DataFrame) -> DataFrame:
     """Add `match_probability`."""
-    return requests.withColumn("match_probability", 1 / (1 + F.exp(-model.score())))
+    chance = 1 / (1 + F.exp(-F.col("_log_odds")))
+    scored = model.with_score(requests, "_log_odds")
+    return scored.withColumn("match_probability", chance).drop("_log_odds")
 
 
 @query
