@@ -39,14 +39,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request, spark) -> Iterator[None]:
-    """Run a test once with the plans for small input and once with those for large input."""
+    """Run a test once as it is, and once without broadcasts and with hot keys split."""
     with settings(spark, LARGE_INPUT if request.param == "large" else {}):
         yield
 
 
 @pytest.fixture
 def large(spark) -> Iterator[None]:
-    """Use the plans for large input."""
+    """Broadcast nothing, and split every frequent key."""
     with settings(spark, LARGE_INPUT):
         yield
 

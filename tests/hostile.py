@@ -89,6 +89,7 @@ def hostile_tables(seed: int, trip_count: int = 900) -> dict[str, list]:
         "monthly_revenue": _with_copies(rng, [_report(rng) for _ in range(900)]),
         "trip_csv_lines": [(n, "a.csv", line) for n, line in enumerate(CSV_LINES * 2)],
         "trip_json_lines": [(n, "a.json", line) for n, line in enumerate(json_lines)],
+        "april_trips": [trip | {"trip_miles": 40.0} for trip in trips[::3]],
         "zones": ZONES,
         "dispatch_bases": BASES,
         "pay_rates": PAY_RATES,

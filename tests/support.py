@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tripmill.operators import sizing
 from tripmill.sources.tables import SCHEMAS, TRIP_SCHEMA, table_path
 
-# With these limits every table counts as large and every frequent key as hot.
+# With these limits nothing is broadcast and every frequent key is hot.
 LARGE_INPUT = {
     sizing.BYTES_PER_CORE.key: "-1",
     sizing.BROADCAST_BYTES.key: "-1",

@@ -13,10 +13,10 @@ from tests.hostile import INF, NAN
 from tests.support import assert_rows, data_files, executed_plan, rows_of, settings, table
 from tripmill.operators.checksums import compare_checksums
 from tripmill.operators.joins import JOIN_TYPES, lookup_join
-from tripmill.operators.ordering import lag_rows, number_rows, write_sorted
+from tripmill.operators.ordering import lag_rows, number_rows, sort_evenly, write_sorted
 from tripmill.operators.quantiles import exact_quantile
 from tripmill.operators.ranking import top_ranked
-from tripmill.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
+from tripmill.operators.sizing import BROADCAST_BYTES, FILE_BYTES, ROWS_PER_TASK
 from tripmill.operators.skew import hot_keys
 from tripmill.operators.sweeps import daily_peak_overlap, sum_nearby
 from tripmill.operators.versions import latest_per_key
@@ -71,6 +71,25 @@ def test_lookup_join(spark, rng, either_size, how, null_safe):
     assert_rows(lookup_join(*sides, ["key"], how, null_safe=null_safe), expected)
 
 
+@pytest.mark.parametrize(
+    ("fact_type", "fact_keys", "lookup_type", "lookup_keys", "ansi"),
+    [
+        ("long", [1, 2], "double", [1.5, 2.0], "true"),
+        ("double", [-0.0, NAN, 1.5], "float", [0.0, NAN, 1.0], "true"),
+        ("string", ["007", "7", "x"], "int", [7], "false"),
+        ("int", [7, 8], "string", ["007", "7"], "true"),
+    ],
+)
+def test_keys_of_different_types_match_as_in_a_plain_join(
+    spark, either_size, fact_type, fact_keys, lookup_type, lookup_keys, ansi
+):
+    facts = table(spark, f"key {fact_type}", zip(fact_keys * 50))
+    lookup = table(spark, f"id {lookup_type}", zip(lookup_keys))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        expected = rows_of(facts.join(lookup, F.col("key") == F.col("id"), "left"))
+        assert_rows(lookup_join(facts, lookup, {"key": "id"}), expected)
+
+
 def test_a_shuffled_join_spreads_a_hot_key_over_tasks(spark, large):
     with settings(spark, FIXED_PARTITIONS):
         joined = lookup_join(skewed_facts(spark), spark.range(8000).toDF("key"), ["key"])
@@ -93,10 +112,22 @@ def test_a_stored_lookup_is_not_copied_to_learn_its_size(spark, tmp_path, large)
 
 def test_hot_keys_are_found_from_a_sample(spark, large):
     with settings(spark, {ROWS_PER_TASK.key: "1000"}):
-        (slices,) = hot_keys(skewed_facts(spark), ["key"]).values()
+        ((_, slices),) = hot_keys(skewed_facts(spark), ["key"]).collect()
     assert slices in (4, 5)
 
 
+def test_neither_the_hot_keys_nor_their_slices_are_limited(spark, large):
+    key = F.when(F.col("id") < 60_000, F.col("id") % 1500).alias("key")
+    hot = hot_keys(spark.range(70_000).select(key), ["key"])
+    assert_rows(hot.groupBy("_slices").count(), [(2, 1500), (500, 1)])
+
+
+def test_sort_tasks_grow_with_the_input(spark):
+    with settings(spark, {FILE_BYTES.key: "8000"}):
+        tasks = [sort_evenly(spark.range(n), ["id"]).rdd.getNumPartitions() for n in (4500, 45_500)]
+    assert tasks == [5, 46]
+
+
 @pytest.mark.parametrize("offset", [1, 12, 45])
 def test_lag_rows(spark, rng, either_size, offset):
     rows = [(rng.choice(KEYS), rng.choice([None, NAN, *map(float, range(40))])) for _ in range(400)]

@@ -11,12 +11,13 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 from tripmill.catalog import all_queries
-from tripmill.jobs import feeds, incremental, quarantine, trip_table
+from tripmill.jobs import consolidation, feeds, incremental, quarantine, trip_table
 from tripmill.plans.runner import RunOptions, rehearse_job, run_job_file
 from tripmill.plans.spec import JobSpec, SpecError, load_spec
 from tripmill.session import build_session
 from tripmill.sinks.files import LOSSLESS_WRITE, SAVE_MODES, Sink
 from tripmill.sources.files import FORMATS, read_deliveries
+from tripmill.sources.lines import read_lines
 from tripmill.sources.tables import CORRECTION_SCHEMA, TRIP_SCHEMA
 from tripmill.streaming import corrections, ingest, monitors
 from tripmill.streaming.runtime import StreamRun, await_all, read_arrivals
@@ -38,6 +39,15 @@ STREAMS = {
     "fare-adjustments": (corrections.start_fare_adjustments, ["trips", "corrections"]),
 }
 
+# The tables whose folders also hold superseded rows, and how to read the current ones.
+MANAGED_TABLES = {
+    "trips": lambda spark, path: trip_table.current_trips(trip_table.trip_table(spark, path)),
+    "hourly-demand": lambda spark, path: monitors.hourly_demand_table(spark, path).read(),
+    "latest-corrections": lambda spark, path: (
+        corrections.latest_corrections_table(spark, path).read()
+    ),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. Without `spark` it has a session of its own."""
@@ -116,6 +126,19 @@ def _merge_corrections(spark: SparkSession, args: Namespace) -> None:
     trip_table.merge_corrections(table, spark.read.parquet(args.corrections))
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge Parquet, CSV and JSON feeds into one corrected trip table, and publish its KPIs."""
+    deliveries = [read_deliveries(spark, *args.deliveries)]
+    lines = [read_lines(spark, path) for path in (args.csv_feed, args.json_feed)]
+    lookups = [spark.read.parquet(path) for path in (args.corrections, args.zones)]
+    consolidation.consolidate(deliveries, *lines, *lookups, args.folder)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current rows of a table that has a manifest to a new folder of plain Parquet."""
+    Sink(args.output, mode="errorifexists").write(MANAGED_TABLES[args.kind](spark, args.table))
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Release the dead letters that their corrections make valid."""
     dead_letters = read_deliveries(spark, args.dead_letters)
@@ -188,6 +211,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-months", _load_months, "delivery", "table")
     add("merge-corrections", _merge_corrections, "corrections", "table")
+    consolidate = add("consolidate", _consolidate, "csv_feed", "json_feed", "corrections", "zones")
+    consolidate.add_argument("folder")
+    consolidate.add_argument("deliveries", nargs="+")
+    export = add("export", _export)
+    export.add_argument("kind", choices=MANAGED_TABLES)
+    export.add_argument("table")
+    export.add_argument("output")
     add("replay", _replay, "dead_letters", "corrections", "folder")
     add("add-delivery", _add_delivery, "delivery_id", "delivery", "zones", "folder")
 

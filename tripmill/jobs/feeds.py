@@ -54,13 +54,20 @@ def flatten_trip_extras(trips: DataFrame) -> DataFrame:
     )
 
 
+def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows and the bad lines of a parsed feed.
+
+    Parsing costs far more than copying columns, so it is done once and stored for both.
+    """
+    parsed = materialize(parsed)
+    bad_lines = parsed.filter(F.col(MALFORMED).isNotNull()).select(MALFORMED)
+    return parsed.filter(F.col(MALFORMED).isNull()).drop(MALFORMED), without_tiny_files(bad_lines)
+
+
 @scratch_scope()
 def _store(parsed: DataFrame, table: str, quarantine: str) -> DataFrame:
     spark = parsed.sparkSession
-    # Parsing costs far more than copying columns, so it is done once for both outputs.
-    parsed = materialize(parsed)
-    rows = parsed.filter(F.col(MALFORMED).isNull()).drop(MALFORMED)
-    bad_lines = parsed.filter(F.col(MALFORMED).isNotNull()).select(MALFORMED)
-    writes = [(Sink(table), rows), (Sink(quarantine, "text"), without_tiny_files(bad_lines))]
+    rows, bad_lines = split_malformed(parsed)
+    writes = [(Sink(table), rows), (Sink(quarantine, "text"), bad_lines)]
     run_together(spark, lambda write: Sink.write(*write), writes)
     return Sink(table).read_back(spark, rows.schema)

@@ -39,6 +39,13 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_distributions(first, later, ["license_num"], BILLED_COLUMNS)
 
 
+@query
+def system_change_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of which operator shifted in the delivery after they changed their systems."""
+    before, after = load_all(spark, data_dir, "trips", "april_trips")
+    return compare_distributions(before, after, ["license_num"], BILLED_COLUMNS)
+
+
 @query
 def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long to wait for each operator's records before a day's figures are final."""

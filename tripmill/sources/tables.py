@@ -44,6 +44,7 @@ APP_JSON_SCHEMA = """
 SCHEMAS = {
     "trips": TRIP_SCHEMA,
     "later_trips": EXTENDED_TRIP_SCHEMA,
+    "april_trips": TRIP_SCHEMA,
     "trip_corrections": CORRECTION_SCHEMA,
     "trip_csv_lines": LINE_SCHEMA,
     "trip_json_lines": LINE_SCHEMA,
