@@ -14,11 +14,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
-    folder = data_folder("sf0.01")
+    folder = data_folder("sf0.1")
     # Made-up rows: a copy that only its case tells apart, a repeated row, and nulls everywhere.
     text = " ".join(f"w{n}x" for n in range(200))
     odd = [(9001, text), (9002, text.upper()), (9003, "solo"), (9003, "solo"), (9004, None), (None, "")]
-    docs = with_clashes(load(spark, folder, "documents").union(table(spark, DOCUMENTS, odd)))
+    some = load(spark, folder, "documents").filter("doc_id < 1000")
+    docs = with_clashes(some.union(table(spark, DOCUMENTS, odd)))
     columns, ids = docs.dtypes, [Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
@@ -27,7 +28,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
         assert ids[-1].keys() < ids[-2].keys()
     _, clean, with_own_lines, distinct, mixed = ids
 
-    kept = Counter((toxic, n in clean) for n, toxic in sample_rows("labels", "doc_id", "toxic"))
+    labels = sample_rows("labels", "doc_id", "toxic", scale="sf0.1")
+    kept = Counter((toxic, n in clean) for n, toxic in labels if n < 1000)
     assert kept[1, False] > 4 * kept[1, True] and kept[0, True] > 50 * kept[0, False]
     assert {9001, 9002} <= with_own_lines.keys()
     assert [distinct[n] for n in (9001, 9002, 9003)] == [1, 0, 1]
