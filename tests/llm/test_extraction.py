@@ -35,6 +35,14 @@ LAYOUTS = {
         <tr><td colspan=2>Printed daily</table>""",
     "wrapped in a form": f"""<form><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div></form>""",
     "title apart": f"""<ul>{LINKS}</ul><div><h1>Flood</h1><div>{BODY}</div></div><p>Imprint</p>""",
+    "a box per paragraph": f"""<div>{LINKS}</div><div><h1>Flood</h1><div>{FIRST}</div>
+        <div><p>Then rain.</p></div><h2>Later</h2><div>{SECOND}</div></div><div>Imprint</div>""",
+    "nameless comments": f"""<div><h1>Flood</h1><div>{BODY}</div>
+        <div>{f"<div><p>Sam wrote</p><p>{CHATTER}</p></div>" * 5}</div></div>""",
+    "split by an advert": f"""<div class="x1"><h1>Flood</h1><p>{FIRST}</p><p>Then rain.</p></div>
+        <div class="x2"><p>Boots</p><p>Now half price.</p></div>
+        <div class="x1"><h2>Later</h2><p>{SECOND}</p></div>""",
+    "links in the article": f"""<article><h1>Flood</h1>{BODY}<ul>{LINKS}</ul></article>""",
     "hidden parts": f"""<title>Daily</title><script>x = "</p><p>{FIRST}"</script><article>
         <h1>Flood</h1><!-- <p>old</p> --><![if x]><p hidden>{FIRST}</p><style>p {{}}</style>
         <div style="display: none"><p>{SECOND}</p></div>{BODY}<button>Print</button></article>""",

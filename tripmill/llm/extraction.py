@@ -24,22 +24,22 @@ from tripmill.operators.sizing import spread_if_small
 # Elements that are part of running text. Their characters count for the container around them.
 TEXT_TAGS = HEADINGS | set("blockquote dd dl dt li ol p pre ul".split())
 NEAR_IN_TREE = 6
+# The first paragraph after a title, or block this long, makes its container count this many times.
+LEAD_CHARS, LEAD_FACTOR = 80, 3
 
 
 @dataclass(frozen=True)
 class BlockWeights:
     """What each feature adds to a block's log-odds of being content, and what cut edges cost."""
 
-    bias: float = -3.5
+    bias: float = -5.5
     log_length: float = 0.7
     sentence_end: float = 0.3
     link_share: float = -3.5
-    title: float = 3.5
-    in_article: float = 3.0
+    title: float = 5.0
+    in_main_container: float = 5.0
     beside_article: float = -4.0
-    in_named_content: float = 1.0
-    in_densest: float = 3.0
-    beside_densest: float = -2.0
+    in_named_content: float = 0.5
     in_boilerplate: float = -25.0
     neighbours: float = 1.5
     siblings: float = 0.75
@@ -121,40 +121,40 @@ def _log_odds(elements: list[Element], blocks: list[Block], weights: BlockWeight
         found.update(element for element in elements if element.parent in found)
         return found
 
-    # Whatever its name, an element that holds the title and most of the text wraps the page.
-    page_chars = elements[0].plain_chars
-    parts = [e for e in elements if e.role and not (e.holds_title and e.plain_chars > page_chars / 2)]
+    parts = [element for element in elements if not _wraps_article(element, elements[0])]
     boilerplate = below(part for part in parts if part.role == BOILERPLATE)
     headers = below(part for part in parts if part.role == HEADER)
     open_elements = [e for e in elements if e not in boilerplate and e.plain_chars]
-    named = below(e for e in open_elements if e.role == CONTENT)
-    body_text = [b for b in blocks if b.element not in boilerplate and b.element not in headers]
-    densest = below(_densest(body_text))
+    named = below(element for element in open_elements if element.role == CONTENT)
     articles = below(_main_articles(open_elements))
+    # An article's own header counts for its headline. That of the site doesn't count at all.
+    boilerplate |= {e for e in headers if e.tag not in HEADINGS}
+    densest = below(_densest([block for block in blocks if block.element not in boilerplate]))
+    boilerplate |= headers - named - articles - densest
 
     def log_odds(block: Block) -> float:
         element = block.element
-        is_headline = element.tag in HEADINGS and (element in named or element in densest)
-        is_boilerplate = element in boilerplate or element in headers and not is_headline
-        if element in articles:
-            place = weights.in_article + weights.in_densest * (element in densest)
-        else:
-            place = weights.in_densest if element in densest else weights.beside_densest
-            place += weights.beside_article * bool(articles)
         return (
             weights.bias
-            + place
             + weights.log_length * math.log(len(block.text))
             + weights.sentence_end * (block.text[-1] in ".!?。")
             + weights.link_share * block.link_share
             + weights.title * (element.tag == "h1")
+            + weights.in_main_container * (element in articles or element in densest)
+            + weights.beside_article * (bool(articles) and element not in articles)
             + weights.in_named_content * (element in named)
-            + weights.in_boilerplate * is_boilerplate
+            + weights.in_boilerplate * (element in boilerplate)
         )
 
     return [log_odds(block) for block in blocks]
 
 
+def _wraps_article(element: Element, page: Element) -> bool:
+    """Whether an element holds so much besides the title that its name can't mean boilerplate."""
+    is_large = element.tag == "article" or element.plain_chars > page.plain_chars / 2
+    return element.holds_title and is_large
+
+
 def _main_articles(elements: list[Element]) -> list[Element]:
     """The article elements that hold the title or, if none does, nearly as much text as any."""
     articles = [element for element in elements if element.tag == "article"]
@@ -165,23 +165,34 @@ def _main_articles(elements: list[Element]) -> list[Element]:
 
 
 def _densest(blocks: list[Block]) -> list[Element]:
-    """The container with the most running text, and the sections that continue it."""
-    chars = defaultdict(float)
+    """The container with the most running text, and its siblings that are marked up alike."""
+    chars, leads, after_title = defaultdict(float), set(), False
     for block in blocks:
-        container = block.element
-        for _ in range(NEAR_IN_TREE):
-            if container.tag in TEXT_TAGS:
-                container = container.parent
-        plain = len(block.text) * (1 - block.link_share)
+        container, plain = _container(block.element), len(block.text) * (1 - block.link_share)
         chars[container] += plain
         if container.parent:
             chars[container.parent] += plain / 2
+        if block.element.tag == "h1":
+            after_title = True
+        elif after_title and (plain >= LEAD_CHARS or block.element.tag == "p"):
+            leads.add(container)
+            after_title = False
     if not chars:
         return []
-    best = max(chars, key=lambda element: chars[element] * (1 + element.holds_title))
-    if best.tag != "section":
+    best = max(chars, key=lambda element: chars[element] * LEAD_FACTOR ** (element in leads))
+    if not (best.names or best.tag == "section"):
         return [best]
-    return [e for e in chars if e.tag == "section" and e.parent is best.parent]
+    return [e for e in chars if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)]
+
+
+def _container(element: Element) -> Element:
+    """The nearest element that is more than a paragraph, or than a box around a single block."""
+    for _ in range(NEAR_IN_TREE):
+        is_box = element.tag == "div" and element.blocks == 1 and element.role != CONTENT
+        if not (element.tag in TEXT_TAGS or is_box and element.parent.tag not in ("html", "body")):
+            break
+        element = element.parent
+    return element
 
 
 def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[int, int, float]]:

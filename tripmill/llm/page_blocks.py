@@ -32,11 +32,11 @@ ENDED_BY = {
 BOILERPLATE_TAGS = set("aside dialog footer form menu nav".split())
 BOILERPLATE_NAMES = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
-    "teaser toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion disqus foot footer gdpr legal login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "tags teaser toolbar topbar widget".split()
 )
 HEADER_NAMES = set("head header".split())
 CONTENT_NAMES = set("article content entry main post story".split())
@@ -55,7 +55,9 @@ class Element:
     tag: str
     parent: "Element | None"
     depth: int
+    names: str
     role: str | None
+    blocks: int = 0
     plain_chars: int = 0
     holds_title: bool = False
 
@@ -80,6 +82,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     parser.close()
     parser.end_block()
     for element in reversed(parser.elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.plain_chars += element.plain_chars
         element.parent.holds_title |= element.holds_title
     return parser.elements, parser.blocks
@@ -103,7 +106,7 @@ def _role(tag: str, names: str) -> str | None:
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._element = Element("", None, 0, None)
+        self._element = Element("html", None, 0, "", None)
         self.elements = [self._element]
         self.blocks: list[Block] = []
         self._open: list[tuple[str, bool]] = []
@@ -130,7 +133,7 @@ class _BlockParser(HTMLParser):
         if tag in BLOCK:
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
             parent = self._element
-            self._element = Element(tag, parent, parent.depth + 1, _role(tag, names))
+            self._element = Element(tag, parent, parent.depth + 1, names.strip(), _role(tag, names))
             self._element.holds_title = tag in ("h1", "main")
             self.elements.append(self._element)
 
@@ -160,5 +163,6 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             linked = min(self._link_chars, len(text))
             self.blocks.append(Block(text, linked / len(text), self._element))
+            self._element.blocks += 1
             self._element.plain_chars += len(text) - linked
         self._parts, self._link_chars = [], 0
