@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 
 from tests.llm.support import documents, prose, sample_rows, words_of
-from tests.support import assert_rows, data_folder, rows_of
+from tests.support import assert_rows, data_folder
 from tripmill.llm import queries
 from tripmill.llm.substrings import remove_repeats, repeated_spans
 
@@ -43,8 +43,8 @@ def test_removal_is_exact_even_when_hashes_collide(spark, large, hash_bits):
 
 def test_a_long_repeat_is_one_span_with_its_origin(spark):
     passage = " ".join(f"w{n}" for n in range(500))
-    rows = [(1, f"a b {passage} c"), (2, f"d {passage} e f"), (None, passage)]
-    assert rows_of(repeated_spans(documents(spark, rows))) == [(2, 1, 501, 1, 2)]
+    rows = [(1, f"a b {passage} c"), (2, f"d {passage} e f"), (None, passage), (3, "x y " * 400)]
+    assert_rows(repeated_spans(documents(spark, rows)), [(2, 1, 501, 1, 2), (3, 2, 800, 3, 0)])
 
 
 def test_rows_without_an_id_lose_nothing_and_an_empty_table_stays_empty(spark):

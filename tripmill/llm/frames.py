@@ -15,6 +15,8 @@ def settle(table: DataFrame) -> DataFrame:
     disk need of a job at that of its largest step, instead of the sum of all steps.
     """
     stored = materialize(table)
+    # Spark holds on to its latest plan until another one has run.
+    stored.isEmpty()
     table.sparkSession._jvm.System.gc()
     return stored
 

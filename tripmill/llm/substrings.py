@@ -38,7 +38,6 @@ from tripmill.llm.tasks import (
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize, spread_if_small
 
-SPANS_PER_READ = 4096
 _WALKS = ["doc_id", "origin_id", "shift"]
 _SPAN = ["doc_id", "start", "stop"]
 
@@ -140,17 +139,21 @@ def _walk(doc_id: int, text: bytes, weights: np.ndarray) -> np.ndarray:
 
 
 def _split_repeats(crossings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each edge's earliest crossing, and the others as (id, position, origin id, its position)."""
+    """Each edge's earliest crossing, and the others as (id, position, origin id, its position).
+
+    The origin is the crossing just before. That keeps periodic text on one path, and lets no
+    place become the origin of all copies of a common passage.
+    """
     edges, ids, positions = crossings
     by_edge = np.argsort(edges)
     counts = np.diff(run_starts(edges[by_edge]), append=len(edges))
     shared = by_edge[np.repeat(counts > 1, counts)]
     shared = shared[np.lexsort((positions[shared], ids[shared], edges[shared]))]
-    starts = run_starts(edges[shared])
-    origins = np.repeat(shared[starts], np.diff(starts, append=len(shared)))
-    later = (ids[shared] != ids[origins]) | (positions[shared] != positions[origins])
-    steps = np.concatenate([crossings[1:, shared[later]], crossings[1:, origins[later]]])
-    return np.delete(crossings, shared[shared != origins], axis=1), steps
+    same_edge = edges[shared[1:]] == edges[shared[:-1]]
+    repeats, origins = shared[1:][same_edge], shared[:-1][same_edge]
+    later = (ids[repeats] != ids[origins]) | (positions[repeats] != positions[origins])
+    steps = np.concatenate([crossings[1:].take(ends[later], axis=1) for ends in (repeats, origins)])
+    return crossings.take(np.delete(np.arange(len(edges)), repeats), axis=1), steps
 
 
 def _parcels(columns: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
@@ -159,7 +162,7 @@ def _parcels(columns: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
     order = np.argsort(targets, kind="stable")
     for share in np.split(order, run_starts(targets[order]))[1:]:
         differences = np.diff(columns.take(share, axis=1), prepend=0)
-        planes = differences.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+        planes = differences.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).copy()
         yield int(targets[share[0]]), zstandard.compress(planes.tobytes(), 1)
 
 
@@ -222,9 +225,9 @@ def _verify(texts: DataFrame, paths: DataFrame) -> DataFrame:
         length,
         F.col("digest").alias("origin_digest"),
     )
-    origin = ["origin_id", "origin_start", "length"]
     return materialize(
-        spread_join(paths.select("*", length), at_origin, origin, spread_by="doc_id")
+        paths.select("*", length)
+        .join(at_origin, ["origin_id", "origin_start", "length"])
         .join(digests, _SPAN)
         .select(*paths.columns, (F.col("digest") == F.col("origin_digest")).alias("verified"))
     )
@@ -251,14 +254,8 @@ def _both_ends(paths: DataFrame) -> DataFrame:
 
 def _read_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The SHA-256 of the words of each distinct span."""
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("start", "stop"))
-    requests = materialize(
-        spans.distinct()
-        .withColumn("part", F.floor(number / SPANS_PER_READ))
-        .groupBy("doc_id", "part")
-        .agg(F.collect_list(F.array("start", "stop")).alias("spans"))
-        .drop("part")
-    )
+    of_document = F.collect_set(F.array("start", "stop")).alias("spans")
+    requests = materialize(spans.groupBy("doc_id").agg(of_document))
     wanted = lookup_join(texts, requests, ["doc_id"], "inner")
     digests = map_batches(
         wanted.select("doc_id", "text", "spans"),
