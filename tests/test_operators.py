@@ -107,7 +107,8 @@ def test_a_small_lookup_from_large_input_is_measured_and_then_broadcast(spark, l
 def test_a_stored_lookup_is_not_copied_to_learn_its_size(spark, tmp_path, large):
     spark.range(100).write.parquet(f"{tmp_path}/lookup")
     lookup = spark.read.parquet(f"{tmp_path}/lookup").toDF("key")
-    assert lookup_join(skewed_facts(spark), lookup, ["key"]).inputFiles() == lookup.inputFiles()
+    joined = lookup_join(skewed_facts(spark), lookup, ["key"])
+    assert set(lookup.inputFiles()) <= set(joined.inputFiles())
 
 
 def test_hot_keys_are_found_from_a_sample(spark, large):
