@@ -5,12 +5,16 @@ but the last return the columns of the documents, extra ones included. A stage t
 rows and empty tables as the operator that it calls does.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm import line_dedup, mixing, queries, simhash, toxicity
-from tripmill.llm.frames import settle
+from tripmill.llm.frames import settled
 from tripmill.llm.tables import load
 from tripmill.operators.sizing import spread_if_small
+from tripmill.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +56,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, storing each result as Parquet for the next."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = _run_stage(docs, stage, sf_dir)
     return docs
+
+
+@settled
+def _run_stage(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    """Run all stages over the data folder on the command line, and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a folder that doesn't exist yet")
+    args = parser.parse_args()
+    with build_session("corpus_pipeline") as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,10 +3,12 @@
 import random
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from tests.llm.support import documents, prose, sample_rows, words_of
 from tests.support import assert_rows, data_folder
+from tripmill.catalog import sql_definition
 from tripmill.llm import queries
 from tripmill.llm.substrings import remove_repeats, repeated_spans
 
@@ -52,7 +54,11 @@ def test_rows_without_an_id_lose_nothing_and_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_query_matches_brute_force(spark):
+def test_the_query_matches_brute_force_and_its_sql(spark):
     removal = plain_removal(sample_rows("documents", "doc_id", "text"), 20)
     expected = [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in removal]
-    assert_rows(queries.repeated_passages(spark, data_folder("sf0.01")), expected)
+    result = queries.repeated_passages(spark, data_folder("sf0.01"))
+    assert_rows(result, expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_folder('sf0.01')}/documents.parquet").create("documents")
+        assert_rows(result, database.sql(sql_definition(queries.repeated_passages)).fetchall())

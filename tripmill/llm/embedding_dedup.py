@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.cap_filters import design_codes
 from tripmill.llm.components import connected_components, star_links
-from tripmill.llm.frames import spread_join
+from tripmill.llm.frames import settled, spread_join
 from tripmill.llm.tasks import Batches, bounded_runs, map_batches, whole_groups
 from tripmill.llm.tiles import TILE_KEYS, tiled
 from tripmill.llm.vectors import as_matrix, by_dimension, directions, usable_vectors
 from tripmill.operators.sizing import materialize, spread_if_small
 
 
+@settled
 def embedding_groups(
     embeddings: DataFrame,
     min_cosine: float = 0.9,

@@ -1,24 +1,42 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on an executor."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.sizing import materialize
+from tripmill.storage import scratch_folder, scratch_scope
 
 
-def settle(table: DataFrame) -> DataFrame:
-    """Store a table in the shared folder, and let Spark free the shuffles that produced it.
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table store its result in the shared folder, and free all else it used.
 
-    Spark deletes shuffle files when their plan is garbage collected. Asking for that now keeps the
-    disk need of a job at that of its largest step, instead of the sum of all steps.
+    Its scratch tables are removed at once. Spark deletes shuffle files only when their plan is
+    garbage collected, so that is asked for too. A job then needs the disk of its largest step, not
+    that of all its steps together.
     """
-    stored = materialize(table)
-    # Spark holds on to its latest plan until another one has run.
-    stored.isEmpty()
-    table.sparkSession._jvm.System.gc()
-    return stored
+
+    @wraps(step)
+    def run(table: DataFrame, *arguments, **options) -> DataFrame:
+        spark = table.sparkSession
+        path = scratch_folder(spark, "table")
+        with scratch_scope():
+            result = step(table, *arguments, **options)
+            result.write.parquet(path)
+        stored = spark.read.schema(result.schema).parquet(path)
+        # Spark holds on to its latest plan until another one has run.
+        stored.isEmpty()
+        spark._jvm.System.gc()
+        return stored
+
+    return run
+
+
+@settled
+def settle(table: DataFrame) -> DataFrame:
+    """Store a table, and free the shuffles that produced it."""
+    return table
 
 
 def spread_join(

@@ -130,3 +130,17 @@ def pack(documents: DataFrame) -> DataFrame:
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     return fold.eqNullSafe(2)
+
+
+QUERIES = (
+    page_texts,
+    source_mix,
+    embedding_duplicates,
+    repeated_passages,
+    nearest_neighbours,
+    packed_pieces,
+    simhash_duplicates,
+    toxicity_scores,
+    repeated_lines,
+    secret_spans,
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmill.llm.components import LINK_SCHEMA, connected_components, star_links
-from tripmill.llm.frames import spread_join, whole_row
+from tripmill.llm.frames import settled, spread_join, whole_row
 from tripmill.llm.tasks import Batches, bounded_runs, map_batches, utf8, whole_groups
 from tripmill.llm.tiles import TILE_KEYS, tiled
 from tripmill.operators.joins import lookup_join
@@ -25,6 +25,7 @@ BITS = 64
 SEED = 42
 
 
+@settled
 def simhash_groups(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_rows: int = 2048
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from tripmill.llm.tasks import (
 )
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize, spread_if_small
+from tripmill.storage import scratch_scope
 
 SHORTEST, LONGEST = 3, 8
 # An n-gram is a feature if its likelihood-ratio statistic is this large: p is then about 0.002.
@@ -57,6 +58,7 @@ class ToxicityModel:
         return cls(**json.loads(text))
 
 
+@scratch_scope()
 def train(
     documents: DataFrame,
     labels: DataFrame,
