@@ -74,7 +74,8 @@ def test_maintenance_and_stream_commands_write_their_folders(spark, tmp_path, ho
         "load-months {trips} {out}/table": "table",
         "merge-corrections {trip_corrections} {out}/table": "table",
         "export trips {out}/table {out}/plain": "plain",
-        "consolidate {out}/feed.csv {out}/feed.csv {trip_corrections} {zones} {out}/all {trips}": "all",
+        "consolidate {out}/feed.csv {out}/feed.csv {trip_corrections} {zones} "
+        "{out}/all {trips}": "all/trips",
         "add-delivery day-1 {trips} {zones} {out}/figures": "figures/daily/result",
         "stream ingest {trips} {out}/live {out}/progress": "live/dead_letter",
         "stream borough-kpis {trips} {zones} {out}/kpis {out}/progress": "kpis",

@@ -225,7 +225,9 @@ def test_every_zone_has_its_own_effect_and_time_grows_with_any_distance(spark):
 
 
 def test_the_demand_forecast_beats_a_flat_one(spark, sample):
-    history = f"FROM trips WHERE {VALID} AND PULocationID NOTNULL AND pickup_datetime < '2022-02-15'"
+    history = f"""
+        FROM trips WHERE {VALID} AND PULocationID IS NOT NULL AND pickup_datetime < '2022-02-15'
+    """
     days = scalar(sample, f"SELECT count(DISTINCT pickup_datetime::DATE) {history}")
     result = hourly_demand.zone_demand_forecast(spark, sample).toPandas()
     assert len(result) == 336 * scalar(sample, f"SELECT count(DISTINCT PULocationID) {history}")

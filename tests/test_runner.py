@@ -154,7 +154,9 @@ def test_a_job_never_overwrites_its_own_sources(spark, tmp_path, trip_job, sink_
         ("result", "kpi/avg_wait_time/rejects"),
     ],
 )
-def test_a_job_never_deletes_its_own_outputs(spark, tmp_path, trip_job, options, sink, dead_letters):
+def test_a_job_never_deletes_its_own_outputs(
+    spark, tmp_path, trip_job, options, sink, dead_letters
+):
     spec = replace(trip_job, sink=replace(trip_job.sink, path=sink), dead_letter_path=dead_letters)
     with pytest.raises(ValueError, match="would delete"):
         run_job(spark, spec.writing_under(f"{tmp_path}/out"), options)
@@ -162,7 +164,8 @@ def test_a_job_never_deletes_its_own_outputs(spark, tmp_path, trip_job, options,
 
 
 def test_dead_letters_may_lie_beside_the_sink(spark, trip_job, options):
-    assert rehearse_job(spark, replace(trip_job, dead_letter_path=f"{trip_job.sink.path}_bad"), options)
+    spec = replace(trip_job, dead_letter_path=f"{trip_job.sink.path}_rejects")
+    assert rehearse_job(spark, spec, options)
 
 
 def test_a_rehearsal_gives_the_schema_and_writes_nothing(spark, tmp_path, trip_job, options):

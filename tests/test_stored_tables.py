@@ -86,7 +86,8 @@ def test_a_merge_that_crashed_while_writing_a_month_loses_nothing(stored, correc
 @pytest.mark.parametrize("merges", ["12", "1 2", "2 1", "1 12"])
 def test_any_order_or_split_of_the_corrections_gives_the_same_table(spark, stored, merges):
     fare, miles, void = {"base_passenger_fare": 99.0}, {"trip_miles": 5.0}, {"change_kind": "void"}
-    histories = {1: (fare, miles), 2: (void, miles), 3: (fare, void), 8: (fare, void), 9: (fare, miles)}
+    histories = {1: (fare, miles), 2: (void, miles), 3: (fare, void)}
+    histories |= {8: (fare, void), 9: (fare, miles)}
     for days in merges.split():
         rows = [
             {"correction_id": 10 * trip_id + day, "trip_id": trip_id, "change_kind": "amend"}

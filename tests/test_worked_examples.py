@@ -54,8 +54,10 @@ def test_routes_are_compared_with_the_calendar_month_before(run):
 def test_a_zone_is_unserved_only_in_months_when_the_operator_was_active(run):
     zones = [{"LocationID": zone} for zone in (1, 2, 2, 5, None)]
     trips = [on(1, PULocationID=2), on(1, PULocationID=5, trip_time=0), on(2, PULocationID=None)]
-    expected = [("OP1", JANUARY, 1), ("OP1", JANUARY, 5), *(("OP1", FEBRUARY, z) for z in (1, 2, 5))]
-    assert_rows(run(demand.unserved_zones, trips=[*trips, on(4, trip_time=0)], zones=zones), expected)
+    trips += [on(4, trip_time=0)]
+    expected = [("OP1", JANUARY, 1), ("OP1", JANUARY, 5)]
+    expected += [("OP1", FEBRUARY, zone) for zone in (1, 2, 5)]
+    assert_rows(run(demand.unserved_zones, trips=trips, zones=zones), expected)
 
 
 def test_a_partner_is_another_trip_within_fifteen_minutes(run):

@@ -157,8 +157,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job over folders in which Parquet files arrive."""
     start, input_names = STREAMS[args.stream]
     arriving = {"trips": TRIP_SCHEMA, "corrections": CORRECTION_SCHEMA}
+    limits = args.files_per_batch, args.remembered_days
     inputs = [
-        read_arrivals(spark, getattr(args, name), arriving[name], args.files_per_batch)
+        read_arrivals(spark, getattr(args, name), arriving[name], *limits)
         if name in arriving
         else spark.read.parquet(getattr(args, name))
         for name in input_names
@@ -227,5 +228,6 @@ def _parser() -> argparse.ArgumentParser:
         for positional in (*input_names, "output", "checkpoint"):
             stream.add_argument(positional)
         stream.add_argument("--files-per-batch", type=int, default=1000)
+        stream.add_argument("--remembered-days", type=int, help="forget and ignore older files")
         stream.add_argument("--interval", help="such as '1 minute'; by default stop when caught up")
     return parser

@@ -15,7 +15,8 @@ def is_finite(value: Column | str) -> Column:
 def or_nan(comparison: Column, value: Column | str) -> Column:
     """A comparison that NaN passes, in a form that is safe to filter Parquet with.
 
-    Statistics in Parquet may leave NaN out, so a plain comparison can skip a row group that has one.
+    Statistics in Parquet may leave NaN out, so a plain comparison can skip a row group that has
+    one.
     """
     return comparison | F.isnan(value)
 

@@ -14,7 +14,8 @@ WITH fleet AS (
                TRY_CAST(regexp_extract(f[4], '^[+-]?\d+$') AS BIGINT) AS PULocationID,
                TRY_CAST(f[5] AS DOUBLE) AS trip_miles,
                TRY_CAST(regexp_extract(f[6], '^[+-]?\d+$') AS BIGINT) AS trip_time,
-               TRY_CAST(f[7] AS DOUBLE) AS base_passenger_fare, TRY_CAST(f[8] AS DOUBLE) AS driver_pay,
+               TRY_CAST(f[7] AS DOUBLE) AS base_passenger_fare,
+               TRY_CAST(f[8] AS DOUBLE) AS driver_pay,
                f[9] AS shared_request_flag, f[10] AS shared_match_flag, f[11] AS dispatch_note
         FROM split
     )
@@ -40,7 +41,8 @@ app AS (
           AND list_has_all(['NULL', 'VARCHAR'],
                            json_type(d, ['$.shared.request_flag', '$.shared.match_flag'])
                            || json_type(d, '$.fees[*].kind'))
-          AND list_has_all(['NULL', 'OBJECT'], json_type(d, ['$.shared']) || json_type(d, '$.fees[*]'))
+          AND list_has_all(['NULL', 'OBJECT'],
+                           json_type(d, ['$.shared']) || json_type(d, '$.fees[*]'))
           AND list_has_all(['NULL', 'ARRAY'], json_type(d, ['$.fees']))
           AND ((d ->> '$.pickup_datetime') IS NULL
                OR TRY_CAST(d ->> '$.pickup_datetime' AS TIMESTAMP) IS NOT NULL)
@@ -80,7 +82,8 @@ amended AS (
     FROM records AS r LEFT JOIN latest AS c ON if(is_kept, r.trip_id, NULL) = c.trip_id
 )
 SELECT CASE WHEN NOT is_kept THEN 'superseded' WHEN change_kind = 'void' THEN 'voided'
-            WHEN verdict THEN 'valid' WHEN NOT verdict THEN 'invalid' ELSE 'unclassified' END AS fate,
+            WHEN verdict THEN 'valid' WHEN NOT verdict THEN 'invalid'
+            ELSE 'unclassified' END AS fate,
        date_trunc('month', pickup_datetime)::DATE AS pickup_month,
        count(*) AS record_count, sum(fare) AS total_fare
 FROM amended

@@ -1,8 +1,8 @@
 """A forecast of each zone's pickups per hour.
 
 It is the product of the city's recent daily demand, the city's weekly rhythm, the zone's share, and
-how the zone's day differs from the city's. Each finer factor is shrunk towards the coarser one, so a
-quiet zone follows the city and a busy one its own history.
+how the zone's day differs from the city's. Each finer factor is shrunk towards the coarser one, so
+a quiet zone follows the city and a busy one its own history.
 """
 
 from datetime import date
@@ -97,7 +97,8 @@ def _weekly_shares(history: DataFrame) -> DataFrame:
         .withColumn("expected", F.col("history_trips") * F.col("rhythm"))
         .withColumn("habit", shrunk(F.lit(1.0), ZONE, F.floor((hour_of_day + 2) % 24 / 4)))
         .withColumn("habit", shrunk(F.col("habit"), ZONE, hour_of_day))
-        .select(ZONE, "slot", "history_trips", (F.col("expected") * F.col("habit") / total).alias("share"))
+        .withColumn("share", F.col("expected") * F.col("habit") / total)
+        .select(ZONE, "slot", "history_trips", "share")
     )
 
 

@@ -83,7 +83,7 @@ def size_and_mean(cells: DataFrame) -> tuple[int, float | None]:
 
 
 def fit(cells: DataFrame, estimator: Estimator) -> TripModel:
-    """Fit one of MLlib's linear estimators to training cells, with an effect for every zone seen."""
+    """Fit one of MLlib's linear estimators to training cells, with an effect per zone seen."""
     seen = cells.select(F.explode(F.array(*ZONE_SLOTS.values()))).dropna().distinct()
     zones = sorted(zone for (zone,) in seen.collect())
     sizes = dict.fromkeys(ZONE_SLOTS, len(zones) + 1) | HOUR_CATEGORIES

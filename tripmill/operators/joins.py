@@ -40,12 +40,12 @@ def lookup_join(
         raise ValueError(f"join type must be one of {JOIN_TYPES}, not {how!r}")
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     fields = zip(facts.select(*pairs).schema, lookup.select(*pairs.values()).schema)
-    types = [_compared_as(facts.sparkSession, one.dataType, other.dataType) for one, other in fields]
+    types = [_compared_as(facts.sparkSession, a.dataType, b.dataType) for a, b in fields]
     fact_keys = [F.col(key).cast(common) for key, common in zip(pairs, types)]
     lookup_keys = [f"_lookup_{key}" for key in pairs]
-    lookup = lookup.withColumns(
-        {name: F.col(key).cast(common) for name, key, common in zip(lookup_keys, pairs.values(), types)}
-    ).drop(*(key for key in pairs if pairs[key] == key))
+    casts = [F.col(key).cast(common) for key, common in zip(pairs.values(), types)]
+    shared_keys = [key for key in pairs if pairs[key] == key]
+    lookup = lookup.withColumns(dict(zip(lookup_keys, casts))).drop(*shared_keys)
 
     matches = [
         left.eqNullSafe(F.col(right)) if null_safe else left == F.col(right)

@@ -72,7 +72,9 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return followed.union(nodes.select("node", "node", F.lit(None)))
 
 
-def _run_steps(scores: DataFrame, moves: DataFrame, hubs: DataFrame | None, base: float) -> DataFrame:
+def _run_steps(
+    scores: DataFrame, moves: DataFrame, hubs: DataFrame | None, base: float
+) -> DataFrame:
     """Each node's `HISTORY` over one run. Every step shifts the columns along by one.
 
     The moves of a hub are sliced by target, and its score is sent to each slice.

@@ -34,7 +34,7 @@ class Rule:
         return F.expr(f"`{self.column}` {self.requirement}")
 
     def selects(self, table: DataFrame, outcome: bool) -> Column:
-        """A filter for the rows where `holds` is `outcome`, which loses no NaN at a Parquet scan."""
+        """A filter for the rows where `holds` is `outcome`, which loses no NaN in Parquet."""
         comparison = self.holds if outcome else ~self.holds
         if not isinstance(table.select(self.column).schema[0].dataType, FloatType | DoubleType):
             return comparison

@@ -151,7 +151,9 @@ def _check_overwrite(spark: SparkSession, sink: Sink, kept: Iterable[str | None]
             raise ValueError(f"overwriting {sink.path} would delete {path}")
 
 
-def _kpi_sinks(spark: SparkSession, output: TransformOutput, options: RunOptions) -> dict[str, Sink]:
+def _kpi_sinks(
+    spark: SparkSession, output: TransformOutput, options: RunOptions
+) -> dict[str, Sink]:
     """Where each KPI table goes. Without a base path, none is written."""
     base_path = options.kpi_base_path or spark.conf.get(KPI_BASE_PATH_SETTING, "")
     names = output.kpi_tables if base_path else ()

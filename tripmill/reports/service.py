@@ -104,7 +104,9 @@ def _requests_with_own_count(trips: DataFrame, radius: timedelta) -> DataFrame:
     requests = valid_trips(trips, "PULocationID", time).filter(asked_to_share())
     counts = [F.count("*").alias("requests"), F.count_if(~was_matched()).alias("unmatched")]
     one_instant = (F.min(time) == F.max(time)).alias("one_instant")
-    per_trip = materialize(requests.groupBy(*trip).agg(F.min(time).alias(time), *counts, one_instant))
+    per_trip = materialize(
+        requests.groupBy(*trip).agg(F.min(time).alias(time), *counts, one_instant)
+    )
     simple = per_trip.filter("one_instant").drop("one_instant").withColumn("own", F.col("requests"))
     spread_trips = per_trip.filter(~F.col("one_instant")).select(*trip)
     spread = lookup_join(requests, spread_trips, trip, "left_semi")

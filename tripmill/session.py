@@ -25,7 +25,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream holds results back until a watermark passes, so an empty batch has no work.
+    # No stream has a watermark, so an empty batch has no work.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

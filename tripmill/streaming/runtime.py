@@ -13,11 +13,18 @@ POLL_SECONDS = 10
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
+    remembered_days: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream."""
-    # By default Spark ignores a file whose time stamp is a week older than the newest one's.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    """The Parquet files that arrive in a folder, oldest first, as a stream.
+
+    Spark keeps the name of every file in memory, so that none is too old to be read. With
+    `remembered_days` it forgets, and ignores, files stamped that much earlier than the newest.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{remembered_days or 36500}d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
