@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents, extra ones included. A stage treats nulls, repeated
-rows and empty tables as the operator that it calls does.
+but the last return the columns of the documents, extra ones included. A stage treats nulls,
+repeated rows and empty tables as the operator that it calls does.
 """
 
 import argparse

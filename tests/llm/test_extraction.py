@@ -47,6 +47,7 @@ LAYOUTS = {
         <h1>Flood</h1><!-- <p>old</p> --><![if x]><p hidden>{FIRST}</p><style>p {{}}</style>
         <div style="display: none"><p>{SECOND}</p></div>{BODY}<button>Print</button></article>""",
 }
+TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -55,7 +56,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<article><p>A <b>bo</b>ld &amp;\n\t<a href=x>linked</a> &lt;p&gt; &#233;&#x1F600;<p> Two "
+    page = "<article><p>A <b>bo</b>ld &amp;\n\t<a href=x>linked</a> &lt;p&gt;"
+    page += " &#233;&#x1F600;<p> Two "
     assert main_text(page) == "A bold & linked <p> é😀\nTwo"
 
 
@@ -69,7 +71,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST.strip()
 
 
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "x", "<", "&"])))
+@given(st.lists(st.sampled_from([*TAGS, "x", "<", "&"])))
 def test_any_soup_of_tags_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -82,7 +84,8 @@ def test_any_soup_of_tags_gives_trimmed_lines(parts):
 def test_the_cut_is_the_cheapest_labelling_with_the_least_content(terminals, edges):
     def cost(labels):
         against = sum(abs(odds) for odds, label in zip(terminals, labels) if (odds > 0) != label)
-        return against + sum(weight for a, b, weight in edges if labels[a] != labels[b]), sum(labels)
+        cut = sum(weight for a, b, weight in edges if labels[a] != labels[b])
+        return against + cut, sum(labels)
 
     best = min(itertools.product([False, True], repeat=6), key=cost)
     assert minimum_cut(terminals, edges) == list(best)
@@ -90,7 +93,7 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(terminals, edg
 
 def test_odd_rows_each_get_a_result(spark):
     schema, page = "page_id long, url string, html string", "<article><p>Hi 😀</article>"
-    rows = [(1, None, None), (None, "u", ""), (3, "u", f"<nav>{LINKS}"), (4, "v", page), (4, "v", page)]
+    rows = [(1, None, None), (None, "u", ""), (3, "u", f"<nav>{LINKS}"), *[(4, "v", page)] * 2]
     expected = [(1, None, "", 0), (None, "u", "", 0), (3, "u", "", 0), *[(4, "v", "Hi 😀", 4)] * 2]
     assert_rows(extract_main_text(with_clashes(table(spark, schema, rows))), expected)
     assert extract_main_text(table(spark, schema, [])).isEmpty()

@@ -32,7 +32,7 @@ def test_the_bit_parallel_distance_agrees_with_the_table(spark, max_edits):
     rng = random.Random(max_edits)
     texts = ["".join(rng.choices("aab😀\0﻿", k=rng.choice([0, 1, 3, 8, 80]))) for _ in range(900)]
     pairs = [(text, edited(rng, text, rng.randrange(2 * max_edits + 3))) for text in texts]
-    points = table(spark, "a string, b string", pairs).select(*map(code_points, "ab")).toDF("a", "b")
+    points = table(spark, "a string, b string", pairs).select(*map(code_points, "ab")).toDF(*"ab")
     found = rows_of(points.select(within_edits(F.col("a"), F.col("b"), max_edits)))
     assert found == [(distance(*pair) <= max_edits,) for pair in pairs]
 
@@ -41,15 +41,17 @@ def test_the_bit_parallel_distance_agrees_with_the_table(spark, max_edits):
 def test_repeated_lines_match_a_comparison_of_all_lines(spark, either_size, max_edits):
     rng = random.Random(7)
     bases = [prose(rng, 5)[:length] for length in (11, 12, 13, 16, 30)] + ["abababababababab"]
+    bases += bases[-2:] * 3
     texts = [
-        "\n".join(edited(rng, rng.choice(bases + bases[-2:] * 3), rng.randrange(6)) for _ in range(6))
+        "\n".join(edited(rng, rng.choice(bases), rng.randrange(6)) for _ in range(6))
         for _ in range(50)
     ]
     rows = list(zip(rng.sample(range(-(2**62), 2**62, 2**55), 50), texts))
     earlier, expected = set(), []
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
-            near = (o for o in earlier if min(len(o), len(line)) >= 12 and abs(len(o) - len(line)) < 4)
+            similar = (other for other in earlier if abs(len(other) - len(line)) <= max_edits)
+            near = (other for other in similar if min(len(other), len(line)) >= 12)
             if line in earlier or any(distance(line, other) <= max_edits for other in near):
                 expected.append((doc_id, number, line in earlier))
             earlier.add(line)

@@ -25,8 +25,8 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark):
     sizes = table(spark, SIZES, [(1, "a", 10), (2, "b", 130), (3, None, 860), (4, "empty", 0)])
     weights = table(spark, WEIGHTS, [("a", 5.0), ("b", 2.0), (None, 1.0), ("empty", 5.0)])
     plan = mixing.plan_mix(sizes, weights).select("source", "source_size", "target", "passes")
-    expected = [("a", 10, 30.0, 3), ("b", 130, 390.0, 3), (None, 860, 580.0, 0), ("empty", 0, 0.0, 0)]
-    assert_rows(plan, expected)
+    expected = [("a", 10, 30.0, 3), ("b", 130, 390.0, 3), (None, 860, 580.0, 0)]
+    assert_rows(plan, [*expected, ("empty", 0, 0.0, 0)])
 
 
 def test_thresholds_take_the_best_prefix_by_hash_and_are_nested(spark, large):
@@ -49,7 +49,8 @@ def test_thresholds_take_the_best_prefix_by_hash_and_are_nested(spark, large):
 
 
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "a", ""), (3, None, "w " * 50_000)]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "a", "")]
+    rows += [(3, None, "w " * 50_000)]
     given = with_clashes(table(spark, DOCUMENTS, rows))
     mixed = mixing.apply_mix(given, queries.mix_plan(mixing.measure(given)))
     assert mixed.columns == given.columns

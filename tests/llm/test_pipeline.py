@@ -17,7 +17,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     folder = data_folder("sf0.1")
     # Made-up rows: a copy that only its case tells apart, a repeated row, and nulls everywhere.
     text = " ".join(f"w{n}x" for n in range(200))
-    odd = [(9001, text), (9002, text.upper()), (9003, "solo"), (9003, "solo"), (9004, None), (None, "")]
+    odd = [(9001, text), (9002, text.upper()), (9003, "solo"), (9003, "solo")]
+    odd += [(9004, None), (None, "")]
     some = load(spark, folder, "documents").filter("doc_id < 1000")
     docs = with_clashes(some.union(table(spark, DOCUMENTS, odd)))
     columns, ids = docs.dtypes, [Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))]
@@ -35,7 +36,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert [distinct[n] for n in (9001, 9002, 9003)] == [1, 0, 1]
     assert max(mixed.values()) in (2, 3)
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
-    assert Counter(n for (n,) in rows_of(pieces.filter(F.col("start") == 0).select("doc_id"))) == mixed
+    first_pieces = pieces.filter(F.col("start") == 0).select("doc_id")
+    assert Counter(doc_id for (doc_id,) in rows_of(first_pieces)) == mixed
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -52,7 +52,8 @@ def test_the_query_matches_brute_force(spark):
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (None, "x"), (8, None), (9, "")]
+    rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (None, "x")]
+    rows += [(8, None), (9, "")]
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

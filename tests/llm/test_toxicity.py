@@ -25,7 +25,7 @@ def model(spark) -> ToxicityModel:
 
 def test_there_is_a_hash_for_each_ngram_within_a_word():
     words = [f" {word} " for word in ("größenwahnsinn", "a", "an", "wahn")]
-    ngrams = {w[n : n + size] for w in words for size in range(3, 9) for n in range(len(w) - size + 1)}
+    ngrams = {w[at : at + n] for w in words for n in range(3, 9) for at in range(len(w) - n + 1)}
     assert len(ngram_hashes("Größenwahnsinn, a an\nWAHN a".encode())) == len(ngrams)
     assert len(ngram_hashes(b"")) == 0
 
@@ -39,7 +39,8 @@ def test_ratios_are_the_smoothed_log_count_ratios(model):
 
 def test_abuse_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark, model):
     long_text = prose(RNG, 30_000)
-    rows = [(1, long_text + " you ZORBLAX"), (2, long_text), (3, None), (None, ""), (5, "x"), (5, "x")]
+    rows = [(1, long_text + " you ZORBLAX"), (2, long_text), (3, None), (None, "")]
+    rows += [(5, "x"), (5, "x")]
     given = documents(spark, rows)
     kept = drop_toxic(given, model)
     assert kept.columns == given.columns

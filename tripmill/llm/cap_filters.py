@@ -1,9 +1,9 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and a unit vector passes it if their inner product exceeds a height. Near
-vectors tend to pass a common filter and far ones don't. The directions are all concatenations of one
-short word per slice of the rotated space, so the few that a vector passes can be listed from its
-products with those words, without trying the rest.
+vectors tend to pass a common filter and far ones don't. The directions are all concatenations of
+one short word per slice of the rotated space, so the few that a vector passes can be listed from
+its products with those words, without trying the rest.
 """
 
 import math

@@ -41,7 +41,8 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
         return characters(points, character_count(points) - count, count)
 
     def compare(prefix: Column, suffix: Column) -> Column:
-        middles = [characters(p, prefix, character_count(p) - prefix - suffix) for p in (one, other)]
+        common = prefix + suffix
+        middles = [characters(p, prefix, character_count(p) - common) for p in (one, other)]
         return _once(F.array(*middles), lambda pair: _banded(pair[0], pair[1], max_edits))
 
     def after_prefix(prefix: Column) -> Column:

@@ -102,7 +102,7 @@ def _verify(min_cosine: float, batches: Batches) -> Batches:
 
 
 def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
-    """For each vector with a link that belongs to this tile: its id, its parent and their number."""
+    """The id, parent and number of links of each vector with links that belong to this tile."""
     units = directions(as_matrix(tile["embedding"]))[0]
     blocks, low, high = (tile[name].to_numpy() for name in ("block", "low_block", "high_block"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -114,7 +114,8 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
     rows, columns = np.nonzero(near & ~_met_before(tile["earlier_buckets"], left, right))
     ones, others = left[rows], right[columns]
     ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+    links = np.bincount(ones, copies[others], len(ids))
+    links += np.bincount(others, copies[ones], len(ids))
     parents = np.arange(len(ids))
     children, roots = star_links(ones, others)
     parents[children] = roots

@@ -49,8 +49,8 @@ def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights())
     """The article of each page (`page_id`, `url`, `html`), as `text` and its length `n_chars`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. There is a result row for every input row, repeated or not, with its id and
-    url as they came. A page that is null, blank or all boilerplate gives the empty text, and a
+    joined by line feeds. There is a result row for every input row, repeated or not, with its id
+    and url as they came. A page that is null, blank or all boilerplate gives the empty text, and a
     block on which the costs tie is left out. Pages are read whole and other columns ignored.
     """
     wanted = pages.select("page_id", "url", utf8("html"))
@@ -96,7 +96,7 @@ def minimum_cut(terminals: Sequence[float], edges: Iterable[tuple[int, int, floa
     return on_source_side
 
 
-def _augment(supply: list[float], residual: list[dict], came_from: dict[int, int], end: int) -> None:
+def _augment(supply: list[float], residual: list[dict], came_from: dict, end: int) -> None:
     path, start = [], end
     while came_from[start] != start:
         path.append((came_from[start], start))
@@ -111,7 +111,8 @@ def _augment(supply: list[float], residual: list[dict], came_from: dict[int, int
 
 def _extract(weights: BlockWeights, batches: Batches) -> Batches:
     for batch in batches:
-        texts = [main_text(html.as_py().decode(errors="replace"), weights) for html in batch["html"]]
+        pages = (html.as_py().decode(errors="replace") for html in batch["html"])
+        texts = [main_text(page, weights) for page in pages]
         yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
 

@@ -30,7 +30,7 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """`source` and `weight`, dealt in turn from `cycle` in code point order, the null source last."""
+    """`source` and `weight`, dealt in turn from `cycle` in code point order, with null last."""
     ranked = number_rows(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "place")
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))

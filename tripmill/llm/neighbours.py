@@ -49,7 +49,7 @@ def search(
     query_block: int = 4096,
     index_block: int = 16384,
 ) -> DataFrame:
-    """The `k` indexed vectors with the largest inner product for each query (`vec_id`, `embedding`).
+    """The `k` indexed vectors with the largest inner product per query (`vec_id`, `embedding`).
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision. Ties go
     to the smaller id, and a query never finds its own id. A true neighbour is missed only if its

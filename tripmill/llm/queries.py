@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 vectors with the largest inner product, for each vector whose id is a multiple of 20."""
+    """The 20 vectors with the largest inner product, for each one whose id is a multiple of 20."""
     embeddings = load(spark, data_dir, "embeddings")
     queries = embeddings.filter(F.col("vec_id") % 20 == 0)
     return neighbours.search(neighbours.build_index(embeddings), queries, k=20)
@@ -80,7 +80,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier one, with counts."""
-    return line_dedup.cut_repeated_lines(load(spark, data_dir, "documents"), max_edits=2).drop("row")
+    documents = load(spark, data_dir, "documents")
+    return line_dedup.cut_repeated_lines(documents, max_edits=2).drop("row")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The classifier learned from a folder's labelled documents, less a quarter that is held out."""
+    """The classifier learned from a folder's labelled documents, less a held-out quarter."""
     labels = load(spark, data_dir, "labels").filter(~_held_out())
     return toxicity.train(load(spark, data_dir, "documents"), labels)
 

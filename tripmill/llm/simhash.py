@@ -75,7 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each `simhash_groups` group.
 
-    Of rows that repeat its id and text, one stays. Of a group without any id, one row per text does.
+    Of rows that repeat its id and text, one stays. Of a group without any id, one row per text
+    does.
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
     identity = ["doc_id", "text_hash"]

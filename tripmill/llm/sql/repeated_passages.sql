@@ -12,7 +12,8 @@ windows AS (
 ),
 judged AS (
     SELECT doc_id, word, place,
-           is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+           is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+               AS repeats
     FROM windows
 ),
 covered AS (

@@ -177,11 +177,12 @@ def _features(text: bytes, ngrams: np.ndarray) -> tuple[np.ndarray, float]:
 def _describe(ngrams: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
         features = [_features(text.as_py(), ngrams) for text in batch["text"]]
+        present = [found.tolist() for found, _ in features]
         yield pa.record_batch(
             {
                 "toxic": batch["toxic"],
                 "length": pa.array([length for _, length in features], pa.float64()),
-                "present": pa.array([found.tolist() for found, _ in features], pa.list_(pa.int32())),
+                "present": pa.array(present, pa.list_(pa.int32())),
             }
         )
 
@@ -219,7 +220,7 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
 
     def chances(texts: pa.Array) -> pa.Array:
         features = (_features(text.as_py(), ngrams) for text in texts)
-        margins = [effects[found].sum() + model.length_weight * length for found, length in features]
+        margins = [effects[has].sum() + model.length_weight * length for has, length in features]
         return pa.array(_sigmoid(np.array(margins) + model.bias))
 
     ship_library(documents.sparkSession)

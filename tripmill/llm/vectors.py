@@ -14,8 +14,8 @@ from tripmill.llm.tasks import Batches
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows that have an id and a direction.
 
-    A vector that is null, empty or zero, or has a null or non-finite component, has none. Of several
-    usable rows with one id, the one with the smallest vector stands for all.
+    A vector that is null, empty or zero, or has a null or non-finite component, has none. Of
+    several usable rows with one id, the one with the smallest vector stands for all.
     """
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_length = F.exists("embedding", lambda value: value != 0)
