@@ -16,9 +16,9 @@ from tests.llm.support import documents, prose, sample_rows
 from tests.support import data_folder, rows_of
 from tripmill.llm import queries
 from tripmill.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
-from tripmill.llm.tokens import tokenizer_file
+from tripmill.llm.tokens import encoder, id_bytes, tokenizer_file
 
-ODD_TEXTS = [None, "", " \n", "ΟΔΟΣ İ é ́a", "it 's\xa0x\x1cy 😀", "a<|endoftext|>b 123"]
+ODD_TEXTS = [None, "", " \n", "ΟΔΟΣ İ é ́a", "it 's\xa0x\x1cy 😀", "a<|endoftext|>b 123", "~ a~"]
 
 
 def plain_ids(vocabulary: str, texts: list) -> list[list[int]]:
@@ -63,6 +63,16 @@ def test_costs_are_more_even_than_when_documents_are_laid_end_to_end():
     assert statistics.stdev(balanced.values()) < statistics.stdev(full) * 0.75
 
 
+def test_encoding_word_by_word_changes_no_id():
+    rng, tokenizer = random.Random(11), Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
+    blocks = [range(0x250), range(0x300, 0x400), range(0x900, 0x1200), range(0x1F00, 0x2200)]
+    letters = [chr(point) for block in blocks for point in block]
+    letters += list(" \n'sa😀\u0344\ufb2c") * 100
+    texts = ["".join(rng.choices(letters, k=rng.randrange(80))) for _ in range(2000)]
+    expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder(tokenizer.to_str())([text.encode() for text in texts]) == expected
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_back_the_ids_of_every_row(spark, vocabulary):
     rng = random.Random(5)

@@ -81,9 +81,10 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text"))
     pools = max(1, math.ceil(text_bytes(texts) / pool_bytes))
     dealt_by = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pooled = (
         texts.select(F.pmod(dealt_by, F.lit(pools)).alias("pool"), "doc_id", "text")
-        .repartition("pool")
+        .repartitionById(min(pools, tasks), F.col("pool").cast("int"))
         .sortWithinPartitions("pool", "doc_id", "text")
     )
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -152,7 +153,7 @@ def _pack_pools(
     for pool, rows in groupby(rows_of(batches), itemgetter(0)):
         first_sequence, numbered = pool * _NUMBERS_PER_POOL, _copies(rows)
         for run in bounded_runs(numbered, lambda row: len(row[2]) + _ROW_BYTES, run_bytes):
-            ids = [encode(text) + end for _, _, text in run]
+            ids = [content + end for content in encode([text for _, _, text in run])]
             sizes = [len(content) // ID_BYTES for content in ids]
             pieces = [
                 (

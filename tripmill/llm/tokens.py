@@ -2,14 +2,18 @@
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
-from tokenizers import Tokenizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Encoding, Tokenizer
 
 ID_BYTES = 4
-CACHED_BYTES = 150 << 20
-_ENTRY_OVERHEAD = 120
+CACHED_BYTES = 48 << 20
+WORDS_PER_CALL = 200
 _PROBE = "It's  one\tTEXT,\n\nof 12 (odd) words\r\n é !"
 
 
@@ -27,40 +31,57 @@ def id_bytes(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to `id_bytes`, for the content of a vocabulary file.
+def encoder(definition: str) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their `id_bytes`, for the content of a vocabulary file.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so each worker
-    remembers the words it has seen. Any other tokenizer is given whole texts.
+    encodes only the words that it hasn't seen. Any other tokenizer is given whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return id_bytes(encoding.ids)
-
-    known = _KnownWords(whole)
-
-    def by_words(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    return by_words if by_words(_PROBE.encode()) == whole(_PROBE.encode()) else whole
-
-
-class _KnownWords(dict):
-    """The ids of the words seen so far. It starts afresh when it outgrows `CACHED_BYTES`."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode = encode
-        self._bytes = 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._bytes > CACHED_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._encode(word)
-        self._bytes += len(word) + len(ids) + _ENTRY_OVERHEAD
-        return ids
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    coder, probe = _Coder(Tokenizer.from_str(definition)), [_PROBE.encode()]
+    piecemeal = b"".join(coder.whole(probe[0].split()))
+    return coder.by_words if [piecemeal] == coder.whole(probe) else coder.whole
+
+
+class _Coder:
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Encode each text in one call."""
+        return [id_bytes(self._encode(text.decode(errors="replace")).ids) for text in texts]
+
+    def by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Encode the distinct words of the texts, and put their ids back in order."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A cache that outgrows `CACHED_BYTES` keeps only these."""
+        seen = self._known.filter(pc.is_in(self._known["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        calls = range(0, len(unseen), WORDS_PER_CALL)
+        new = [self._encode_words(unseen.slice(start, WORDS_PER_CALL)) for start in calls]
+        learned = pa.Table.from_batches(new, seen.schema).combine_chunks()
+        kept = self._known if self._known.nbytes < CACHED_BYTES else seen
+        self._known, both = (pa.concat_tables([old, learned]) for old in (kept, seen))
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode words in one call, and part their ids by where each token starts."""
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoding = self._encode(" ".join(texts))
+        word_starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
+        ids = id_bytes(encoding.ids)
+        parts = [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
+        return pa.record_batch({"word": words, "ids": parts})
+
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
