@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm.support import sample_rows, with_clashes
 from tests.support import assert_rows, data_folder, table
 from tripmill.llm import queries
-from tripmill.llm.extraction import extract_main_text, main_text, minimum_cut
+from tripmill.llm.block_weights import fit_block_weights
+from tripmill.llm.extraction import BlockWeights, extract_main_text, main_text, minimum_cut
 
 FIRST = "The river rose overnight, and by morning the lower meadows were under water. " * 3
 SECOND = "Farmers moved their herds uphill and waited for the levels to fall again. " * 2
@@ -99,6 +100,17 @@ def test_odd_rows_each_get_a_result(spark):
     assert extract_main_text(table(spark, schema, [])).isEmpty()
 
 
+def test_weights_learned_from_known_articles_carry_over_to_other_layouts(spark):
+    # On this site, lists of links within an article belong to it.
+    linked = ARTICLE + "".join(f"\nSection {n}" for n in range(6))
+    known = [(LAYOUTS["links in the article"], linked), (LAYOUTS["nameless boxes"], ARTICLE)] * 20
+    schema = "html string, article string"
+    weights = fit_block_weights(table(spark, schema, [*known, (None, ""), ("<p>x", None)]))
+    unseen = f"<ul>{LINKS}</ul><div><h1>Flood</h1>{BODY}<ol>{LINKS}</ol></div><p>Imprint"
+    assert (main_text(unseen), main_text(unseen, weights)) == (ARTICLE, linked)
+    assert fit_block_weights(table(spark, schema, [])) == BlockWeights()
+
+
 def test_the_query_returns_the_article_element_of_the_sample_pages(spark):
     expected = []
     for page_id, url, page in sample_rows("pages", "page_id", "url", "html", scale="sf0.1"):

@@ -11,6 +11,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +28,25 @@ NEAR_IN_TREE = 6
 # The first paragraph after a title, or block this long, makes its container count this many times.
 LEAD_CHARS, LEAD_FACTOR = 80, 3
 
+FEATURES = (
+    "bias",
+    "log_length",
+    "sentence_end",
+    "link_share",
+    "title",
+    "in_main_container",
+    "beside_article",
+    "in_named_content",
+    "in_boilerplate",
+)
+
 
 @dataclass(frozen=True)
 class BlockWeights:
-    """What each feature adds to a block's log-odds of being content, and what cut edges cost."""
+    """What each feature adds to a block's log-odds of being content, and what cut edges cost.
+
+    The defaults are set by hand. `block_weights` fits them to pages whose articles are known.
+    """
 
     bias: float = -5.5
     log_length: float = 0.7
@@ -44,6 +60,10 @@ class BlockWeights:
     neighbours: float = 1.5
     siblings: float = 0.75
 
+    def of_features(self) -> list[float]:
+        """The weights in the order of `FEATURES`."""
+        return [getattr(self, name) for name in FEATURES]
+
 
 def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> DataFrame:
     """The article of each page (`page_id`, `url`, `html`), as `text` and its length `n_chars`.
@@ -62,7 +82,9 @@ def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights())
 def main_text(html: str, weights: BlockWeights = BlockWeights()) -> str:
     """The article of one page."""
     elements, blocks = page_blocks.parse(html)
-    kept = minimum_cut(_log_odds(elements, blocks, weights), _smoothness(blocks, weights))
+    factors = weights.of_features()
+    log_odds = [sum(map(mul, factors, values)) for values in block_features(elements, blocks)]
+    kept = minimum_cut(log_odds, _smoothness(blocks, weights))
     return "\n".join(block.text for block, is_content in zip(blocks, kept) if is_content)
 
 
@@ -116,7 +138,9 @@ def _extract(weights: BlockWeights, batches: Batches) -> Batches:
         yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
 
-def _log_odds(elements: list[Element], blocks: list[Block], weights: BlockWeights) -> list[float]:
+def block_features(elements: list[Element], blocks: list[Block]) -> list[tuple[float, ...]]:
+    """Each block's values for `FEATURES`."""
+
     def below(tops: Iterable[Element]) -> set[Element]:
         found = set(tops)
         found.update(element for element in elements if element.parent in found)
@@ -132,22 +156,20 @@ def _log_odds(elements: list[Element], blocks: list[Block], weights: BlockWeight
     boilerplate |= {e for e in headers if e.tag not in HEADINGS}
     densest = below(_densest([block for block in blocks if block.element not in boilerplate]))
     boilerplate |= headers - named - articles - densest
-
-    def log_odds(block: Block) -> float:
-        element = block.element
-        return (
-            weights.bias
-            + weights.log_length * math.log(len(block.text))
-            + weights.sentence_end * (block.text[-1] in ".!?。")
-            + weights.link_share * block.link_share
-            + weights.title * (element.tag == "h1")
-            + weights.in_main_container * (element in articles or element in densest)
-            + weights.beside_article * (bool(articles) and element not in articles)
-            + weights.in_named_content * (element in named)
-            + weights.in_boilerplate * (element in boilerplate)
+    return [
+        (
+            1,
+            math.log(len(block.text)),
+            block.text[-1] in ".!?。",
+            block.link_share,
+            block.element.tag == "h1",
+            block.element in articles or block.element in densest,
+            bool(articles) and block.element not in articles,
+            block.element in named,
+            block.element in boilerplate,
         )
-
-    return [log_odds(block) for block in blocks]
+        for block in blocks
+    ]
 
 
 def _wraps_article(element: Element, page: Element) -> bool:
