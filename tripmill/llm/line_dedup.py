@@ -19,7 +19,7 @@ from tripmill.llm.edit_distance import (
     code_points,
     within_edits,
 )
-from tripmill.llm.frames import settle, spread_join, whole_row
+from tripmill.llm.frames import settle, settled, spread_join, whole_row
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize, spread_if_small
 
@@ -62,7 +62,7 @@ def cut_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
         )
     )
     rows = documents.select("doc_id", whole_row(documents))
-    marked = lookup_join(rows, settle(removals), ["doc_id"])
+    marked = lookup_join(rows, materialize(removals), ["doc_id"])
     lines = F.col("lines")
     stretches = F.zip_with(
         F.array_prepend("numbers", -1),
@@ -78,6 +78,7 @@ def cut_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
     )
 
 
+@settled
 def repeated_lines(
     documents: DataFrame, max_edits: int = 2, min_length: int = 24, block_lines: int = 256
 ) -> DataFrame:
@@ -95,22 +96,17 @@ def repeated_lines(
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     texts = spread_if_small(texts)
-    # From here on a line is its hashes. Only candidates are read again as text.
-    occurrences = materialize(
+    occurrences = (
         texts.select("doc_id", F.posexplode(_split(F.col("text"))).alias("line_no", "line"))
         .filter(F.col("line").rlike(NOT_BLANK))
-        .withColumn("points", code_points("line"))
-        .select(
-            "doc_id",
-            "line_no",
-            *(F.xxhash64(F.lit(name), "line").alias(name) for name in _LINE),
-            _keys(F.col("points"), max_edits, min_length).alias("keys"),
-        )
-    ).withColumn("place", _place())
+        .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _LINE})
+        .withColumn("place", _place())
+    )
+    # A line is shuffled as its hashes. Only candidates are read again as text.
     distinct = settle(
-        occurrences.groupBy(*_LINE, "keys").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies")
-        )
+        occurrences.withColumn("points", code_points("line"))
+        .groupBy(*_LINE, _keys(F.col("points"), max_edits, min_length).alias("keys"))
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     )
     members = _with_text(settle(_bucket_members(distinct, max_edits)), distinct, texts)
     near = _near_lines(members, max_edits, block_lines).withColumn("is_near", F.lit(True))
@@ -123,7 +119,7 @@ def repeated_lines(
     )
     exact = F.col("place") > F.col("first")
     return (
-        lookup_join(occurrences.drop("keys"), settle(repeated), _LINE, "inner")
+        lookup_join(occurrences.drop("line"), materialize(repeated), _LINE, "inner")
         .filter(exact | F.col("is_near"))
         .groupBy("doc_id", "line_no")
         .agg(F.max(exact).alias("exact"))
