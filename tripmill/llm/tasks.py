@@ -18,6 +18,8 @@ from tripmill.storage import locate, scratch_root
 Item = TypeVar("Item")
 Batches = Iterator[pa.RecordBatch]
 
+ROWS_AT_ONCE = 256
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -66,7 +68,8 @@ def text_bytes(documents: DataFrame) -> int:
 def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows of a task as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from zip(*(part.to_pylist() for part in batch.slice(start, ROWS_AT_ONCE).columns))
 
 
 def bounded_runs(

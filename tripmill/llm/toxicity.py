@@ -32,7 +32,7 @@ from tripmill.storage import scratch_scope
 SHORTEST, LONGEST = 3, 8
 # An n-gram is a feature if its likelihood-ratio statistic is this large: p is then about 0.002.
 MIN_EVIDENCE = 10.0
-NGRAMS_PER_TALLY = 16_000_000
+NGRAMS_PER_TALLY = 6_000_000
 FITTING_STEPS = 400
 _WORD = re.compile(r"[^\W_]+")
 _MULTIPLIER = np.uint32(0x9E3779B1)
