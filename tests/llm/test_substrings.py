@@ -36,8 +36,9 @@ def corpus_with_repeats() -> list[tuple]:
     return rows + rows[:2]
 
 
-@pytest.mark.parametrize("hash_bits", [64, 9])
-def test_removal_is_exact_even_when_hashes_collide(spark, large, hash_bits):
+@pytest.mark.parametrize(("hash_bits", "fan_out"), [(64, 3), (9, 1024)])
+def test_removal_is_exact_even_when_hashes_collide(spark, large, monkeypatch, hash_bits, fan_out):
+    monkeypatch.setattr("tripmill.llm.substrings.MAX_FAN_OUT", fan_out)
     rows = corpus_with_repeats()
     cut = remove_repeats(documents(spark, rows), 5, shard_bytes=3000, hash_bits=hash_bits)
     assert_rows(cut, plain_removal(rows, 5))

@@ -13,7 +13,7 @@ walk over such edges. The work has four steps:
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
@@ -38,6 +38,8 @@ from tripmill.llm.tasks import (
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize, spread_if_small
 
+MAX_FAN_OUT = 1024
+_PARCELS = "shard bigint, resolved boolean, content binary"
 _WALKS = ["doc_id", "origin_id", "shift"]
 _SPAN = ["doc_id", "start", "stop"]
 
@@ -93,15 +95,23 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_edges(texts: DataFrame, window: int, shard_bytes: int, hash_bits: int) -> DataFrame:
-    """The steps. Edges travel in packed columns, as a row for each would triple the shuffle."""
-    shards = max(1, math.ceil(text_bytes(texts) / shard_bytes))
-    # The sort puts earlier documents first, and makes a retried task form the same runs.
+    """The steps. Edges travel in parcels of packed columns, as rows would double the shuffle.
+
+    Parcels stay full because a pass splits them at most `MAX_FAN_OUT` ways. Where there are more
+    shards, each further pass bundles the parcels of a coarse shard and splits them again.
+    """
+    shards = max(2, math.ceil(text_bytes(texts) / shard_bytes))
+    passes = math.ceil(math.log(shards, MAX_FAN_OUT))
+    fan_out = math.ceil(shards ** (1 / passes))
+    # The sort makes a retried task form the same runs.
     ordered = spread_if_small(texts).sortWithinPartitions("doc_id", "text")
-    parcels = map_batches(
-        ordered,
-        partial(_send_edges, window, shards, shard_bytes, hash_bits),
-        "shard bigint, resolved boolean, content binary",
-    )
+    send = partial(_send_edges, window, fan_out, shard_bytes, hash_bits)
+    parcels = map_batches(ordered, send, _PARCELS)
+    for done in range(1, passes):
+        bundle = F.pmod(F.xxhash64("content"), F.lit(fan_out ** (passes - done)))
+        parcels = parcels.groupBy("shard", bundle).applyInArrow(
+            _dealer(fan_out ** (done + 1)), _PARCELS
+        )
     return parcels.groupBy("shard").applyInArrow(
         _resolve_shard, "doc_id bigint, position int, origin_id bigint, shift int"
     )
@@ -112,21 +122,18 @@ def _send_edges(
 ) -> Batches:
     """Send each edge once per run of documents, so that a common passage crowds no shard.
 
-    Its other crossings in the run are steps already, and go to the shards by document.
+    Its other crossings in the run are steps already, and only ride along.
     """
     weights = np.random.default_rng(0).integers(1 << 64, size=window, dtype=np.uint64) | 1
     documents = (row for row, _ in groupby(rows_of(batches)))
     for run in bounded_runs(documents, lambda row: len(row[1]) + 64, run_bytes):
         crossings = np.concatenate([_walk(*row, weights) for row in run], axis=1)
         crossings[0] >>= 64 - hash_bits
-        firsts, steps = _split_repeats(crossings)
-        for resolved, columns in ((False, firsts), (True, steps)):
-            parcels = list(_parcels(columns, shards))
-            if parcels:
-                numbers, contents = zip(*parcels)
-                yield pa.record_batch(
-                    {"shard": numbers, "resolved": [resolved] * len(parcels), "content": contents}
-                )
+        yield from _deal(*_split_repeats(crossings), shards).to_batches()
+
+
+def _dealer(shards: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda parcels: _deal(*_open(parcels), shards)
 
 
 def _walk(doc_id: int, text: bytes, weights: np.ndarray) -> np.ndarray:
@@ -156,14 +163,30 @@ def _split_repeats(crossings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return crossings.take(np.delete(np.arange(len(edges)), repeats), axis=1), steps
 
 
-def _parcels(columns: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
-    """Deal columns to shards by their first row, each share as compressed planes of differences."""
-    targets = (columns[0] % shards).astype(np.min_scalar_type(shards))
+def _deal(crossings: np.ndarray, steps: np.ndarray, shards: int) -> pa.Table:
+    """A parcel of crossings for each shard of the edges, and one of all steps for any shard."""
+    targets = (crossings[0] % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(targets, kind="stable")
+    parcels = [(int(steps.sum() % shards), True, _pack(steps))]
     for share in np.split(order, run_starts(targets[order]))[1:]:
-        differences = np.diff(columns.take(share, axis=1), prepend=0)
-        planes = differences.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).copy()
-        yield int(targets[share[0]]), zstandard.compress(planes.tobytes(), 1)
+        parcels.append((int(targets[share[0]]), False, _pack(crossings.take(share, axis=1))))
+    return pa.table(list(map(pa.array, zip(*parcels))), ["shard", "resolved", "content"])
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The crossings and the steps in parcels."""
+    crossings, steps = [np.empty((3, 0), np.int64)], [np.empty((4, 0), np.int64)]
+    for _, resolved, content in rows_of(parcels.to_batches()):
+        kind = steps if resolved else crossings
+        kind.append(_unpack(content, len(kind[0])))
+    return np.concatenate(crossings, axis=1), np.concatenate(steps, axis=1)
+
+
+def _pack(columns: np.ndarray) -> bytes:
+    """Rows of integers as the compressed byte planes of their differences."""
+    differences = np.ascontiguousarray(np.diff(columns, prepend=0))
+    planes = differences.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1).copy()
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(content: bytes, rows: int) -> np.ndarray:
@@ -172,14 +195,9 @@ def _unpack(content: bytes, rows: int) -> np.ndarray:
 
 
 def _resolve_shard(parcels: pa.Table) -> pa.Table:
-    crossings, steps = [np.empty((3, 0), np.int64)], []
-    for _, resolved, content in rows_of(parcels.to_batches()):
-        if resolved:
-            steps.append(_unpack(content, 4))
-        else:
-            crossings.append(_unpack(content, 3))
-    steps.append(_split_repeats(np.concatenate(crossings, axis=1))[1])
-    ids, positions, origin_ids, origin_positions = np.concatenate(steps, axis=1)
+    crossings, earlier_steps = _open(parcels)
+    steps = np.concatenate([earlier_steps, _split_repeats(crossings)[1]], axis=1)
+    ids, positions, origin_ids, origin_positions = steps
     return pa.table(
         {
             "doc_id": ids,
