@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripmill.llm.frames import settle, spread_join
+from tripmill.llm.frames import settle, settled, spread_join
 from tripmill.llm.tasks import (
     Batches,
     bounded_runs,
@@ -68,6 +68,7 @@ def remove_repeats(documents: DataFrame, window_words: int = 20, **tuning: int)
     )
 
 
+@settled
 def repeated_spans(
     documents: DataFrame, window_words: int = 20, shard_bytes: int = 6 << 20, hash_bits: int = 64
 ) -> DataFrame:
@@ -307,6 +308,6 @@ def _cut_spans(batches: Batches) -> Batches:
             yield doc_id, len(words), len(words) - len(kept), kept_text
 
     types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-    for run in bounded_runs(shortened(), lambda row: len(row[3]) + 64, 4 << 20):
+    for run in bounded_runs(shortened(), lambda row: len(row[3]) + 64, 1 << 20):
         columns = list(map(pa.array, zip(*run), types))
         yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "text"])
