@@ -118,6 +118,11 @@ def test_a_manifest_that_was_cut_off_by_a_crash_blocks_no_merge(tmp_path, stored
     assert_rows(content(stored), MERGED)
 
 
+def test_appended_rows_join_those_of_their_month(stored):
+    stored.append(stored.read().filter("trip_id = 3"))
+    assert_rows(stored.read().select("trip_id"), [(1,), (2,), (2,), (3,), (3,)])
+
+
 def test_a_replay_sorts_dead_letters_into_folders_and_can_be_repeated(spark, tmp_path, corrections):
     owing = [trip(trip_id=trip_id, base_passenger_fare=-1.0) for trip_id in (1, 2, 3)]
     dead_letters = trips_table(spark, *owing, trip(trip_id=9, trip_time=0))
