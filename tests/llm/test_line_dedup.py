@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, executed_plan, rows_of, table
+from tripmill.llm import line_dedup
 from tripmill.llm.edit_distance import code_points, within_edits
 from tripmill.llm.line_dedup import cut_repeated_lines, remove_repeated_lines, repeated_lines
 
@@ -59,6 +60,24 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark, either_size, max_
     assert_rows(found, expected)
 
 
+def test_lines_of_one_template_are_split_up_and_keep_their_near_copies(spark, monkeypatch):
+    rng = random.Random(9)
+    codes = ["".join(rng.choices("cdefghijklmnopqrstuvwxyz", k=12)) for _ in range(600)]
+    originals = [f"This page was generated automatically for visit {code}." for code in codes]
+    copies = {edited(rng, line[:50], 1) + edited(rng, line[50:], 1) for line in originals[::2]}
+    rows = list(enumerate([*originals, *sorted(copies - set(originals))]))
+    searched_sizes, search = [], line_dedup._search_blocks
+
+    def watched_search(lines, max_edits):
+        searched_sizes.append(lines.agg(F.max("size")).first()[0])
+        return search(lines, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_search_blocks", watched_search)
+    found = repeated_lines(documents(spark, rows), block_lines=16)
+    assert_rows(found, [(doc_id, 0, False) for doc_id, _ in rows[len(originals) :]])
+    assert max(searched_sizes) <= line_dedup.CROWDED_BLOCKS * 16
+
+
 def test_lines_are_cut_from_odd_rows(spark):
     notice, long_line = "All rights are reserved by the owner.", prose(random.Random(8), 20_000)
     rows = [

@@ -6,9 +6,14 @@ same place. Each line indexes its segments under its length, and probes the inde
 the next shorter lengths with the few substrings that could match. Lines that meet under a key are
 verified by banded bit-parallel edit distance.
 
+Lines that fill in one template share whole segments without being near each other. Any cuts are as
+right as even ones, so the lines of such a crowded bucket are joined again, cut where they differ.
+
 Everything here is built-in DataFrame operations.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,8 @@ from tripmill.operators.sizing import materialize, spread_if_small
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 BLOCK_BYTES = 1 << 20
+CROWDED_BLOCKS = 4
+RECUTS = 3
 SKETCHED_BUCKET = 12
 _LINES_PER_DOCUMENT = 1 << 31
 _LINE = ["line_id", "line_check"]
@@ -135,9 +142,10 @@ def _place() -> Column:
     return F.col("doc_id").cast("decimal(19)") * _LINES_PER_DOCUMENT + F.col("line_no")
 
 
-def _keys(points: Column, max_edits: int, min_length: int) -> Column:
+def _keys(points: Column, max_edits: int, min_length: int, cuts: Column | None = None) -> Column:
     """A line's own segments, followed by its probes. Null for a line that is too short.
 
+    Segments are of even length, unless `cuts` is an array of the ascending places between them.
     Some unchanged segment has no more edits before it than segments, nor more after it than
     segments. That limits how far it can have moved from either end of the line.
     """
@@ -150,9 +158,14 @@ def _keys(points: Column, max_edits: int, min_length: int) -> Column:
         if abs(shorter - shift) <= max_edits - segment
     ]
 
+    def cut(indexed: Column, number: int) -> Column:
+        if cuts is None or number in (0, parts):
+            return (indexed * number / parts).cast("int")
+        return F.least(cuts[number - 1], indexed)
+
     def key(shorter: int, shift: int, segment: int) -> Column:
         indexed = length - shorter
-        start, stop = ((indexed * n / parts).cast("int") for n in (segment, segment + 1))
+        start, stop = cut(indexed, segment), cut(indexed, segment + 1)
         return F.xxhash64(indexed, F.lit(segment), characters(points, start + shift, stop - start))
 
     own_first = sorted(selections, key=lambda selection: selection[:2] != (0, 0))
@@ -208,47 +221,114 @@ def _near_lines(members: DataFrame, max_edits: int, block_lines: int) -> DataFra
     """The lines with an earlier near line in one of their buckets.
 
     Every member is first compared with its bucket's earliest. That decides buckets of two, and a
-    group of true near copies in linear time. Only what stays open is compared with the others.
+    group of true near copies in linear time. A bucket in which more than `CROWDED_BLOCKS` of lines
+    stay open is split by new cuts, up to `RECUTS` times. All others are searched in blocks.
     """
+    decided, searched = [], []
+    for recuts in range(RECUTS + 1):
+        followers = materialize(_meet_leaders(members, max_edits))
+        decided.append(followers.filter("is_near").select(*_LINE, "first"))
+        lines = materialize(_open_buckets(followers, reduce(DataFrame.union, decided), block_lines))
+        is_crowded = (F.col("seekers_blocks") > CROWDED_BLOCKS) & F.lit(recuts < RECUTS)
+        searched.append(lines.filter(~is_crowded))
+        crowded = lines.filter(is_crowded)
+        if crowded.isEmpty():
+            break
+        members = _recut(crowded, max_edits)
+    found = _search_blocks(reduce(DataFrame.unionByName, searched), max_edits)
+    return reduce(DataFrame.unionByName, decided, found)
+
+
+def _meet_leaders(members: DataFrame, max_edits: int) -> DataFrame:
+    """All members but each bucket's earliest, with its `size` and whether that one `is_near`."""
     buckets = members.groupBy("key").agg(
-        F.min(F.struct("first", "line")).alias("leader"),
-        F.count("*").alias("size"),
-        F.sum(F.octet_length("line")).alias("bytes"),
+        F.min(F.struct("first", "line")).alias("leader"), F.count("*").alias("size")
     )
-    blocks = F.greatest(F.col("size") / block_lines, F.col("bytes") / BLOCK_BYTES)
     is_near = within_edits(F.col("points"), F.col("leader_points"), max_edits)
-    followers = materialize(
+    return (
         spread_join(members, buckets, ["key"], spread_by="line_id")
         .filter(F.col("first") > F.col("leader.first"))
         .withColumns({"points": code_points("line"), "leader_points": code_points("leader.line")})
-        .select(
-            *members.columns,
-            "size",
-            F.ceil(blocks).cast("int").alias("blocks"),
-            is_near.alias("is_near"),
-        )
+        .select(*members.columns, "size", is_near.alias("is_near"))
+    )
+
+
+def _open_buckets(followers: DataFrame, decided: DataFrame, block_lines: int) -> DataFrame:
+    """The followers of the buckets that still hold a seeker: a line that isn't `decided`.
+
+    Each has `is_seeker`, and how many blocks its bucket's seekers and all its lines fill.
+    """
+
+    def blocks(counted: Column) -> Column:
+        size = F.sum(F.when(counted, F.octet_length("line")))
+        return F.ceil(F.greatest(F.count_if(counted) / block_lines, size / BLOCK_BYTES)).cast("int")
+
+    lines = (
+        followers.filter(F.col("size") > 2)
+        .drop("is_near")
+        .join(decided.select(*_LINE, F.lit(True).alias("is_near")).distinct(), _LINE, "left")
+        .withColumn("is_seeker", F.col("is_near").isNull())
+        .drop("is_near")
+    )
+    loads = lines.groupBy("key").agg(
+        blocks(F.col("is_seeker")).alias("seekers_blocks"),
+        blocks(F.lit(True)).alias("targets_blocks"),
+    )
+    return spread_join(lines, loads.filter("seekers_blocks > 0"), ["key"], spread_by="line_id")
+
+
+@settled
+def _recut(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Join each bucket's lines with each other again, in segments that share out their differences.
+
+    The cuts are quantiles of the places at which equally long lines of one block differ by more
+    than a small shift. They decide only where lines meet.
+    """
+    points, model = F.col("points"), F.col("model")
+
+    def differs(at: Column) -> Column:
+        nearby = characters(model, F.greatest(at - max_edits, F.lit(0)), 2 * max_edits + 1)
+        return ~F.contains(nearby, characters(points, at, 1))
+
+    differing = F.filter(F.sequence(F.lit(0), character_count(points) - 1), differs)
+    shares = [number / (max_edits + 1) for number in range(1, max_edits + 2)]
+    cuts = (
+        crowded.filter(F.pmod("line_id", "targets_blocks") == 0)
+        .groupBy("key", F.length("line"))
+        .agg(F.array_sort(F.collect_list(code_points("line"))).alias("sample"))
+        .select("key", F.get("sample", 0).alias("model"), F.explode("sample").alias("points"))
+        .select("key", F.explode(differing).alias("at"))
+        .groupBy("key")
+        .agg(F.percentile_approx("at", shares).alias("cuts"))
+    )
+    keyed = (
+        lookup_join(spread_if_small(crowded), materialize(cuts), ["key"])
+        .withColumn("points", code_points("line"))
+        .withColumn("keys", _keys(points, max_edits, 0, F.col("cuts")))
+        .select("line_id", F.transform("keys", lambda part: F.xxhash64("key", part)).alias("keys"))
     )
-    decided = followers.filter("is_near").select(*_LINE, "first")
-    others = followers.filter(F.col("size") > 2).withColumn("points", code_points("line"))
-    seekers = others.join(decided, _LINE, "left_anti")
-    return decided.unionByName(_search_blocks(seekers, others, max_edits))
+    texts = crowded.select(*_LINE, "first", "line").distinct()
+    return _bucket_members(materialize(keyed), max_edits).join(texts, "line_id")
 
 
-def _search_blocks(seekers: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    """The seekers with an earlier near target in their bucket.
+def _search_blocks(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The seekers of `_open_buckets` with an earlier near line, their target, in the same bucket.
 
     Both are packed into blocks, and each two blocks of a bucket meet in a row of their own. Within
     it a seeker stops at its first match, so pairs are never written out.
     """
+    targets = lines.withColumn("points", code_points("line"))
+    seekers = targets.filter("is_seeker")
 
-    def packed(lines: DataFrame, side: str, other_side: str) -> DataFrame:
+    def packed(some: DataFrame, side: str, other_side: str) -> DataFrame:
         sketch = F.when(F.col("size") > SKETCHED_BUCKET, _bigram_parities(F.col("points")))
         entry = F.struct(*_LINE, "first", "is_segment", "points", sketch.alias("sketch"))
-        block = F.pmod("line_id", "blocks").cast("int").alias(f"{side}_block")
+        block = F.pmod("line_id", f"{side}_blocks").cast("int").alias(f"{side}_block")
+        partners = F.col(f"{other_side}_blocks")
         return (
-            lines.groupBy("key", "blocks", block)
+            some.groupBy("key", partners, block)
             .agg(F.collect_list(entry).alias(side))
-            .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), partners - 1)))
         )
 
     def repeats(seeker: Column, target: Column) -> Column:
