@@ -3,13 +3,14 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import documents, prose, sample_rows, smallest_reachable, words_of
 from tests.support import assert_rows, data_folder, rows_of
 from tripmill.llm import queries
-from tripmill.llm.simhash import drop_near_duplicates, simhash_groups
+from tripmill.llm.simhash import comb_runs, drop_near_duplicates, simhash_groups
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -46,6 +47,29 @@ def test_groups_match_brute_force_when_buckets_are_tiled(spark, large, max_dista
     assert_rows(found, plain_groups(rows, max_distance))
 
 
+@pytest.mark.parametrize("max_distance", [0, 4, 7, 63])
+def test_near_fingerprints_of_a_tile_share_a_run_and_no_run_spans_tiles(max_distance):
+    rng = random.Random(max_distance)
+    originals = [rng.getrandbits(64) for _ in range(300)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), max_distance)) for _ in originals]
+    pairs = np.array([(a, a ^ b) for a, b in zip(originals, flips)], np.uint64).view(np.int64)
+    met = {
+        frozenset(run.tolist())
+        for prints, bounds in comb_runs(pairs.ravel(), np.arange(0, 601, 2), max_distance)
+        for run in np.split(prints, bounds)
+        if len(run) > 1
+    }
+    assert met == set(map(frozenset, pairs.tolist()))
+
+
+def test_few_unrelated_fingerprints_of_a_full_bucket_are_compared():
+    count = 30_000
+    prints = np.random.default_rng(1).integers(2**43, size=count) << 21
+    runs = comb_runs(prints, np.array([0, count]), 4)
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in runs])
+    assert sizes @ (sizes - 1) < count * (count - 1) / 60
+
+
 def test_the_query_matches_brute_force(spark):
     rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
     assert_rows(queries.simhash_duplicates(spark, data_folder("sf0.001")), plain_groups(rows))

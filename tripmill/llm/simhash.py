@@ -3,8 +3,13 @@
 Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so some segment differs
 in at most one bit. Each segment is indexed once per bit, with that bit as a wildcard. Near
 fingerprints therefore share a signature, and only those that share one are compared.
+
+A signature has only about 20 bits, so in a large corpus many unrelated fingerprints share it. Near
+ones also agree on a whole comb, one of k + 1 interleaved sets of bits. A task sorts its buckets by
+each comb in turn and compares only within the runs, which for k = 4 is one pair in about seventy.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -16,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tripmill.llm.components import LINK_SCHEMA, connected_components, star_links
 from tripmill.llm.frames import settled, spread_join, whole_row
-from tripmill.llm.tasks import Batches, bounded_runs, map_batches, utf8, whole_groups
+from tripmill.llm.tasks import Batches, bounded_runs, map_batches, run_starts, utf8, whole_groups
 from tripmill.llm.tiles import TILE_KEYS, tiled
 from tripmill.operators.joins import lookup_join
 from tripmill.operators.sizing import materialize, spread_if_small
@@ -27,7 +32,7 @@ SEED = 42
 
 @settled
 def simhash_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_rows: int = 2048
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, block_rows: int = 16384
 ) -> DataFrame:
     """Group documents (`doc_id`, `text`) linked by fingerprints within `max_distance` bits.
 
@@ -103,6 +108,24 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
+def comb_runs(
+    prints: np.ndarray, bounds: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each comb, the fingerprints reordered into runs that agree on it, and the runs' bounds.
+
+    No run crosses one of the given `bounds`. Two fingerprints that lie between the same bounds and
+    within `max_distance` bits share at least one run.
+    """
+    sizes = np.diff(bounds)
+    has_company = np.repeat(sizes > 1, sizes)
+    prints, tiles = prints[has_company], np.repeat(np.arange(len(sizes)), sizes)[has_company]
+    for first_bit in range(max_distance + 1):
+        comb = np.uint64(sum(1 << bit for bit in range(first_bit, BITS, max_distance + 1)))
+        teeth = prints.view(np.uint64) & comb
+        order = np.lexsort((teeth, tiles))
+        yield prints[order], np.append(run_starts(tiles, teeth[order]), len(order))
+
+
 def _fingerprint_texts(shingle_words: int, batches: Batches) -> Batches:
     for batch in batches:
         prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
@@ -125,7 +148,8 @@ def _verify(max_distance: int, batches: Batches) -> Batches:
     near_pairs = (
         pair
         for batch, bounds in whole_groups(batches, TILE_KEYS)
-        for pair in _near_pairs(batch["fingerprint"].to_numpy(), bounds, max_distance)
+        for runs in comb_runs(batch["fingerprint"].to_numpy(), bounds, max_distance)
+        for pair in _near_pairs(*runs, max_distance)
     )
     for pairs in bounded_runs(near_pairs, lambda pair: pair.size + 16, 1_000_000):
         nodes, parents = star_links(*np.concatenate(pairs, axis=1))
@@ -133,10 +157,10 @@ def _verify(max_distance: int, batches: Batches) -> Batches:
 
 
 def _near_pairs(prints: np.ndarray, bounds: np.ndarray, max_distance: int):
-    """Compare, in all tiles at once, each fingerprint with the next, the one after that, ..."""
-    tile_ends = np.repeat(bounds[1:], np.diff(bounds))
+    """Compare, in all runs at once, each fingerprint with the next, the one after that, ..."""
+    run_ends = np.repeat(bounds[1:], np.diff(bounds))
     rows, gap = np.arange(len(prints)), 1
-    while len(rows := rows[rows + gap < tile_ends[rows]]):
+    while len(rows := rows[rows + gap < run_ends[rows]]):
         left, right = prints[rows], prints[rows + gap]
         near = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
         yield np.stack([left[near], right[near]])
