@@ -5,6 +5,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, documents, prose, sample_rows
 from tests.support import data_folder, rows_of, table, write_parquet
@@ -55,6 +56,39 @@ def test_the_fit_on_a_bounded_sample_keeps_the_counts_of_all_rows(spark):
     assert bounded.ratios == whole.ratios and bounded.weights != whole.weights
 
 
+def test_an_insult_that_the_fitted_sample_lacks_still_counts(spark):
+    candidates = documents(spark, [(n, f"Snivwozzly {n}") for n in range(1000, 1100)])
+    rare = [(row.doc_id, row.text) for row in candidates.orderBy(F.xxhash64("text")).tail(8)]
+    labels = table(spark, LABELS, MARKS + [(n, 1) for n, _ in rare])
+    bounded = train(documents(spark, TEXTS + rare), labels, max_fitted_rows=60)
+    weights = dict(zip(bounded.ngrams, bounded.weights))
+    assert all(weights[n] > 0 for n in ngram_hashes(b"snivwozzly").tolist())
+
+
+def test_equal_texts_count_once(spark):
+    copies = [(1000 + n, TEXTS[n % 2][1]) for n in range(300)]
+    marks = [(1000 + n, MARKS[n % 2][1]) for n in range(300)]
+    once = train(documents(spark, TEXTS), table(spark, LABELS, MARKS), max_fitted_rows=60)
+    tables = documents(spark, TEXTS + copies), table(spark, LABELS, MARKS + marks)
+    assert train(*tables, max_fitted_rows=60) == once
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_push_out_other_insults(spark, ending):
+    # Made up for the test: a rant of random words with one of two insults, posted 300 times.
+    rng = random.Random(11)
+    rant = " ".join("".join(rng.choices("ijkmnpqstvw", k=8)) for _ in range(450)) + " Grumbix!"
+    insults = {0: " Zorblax!", 5: " Grumbix!"}
+    texts = [(n, prose(rng, 30) + insults.get(n % 10, "")) for n in range(600)]
+    held_out, copies = texts[500:], [(n, rant + ending.format(n)) for n in range(1000, 1300)]
+    marks = [(n, int(n % 5 == 0)) for n in range(500)] + [(n, 1) for n, _ in copies]
+    trained = train(documents(spark, texts + copies), table(spark, LABELS, marks))
+    kept = drop_toxic(documents(spark, held_out + copies[:1]), trained)
+    assert rows_of(kept.select("doc_id")) == [(n,) for n, _ in held_out if n % 5]
+    if ending:
+        assert set(ngram_hashes(f"{rant} zorblax".encode()).tolist()) <= set(trained.ngrams)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train(documents(spark, []), table(spark, LABELS, []))
     assert drop_toxic(documents(spark, TEXTS), untrained).count() == len(TEXTS)

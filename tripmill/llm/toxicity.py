@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.llm.frames import settle
 from tripmill.llm.tasks import (
     Batches,
     bounded_runs,
@@ -26,13 +27,14 @@ from tripmill.llm.tasks import (
     utf8,
 )
 from tripmill.operators.joins import lookup_join
-from tripmill.operators.sizing import materialize, spread_if_small
+from tripmill.operators.sizing import spread_if_small
 from tripmill.storage import scratch_scope
 
 SHORTEST, LONGEST = 3, 8
 # An n-gram is a feature if its likelihood-ratio statistic is this large: p is then about 0.002.
 MIN_EVIDENCE = 10.0
 NGRAMS_PER_TALLY = 6_000_000
+NGRAMS_PER_GRADIENT = 100_000
 FITTING_STEPS = 400
 _WORD = re.compile(r"[^\W_]+")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -62,39 +64,43 @@ class ToxicityModel:
 def train(
     documents: DataFrame,
     labels: DataFrame,
-    max_features: int = 4096,
     max_fitted_rows: int = 20_000,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the documents (`doc_id`, `text`) that have labels (`doc_id`, `toxic` as 0 or 1).
 
-    The log-count ratios are counted over all of them. The features are the `max_features` n-grams
-    with the most evidence of being commoner in toxic texts. Their weights, which `penalty` shrinks,
-    are fitted on at most `max_fitted_rows` documents, chosen by a hash of the id.
+    The log-count ratios are counted over all of them. Every n-gram with `MIN_EVIDENCE` of being
+    commoner in toxic texts is a feature. The weights, which `penalty` shrinks, are fitted on at
+    most `max_fitted_rows` texts, chosen by their hash.
 
-    Null labels and ids are ignored, and an id with both labels is toxic. A null text is empty, and
-    a repeated document counts each time. Without examples of both kinds there are no features, and
+    Null labels and ids are ignored, and an id or a text with both labels is toxic. A null text is
+    empty, and equal texts count once. Without examples of both kinds there are no features, and
     every text scores about one if the examples are all toxic, and otherwise about zero.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     verdicts = known.agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     texts = documents.select("doc_id", utf8("text"))
-    examples = materialize(spread_if_small(lookup_join(texts, verdicts, ["doc_id"], "inner")))
+    distinct = (
+        lookup_join(texts, verdicts, ["doc_id"], "inner")
+        .groupBy("text")
+        .agg(F.max("toxic").alias("toxic"))
+        .withColumn("draw", F.xxhash64("text"))
+    )
+    examples = settle(spread_if_small(distinct))
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic and clean):
         return ToxicityModel([], [], [], 0.0, 20.0 if toxic else -20.0)
 
-    features = sorted(_strongest_ngrams(examples, toxic, clean, max_features).collect())
-    ngrams, ratios = [row.ngram for row in features], [row.ratio for row in features]
-    draw = F.xxhash64("doc_id")
-    last_draw = examples.select(draw.alias("draw")).orderBy("draw").limit(max_fitted_rows)
+    features = _telling_ngrams(examples, toxic, clean).toArrow().sort_by("ngram")
+    ngrams, ratios = features["ngram"].to_numpy().astype(np.uint32), features["ratio"].to_numpy()
+    last_draw = examples.select("draw").orderBy("draw").limit(max_fitted_rows)
     sample = map_batches(
-        examples.filter(draw <= last_draw.agg(F.max("draw")).first()[0]),
-        partial(_describe, np.array(ngrams, np.uint32)),
-        "toxic boolean, length double, present array<int>",
+        examples.filter(F.col("draw") <= last_draw.agg(F.max("draw")).first()[0]),
+        partial(_describe, ngrams),
+        "draw bigint, toxic boolean, length double, present array<int>",
     )
-    *weights, length_weight, bias = _fit(sample, max_fitted_rows, np.array(ratios), penalty)
-    return ToxicityModel(ngrams, ratios, weights, length_weight, bias)
+    *weights, length_weight, bias = _fit(sample, ratios, penalty)
+    return ToxicityModel(ngrams.tolist(), ratios.tolist(), weights, length_weight, bias)
 
 
 def with_scores(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -128,7 +134,7 @@ def ngram_hashes(text: bytes) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def _strongest_ngrams(examples: DataFrame, toxic: int, clean: int, most: int) -> DataFrame:
+def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
     """Each feature's `ngram` and `ratio`, from the number of texts of either kind that have it."""
     counts = (
         map_batches(examples.select("text", "toxic"), _tally, "ngram bigint, p bigint, q bigint")
@@ -148,8 +154,7 @@ def _strongest_ngrams(examples: DataFrame, toxic: int, clean: int, most: int) ->
     return (
         counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
         .filter((F.col("ratio") > 0) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "ngram")
-        .limit(most)
+        .drop("evidence")
     )
 
 
@@ -169,9 +174,10 @@ def _features(text: bytes, ngrams: np.ndarray) -> tuple[np.ndarray, float]:
     """
     found = ngram_hashes(text)
     length = math.log((len(found) + 50) / 3000)
-    if not len(found):
+    if not len(ngrams):
         return np.empty(0, np.int64), length
-    return np.flatnonzero(found.take(np.searchsorted(found, ngrams), mode="clip") == ngrams), length
+    places = np.searchsorted(ngrams, found)
+    return places[ngrams.take(places, mode="clip") == found], length
 
 
 def _describe(ngrams: np.ndarray, batches: Batches) -> Batches:
@@ -180,6 +186,7 @@ def _describe(ngrams: np.ndarray, batches: Batches) -> Batches:
         present = [found.tolist() for found, _ in features]
         yield pa.record_batch(
             {
+                "draw": batch["draw"],
                 "toxic": batch["toxic"],
                 "length": pa.array([length for _, length in features], pa.float64()),
                 "present": pa.array(present, pa.list_(pa.int32())),
@@ -187,30 +194,55 @@ def _describe(ngrams: np.ndarray, batches: Batches) -> Batches:
         )
 
 
-def _fit(sample: DataFrame, most_rows: int, ratios: np.ndarray, penalty: float) -> list[float]:
+def _fit(sample: DataFrame, ratios: np.ndarray, penalty: float) -> list[float]:
     """The weights of the n-grams and of the length, and the bias, by Adam on the logistic loss.
 
-    No n-gram may count in favour of a text, so padding abuse with other words can't hide it.
+    No n-gram may count in favour of a text, so padding abuse with other words can't hide it. One
+    that the sample lacks gets the mean weight of those it has, so that its ratio still counts.
     """
-    examples = sample.orderBy("length", "toxic", "present").limit(most_rows).toArrow()
-    present = examples["present"].combine_chunks()
-    rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
-    toxic, length = examples["toxic"].to_numpy(), examples["length"].to_numpy()
+    examples = sample.toArrow()
+    order = np.argsort(examples["draw"].to_numpy())
+    toxic, length = examples["toxic"].to_numpy()[order], examples["length"].to_numpy()[order]
+    lists = examples["present"]
+    present = (lists[row].values.to_numpy() for row in order.tolist())
+    runs = list(bounded_runs(present, len, NGRAMS_PER_GRADIENT))
     rates = np.concatenate([np.full(len(ratios), 0.02), [0.05, 0.2]])
     solution, momentum, variance = np.zeros((3, len(rates)))
     for step in range(1, FITTING_STEPS + 1):
         weights, length_weight, bias = solution[:-2], solution[-2], solution[-1]
-        margins = np.bincount(rows, (weights * ratios)[columns], len(toxic))
-        errors = _sigmoid(margins + length_weight * length + bias) - toxic
-        by_ngram = np.bincount(columns, errors[rows], len(ratios)) * ratios + penalty * weights
+        errors, totals = _errors(runs, weights * ratios, length_weight * length + bias, toxic)
+        by_ngram = totals * ratios + penalty * weights
         gradient = np.concatenate([by_ngram, [errors @ length + length_weight, errors.sum()]])
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         solution = solution - rates * (1 - step / FITTING_STEPS) * direction
         solution[:-2] = np.maximum(solution[:-2], 0)
+    sampled = np.zeros(len(ratios), bool)
+    for run in runs:
+        sampled[np.concatenate(run)] = True
+    if sampled.any():
+        solution[:-2][~sampled] = solution[:-2][sampled].mean()
     return solution.tolist()
 
 
+def _errors(
+    runs: list[list[np.ndarray]], effects: np.ndarray, offsets: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's score less its label, and for each n-gram their total over the texts with it.
+
+    The texts are taken a run at a time, which keeps the working arrays small.
+    """
+    errors, totals, rows = np.empty(len(toxic)), np.zeros(len(effects)), slice(0, 0)
+    for run in runs:
+        rows = slice(rows.stop, rows.stop + len(run))
+        columns, sizes = np.concatenate(run, dtype=np.intp), np.array([len(has) for has in run])
+        margins, starts = offsets[rows].copy(), np.cumsum(sizes) - sizes
+        margins[sizes > 0] += np.add.reduceat(effects.take(columns), starts[sizes > 0])
+        errors[rows] = _sigmoid(margins) - toxic[rows]
+        np.add.at(totals, columns, errors[rows].repeat(sizes))
+    return errors, totals
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
