@@ -60,6 +60,24 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark, either_size, max_
     assert_rows(found, expected)
 
 
+def test_short_lines_repeat_one_within_a_single_edit(spark):
+    rng = random.Random(12)
+    # Made up for the test: random words with random typos, around both limits of length.
+    bases = [prose(rng, 12)[:length] for length in (11, 12, 13, 18, 22, 23, 24, 25)]
+    lines = [edited(rng, rng.choice(bases), rng.randrange(4)) for _ in range(300)]
+
+    def is_near(one: str, other: str) -> bool:
+        allowed = min(len(one), len(other), 24) // 12
+        return abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed
+
+    expected = [
+        (doc_id, 0, line in lines[:doc_id])
+        for doc_id, line in enumerate(lines)
+        if any(is_near(line, other) for other in lines[:doc_id])
+    ]
+    assert_rows(repeated_lines(documents(spark, list(enumerate(lines))), block_lines=2), expected)
+
+
 def test_lines_of_one_template_are_split_up_and_keep_their_near_copies(spark, monkeypatch):
     rng = random.Random(9)
     codes = ["".join(rng.choices("cdefghijklmnopqrstuvwxyz", k=12)) for _ in range(600)]

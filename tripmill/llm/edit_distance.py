@@ -27,11 +27,15 @@ def character_count(points: Column) -> Column:
     return F.shiftright(F.length(points), 2)
 
 
-def within_edits(one: Column, other: Column, max_edits: int) -> Column:
+def within_edits(
+    one: Column, other: Column, max_edits: int, allowed: Column | None = None
+) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions turn `one` into `other`.
 
     Their common start and end can't change the distance, so only what lies between is compared.
+    `allowed` lowers the number of edits row by row.
     """
+    limit = F.lit(max_edits) if allowed is None else F.least(allowed, F.lit(max_edits))
     shorter = F.least(character_count(one), character_count(other))
 
     def head(points: Column, count: Column) -> Column:
@@ -43,14 +47,14 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     def compare(prefix: Column, suffix: Column) -> Column:
         common = prefix + suffix
         middles = [characters(p, prefix, character_count(p) - common) for p in (one, other)]
-        return _once(F.array(*middles), lambda pair: _banded(pair[0], pair[1], max_edits))
+        return _once(F.array(*middles), lambda pair: _banded(pair[0], pair[1], max_edits)) <= limit
 
     def after_prefix(prefix: Column) -> Column:
         suffix = _longest(shorter - prefix, lambda count: tail(one, count) == tail(other, count))
         return _once(suffix, lambda count: compare(prefix, count))
 
     prefix = _longest(shorter, lambda count: head(one, count) == head(other, count))
-    similar_length = F.abs(character_count(one) - character_count(other)) <= max_edits
+    similar_length = F.abs(character_count(one) - character_count(other)) <= limit
     return similar_length & _once(prefix, after_prefix)
 
 
@@ -77,6 +81,7 @@ def _banded(pattern: Column, text: Column, max_edits: int) -> Column:
     row `column + b - max_edits`. The band slides one row per column, which replaces the usual left
     shift of the horizontal steps by a right shift of the diagonal ones. `distance` follows the
     diagonal that ends in the last cell. It never falls, so the sweep idles once it is too large.
+    The result is the edit distance, or some number above `max_edits` if the distance is.
     """
     band = (1 << 2 * max_edits + 1) - 1
     above_table = (1 << max_edits) - 1
@@ -118,4 +123,4 @@ def _banded(pattern: Column, text: Column, max_edits: int) -> Column:
 
     columns = F.slice(F.sequence(F.lit(0), character_count(text)), 1, character_count(text))
     first = state(F.lit(band - above_table), F.lit(above_table), F.abs(excess))
-    return F.aggregate(columns, first, advance)["distance"] <= max_edits
+    return F.aggregate(columns, first, advance)["distance"]

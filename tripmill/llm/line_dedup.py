@@ -87,13 +87,19 @@ def cut_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
 
 @settled
 def repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_length: int = 24, block_lines: int = 256
+    documents: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 24,
+    block_lines: int = 256,
+    one_edit_length: int = 12,
 ) -> DataFrame:
     """The lines (`doc_id`, `line_no` from 0) that repeat an earlier one, and whether `exact`ly.
 
     Earlier means a smaller id, or the same id and a smaller line number. A line repeats one that
     equals it or, if both have `min_length` characters, one within `max_edits` insertions, deletions
-    and substitutions of code points. Lines are judged on the input, not on what is left.
+    and substitutions of code points. Unrelated short lines are that close by chance, so if either
+    is shorter but both have `one_edit_length` characters, at most one edit is allowed. Lines are
+    judged on the input, not on what is left.
 
     Lines end at line feeds. Blank lines, null texts and rows with a null id take no part. Rows with
     the same id are one document, not copies of each other. Other columns are ignored.
@@ -101,6 +107,8 @@ def repeated_lines(
     """
     if not 0 <= max_edits <= MAX_EDITS or min_length <= max_edits:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length")
+    if one_edit_length < 2:
+        raise ValueError("one_edit_length must be at least 2")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     texts = spread_if_small(texts)
     occurrences = (
@@ -109,13 +117,16 @@ def repeated_lines(
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _LINE})
         .withColumn("place", _place())
     )
+    keys = _line_keys(F.col("points"), max_edits, min_length, one_edit_length)
     # A line is shuffled as its hashes. Only candidates are read again as text.
     distinct = settle(
         occurrences.withColumn("points", code_points("line"))
-        .groupBy(*_LINE, _keys(F.col("points"), max_edits, min_length).alias("keys"))
+        .groupBy(*_LINE, keys.alias("keys"))
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     )
     members = _with_text(settle(_bucket_members(distinct, max_edits)), distinct, texts)
+    edits = F.when(F.length("line") >= min_length, max_edits).otherwise(1)
+    members = members.withColumn("edits", edits)
     near = _near_lines(members, max_edits, block_lines).withColumn("is_near", F.lit(True))
     repeated = (
         distinct.filter(F.col("copies") > 1)
@@ -142,6 +153,23 @@ def _place() -> Column:
     return F.col("doc_id").cast("decimal(19)") * _LINES_PER_DOCUMENT + F.col("line_no")
 
 
+def _line_keys(points: Column, max_edits: int, min_length: int, one_edit_length: int) -> Column:
+    """`_keys` for the edits that a line's length allows, with `max_edits + 1` own segments first.
+
+    A short line is cut in halves, which fewer lines share by chance, and repeats one to fill up.
+    A line of just `min_length` also probes the halves of those that are one character shorter.
+    """
+    keys = _keys(points, max_edits, min_length)
+    if not max_edits or one_edit_length >= min_length:
+        return keys
+    length, halves = character_count(points), _keys(points, 1, one_edit_length)
+    return (
+        F.when(length > min_length, keys)
+        .when(length == min_length, F.concat(keys, halves))
+        .otherwise(F.concat(F.array_repeat(halves[0], max_edits - 1), halves))
+    )
+
+
 def _keys(points: Column, max_edits: int, min_length: int, cuts: Column | None = None) -> Column:
     """A line's own segments, followed by its probes. Null for a line that is too short.
 
@@ -242,9 +270,10 @@ def _near_lines(members: DataFrame, max_edits: int, block_lines: int) -> DataFra
 def _meet_leaders(members: DataFrame, max_edits: int) -> DataFrame:
     """All members but each bucket's earliest, with its `size` and whether that one `is_near`."""
     buckets = members.groupBy("key").agg(
-        F.min(F.struct("first", "line")).alias("leader"), F.count("*").alias("size")
+        F.min(F.struct("first", "line", "edits")).alias("leader"), F.count("*").alias("size")
     )
-    is_near = within_edits(F.col("points"), F.col("leader_points"), max_edits)
+    allowed = F.least("edits", "leader.edits")
+    is_near = within_edits(F.col("points"), F.col("leader_points"), max_edits, allowed)
     return (
         spread_join(members, buckets, ["key"], spread_by="line_id")
         .filter(F.col("first") > F.col("leader.first"))
@@ -307,7 +336,7 @@ def _recut(crowded: DataFrame, max_edits: int) -> DataFrame:
         .withColumn("keys", _keys(points, max_edits, 0, F.col("cuts")))
         .select("line_id", F.transform("keys", lambda part: F.xxhash64("key", part)).alias("keys"))
     )
-    texts = crowded.select(*_LINE, "first", "line").distinct()
+    texts = crowded.select(*_LINE, "first", "line", "edits").distinct()
     return _bucket_members(materialize(keyed), max_edits).join(texts, "line_id")
 
 
@@ -322,7 +351,7 @@ def _search_blocks(lines: DataFrame, max_edits: int) -> DataFrame:
 
     def packed(some: DataFrame, side: str, other_side: str) -> DataFrame:
         sketch = F.when(F.col("size") > SKETCHED_BUCKET, _bigram_parities(F.col("points")))
-        entry = F.struct(*_LINE, "first", "is_segment", "points", sketch.alias("sketch"))
+        entry = F.struct(*_LINE, "first", "is_segment", "edits", "points", sketch.alias("sketch"))
         block = F.pmod("line_id", f"{side}_blocks").cast("int").alias(f"{side}_block")
         partners = F.col(f"{other_side}_blocks")
         return (
@@ -333,11 +362,12 @@ def _search_blocks(lines: DataFrame, max_edits: int) -> DataFrame:
 
     def repeats(seeker: Column, target: Column) -> Column:
         flipped = F.bit_count(seeker["sketch"].bitwiseXOR(target["sketch"]))
+        allowed = F.least(seeker["edits"], target["edits"])
         return (
             F.coalesce(flipped <= 4 * max_edits, F.lit(True))
             & (seeker["is_segment"] | target["is_segment"])
             & (target["first"] < seeker["first"])
-            & within_edits(seeker["points"], target["points"], max_edits)
+            & within_edits(seeker["points"], target["points"], max_edits, allowed)
         )
 
     tiles = packed(seekers, "seekers", "targets").join(
