@@ -2,14 +2,17 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, documents, prose, sample_rows
 from tests.support import data_folder, rows_of, table, write_parquet
-from tripmill.llm import queries
+from tripmill.llm import queries, toxicity
 from tripmill.llm.toxicity import ToxicityModel, drop_toxic, ngram_hashes, train, with_scores
 
 LABELS = "doc_id long, toxic int"
@@ -38,6 +41,24 @@ def test_ratios_are_the_smoothed_log_count_ratios(model):
     assert ToxicityModel.from_json(model.to_json()) == model
 
 
+def test_a_tally_of_many_ngrams_is_exact_and_takes_a_few_bytes_for_each():
+    rng = random.Random(12)
+    texts = [rng.randbytes(1000).hex(" ", 5).encode() for _ in range(300)]
+    batch = pa.record_batch({"text": texts, "toxic": [n % 5 == 0 for n in range(300)]})
+    hashes = [ngram_hashes(text) for text in texts]
+    tally = pa.Table.from_batches(toxicity._tally(iter([batch])))
+    ngrams, p, q = (column.to_numpy() for column in tally.columns)
+    assert np.array_equal(ngrams.repeat(p + q), np.sort(np.concatenate(hashes)))
+    assert np.array_equal(ngrams.repeat(p), np.sort(np.concatenate(hashes[::5])))
+
+    tracemalloc.start()
+    try:
+        assert sum(map(len, toxicity._tally(iter([batch])))) == len(ngrams)
+        assert tracemalloc.get_traced_memory()[1] < 16 * sum(map(len, hashes))
+    finally:
+        tracemalloc.stop()
+
+
 def test_abuse_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark, model):
     long_text = prose(RNG, 30_000)
     rows = [(1, long_text + " you ZORBLAX"), (2, long_text), (3, None), (None, "")]

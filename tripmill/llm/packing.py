@@ -169,6 +169,7 @@ def _pack_pools(
             ]
             first_sequence += math.ceil(sum(sizes) / capacity)
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+            del run, ids, pieces
 
 
 def _copies(rows: Iterable[tuple]) -> Iterator[tuple[int | None, int, bytes]]:

@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -46,9 +47,21 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
-    """`mapInArrow` for a function that uses this package."""
+    """`mapInArrow` for a function that uses this package. Each task ends in `release_memory`."""
     ship_library(table.sparkSession)
-    return table.mapInArrow(function, schema)
+    return table.mapInArrow(partial(_run_task, function), schema)
+
+
+def release_memory() -> None:
+    """Hand what NumPy and Arrow have freed back to the operating system.
+
+    Spark keeps a worker for later tasks, and its allocators keep freed memory. An executor would
+    otherwise carry the peak of one step through all later ones, even those that run no Python.
+    """
+    # PyArrow releases only the pool in use. NumPy allocates from the system's.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def utf8(text: str) -> Column:
@@ -110,3 +123,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     changes = np.ones(len(columns[0]), bool)
     changes[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(changes)
+
+
+def _run_task(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from function(batches)
+    release_memory()

@@ -58,9 +58,10 @@ class _Coder:
     def by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         """Encode the distinct words of the texts, and put their ids back in order."""
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        offsets, coded = words.offsets, words.flatten().view(pa.binary()).dictionary_encode()
+        del words
         ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"").to_pylist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A cache that outgrows `CACHED_BYTES` keeps only these."""

@@ -8,6 +8,7 @@ the text's length, so a few abusive words count as much in a long text as in a s
 import json
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,6 +22,7 @@ from tripmill.llm.tasks import (
     Batches,
     bounded_runs,
     map_batches,
+    release_memory,
     rows_of,
     run_starts,
     ship_library,
@@ -34,6 +36,7 @@ SHORTEST, LONGEST = 3, 8
 # An n-gram is a feature if its likelihood-ratio statistic is this large: p is then about 0.002.
 MIN_EVIDENCE = 10.0
 NGRAMS_PER_TALLY = 6_000_000
+NGRAMS_PER_BATCH = 250_000
 NGRAMS_PER_GRADIENT = 100_000
 FITTING_STEPS = 400
 _WORD = re.compile(r"[^\W_]+")
@@ -161,9 +164,21 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
 def _tally(batches: Batches) -> Batches:
     hashed = ((ngram_hashes(text), toxic) for text, toxic in rows_of(batches))
     for run in bounded_runs(hashed, lambda example: len(example[0]) + 32, NGRAMS_PER_TALLY):
-        ngrams, texts = np.unique(np.concatenate([found for found, _ in run]), return_counts=True)
-        in_toxic = np.sort(np.concatenate([ngrams[:0], *(found for found, toxic in run if toxic)]))
-        p = np.bincount(np.searchsorted(ngrams, in_toxic), minlength=len(ngrams))
+        yield from _tally_run(run)
+
+
+def _tally_run(run: list[tuple[np.ndarray, bool]]) -> Batches:
+    """Count the texts of either kind per n-gram. The run is emptied to hold its hashes once."""
+    hashes = np.concatenate([found for found, _ in run])
+    in_toxic = np.concatenate([hashes[:0], *(found for found, toxic in run if toxic)])
+    run.clear()
+    hashes.sort()
+    in_toxic.sort()
+    cuts = np.searchsorted(hashes, hashes[NGRAMS_PER_BATCH::NGRAMS_PER_BATCH])
+    for part in np.split(hashes, cuts):
+        starts = run_starts(part)
+        ngrams, texts = part[starts], np.diff(starts, append=len(part))
+        p = np.searchsorted(in_toxic, ngrams, "right") - np.searchsorted(in_toxic, ngrams)
         yield pa.record_batch({"ngram": ngrams.astype(np.int64), "p": p, "q": texts - p})
 
 
@@ -255,5 +270,9 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
         margins = [effects[has].sum() + model.length_weight * length for has, length in features]
         return pa.array(_sigmoid(np.array(margins) + model.bias))
 
+    def score_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(chances, batches)
+        release_memory()
+
     ship_library(documents.sparkSession)
-    return F.arrow_udf(chances, "double")(utf8("text"))
+    return F.arrow_udf(score_task, "double")(utf8("text"))
