@@ -1,54 +1,106 @@
 """Exact column profiles of any flat table."""
 
+import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, NumericType, StringType
 
 from tripmill.functions.numbers import total_count
+from tripmill.operators.sizing import ROWS_PER_TASK
+from tripmill.operators.skew import hot_keys, with_slices
+
+# A text weighs as much in a task as one more value for every so many bytes.
+BYTES_PER_VALUE = 64
+
+_CELL = ["position", "value"]
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct values, numeric range and longest text.
 
-    Columns of one type are stacked and counted per value, so each column is read once, no value
-    is converted, and a frequent value is reduced to one row per task before the shuffle.
+    A first scan, which runs at once, gives everything but the distinct values, and an estimate of
+    those. The estimate only decides how their exact count is dealt out, so that a task holds about
+    `ROWS_PER_TASK` values whatever the size of the table, its files or the session's shuffles.
     """
-    positions_by_type = defaultdict(list)
-    for position, field in enumerate(table.schema):
-        positions_by_type[field.dataType].append(position)
-    parts = [_count_values(table, *group) for group in positions_by_type.items()]
-    # Lists every column even when the table has no rows.
-    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("position")
-    values = reduce(DataFrame.unionByName, parts).unionByName(
-        every_column, allowMissingColumns=True
+    fields = table.schema.fields
+    summaries = [_summary(table[n], n, field.dataType) for n, field in enumerate(fields)]
+    summary = table.agg(F.array(*summaries).alias("all")).select(F.inline("all")).toArrow()
+    columns_by_type = defaultdict(list)
+    for column in summary.to_pylist():
+        columns_by_type[fields[column["position"]].dataType].append(column)
+    values = [
+        part.select("position", F.lit(True).alias("is_value"))
+        for columns in columns_by_type.values()
+        for part in _distinct_cells(table, columns)
+    ]
+    profile = (
+        table.sparkSession.createDataFrame(summary)
+        .unionByName(reduce(DataFrame.union, values), allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            total_count("rows").alias("row_count"),
+            total_count(F.col("rows") - F.col("present")).alias("null_count"),
+            F.count("is_value").alias("distinct_count"),
+            *(F.max(name).alias(name) for name in ("min_number", "max_number", "max_length")),
+        )
     )
-    present = F.col("present")
-    profile = values.groupBy("position").agg(
-        total_count("count").alias("row_count"),
-        total_count(F.when(~present, F.col("count"))).alias("null_count"),
-        F.count_if(present).alias("distinct_count"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.max("length").alias("max_length"),
-    )
-    name = F.get(F.lit(table.columns), F.col("position").cast("int"))
+    name = F.get(F.lit(table.columns), F.col("position"))
     return profile.select(name.alias("column_name"), *profile.columns[1:])
 
 
-def _count_values(table: DataFrame, data_type: DataType, positions: list[int]) -> DataFrame:
-    cells = [cell for position in positions for cell in (F.lit(position), table[position])]
-    stacked = table.select(F.stack(F.lit(len(positions)), *cells).alias("position", "value"))
-    value, nothing = F.col("value"), F.lit(None)
+def _summary(value: Column, position: int, data_type: DataType) -> Column:
+    """The figures of one column that need no grouping. Nested values get no estimate."""
+    nothing, zero = F.lit(None), F.lit(0)
     number = F.when(~F.isnan(value), value) if isinstance(data_type, NumericType) else nothing
+    # Adding zero turns -0.0 into 0.0.
+    number = number.cast("double") + 0.0
     length = F.length(value) if isinstance(data_type, StringType) else nothing
-    counts = stacked.groupBy("position", "value").count()
-    return counts.select(
-        "position",
-        "count",
-        value.isNotNull().alias("present"),
-        number.cast("double").alias("number"),
-        length.cast("long").alias("length"),
+    size = F.octet_length(value) if isinstance(data_type, StringType | BinaryType) else zero
+    estimate = F.approx_count_distinct(value, 0.2) if isinstance(data_type, AtomicType) else zero
+    return F.struct(
+        F.lit(position).alias("position"),
+        F.count("*").alias("rows"),
+        F.count(value).alias("present"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.max(length.cast("long")).alias("max_length"),
+        estimate.alias("estimate"),
+        (1 + F.coalesce(F.avg(size), zero) / BYTES_PER_VALUE).alias("weight"),
     )
+
+
+def _distinct_cells(table: DataFrame, columns: list[dict]) -> Iterator[DataFrame]:
+    """Tables that together have each value of some columns of one type once.
+
+    Columns with few values are reduced where they are read. For the others that would save little
+    and fill a task with all the values of its file, so they are shuffled first.
+    """
+    share = ROWS_PER_TASK.of(table) / len(columns)
+    varied = [column for column in columns if column["estimate"] * column["weight"] > share]
+    if repetitive := [column for column in columns if column not in varied]:
+        yield _cells(table, repetitive).distinct()
+    if varied:
+        load = sum(column["present"] * column["weight"] for column in varied)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(load / ROWS_PER_TASK.of(table)))
+        yield _without_hot_repeats(_cells(table, varied)).repartition(tasks, *_CELL).distinct()
+
+
+def _cells(table: DataFrame, columns: list[dict]) -> DataFrame:
+    """The values of columns of one type, stacked without nulls and without any conversion."""
+    positions = [column["position"] for column in columns]
+    cells = [cell for position in positions for cell in (F.lit(position), table[position])]
+    stacked = table.select(F.stack(F.lit(len(positions)), *cells).alias(*_CELL))
+    return stacked.filter(F.col("value").isNotNull())
+
+
+def _without_hot_repeats(cells: DataFrame) -> DataFrame:
+    """The cells, with just one of each value that is too frequent to be sent to a single task."""
+    if (hot := hot_keys(cells, _CELL)) is None:
+        return cells
+    marked, is_hot = with_slices(cells, hot, _CELL), F.col("_slices") > 1
+    return marked.filter(~is_hot).union(marked.filter(is_hot).distinct()).select(*_CELL)
