@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.hostile import NAN
-from tests.support import assert_rows, executed_plan, settings, table
+from tests.support import assert_rows, executed_plan, settings, table, trip, write_parquet
 from tripmill.operators.profiling import profile_columns
 from tripmill.operators.sizing import ROWS_PER_TASK
 from tripmill.plans.reports import profile_sources
 from tripmill.plans.transforms import JobContext
+from tripmill.reports.quality import trip_column_profile
+from tripmill.sources.tables import TRIP_SCHEMA
 
 SMALL_TASKS = {ROWS_PER_TASK.key: "100", "spark.sql.shuffle.partitions": "2"}
 
@@ -48,3 +50,17 @@ def test_frequent_values_among_many_rare_ones_count_once(spark, either_size):
     ]
     with settings(spark, SMALL_TASKS):
         assert_rows(profile_columns(table(spark, schema, rows)), expected)
+
+
+def test_the_times_of_trips_are_dealt_over_tasks_by_their_number(spark, tmp_path):
+    times = {name: value for name, value in trip().items() if name.endswith(("datetime", "_at"))}
+    trips = [
+        trip(**{name: time.replace(microsecond=n) for name, time in times.items()})
+        for n in range(1000)
+    ]
+    write_parquet(tmp_path / "trips.parquet", TRIP_SCHEMA, trips)
+    with settings(spark, SMALL_TASKS):
+        profile = trip_column_profile(spark, str(tmp_path))
+        assert max(counting_tasks(profile)) >= 4 * 1000 / 100
+    expected = dict.fromkeys(trip(), 1) | dict.fromkeys(times, 1000) | {"dispatch_note": 0}
+    assert_rows(profile.select("column_name", "distinct_count"), expected.items())
