@@ -23,8 +23,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct values, numeric range and longest text.
 
     A first scan, which runs at once, gives everything but the distinct values, and an estimate of
-    those. The estimate only decides how their exact count is dealt out, so that a task holds about
+    those. The estimate only decides how their exact count is dealt out, so that a task counts about
     `ROWS_PER_TASK` values whatever the size of the table, its files or the session's shuffles.
+    A task that deals them out buffers at most the values of its file split, and can spill those.
     """
     fields = table.schema.fields
     summaries = [_summary(table[n], n, field.dataType) for n, field in enumerate(fields)]
